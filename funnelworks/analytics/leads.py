@@ -138,12 +138,8 @@ def volume_anomalies(leads: DataFrame, as_of: date) -> DataFrame:
     days = summarize(stack(counted, project(span, day="explode(days)")), "day", **totals("leads"))
     earlier = f"""OVER (PARTITION BY pmod(day, 7) ORDER BY day
         ROWS BETWEEN {BASELINE_WEEKS} PRECEDING AND 1 PRECEDING)"""
-    compared = project(
-        days,
-        "date_from_unix_date(day) AS dt",
-        "leads",
-        baseline=f"if(count(*) {earlier} = {BASELINE_WEEKS}, percentile(leads, 0.5) {earlier}, NULL)",
-    )
+    median = f"if(count(*) {earlier} = {BASELINE_WEEKS}, percentile(leads, 0.5) {earlier}, NULL)"
+    compared = project(days, "date_from_unix_date(day) AS dt", "leads", baseline=median)
     flag = """CASE
         WHEN leads > 2 * baseline THEN 'spike'
         WHEN leads < baseline / 2 THEN 'drop'

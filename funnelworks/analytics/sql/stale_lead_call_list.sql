@@ -1,7 +1,8 @@
 -- The hundred most valuable neglected leads per open status.
 SELECT
     status,
-    row_number() OVER (PARTITION BY status ORDER BY predicted_sales DESC, lead_id)::INT AS list_rank,
+    row_number() OVER (PARTITION BY status ORDER BY predicted_sales DESC, lead_id)::INT
+        AS list_rank,
     lead_id,
     (DATE '2024-09-30' - coalesce(last_sales_activity_ts, form_submission_ts)::DATE)::INT
         AS idle_days,

@@ -16,7 +16,8 @@ credits AS (
         row_number() OVER (PARTITION BY opportunity_id ORDER BY touched_at, touch_id) AS step,
         count(*) OVER (PARTITION BY opportunity_id) AS steps
     FROM wins
-    LEFT JOIN deal_touches ON converted_opportunity_id = opportunity_id AND touched_at::DATE <= won_on
+    LEFT JOIN deal_touches
+        ON converted_opportunity_id = opportunity_id AND touched_at::DATE <= won_on
 )
 SELECT
     month, channel_group, count(*) FILTER (step = 1) AS first_touch_wins,

@@ -1,15 +1,19 @@
 """How deals move through the CRM's stages, according to the change feed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.functions.lifecycle import CLOSED, WON_STAGE
 from funnelworks.functions.parsing import label
+from funnelworks.functions.sqltext import literal
 from funnelworks.operators.frames import derive, project, summarize
 from funnelworks.operators.markov import chance_to_reach
 from funnelworks.operators.sequences import cut_into_slices, scan
-from funnelworks.operators.skew import HotKeys, hot_keys
+from funnelworks.operators.skew import HotKeys, hot_keys, spread_join
 from funnelworks.plans.model import Model, Source, open_model
+from funnelworks.settings import FEED_END_DATE
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Store
 
@@ -92,6 +96,30 @@ def win_chances(spells: DataFrame) -> DataFrame:
     )
 
 
+def overdue_spells(spells: DataFrame, as_of: date, quantile: float) -> DataFrame:
+    """The open spells that by `as_of` had outlasted that share of their stage's finished ones."""
+    end = literal(as_of)
+    begun = spells.where(f"NOT {CLOSED} AND date(valid_from) <= {end}")
+    stays = materialize(
+        project(
+            begun.where("stage_name IS NOT NULL"),
+            "stage_name",
+            _DEAL,
+            since="valid_from",
+            days_in_stage=f"datediff(least(date(valid_to), {end}), date(valid_from))",
+            ended_by=f"if(date(valid_to) <= {end}, ended_by, NULL)",
+        )
+    )
+    norms = summarize(
+        stays.where("ended_by = 'stage_change'"),
+        "stage_name",
+        usual_limit_days=f"percentile(days_in_stage, {literal(quantile)})",
+    )
+    waiting = stays.where("ended_by IS NULL").drop("ended_by")
+    compared = spread_join(waiting, norms, ["stage_name"], "inner")
+    return compared.where("days_in_stage > usual_limit_days")
+
+
 def opportunity_stage_history(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -110,5 +138,12 @@ def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:
     return win_chances(_spells(open_model(spark, source)))
 
 
+def stalled_opportunities(
+    spark: SparkSession, source: Source, as_of: date = FEED_END_DATE, quantile: float = 0.9
+) -> DataFrame:
+    """List the open deals that have sat in their stage for longer than nearly all that moved on."""
+    return overdue_spells(_spells(open_model(spark, source)), as_of, quantile)
+
+
 def _spells(model: Model) -> DataFrame:
     return stage_spells(model.raw("opportunity_changes"), model.hot("opportunity_changes", _DEAL))

@@ -149,6 +149,45 @@ def cycle_percentiles(opportunities: DataFrame) -> DataFrame:
     )
 
 
+def closing_curves(opportunities: DataFrame, as_of: date) -> DataFrame:
+    """The share of a channel group's deals that is won, lost or open at each age in days.
+
+    A mean over closed deals makes the cycle look short, since slow deals are the ones still
+    open. The Aalen-Johansen estimate used here counts a deal for as long as it was observed.
+    Deals that closed before they started, or without a date, are left out.
+    """
+    end = literal(as_of)
+    observed = project(
+        opportunities.where(f"NOT {CLOSED} OR close_date IS NOT NULL"),
+        "channel_group",
+        age_days=f"datediff(if({CLOSED}, least(close_date, {end}), {end}), opp_start_date)",
+        outcome=f"if(close_date <= {end}, {OUTCOME}, 'open')",
+    )
+    ages = summarize(
+        observed.where("age_days >= 0"),
+        "channel_group",
+        "age_days",
+        deals="count(*)",
+        won="count_if(outcome = 'won')",
+        lost="count_if(outcome = 'lost')",
+    )
+    by_age = "PARTITION BY channel_group ORDER BY age_days"
+    exposed = derive(ages, at_risk=f"sum(deals) OVER ({by_age} DESC)").where("won + lost > 0")
+    earlier = f"OVER ({by_age} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    survived = f"exp(coalesce(sum(ln(1 - (won + lost) / at_risk)) {earlier}, 0))"
+    return project(
+        derive(exposed, survived=survived),
+        "channel_group",
+        "age_days",
+        "at_risk",
+        "won",
+        "lost",
+        won_share=f"sum(survived * won / at_risk) OVER ({by_age})",
+        lost_share=f"sum(survived * lost / at_risk) OVER ({by_age})",
+        open_share="survived * (1 - (won + lost) / at_risk)",
+    )
+
+
 def report_period_funnels(spark: SparkSession, source: Source) -> DataFrame:
     """Summarize the funnel for every named reporting window at once."""
     model = open_model(spark, source)
@@ -182,3 +221,10 @@ def open_opportunities_daily(
 def sales_cycle_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the mean, median and 90th percentile of the days that deals take to close."""
     return cycle_percentiles(open_model(spark, source).opportunities())
+
+
+def time_to_close_curves(
+    spark: SparkSession, source: Source, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Show how fast each channel group's deals are won and lost, allowing for those still open."""
+    return closing_curves(open_model(spark, source).opportunities(), as_of)

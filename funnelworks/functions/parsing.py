@@ -79,4 +79,8 @@ def or_fail(text: str, parsed: str) -> str:
 
 
 def _decimal(text: str, decimal_type: str) -> str:
-    return f"CASE WHEN {text} RLIKE {literal(_NUMBER)} THEN try_cast({text} AS {decimal_type}) END"
+    # An extreme exponent, as in 1e-999999999, makes even try_cast fail the job, so the
+    # magnitude is looked at first.
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    return f"""CASE WHEN {text} RLIKE {literal(_NUMBER)} AND {size} < 1e20
+        THEN if({size} < 1e-3, 0BD, try_cast({text} AS {decimal_type})) END"""

@@ -62,13 +62,16 @@ def closest_known(rules: Rules) -> str:
 
 
 def propose_rules(texts: DataFrame, rules_by_set: dict[str, Rules], min_deals: int) -> DataFrame:
-    """One proposed rule per keyword, from `rule_set`, `text_key` and `opportunities` rows.
+    """Propose rules from texts with `rule_set`, `text_key`, `opportunities` and `unmapped`.
 
-    Each text votes for one of its phrases. A phrase that resembles a known keyword or synonym
-    comes first and joins that group. Otherwise it is the phrase that explains the most letters
-    over all deals; if at least `min_deals` deals have it, it is proposed as a group of its own.
+    Each unmapped text votes for one of its phrases. A phrase that resembles a known keyword or
+    synonym comes first and joins that group. Otherwise it is the phrase that explains the most
+    letters over all deals, which is proposed as a group of its own. It must occur on at least
+    `min_deals` unmapped deals, and on fewer mapped ones, or it is just a turn of speech.
     """
-    occurrences = materialize(phrases(texts).where(f"phrase <> {literal(OTHER)}"))
+    # Someone who wrote "other" meant it, so no rule is made from that word.
+    says_other = f"array_contains(split(phrase, {_NOT_LETTERS}), {literal(OTHER)})"
+    occurrences = materialize(phrases(texts).where(f"NOT {says_other}"))
     closest = " ".join(
         f"WHEN {literal(name)} THEN {closest_known(rules)}" for name, rules in rules_by_set.items()
     )
@@ -76,14 +79,16 @@ def propose_rules(texts: DataFrame, rules_by_set: dict[str, Rules], min_deals: i
         occurrences,
         "phrase",
         "rule_set",
-        deals="sum(opportunities)",
+        deals="sum(if(unmapped, opportunities, 0))",
+        mapped_deals="sum(if(unmapped, 0, opportunities))",
         letters=f"regexp_replace(phrase, {_NOT_LETTERS}, '')",
     )
-    judged = derive(reach, alike=f"CASE rule_set {closest} END")
-    usable = judged.where(f"alike IS NOT NULL OR (deals >= {min_deals:d} AND length(letters) > 3)")
+    judged = derive(reach.where("deals > 0"), alike=f"CASE rule_set {closest} END")
+    telling = f"deals >= {min_deals:d} AND deals > mapped_deals AND length(letters) > 3"
+    usable = judged.where(f"alike IS NOT NULL OR ({telling})")
     merit = "struct(-alike.slips, deals * length(letters), phrase)"
     votes = summarize(
-        spread_join(occurrences, usable, ["phrase", "rule_set"], "inner"),
+        spread_join(occurrences.where("unmapped"), usable, ["phrase", "rule_set"], "inner"),
         *texts.columns,
         choice=f"max_by(struct(phrase, alike.known), {merit})",
     )
@@ -108,16 +113,13 @@ def suggest_keyword_rules(spark: SparkSession, source: Source, min_deals: int =
     many texts and opportunities it would take out of OTHER.
     """
     model = open_model(spark, source)
-    unmapped = [
-        project(
-            text_usage(model["typed_opportunities"], column, rules).where(
-                f"group_name = {literal(OTHER)}"
-            ),
-            "text_key",
-            "opportunities",
-            rule_set=literal(name),
+    usage = stack(
+        *(
+            derive(text_usage(model["typed_opportunities"], column, rules), rule_set=literal(name))
+            for name, (column, rules) in rule_sets(model).items()
         )
-        for name, (column, rules) in rule_sets(model).items()
-    ]
+    )
+    unmapped = f"group_name = {literal(OTHER)}"
+    texts = project(usage, "rule_set", "text_key", "opportunities", unmapped=unmapped)
     rules_by_set = {name: rules for name, (_, rules) in rule_sets(model).items()}
-    return propose_rules(stack(*unmapped), rules_by_set, min_deals)
+    return propose_rules(texts, rules_by_set, min_deals)

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.sqltext import literal
 from funnelworks.learning.features import FOOTPRINT, LIST_ITEMS, LOCATIONS, vectorizers
-from funnelworks.operators.frames import project, stack
+from funnelworks.operators.frames import derive, project, stack, summarize
 from funnelworks.plans.model import Source, open_model
 from funnelworks.settings import TRAINING_CUTOFF
 from funnelworks.sources.scratch import materialize
@@ -37,7 +36,7 @@ def fit_sales_model(examples: DataFrame) -> PipelineModel:
 
 
 def estimate_sales(staged_leads: DataFrame, cutoff: date) -> DataFrame:
-    """Estimated sales for the leads without a prediction, and for those held out to judge it."""
+    """Estimated sales for the leads without a prediction, and for those held out to test it."""
     leads = materialize(
         project(
             staged_leads.where("predicted_sales IS NULL OR predicted_sales > 0"),
@@ -69,16 +68,24 @@ def segment(staged_leads: DataFrame, segments: int, seed: int) -> DataFrame:
             ordering_tools="size(online_ordering_used)",
         )
     )
-    if leads.isEmpty():
-        return project(leads, "*", segment="0")
-    logarithms = ", ".join(f"log1p({column})" for column in leads.columns if column != "lead_id")
-    points = leads.withColumn("point", array_to_vector(F.expr(f"array({logarithms})")))
-    stages = [
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, tol=0.02, maxIter=40, predictionCol="segment"),
+    logarithms = {name: f"log1p({name})" for name in leads.columns if name != "lead_id"}
+    spreads = summarize(
+        leads,
+        **{
+            name: f"struct(min({x}) < max({x}), avg({x}), stddev_pop({x}))"
+            for name, x in logarithms.items()
+        },
+    ).first()
+    axes = [
+        f"({x} - {literal(mean)}) / {literal(deviation)}"
+        for x, (varies, mean, deviation) in zip(logarithms.values(), spreads, strict=True)
+        if varies
     ]
-    clustering = Pipeline(stages=stages).fit(points)
-    return clustering.transform(points).selectExpr(*leads.columns, "segment")
+    if not axes:
+        return derive(leads, segment="0")
+    points = leads.withColumn("features", array_to_vector(F.expr(f"array({', '.join(axes)})")))
+    clustering = KMeans(k=segments, seed=seed, tol=0.02, maxIter=40, predictionCol="segment")
+    return clustering.fit(points).transform(points).drop("features")
 
 
 def impute_predicted_sales(

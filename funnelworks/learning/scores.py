@@ -77,15 +77,10 @@ def lead_conversion_scores(
     spark: SparkSession, source: Source, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from the forms sent before `cutoff`, store the model, and score all other leads."""
-    staged = open_model(spark, source)["stg_leads"]
+    inputs = lead_inputs(open_model(spark, source)["stg_leads"])
     shown = ("lead_id", "form_submission_date")
-    leads = project(
-        lead_inputs(staged),
-        *shown,
-        *_LEAD_NUMBERS,
-        "tokens",
-        converted="converted_opportunity_id IS NOT NULL",
-    )
+    converted = "converted_opportunity_id IS NOT NULL"
+    leads = materialize(project(inputs, *shown, *_LEAD_NUMBERS, "tokens", converted=converted))
     past = f"(form_submission_date < {literal(cutoff)})"
     classifier = fit_classifier(leads.where(past), _LEAD_NUMBERS, "converted")
     save_model(Store(spark, target), LEAD_MODEL, classifier)

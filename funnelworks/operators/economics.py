@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from funnelworks.functions.lifecycle import CLOSE_MONTH, WON
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
-from funnelworks.operators.skew import HotKeys, hot_keys, is_hot, spread_join
+from funnelworks.operators.skew import HotKeys, spread_join
 from funnelworks.settings import STANDARD_VALUE, DealValue
 
 MONEY_TOTAL = "DECIMAL(24, 2)"
@@ -26,19 +26,7 @@ def won_deal_value(
     have been found among the links of these leads.
     """
     wins, linked = won_rows(opportunities), linked_leads(leads)
-    hot = hot_keys(linked, "opportunity_id") if hot_links is None else hot_links
-    hot = {link: pieces for link, pieces in hot.items() if link is not None}
-    if not hot:
-        return valued_pairs(wins.join(linked, "opportunity_id", "left"), value)
-    # Spark cannot split the right side of a left join. A deal with very many leads needs no
-    # outer join, though, so those deals are joined apart with the leads as the side to spread.
-    crowded = is_hot("opportunity_id", hot)
-    usual = f"NOT {crowded}"
-    pairs = stack(
-        wins.where(usual).join(linked.where(usual), "opportunity_id", "left"),
-        spread_join(linked.where(crowded), wins.where(crowded), ["opportunity_id"], "inner", hot),
-    )
-    return valued_pairs(pairs, value)
+    return valued_pairs(spread_join(linked, wins, ["opportunity_id"], "right", hot_links), value)
 
 
 def won_rows(opportunities: DataFrame) -> DataFrame:

@@ -13,16 +13,18 @@ from funnelworks.operators.frames import derive, summarize
 HotKeys = Mapping[Scalar, int]
 
 ROWS_PER_TASK_SETTING = "spark.funnelworks.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 1_000_000
+_DEFAULT_ROWS_PER_TASK = 250_000
 
-# Only the largest keys are spread. Any other holds under 0.1% of the rows and is joined whole.
+# Only the largest keys are spread. Any other has under 0.1% of the rows and is left to Spark.
 _MAX_HOT_KEYS = 1_000
 
 # A key of just the critical size shows up this often in the sample that finds hot keys.
 _SIGHTINGS = 200
 
-# A distinct row takes at least this much space in a compressed file.
-_MIN_ROW_BYTES = 8
+# About what a row of the CRM tables takes in a compressed file.
+_ROW_BYTES = 32
+
+SALT = "_salt"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -35,9 +37,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_one_task(spark: SparkSession, file_bytes: int) -> bool:
-    """Whether files of this size are too small to hold a hot key, so none need be looked for."""
-    return file_bytes <= _MIN_ROW_BYTES * rows_per_task(spark)
+def bytes_per_task(spark: SparkSession) -> int:
+    """The size up to which a table's files fit one task, so that it cannot have a hot key."""
+    return _ROW_BYTES * rows_per_task(spark)
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -67,18 +69,40 @@ def spread_join(
 ) -> DataFrame:
     """`many.join(few, on, how)` for a left side in which the first join column is skewed.
 
-    The rows of a hot key are dealt to several tasks by a hash of their contents, which a retried
-    task repeats exactly, and their partners in `few` are copied to each. Pass `hot` if it can be
-    found more cheaply than by computing `many`.
+    Pass `hot` if it can be found more cheaply than by computing `many`. A right join must be on
+    one column, and each of its hot keys must really occur in `many`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies made of its right side")
+    if how not in ("inner", "left", "left_semi", "left_anti") and (how, len(on)) != ("right", 1):
+        raise ValueError(f"a {how} join on {on} would return the copies made of its right side")
     key = on[0]
     hot = hot_keys(many, key) if hot is None else hot
     if not hot:
         return many.join(few, list(on), how)
-    sizes = " ".join(f"WHEN {key} <=> {literal(value)} THEN {n}" for value, n in hot.items())
-    pieces = f"CASE WHEN NOT {is_hot(key, hot)} THEN 1 {sizes} END"
-    dealt = derive(many, _salt=f"int(pmod(xxhash64(*), {pieces}))")
-    copied = derive(few, _salt=f"explode(sequence(0, {pieces} - 1))")
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    dealt, copied = salt_sides(many, few, key, hot)
+    if how != "right":
+        return dealt.join(copied, [*on, SALT], how).drop(SALT)
+    # A hot key has partners in some piece, so a copy that found none is not an unmatched row.
+    joined = derive(dealt, _matched="true").join(copied, [key, SALT], how)
+    wanted = f"_matched OR {key} IS NULL OR NOT {is_hot(key, hot)}"
+    return joined.where(wanted).drop(SALT, "_matched")
+
+
+def salt_sides(
+    many: DataFrame, few: DataFrame, key: str, hot: HotKeys, usual_pieces: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `SALT` column, to be joined on it as well as on `key`.
+
+    The rows of a key in `many` are dealt to its pieces by a hash of their contents, which a
+    retried task repeats exactly. Their partners in `few` are copied to every piece.
+    """
+    sizes = literals(item for entry in hot.items() if entry[0] is not None for item in entry)
+    pieces = literal(usual_pieces)
+    if sizes:
+        size = f"try_element_at(map({sizes}), {key})"
+        pieces = f"if({is_hot(key, hot)}, greatest({size}, {pieces}), {pieces})"
+    # A null key matches nothing, so its rows can be dealt out without copying any partner.
+    dealt_to = f"if({key} IS NULL, {hot.get(None, 1)}, {pieces})"
+    return (
+        derive(many, **{SALT: f"int(pmod(xxhash64(*), {dealt_to}))"}),
+        derive(few, **{SALT: f"explode(sequence(0, {pieces} - 1))"}),
+    )

@@ -21,8 +21,6 @@ from funnelworks.operators.skew import HotKeys, spread_join
 from funnelworks.plans.model import Model, Source, open_model
 from funnelworks.plans.parallel import run_together
 from funnelworks.settings import Period
-from funnelworks.sources.extracts import file_name
-from funnelworks.sources.files import Folder
 from funnelworks.sources.store import Note, Store
 
 APPLIED_CHANGES = "applied_changes"
@@ -92,7 +90,7 @@ def incremental_funnel_daily(
     model, store = open_model(spark, source), Store(spark, target)
     start_funnel_ledger(model, store)
     feed = model.raw("opportunity_changes")
-    delivery = Folder(spark, model.source).stamp(file_name("opportunity_changes"))
+    delivery = model.extracts.stamp("opportunity_changes")
     for start, end in pairwise([None, *sorted(batch_starts), None]):
         bounds = [f"received_at {op} {literal(t)}" for op, t in ((">=", start), ("<", end)) if t]
         arrived = " AND ".join(bounds) or "true"

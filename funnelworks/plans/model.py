@@ -1,17 +1,17 @@
 """How the warehouse's tables follow from the raw extracts and from each other."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.keywords import CHANNEL_RULES, REASON_RULES, Rules
 from funnelworks.operators import economics, funnels, staging, star
 from funnelworks.operators.rules import with_channel_group
-from funnelworks.operators.skew import HotKeys, fits_one_task, hot_keys
+from funnelworks.operators.skew import HotKeys, bytes_per_task, hot_keys
 from funnelworks.settings import STANDARD_VALUE, DealValue
-from funnelworks.sources.extracts import file_name, read_raw
-from funnelworks.sources.files import Folder
+from funnelworks.sources.extracts import CatalogSource, FolderSource, open_source
 from funnelworks.sources.schemas import RECORD_IDS
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Store
@@ -21,9 +21,9 @@ from funnelworks.sources.store import Store
 class Model:
     """The warehouse's tables over one source, as lazy DataFrames: `model["fact_lead"]`.
 
-    A table that `warehouse` holds is read from there, so reports need not stage the extracts
-    again. Any other is derived from its inputs with the given rules. With `strict`, deriving a
-    table fails on an unreadable date.
+    A table that is `given` or that `warehouse` holds is taken from there, so reports need not
+    stage the extracts again. Any other is derived from its inputs with the model's rules. With
+    `strict`, deriving a table fails on an unreadable date.
     """
 
     spark: SparkSession
@@ -33,10 +33,18 @@ class Model:
     channel_rules: Rules = CHANNEL_RULES
     reason_rules: Rules = REASON_RULES
     value: DealValue = STANDARD_VALUE
+    given: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
     _raw: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
+    @cached_property
+    def extracts(self) -> FolderSource | CatalogSource:
+        """Where the raw tables are."""
+        return open_source(self.spark, str(self.source))
+
     def __getitem__(self, table: str) -> DataFrame:
+        if table in self.given:
+            return self.given[table]
         if table not in self._tables:
             stored = self._is_stored(table)
             self._tables[table] = self.warehouse.read(table) if stored else self.derive(table)
@@ -49,7 +57,7 @@ class Model:
     def raw(self, table: str) -> DataFrame:
         """A raw table of the source."""
         if table not in self._raw:
-            self._raw[table] = read_raw(self.spark, self.source, table)
+            self._raw[table] = self.extracts.read(table)
         return self._raw[table]
 
     def opportunities(self) -> DataFrame:
@@ -64,7 +72,7 @@ class Model:
     def ids(self, table: str, *columns: str) -> DataFrame:
         """Columns that staging passes through, read without the cost of dropping repeats."""
         staged = f"stg_{table}"
-        return (self[staged] if self._is_stored(staged) else self.raw(table)).selectExpr(*columns)
+        return (self[staged] if self._is_ready(staged) else self.raw(table)).selectExpr(*columns)
 
     def links(self) -> DataFrame:
         """Every `lead_id` with the `opportunity_id` that it converted to. Pairs may repeat."""
@@ -76,14 +84,13 @@ class Model:
 
     def using(self, **tables: DataFrame) -> "Model":
         """A copy in which the given rows stand for these tables."""
-        model = replace(self)
+        model = replace(self, given={**self.given, **tables})
         model._raw.update(self._raw)
-        model._tables.update(tables)
         return model
 
     def sharing(self, table: str) -> "Model":
         """A copy in which `table` is computed just once, for jobs that read it many times."""
-        return self if self._is_stored(table) else self.using(**{table: materialize(self[table])})
+        return self if self._is_ready(table) else self.using(**{table: materialize(self[table])})
 
     def raw_for_staging(self, table: str) -> DataFrame:
         """A raw CRM table, partitioned so that parsing keeps all cores busy.
@@ -96,19 +103,22 @@ class Model:
         return rows.repartition(RECORD_IDS[table]) if self._is_small(table) else rows
 
     def _is_small(self, table: str) -> bool:
-        return fits_one_task(self.spark, Folder(self.spark, self.source).size(file_name(table)))
+        return self.extracts.fits(table, bytes_per_task(self.spark))
+
+    def _is_ready(self, table: str) -> bool:
+        return table in self.given or self._is_stored(table)
 
     def _is_stored(self, table: str) -> bool:
         return self.warehouse is not None and self.warehouse.exists(table)
 
 
-# What jobs accept as their source: the folder of the raw tables, or a configured model of it.
+# What jobs accept as their source: where the raw tables are, or a configured model of them.
 Source = str | Model
 
 
 def open_model(spark: SparkSession, source: Source, strict: bool = False) -> Model:
     """The model of a job's source."""
-    model = source if isinstance(source, Model) else Model(spark, str(source))
+    model = source if isinstance(source, Model) else Model(spark, source)
     return replace(model, strict=True) if strict else model
 
 

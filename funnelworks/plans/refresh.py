@@ -15,8 +15,6 @@ from funnelworks.plans.views import VIEWS, publish_view, publish_views
 from funnelworks.quality.checks import qa_report
 from funnelworks.quality.dates import require_readable_dates
 from funnelworks.settings import REPORTING_PERIOD, Period
-from funnelworks.sources.extracts import file_name
-from funnelworks.sources.files import Folder
 from funnelworks.sources.schemas import EXTRACTS
 from funnelworks.sources.store import Store
 
@@ -104,7 +102,7 @@ def attach_warehouse(model: Model, period: Period = REPORTING_PERIOD) -> None:
 
 
 def _serve_and_check(model: Model, store: Store, period: Period) -> None:
-    built = replace(model, warehouse=store)
+    built = replace(model, warehouse=store, given={})
     attach_warehouse(built, period)
     report = store.replace(QA_TABLE, qa_report(model.spark, built))
     for check, offending_rows in sorted(report.collect()):
@@ -112,9 +110,8 @@ def _serve_and_check(model: Model, store: Store, period: Period) -> None:
 
 
 def _inputs_digest(model: Model) -> str:
-    source = Folder(model.spark, model.source)
-    files = [source.stamp(file_name(table)) for table in EXTRACTS]
-    inputs = (source.root, files, model.channel_rules, model.reason_rules, model.value)
+    stamps = [model.extracts.stamp(table) for table in EXTRACTS]
+    inputs = (str(model.source), stamps, model.channel_rules, model.reason_rules, model.value)
     return sha256(repr(inputs).encode()).hexdigest()
 
 

@@ -6,5 +6,7 @@ WITH texts (rule_set, text_key) AS (
 )
 SELECT texts.rule_set, text_key, coalesce(group_name, 'OTHER') AS new_group, rule_id
 FROM texts LEFT JOIN keyword_rules AS rules
-    ON rules.rule_set = texts.rule_set AND label(keyword) <> '' AND contains(text_key, label(keyword))
+    ON rules.rule_set = texts.rule_set
+    AND label(keyword) <> ''
+    AND contains(text_key, label(keyword))
 QUALIFY row_number() OVER (PARTITION BY texts.rule_set, text_key ORDER BY priority, rule_id) = 1

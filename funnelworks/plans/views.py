@@ -8,7 +8,6 @@ time they are queried, so a reader moves the window without rebuilding or republ
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,7 @@ from funnelworks.operators.frames import constant_rows, project, stack, summariz
 from funnelworks.operators.periods import PeriodReport
 from funnelworks.plans.model import Model, Source, open_model
 from funnelworks.plans.parallel import run_together
-from funnelworks.settings import REPORTING_PERIOD, Period
+from funnelworks.settings import PREVIOUS_PERIOD, REPORTING_PERIOD, Period
 from funnelworks.sources.store import Store
 
 START_VARIABLE = "session.report_start"
@@ -44,7 +43,6 @@ HEADLINES = {
 }
 
 _VIEW_INPUTS = ("fact_lead", "fact_opportunity", "dim_reason", "fact_spend")
-_PREVIOUS_PERIOD = Period(date(2023, 7, 1), date(2023, 12, 31))
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -71,7 +69,7 @@ def publish_report_views(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    windows: Sequence[Period] = (REPORTING_PERIOD, _PREVIOUS_PERIOD),
+    windows: Sequence[Period] = (REPORTING_PERIOD, PREVIOUS_PERIOD),
 ) -> DataFrame:
     """Store the tables behind the views, publish the views, and read each under each window.
 

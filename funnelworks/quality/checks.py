@@ -17,7 +17,7 @@ from funnelworks.functions.sqltext import literal
 from funnelworks.operators import funnels
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
 from funnelworks.plans.model import Model, Source, open_model
-from funnelworks.plans.views import PERIOD_REPORTS
+from funnelworks.plans.views import PERIOD_REPORTS, publish_view
 from funnelworks.settings import REPORTING_PERIOD, Period
 
 HELD_EXCEEDS_SET = "demos_held > demos_set"
@@ -90,9 +90,14 @@ def qa_start_before_created(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def qa_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Run the three standard checks; `qa_held_exceeds_set` lists the rows behind the first."""
+    """Run the three standard checks and count the offending rows of each.
+
+    The funnel rows behind the first count are published as the view `qa_held_exceeds_set`.
+    """
     model = open_model(spark, source)
-    return count_offences(_monthly(model), model["typed_opportunities"], model["fact_opportunity"])
+    funnel = _monthly(model)
+    publish_view(held_exceeds_set(funnel), "qa_held_exceeds_set")
+    return count_offences(funnel, model["typed_opportunities"], model["fact_opportunity"])
 
 
 def qa_held_all_grains(

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.lifecycle import CLOSE_MONTH, WON
 from funnelworks.functions.sqltext import identifier, literal
+from funnelworks.operators import staging
 from funnelworks.operators.economics import MONEY_TOTAL
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
-from funnelworks.plans.model import Source, open_model
+from funnelworks.operators.skew import spread_join
+from funnelworks.plans.model import Model, Source, open_model
+from funnelworks.sources.schemas import RECORD_IDS
 
 # Decides between the versions of a lead: the first column that differs wins, nulls lowest.
 LEAD_RECENCY = (
@@ -101,10 +104,11 @@ def month_coverage(
 def repeated_id_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find the leads and opportunities that staging keeps more than once, and say why."""
     model = open_model(spark, source)
-    leads = conflicting_versions(model["stg_leads"], "lead_id")
-    deals = conflicting_versions(model["stg_opportunities"], "opportunity_id")
+    leads = staging.stg_leads(_rows_of_repeated_ids(model, "leads"))
+    deals = staging.stg_opportunities(_rows_of_repeated_ids(model, "opportunities"))
     return stack(
-        leads.selectExpr("'lead' AS entity", "*"), deals.selectExpr("'opportunity' AS entity", "*")
+        conflicting_versions(leads, "lead_id").selectExpr("'lead' AS entity", "*"),
+        conflicting_versions(deals, "opportunity_id").selectExpr("'opportunity' AS entity", "*"),
     )
 
 
@@ -130,6 +134,13 @@ def spend_month_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _rows_of_repeated_ids(model: Model, table: str) -> DataFrame:
+    """The few raw rows that can conflict at all, which spares parsing and comparing the rest."""
+    raw, key = model.raw(table), RECORD_IDS[table]
+    repeated = summarize(raw, key, copies="count(*)").where("copies > 1")
+    return spread_join(raw, repeated, [key], "left_semi", model.hot(table, key))
+
+
 def _sheet_lines(sheet: DataFrame, counter: str) -> DataFrame:
     amounts = [column for column in sheet.columns if column != "month"]
     return project(

@@ -10,7 +10,8 @@ WITH documents (table_name, document) AS (
     FROM expenses_salary_and_commissions AS raw
 ),
 cells AS (
-    SELECT table_name, unnest(json_keys(document)) AS column_name, unnest(document ->> '$.*') AS cell
+    SELECT
+        table_name, unnest(json_keys(document)) AS column_name, unnest(document ->> '$.*') AS cell
     FROM documents
 )
 SELECT

@@ -13,6 +13,15 @@ class Period:
     start: date
     end: date
 
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """The period written like `2024-01-01..2024-06-30`."""
+        start, _, end = text.partition("..")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     def covers(self, day: str) -> str:
         """SQL condition: the date or timestamp `day` falls on a day of the window."""
         return f"(CAST({day} AS DATE) BETWEEN {literal(self.start)} AND {literal(self.end)})"
@@ -37,10 +46,14 @@ class DealValue:
 
 
 REPORTING_PERIOD = Period(date(2024, 1, 1), date(2024, 6, 30))
+PREVIOUS_PERIOD = Period(date(2023, 7, 1), date(2023, 12, 31))
 STANDARD_VALUE = DealValue()
 
 # The day on which the CRM extracts were taken. Ages and idle times are measured up to it.
 EXTRACT_DATE = date(2024, 9, 30)
 
-# Models learn from what happened before this day and are judged on what happened since.
+# The last day that the change feed covers.
+FEED_END_DATE = date(2024, 12, 31)
+
+# Models learn from what happened before this day and are tested on what happened since.
 TRAINING_CUTOFF = date(2024, 1, 1)

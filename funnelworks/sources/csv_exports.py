@@ -6,9 +6,11 @@ backslash escapes. An empty field is null and a quoted empty field is the empty
 
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from funnelworks.sources.extracts import SchemaMismatch
 from funnelworks.sources.schemas import RAW_SCHEMAS
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Store
@@ -19,6 +21,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which is then lost from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -27,10 +31,9 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_export(rows: DataFrame, folder: str, line_end: str = "\n") -> None:
+def write_export(rows: DataFrame, folder: str) -> None:
     """Write `rows` to a new folder of CSV files, from which `read_export` gets them back."""
-    writer = rows.write.options(**_DIALECT, lineSep=line_end, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(folder)
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, table: str, line_end: str = "\n") -> DataFrame:
@@ -61,10 +64,17 @@ def load_export(
     """Replace the stored raw table with an export's records, and return what it then holds.
 
     Records that do not fit the schema go to `<table>_rejected` instead. The whole export is
-    parsed before either table changes, so a bad header leaves both as they were.
+    parsed before either table changes, so a bad header raises `SchemaMismatch` and leaves both
+    as they were. Afterwards `target` can serve as the source of any batch job.
     """
     store = Store(spark, target)
-    records = materialize(read_export(spark, folder, table, line_end))
+    try:
+        records = materialize(read_export(spark, folder, table, line_end))
+    except Py4JJavaError as error:
+        cause = error.java_exception.getCause()
+        if cause is not None and "CSV header" in cause.toString():
+            raise SchemaMismatch(f"{table}: {cause.getMessage()}") from None
+        raise
     rejected = records.where(f"{REJECTED_RECORD} IS NOT NULL")
     store.replace(f"{table}_rejected", rejected.select("source_file", REJECTED_RECORD))
     accepted = records.where(f"{REJECTED_RECORD} IS NULL")

@@ -1,13 +1,16 @@
 """Reading raw tables against their declared schemas.
 
-A source is a folder that holds one Parquet file, or one folder of them, per table, named
-`<table>.parquet`.
+A source is either a folder or, written like `catalog:crm.raw`, a namespace of catalog tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from funnelworks.sources.schemas import RAW_SCHEMAS
+from funnelworks.sources.store import Store
+
+CATALOG_PREFIX = "catalog:"
 
 BATCH_BYTES_SETTING = "spark.funnelworks.streamBatchBytes"
 _DEFAULT_BATCH_BYTES = 4 * 1024**3
@@ -25,39 +28,81 @@ class SchemaMismatch(ValueError):
 
 
 def file_name(table: str) -> str:
-    """Where a table lies within a source folder."""
+    """The name of a table's Parquet file, or folder of files, within a source folder."""
     return f"{table}.parquet"
 
 
-def read_raw(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """One raw table, unchanged, with the declared columns in the declared order.
+class FolderSource:
+    """Raw tables in a folder: as `<table>.parquet`, or as loaded there from a CSV export."""
 
-    The stored schema is checked first, because Spark would read a missing column as all nulls
-    and every report would then quietly show zeros.
-    """
-    path = f"{source}/{file_name(table)}"
-    stored = spark.read.parquet(path)
-    if stored.schema == RAW_SCHEMAS[table]:
-        return stored
-    check_schema(table, stored.schema)
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._store = Store(spark, folder)
+        self._folder = self._store.folder
 
+    def read(self, table: str) -> DataFrame:
+        """The table unchanged, with the declared columns in the declared order."""
+        path = self._folder.path(self._locate(table))
+        check_schema(table, self._spark.read.parquet(path).schema)
+        return self._spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
 
-def read_raw_stream(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """One raw table as a stream of its files.
+    def stream(self, table: str) -> DataFrame:
+        """The table as a stream of the Parquet files that arrive for it."""
+        # The file source takes a folder or a glob. Braces make a glob that fits a single file too.
+        files = self._folder.path(f"{{{file_name(table)}}}")
+        return _stream_reader(self._spark).schema(RAW_SCHEMAS[table]).parquet(files)
 
-    Micro-batches are limited in size, which also limits what any one key can send to one task.
-    """
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    # By default a file is skipped if it is a week older than the newest, as a late copy may be.
-    reader = reader.option("maxFileAge", "36500d")
-    # The file source takes a folder or a glob. Braces make a glob that fits a single file too.
-    return reader.parquet(f"{source}/{{{file_name(table)}}}")
+    def stamp(self, table: str) -> str:
+        """Text that changes when the table is replaced or gains files."""
+        return self._folder.stamp(self._locate(table))
+
+    def fits(self, table: str, limit: int) -> bool:
+        """Whether the table is known to take at most `limit` bytes."""
+        return not self._folder.larger_than(self._locate(table), limit)
+
+    def _locate(self, table: str) -> str:
+        return self._store.only_folder(table) if self._store.exists(table) else file_name(table)
+
+
+class CatalogSource:
+    """Raw tables in a namespace of the session's catalog, with the methods of `FolderSource`."""
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        self._spark = spark
+        self._namespace = namespace
+
+    def read(self, table: str) -> DataFrame:
+        return _as_declared(table, self._spark.table(f"{self._namespace}.{table}"))
+
+    def stream(self, table: str) -> DataFrame:
+        return _as_declared(table, _stream_reader(self._spark).table(f"{self._namespace}.{table}"))
+
+    def stamp(self, table: str) -> str:
+        """The number of rows, which is all that every kind of catalog table can tell."""
+        return str(self.read(table).count())
+
+    def fits(self, table: str, limit: int) -> bool:
+        """Never known, since catalog statistics may be stale."""
+        return False
+
+
+def open_source(spark: SparkSession, source: str) -> FolderSource | CatalogSource:
+    """The raw tables at a location."""
+    if source.startswith(CATALOG_PREFIX):
+        return CatalogSource(spark, source.removeprefix(CATALOG_PREFIX))
+    return FolderSource(spark, source)
+
+
+def read_raw(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """One raw table of a source, checked against its declared schema."""
+    return open_source(spark, source).read(table)
 
 
 def check_schema(table: str, stored: StructType) -> None:
-    """Raise `SchemaMismatch`, naming every declared column that is missing or mistyped."""
+    """Raise `SchemaMismatch`, naming every declared column that is missing or mistyped.
+
+    Spark itself would read a missing column as all nulls, and reports would quietly show zeros.
+    """
     stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
     problems = []
     for field in RAW_SCHEMAS[table]:
@@ -68,3 +113,17 @@ def check_schema(table: str, stored: StructType) -> None:
             problems.append(f"column {field.name} is {found}, not {declared}")
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+
+
+def _as_declared(table: str, rows: DataFrame) -> DataFrame:
+    check_schema(table, rows.schema)
+    return rows.to(RAW_SCHEMAS[table])
+
+
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    """Micro-batches are limited in size, which also limits what one key can send to one task."""
+    return spark.readStream.options(
+        maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)),
+        # By default a file is skipped if it is a week older than the newest, as a late copy may be.
+        maxFileAge="36500d",
+    )

@@ -10,8 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
@@ -27,9 +26,12 @@ class Folder:
         entries = self._glob(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def size(self, relative: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._resolve(relative)).getLength()
+    def larger_than(self, relative: str, limit: int) -> bool:
+        """Whether a file or folder has more than `limit` bytes. Listing stops once it does."""
+        files = self._fs.listFiles(self._resolve(relative), True)
+        while limit >= 0 and files.hasNext():
+            limit -= files.next().getLen()
+        return limit < 0
 
     def stamp(self, relative: str) -> str:
         """Text that changes when a file, or the set of files in a folder, is replaced."""

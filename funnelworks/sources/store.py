@@ -110,6 +110,11 @@ class Store:
         untouched = [folder for folder in before.folders if folder not in touched]
         self._commit(table, _Version(before.number + 1, schema, untouched + written, note or {}))
 
+    def only_folder(self, table: str) -> str:
+        """Where, under the root, a table that was written in one piece has its files."""
+        (folder,) = self._current(table).folders
+        return f"{table}/data/{folder}"
+
     def unused_folders(self, table: str) -> list[str]:
         """Paths of superseded and half-written data, to remove once no job is using the table."""
         used = set(self._current(table).folders)

@@ -29,6 +29,11 @@ def statement(name: str) -> str:
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
+def statement_names() -> set[str]:
+    """The names that `statement` accepts."""
+    return set(_statements())
+
+
 @cache
 def _statements() -> dict[str, str]:
     rules = {path.stem: path.read_text("utf-8") for path in _RULES.glob("*.sql")}

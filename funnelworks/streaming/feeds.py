@@ -8,6 +8,8 @@ Each job processes the files that have arrived since its last run into `target`
 table. Given `every`, such as "5 minutes", it keeps running and looks for new files that often.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.lifecycle import NO_SHOW_WITH_DEMO_TIME, START_BEFORE_CREATED, WON_STAGE
@@ -16,16 +18,16 @@ from funnelworks.functions.sqltext import literal
 from funnelworks.operators import changes, economics, funnels, staging, star
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
 from funnelworks.operators.rules import with_channel_group
+from funnelworks.operators.skew import SALT, HotKeys, salt_sides
 from funnelworks.plans.maintenance import upsert_deals
 from funnelworks.plans.model import Model, Source, open_model
-from funnelworks.sources.extracts import read_raw_stream
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Note, Store
 from funnelworks.streaming.sinks import LiveTable, appending, replacing
 
-# The leads of one deal are spread over this many keys of the join's state, and each win is
-# copied to all of them. A running stream's state depends on it, so it must not change.
-JOIN_SALTS = 8
+# Any deal may yet attract very many leads, so even those that are not hot when the stream
+# begins get this many keys in the join's state. A running stream's state depends on the number.
+_PIECES_PER_DEAL = 4
 
 _CURRENT_COLUMNS = (*changes.MERGED_COLUMNS, "changed_at")
 
@@ -59,7 +61,7 @@ def stream_stg_leads(
     spark: SparkSession, source: Source, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Clean arriving leads and append the rows that were not seen before."""
-    leads = staging.parse_leads(_stream(open_model(spark, source), "leads"))
+    leads = staging.parse_leads(open_model(spark, source).extracts.stream("leads"))
     return appending("live_stg_leads", first_sightings(leads)).run(target, every)
 
 
@@ -68,7 +70,7 @@ def stream_funnel_daily(
 ) -> DataFrame:
     """Keep the daily funnel current as opportunity rows arrive."""
     model = open_model(spark, source)
-    funnel = funnels.funnel_daily(_new_opportunities(model, _stream(model, "opportunities")))
+    funnel = funnels.funnel_daily(_new_opportunities(model, model.extracts.stream("opportunities")))
     return replacing("live_funnel_daily", funnel).run(target, every)
 
 
@@ -76,17 +78,20 @@ def stream_won_deal_value(
     spark: SparkSession, source: Source, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append a won deal's value for each of its leads as soon as both have arrived."""
-    model = open_model(spark, source)
+    model, store, table = open_model(spark, source), Store(spark, target), "live_won_deal_value"
     # Both sides are filtered first, so that rows which can never match leave no state.
-    won = _stream(model, "opportunities").where(f"{label('stage_name')} = {literal(WON_STAGE)}")
-    linked = _stream(model, "leads").where("converted_opportunity_id IS NOT NULL")
-    wins = economics.won_rows(_new_opportunities(model, won))
-    leads = economics.linked_leads(first_sightings(staging.parse_leads(linked)))
-    pairs = derive(leads, salt=f"int(pmod(xxhash64(*), {JOIN_SALTS}))").join(
-        derive(wins, salt=f"explode(sequence(0, {JOIN_SALTS - 1}))"), ["opportunity_id", "salt"]
+    is_won = f"{label('stage_name')} = {literal(WON_STAGE)}"
+    won = model.extracts.stream("opportunities").where(is_won)
+    linked = model.extracts.stream("leads").where("converted_opportunity_id IS NOT NULL")
+    leads, wins = salt_sides(
+        economics.linked_leads(first_sightings(staging.parse_leads(linked))),
+        economics.won_rows(_new_opportunities(model, won)),
+        "opportunity_id",
+        _hot_links_at_first_start(model, store, table),
+        _PIECES_PER_DEAL,
     )
-    values = economics.valued_pairs(pairs, model.value)
-    return appending("live_won_deal_value", values).run(target, every)
+    values = economics.valued_pairs(leads.join(wins, ["opportunity_id", SALT]), model.value)
+    return appending(table, values).run(store.root, every)
 
 
 def stream_current_opportunities(
@@ -97,7 +102,8 @@ def stream_current_opportunities(
     The stream's state remembers deletions, so a late save cannot bring a deleted deal back.
     """
     model = open_model(spark, source)
-    latest = changes.latest_changes(_stream(model, "opportunity_changes"), model.reason_rules)
+    feed = model.extracts.stream("opportunity_changes")
+    latest = changes.latest_changes(feed, model.reason_rules)
     live = LiveTable("live_opportunities", latest, "update", _upsert, _CURRENT_COLUMNS)
     return live.run(target, every)
 
@@ -107,19 +113,24 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Keep daily counts of the change feed's repeats, late arrivals and QA findings."""
     model = open_model(spark, source)
-    feed = changes.as_fact_rows(_stream(model, "opportunity_changes"), model.reason_rules)
+    feed = changes.as_fact_rows(model.extracts.stream("opportunity_changes"), model.reason_rules)
     return replacing("live_feed_quality", feed_quality(feed)).run(target, every)
 
 
-def _stream(model: Model, table: str) -> DataFrame:
-    return read_raw_stream(model.spark, model.source, table)
-
-
 def _new_opportunities(model: Model, raw: DataFrame) -> DataFrame:
     staged = first_sightings(staging.parse_opportunities(raw))
     return with_channel_group(star.conform(staged, model.reason_rules), model.channel_rules)
 
 
+def _hot_links_at_first_start(model: Model, store: Store, table: str) -> HotKeys:
+    """The join's state is laid out by these keys, so every restart must use the same ones."""
+    record = f"{table}/hot_links.json"
+    if not store.folder.names(record):
+        hot = model.hot("leads", "converted_opportunity_id")
+        store.folder.publish_text(record, json.dumps(list(hot.items())))
+    return dict(json.loads(store.folder.read_text(record)))
+
+
 def _upsert(store: Store, table: str, batch: DataFrame, note: Note) -> None:
     # The table has one row per deal, so no id is hot.
     upsert_deals(store, table, materialize(batch), _CURRENT_COLUMNS, {}, note)

@@ -10,11 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelworks.sources.store import Note, Store
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-
 # Rows may be late by any margin, so state is never evicted and has to live outside the heap.
 _STATE_SETTINGS = {
-    _STATE_STORE_SETTING: (
+    "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

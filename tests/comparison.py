@@ -51,4 +51,4 @@ def _same(found, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> list[str]:
-    return [f"{value + 0.0:.9g}" if isinstance(value, int | float) else str(value) for value in row]
+    return [f"{value + 0.0:.9g}" if isinstance(value, float) else str(value) for value in row]
