@@ -101,4 +101,4 @@ def approx_ltv_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def audit_sample(spark: SparkSession, source: Source, size: int = 25, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample from every channel group and outcome, to check against the CRM."""
-    return stratified_sample(open_model(spark, source).opportunities(), size, seed)
+    return stratified_sample(open_model(spark, source).with_repeats().opportunities(), size, seed)

@@ -171,12 +171,12 @@ def call_list(
 def lead_cohort_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each month's leads through opportunity, demo and win."""
     model = open_model(spark, source)
-    return cohort_funnel(model["fact_lead"], model["fact_opportunity"])
+    return cohort_funnel(model["fact_lead"], model.with_repeats()["fact_opportunity"])
 
 
 def conversion_by_lead_tag(spark: SparkSession, source: Source) -> DataFrame:
     """Show how leads convert and win by cuisine, delivery marketplace and ordering tool."""
-    return conversion_by_tag(_flagged_leads(open_model(spark, source)))
+    return conversion_by_tag(_flagged_leads(open_model(spark, source), *LIST_COLUMNS))
 
 
 def lead_value_deciles(spark: SparkSession, source: Source) -> DataFrame:
@@ -205,10 +205,11 @@ def stale_lead_call_list(
     size: int = 100,
 ) -> DataFrame:
     """List the most valuable neglected leads in each open status, for reps to call."""
-    model = open_model(spark, source)
+    model = open_model(spark, source).with_repeats()
     return call_list(latest_leads(model["typed_leads"]), model.value, as_of, idle_days, size)
 
 
-def _flagged_leads(model: Model) -> DataFrame:
-    hot_links = model.hot("leads", "converted_opportunity_id")
-    return with_win_flag(model["stg_leads"], model["fact_opportunity"], hot_links)
+def _flagged_leads(model: Model, *columns: str) -> DataFrame:
+    link = "converted_opportunity_id"
+    leads = model["stg_leads"].selectExpr("lead_id", link, "predicted_sales", *columns)
+    return with_win_flag(leads, model.with_repeats()["fact_opportunity"], model.hot("leads", link))

@@ -10,7 +10,15 @@ from funnelworks.functions.keywords import CHANNEL_RULES, OTHER, Rules, keyword_
 from funnelworks.functions.lifecycle import WON
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal
-from funnelworks.operators.frames import constant_rows, derive, project, stack, summarize, totals
+from funnelworks.operators.frames import (
+    constant_rows,
+    derive,
+    project,
+    stack,
+    summarize,
+    summarize_ids,
+    totals,
+)
 from funnelworks.operators.markov import solve_chain
 from funnelworks.operators.ranking import with_rank_by_count
 from funnelworks.operators.sequences import cut_into_slices, scan
@@ -68,7 +76,7 @@ def credit_wins(
         **{name: f"int(channel_group = {literal(group)})" for name, group in counters.items()},
     )
     lead_day = ["lead_id", "day"]
-    days = summarize(
+    days = summarize_ids(
         stack(single_touches, project(won_links, *lead_day, wanted="true")),
         *lead_day,
         **combined,
@@ -78,7 +86,7 @@ def credit_wins(
     history = derive(days, **{name: f"{measure} {so_far}" for name, measure in combined.items()})
     known = history.where("wanted AND first_touch IS NOT NULL")
     touched = spread_join(won_links, known, lead_day, "inner", hot_leads)
-    per_win = summarize(stack(touched, wins), "opportunity_id", "day", **combined)
+    per_win = summarize_ids(stack(touched, wins), "opportunity_id", "day", **combined)
     return _share_out(per_win, counters)
 
 
@@ -195,7 +203,7 @@ def rep_activity(
 
 def touch_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Credit wins to marketing channels by first touch, last touch and equal shares."""
-    model = open_model(spark, source)
+    model = open_model(spark, source).with_repeats()
     return credit_wins(
         model["fact_opportunity"],
         model.links(),
@@ -215,7 +223,7 @@ def removal_effect_attribution(spark: SparkSession, source: Source) -> DataFrame
 
 def rep_productivity(spark: SparkSession, source: Source) -> DataFrame:
     """Give each sales rep's monthly activity, the leads worked and how many were won."""
-    model = open_model(spark, source)
+    model = open_model(spark, source).with_repeats()
     return rep_activity(
         model.raw("lead_touches"),
         model.links(),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks.jobs import Job, all_jobs
 from funnelworks.plans.model import Model
 from funnelworks.plans.refresh import attach_warehouse
+from funnelworks.session import open_session
 from funnelworks.settings import REPORTING_PERIOD, STANDARD_VALUE, DealValue, Period
 from funnelworks.sources.csv_exports import load_export
 from funnelworks.sources.schemas import RAW_SCHEMAS
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("funnelworks").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"funnelworks {options.command}").getOrCreate()
+    spark = open_session(f"funnelworks {options.command}")
     result = options.run(spark, options)
     if options.export:
         result.write.parquet(options.export)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from funnelworks.functions.keywords import REASON_RULES, Rules
 from funnelworks.operators import staging, star
-from funnelworks.operators.frames import derive, project, stack, summarize
+from funnelworks.operators.frames import derive, project, stack, summarize, summarize_ids
 from funnelworks.operators.funnels import FUNNEL_STEPS, STEP_TOTALS, with_funnel_steps
 from funnelworks.operators.skew import HotKeys, spread_join
 
@@ -30,13 +30,13 @@ def latest_changes(changes: DataFrame, rules: Rules = REASON_RULES) -> DataFrame
     """
     rows = as_fact_rows(changes, rules)
     details = ", ".join(column for column in rows.columns if column != "opportunity_id")
-    newest = summarize(rows, "opportunity_id", newest=f"max_by(struct({details}), {VERSION})")
+    newest = summarize_ids(rows, "opportunity_id", newest=f"max_by(struct({details}), {VERSION})")
     return newest.selectExpr("opportunity_id", "newest.*")
 
 
 def not_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """Those of the `latest` changes that are no older than any `applied` to the same deal."""
-    newest = summarize(applied, "opportunity_id", applied=f"max({VERSION})")
+    newest = summarize_ids(applied, "opportunity_id", applied=f"max({VERSION})")
     compared = latest.join(newest, "opportunity_id", "left")
     return compared.where(f"applied IS NULL OR {VERSION} >= applied").drop("applied")
 
@@ -63,7 +63,7 @@ def ledger_corrections(ledger: DataFrame, latest: DataFrame) -> DataFrame:
         **{step: f"bigint(if(is_deleted, 0, {step}))" for step in FUNNEL_STEPS},
         offered=VERSION,
     )
-    booked_out = summarize(
+    booked_out = summarize_ids(
         ledger.join(latest.select("opportunity_id"), "opportunity_id", "left_semi"),
         *place,
         **{step: f"-{total}" for step, total in STEP_TOTALS.items()},

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from funnelworks.operators.frames import project, summarize
+from funnelworks.operators.frames import project, summarize_ids
 from funnelworks.operators.skew import rows_per_task, spread_join
 from funnelworks.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbors comes first in a random order."""
     first_end = f"least(struct(xxhash64({seed}, a), a AS id), struct(xxhash64({seed}, b), b AS id))"
     offers = project(edges, node="explode(array(a, b))", offer=first_end)
-    return summarize(offers, "node", leader="min(offer).id")
+    return summarize_ids(offers, "node", leader="min(offer).id")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

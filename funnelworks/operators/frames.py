@@ -24,6 +24,16 @@ def summarize(rows: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named(measures)))
 
 
+def summarize_ids(rows: DataFrame, id_column: str, /, *keys: str, **measures: str) -> DataFrame:
+    """`summarize` per id, faster where a measure keeps text or a struct.
+
+    Spark computes such measures by sorting, and sorts quickly only on a key's first eight bytes.
+    CRM ids all start alike, so the id's hash is put in front of it.
+    """
+    hashed = f"xxhash64({id_column}) AS _id_hash"
+    return summarize(rows, hashed, id_column, *keys, **measures).drop("_id_hash")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows.
 

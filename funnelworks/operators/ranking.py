@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from funnelworks.operators.frames import derive, project, summarize
 from funnelworks.operators.skew import shuffle_partitions
+from funnelworks.sources.scratch import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -35,6 +36,7 @@ def with_rank_by_count(rows: DataFrame, group: str, count: str, rank: str) -> Da
 
     Counts take few distinct values, so the window runs over their histogram, not over the rows.
     """
+    rows = materialize(rows)
     histogram = summarize(rows, group, count, tied="count(*)")
     ahead = f"sum(tied) OVER (PARTITION BY {group} ORDER BY {count} DESC) - tied"
     ranks = project(histogram, group, count, **{rank: f"int(1 + {ahead})"})

@@ -33,6 +33,7 @@ class Model:
     channel_rules: Rules = CHANNEL_RULES
     reason_rules: Rules = REASON_RULES
     value: DealValue = STANDARD_VALUE
+    keep_repeats: bool = False
     given: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
     _raw: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
@@ -84,15 +85,25 @@ class Model:
 
     def using(self, **tables: DataFrame) -> "Model":
         """A copy in which the given rows stand for these tables."""
-        model = replace(self, given={**self.given, **tables})
-        model._raw.update(self._raw)
-        return model
+        return self._copy(given={**self.given, **tables})
+
+    def with_repeats(self) -> "Model":
+        """A copy that need not drop duplicate rows, for results that no repeat can change.
+
+        Dropping them means reading, parsing and shuffling every column, however few are wanted.
+        """
+        return self._copy(keep_repeats=True)
 
     def sharing(self, table: str) -> "Model":
         """A copy in which `table` is computed just once, for jobs that read it many times."""
         return self if self._is_ready(table) else self.using(**{table: materialize(self[table])})
 
-    def raw_for_staging(self, table: str) -> DataFrame:
+    def _copy(self, **changes: object) -> "Model":
+        model = replace(self, **changes)
+        model._raw.update(self._raw)
+        return model
+
+    def _for_deduplication(self, table: str) -> DataFrame:
         """A raw CRM table, partitioned so that parsing keeps all cores busy.
 
         A small extract is too few input splits. Shuffling it by id before parsing costs nothing
@@ -102,6 +113,16 @@ class Model:
         rows = self.raw(table)
         return rows.repartition(RECORD_IDS[table]) if self._is_small(table) else rows
 
+    def _stage_leads(self) -> DataFrame:
+        if self.keep_repeats:
+            return staging.parse_leads(self.raw("leads"), self.strict)
+        return staging.stg_leads(self._for_deduplication("leads"), self.strict)
+
+    def _stage_opportunities(self) -> DataFrame:
+        if self.keep_repeats:
+            return staging.parse_opportunities(self.raw("opportunities"), self.strict)
+        return staging.stg_opportunities(self._for_deduplication("opportunities"), self.strict)
+
     def _is_small(self, table: str) -> bool:
         return self.extracts.fits(table, bytes_per_task(self.spark))
 
@@ -123,10 +144,8 @@ def open_model(spark: SparkSession, source: Source, strict: bool = False) -> Mod
 
 
 _DEFINITIONS: dict[str, Callable[[Model], DataFrame]] = {
-    "stg_leads": lambda m: staging.stg_leads(m.raw_for_staging("leads"), m.strict),
-    "stg_opportunities": lambda m: staging.stg_opportunities(
-        m.raw_for_staging("opportunities"), m.strict
-    ),
+    "stg_leads": Model._stage_leads,
+    "stg_opportunities": Model._stage_opportunities,
     "stg_advertising": lambda m: staging.stg_advertising(m.raw("expenses_advertising"), m.strict),
     "stg_compensation": lambda m: staging.stg_compensation(
         m.raw("expenses_salary_and_commissions"), m.strict
@@ -134,8 +153,12 @@ _DEFINITIONS: dict[str, Callable[[Model], DataFrame]] = {
     "typed_leads": lambda m: staging.typed_leads(m["stg_leads"], m.strict),
     "typed_opportunities": lambda m: staging.typed_opportunities(m["stg_opportunities"], m.strict),
     "monthly_spend": lambda m: staging.monthly_spend(m["stg_advertising"], m["stg_compensation"]),
-    "dim_channel": lambda m: star.dim_channel(m["typed_opportunities"], m.channel_rules),
-    "dim_reason": lambda m: star.dim_reason(m["typed_opportunities"], m.reason_rules),
+    "dim_channel": lambda m: star.dim_channel(
+        m.with_repeats()["typed_opportunities"], m.channel_rules
+    ),
+    "dim_reason": lambda m: star.dim_reason(
+        m.with_repeats()["typed_opportunities"], m.reason_rules
+    ),
     "fact_lead": lambda m: star.fact_lead(m["typed_leads"]),
     "fact_opportunity": lambda m: star.fact_opportunity(m["typed_opportunities"], m.reason_rules),
     "fact_spend": lambda m: star.fact_spend(m["monthly_spend"]),

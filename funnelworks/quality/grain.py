@@ -6,7 +6,7 @@ from funnelworks.functions.lifecycle import CLOSE_MONTH, WON
 from funnelworks.functions.sqltext import identifier, literal
 from funnelworks.operators import staging
 from funnelworks.operators.economics import MONEY_TOTAL
-from funnelworks.operators.frames import derive, project, stack, summarize, totals
+from funnelworks.operators.frames import derive, project, stack, summarize, summarize_ids, totals
 from funnelworks.operators.skew import spread_join
 from funnelworks.plans.model import Model, Source, open_model
 from funnelworks.sources.schemas import RECORD_IDS
@@ -33,18 +33,18 @@ def conflicting_versions(rows: DataFrame, id_column: str) -> DataFrame:
         column = identifier(name)
         differs = f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))"
         verdicts.append(f"if({differs}, {literal(name)}, NULL)")
-    ids = summarize(
+    ids = summarize_ids(
         rows.where(f"{id_column} IS NOT NULL"),
-        f"{id_column} AS record_id",
+        id_column,
         versions="count(*)",
         differing_columns=f"concat_ws(',', {', '.join(verdicts)})",
     )
-    return ids.where("versions > 1")
+    return ids.where("versions > 1").withColumnRenamed(id_column, "record_id")
 
 
 def latest_leads(typed: DataFrame) -> DataFrame:
     """The most recent typed row of each lead id, and how many versions it has."""
-    ids = summarize(
+    ids = summarize_ids(
         typed.where("lead_id IS NOT NULL"),
         "lead_id",
         latest=f"max(struct({', '.join(LEAD_RECENCY)}))",
@@ -138,7 +138,9 @@ def _rows_of_repeated_ids(model: Model, table: str) -> DataFrame:
     """The few raw rows that can conflict at all, which spares parsing and comparing the rest."""
     raw, key = model.raw(table), RECORD_IDS[table]
     repeated = summarize(raw, key, copies="count(*)").where("copies > 1")
-    return spread_join(raw, repeated, [key], "left_semi", model.hot(table, key))
+    # Hashing a partition's repeated ids takes far less memory and time than sorting its wide rows.
+    hashed = repeated.hint("shuffle_hash")
+    return spread_join(raw, hashed, [key], "left_semi", model.hot(table, key))
 
 
 def _sheet_lines(sheet: DataFrame, counter: str) -> DataFrame:
