@@ -22,8 +22,7 @@ def won_deal_value(
 ) -> DataFrame:
     """Revenue and lifetime value for each pair of a won row and a lead row linked to it.
 
-    A win without a lead appears once and is worth the fee alone. `hot_links`, if given, must
-    have been found among the links of these leads.
+    A win without a lead appears once and is worth the fee alone.
     """
     wins, linked = won_rows(opportunities), linked_leads(leads)
     return valued_pairs(spread_join(linked, wins, ["opportunity_id"], "right", hot_links), value)

@@ -69,13 +69,15 @@ def spread_join(
 ) -> DataFrame:
     """`many.join(few, on, how)` for a left side in which the first join column is skewed.
 
-    Pass `hot` if it can be found more cheaply than by computing `many`. A right join must be on
-    one column, and each of its hot keys must really occur in `many`.
+    Pass `hot` if it can be found more cheaply than by computing `many`. It may be a rough
+    guess, since it never changes the result. A right join must be on one column.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") and (how, len(on)) != ("right", 1):
         raise ValueError(f"a {how} join on {on} would return the copies made of its right side")
     key = on[0]
     hot = hot_keys(many, key) if hot is None else hot
+    if hot and how == "right":
+        hot = _occurring(many, key, hot)
     if not hot:
         return many.join(few, list(on), how)
     dealt, copied = salt_sides(many, few, key, hot)
@@ -106,3 +108,9 @@ def salt_sides(
         derive(many, **{SALT: f"int(pmod(xxhash64(*), {dealt_to}))"}),
         derive(few, **{SALT: f"explode(sequence(0, {pieces} - 1))"}),
     )
+
+
+def _occurring(rows: DataFrame, key: str, hot: HotKeys) -> HotKeys:
+    """Those of the hot keys that `rows` really has."""
+    found = rows.select(key).where(is_hot(key, hot)).distinct().collect()
+    return {value: hot[value] for (value,) in found}

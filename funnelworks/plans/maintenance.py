@@ -17,8 +17,8 @@ from funnelworks.operators import changes, funnels
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
 from funnelworks.operators.funnels import FUNNEL_STEPS
 from funnelworks.operators.rules import classify_by_keywords, with_channel_group
-from funnelworks.operators.skew import HotKeys, spread_join
-from funnelworks.plans.model import Model, Source, open_model
+from funnelworks.operators.skew import HotKeys, hot_keys, spread_join
+from funnelworks.plans.model import TIME_SPLITS, Model, Source, open_model
 from funnelworks.plans.parallel import run_together
 from funnelworks.settings import Period
 from funnelworks.sources.store import Note, Store
@@ -26,9 +26,8 @@ from funnelworks.sources.store import Note, Store
 APPLIED_CHANGES = "applied_changes"
 FUNNEL_LEDGER = "funnel_ledger"
 
-# Changes mostly concern recent deals, so a merge can leave the files of older quarters alone.
-_CREATED_QUARTER = "trunc(created_date, 'quarter')"
-_FUNNEL_MONTH = "trunc(dt, 'month')"
+_, _CREATED_QUARTER = TIME_SPLITS["fact_opportunity"]
+_, _FUNNEL_MONTH = TIME_SPLITS["funnel_daily"]
 
 _BATCH_STARTS = (datetime(2024, 11, 1), datetime(2024, 12, 1))
 _BACKFILL_MONTHS = Period(date(2024, 7, 1), date(2024, 12, 31))
@@ -51,7 +50,7 @@ def merge_opportunity_changes(
         due = store.append(APPLIED_CHANGES, news)
     else:
         due = store.replace(APPLIED_CHANGES, latest)
-    hot_ids = model.hot("opportunities", "opportunity_id")
+    hot_ids = hot_keys(store.read(fact), "opportunity_id")
     upsert_deals(store, fact, due, changes.MERGED_COLUMNS, hot_ids, {"merged": True})
     return store.read(fact)
 

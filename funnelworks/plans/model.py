@@ -16,6 +16,14 @@ from funnelworks.sources.schemas import RECORD_IDS
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Store
 
+# The tables that are stored by time, each with its extract and the span of one folder. A reader
+# of a period then skips most files by their statistics, and a change rewrites only its own spans.
+TIME_SPLITS = {
+    "fact_lead": ("leads", "trunc(form_submission_date, 'quarter')"),
+    "fact_opportunity": ("opportunities", "trunc(created_date, 'quarter')"),
+    "funnel_daily": ("opportunities", "trunc(dt, 'month')"),
+}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -81,7 +89,14 @@ class Model:
 
     def hot(self, table: str, column: str) -> HotKeys:
         """The values of an id column of a raw table that have too many rows for one task."""
-        return {} if self._is_small(table) else hot_keys(self.ids(table, column), column)
+        if not self._is_ready(f"stg_{table}") and self._is_small(table):
+            return {}
+        return hot_keys(self.ids(table, column), column)
+
+    def layout(self, table: str) -> str | None:
+        """What to split a table by in storage. One from a small extract is best left whole."""
+        extract, span = TIME_SPLITS.get(table, (None, None))
+        return span if extract and not self._is_small(extract) else None
 
     def using(self, **tables: DataFrame) -> "Model":
         """A copy in which the given rows stand for these tables."""

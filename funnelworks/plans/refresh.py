@@ -86,7 +86,8 @@ def build_tables(model: Model, store: Store, through: str = "marts", resume: boo
             log.info("Keeping %s from run %d", table, earlier[table]["run"])
             return store.read(table)
         log.info("Building %s", table)
-        return store.replace(table, model.using(**stored).derive(table), note=note)
+        rows = model.using(**stored).derive(table)
+        return store.replace(table, rows, split_by=model.layout(table), note=note)
 
     for layer in layers:
         stored.update(run_together(model.spark, build, layer))

@@ -16,7 +16,8 @@ def rebuild_table(
     spark: SparkSession, source: Source, target: str | None, table: str, strict: bool = False
 ) -> DataFrame:
     """Derive any table of the model and replace its stored contents."""
-    return Store(spark, target).replace(table, open_model(spark, source, strict).derive(table))
+    model = open_model(spark, source, strict)
+    return Store(spark, target).replace(table, model.derive(table), split_by=model.layout(table))
 
 
 def stg_leads(

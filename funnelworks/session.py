@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Used where the deployment does not set them. The two sizes let Spark replace a sort-merge join
-# by a hash join once it has measured that every partition of one side is this small.
+# Used where the deployment does not set them.
 _TUNING = {
+    # Replace a sort-merge join by a hash join once every partition of one side is this small.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # No job ships classes of its own, and a class loader per session slows code generation down.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

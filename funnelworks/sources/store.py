@@ -110,6 +110,10 @@ class Store:
         untouched = [folder for folder in before.folders if folder not in touched]
         self._commit(table, _Version(before.number + 1, schema, untouched + written, note or {}))
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have left in small pieces, keeping its note."""
+        self.replace(table, self.read(table).hint("rebalance"), note=self.note(table))
+
     def only_folder(self, table: str) -> str:
         """Where, under the root, a table that was written in one piece has its files."""
         (folder,) = self._current(table).folders

@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+from pathlib import Path
+
 import pytest
 
 from funnelworks.cli import main
@@ -15,6 +17,11 @@ def test_the_help_lists_every_job(capsys):
     assert [name for name in all_jobs() if name not in printed] == []
 
 
+def test_the_documentation_lists_every_job():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in documented] == []
+
+
 def test_options_reach_the_job_and_the_result_is_exported(spark, small_firm, target):
     window = ["--period", "2023-12-01..2023-12-31"]
     assert main(["period_funnel", "--source", small_firm, *window, "--export", target]) == 0

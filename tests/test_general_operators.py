@@ -36,7 +36,7 @@ def test_hot_keys_are_found_and_dealt_evenly(many):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
-@pytest.mark.parametrize("hot", [None, {"it's hot": 2_000, "k1": 50}, {None: 3}])
+@pytest.mark.parametrize("hot", [None, {"it's hot": 2_000, "k1": 50}, {None: 3, "absent": 4}])
 def test_a_spread_join_equals_a_plain_one(cramped, many, how, hot):
     partners = [("it's hot", 1), ("it's hot", 2), ("k1", 3), ("absent", 4), (None, 5)]
     few = frame(cramped, partners, "key STRING, partner INT")

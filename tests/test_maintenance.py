@@ -7,6 +7,7 @@ import pytest
 
 from funnelworks import Model, Period, Store
 from funnelworks.plans import maintenance
+from funnelworks.plans.refresh import build_tables
 from funnelworks.statements import statement
 from tests.awkward import awkward_tables
 from tests.builders import change, deal, deliver, write_source
@@ -126,3 +127,15 @@ def test_a_backfill_empties_its_months_and_keeps_the_files_of_others(spark, tmp_
     assert_same_rows(twice.collect(), once.collect())
     kept = {Path(file).parent.name for file in set(once.inputFiles()) & set(twice.inputFiles())}
     assert kept == {"part=2023-12-01", "part=2024-01-01", "part=2024-06-01"}
+
+
+def test_all_maintenance_jobs_can_follow_a_rebuild_in_one_warehouse(spark, awkward, target):
+    build_tables(Model(spark, awkward), Store(spark, target))
+    for job in (
+        maintenance.backfill_funnel_months,
+        maintenance.merge_opportunity_changes,
+        maintenance.extend_dimensions,
+        maintenance.incremental_funnel_daily,
+    ):
+        result = job(spark, Model(spark, awkward, Store(spark, target)), target)
+        assert_matches_sql(result, awkward, statement(job.__name__))

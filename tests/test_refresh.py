@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from funnelworks import Model, Store
+from funnelworks.analytics.unit_economics import won_deal_value
 from funnelworks.plans import tables
 from funnelworks.plans.model import LAYERS, TABLES
 from funnelworks.plans.refresh import (
@@ -53,6 +54,11 @@ def test_a_sql_reader_moves_the_window_without_the_extracts(new_session, warehou
     assert "GreaterThanOrEqual(close_date,2023-07-01)" in pushed[0]
 
 
+def test_a_report_runs_on_the_warehouse_alone(spark, small_firm, warehouse):
+    values = won_deal_value(spark, Model(spark, "gone", warehouse[0]))
+    assert_same_rows(values.collect(), won_deal_value(spark, small_firm).collect())
+
+
 def test_resuming_keeps_finished_tables_and_ignores_half_written_ones(
     spark, small_firm, target, warehouse
 ):

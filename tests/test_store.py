@@ -66,6 +66,15 @@ def test_replacing_rows_rewrites_only_the_folders_that_lose_one(spark, store):
     assert len(store.unused_folders("numbers")) == 2
 
 
+def test_compacting_keeps_the_rows_and_the_progress_note(spark, store):
+    store.replace("numbers", spark.range(3))
+    store.append("numbers", spark.range(2), note={"batch": 4})
+    store.compact("numbers")
+    assert ids(store.read("numbers")) == [0, 0, 1, 1, 2]
+    assert len(store.read("numbers").inputFiles()) == 1
+    assert store.note("numbers") == {"batch": 4}
+
+
 def test_a_second_writer_is_noticed(spark, store):
     store.replace("numbers", spark.range(3))
 
