@@ -2,32 +2,33 @@
 
 from pyspark.sql import SparkSession
 
-from funnelworks.functions.sqltext import identifier, literal
+from funnelworks.functions.sqltext import identifier, literal, literals
 
 SQL_FUNCTION = "clean_str_array"
 
-# The exports' ways to say "no items": the words nan and null, [] and [''].
+# The exports' ways to say "no items", as usually written and in any case or spacing.
+_USUAL_NO_ITEMS = ("nan", "null", "[]", "['']")
 _NO_ITEMS = r"\A(?: *(?i:nan|null) *|\s*\[\s*(?:'\s*'\s*)?\]\s*)\z"
 
-# Nearly every list is printed in this one shape, without escapes, and can simply be split.
-# The quantifiers are possessive so that very long lists do not exhaust the matcher's stack.
-_PLAIN_ITEM = r"""'[^'"\\\x00-\x20][^'"\\\x00-\x1f]*+'"""
+# Nearly every list is printed in this one shape, without escapes, and can simply be split. An
+# item must not start with a comma, or it could be taken for the gap between two items. The
+# quantifiers are possessive so that very long lists do not exhaust the matcher's stack.
+_PLAIN_ITEM = r"""'[^'"\\\x00-\x20,][^'"\\\x00-\x1f]*+'"""
 _PLAIN_LIST = rf"\A\[{_PLAIN_ITEM}(?:, {_PLAIN_ITEM})*+\]\z"
 
 _QUOTE = literal("'")
 _DOUBLE_QUOTE = literal('"')
-_ITEM_GAP = literal("', '")
+_PLAIN_GAP = literal("', '")
+_JSON_GAP = literal('","')
 _EMPTY = "CAST(array() AS ARRAY<STRING>)"
 
 
 def parse_list(text: str) -> str:
-    """The items of list-shaped text, or null if it is not JSON once its quotes are doubled."""
-    between_ends = f"substring({text}, 3, length({text}) - 4)"
+    """The items of list-shaped text, or null if it is not JSON with double quotes for single."""
     return f"""CASE
-        WHEN {text} RLIKE {literal(_PLAIN_LIST)}
-            THEN split(replace({between_ends}, {_ITEM_GAP}, {_QUOTE}), {_QUOTE})
-        WHEN {text} IS NULL OR {text} RLIKE {literal(_NO_ITEMS)} THEN {_EMPTY}
-        ELSE {_json_items(f"replace({text}, {_QUOTE}, {_DOUBLE_QUOTE})")}
+        WHEN {_plainly_empty(text)} THEN {_EMPTY}
+        WHEN {text} RLIKE {literal(_PLAIN_LIST)} THEN {_split(text, _PLAIN_GAP, _QUOTE)}
+        ELSE {_irregular_items(text)}
     END"""
 
 
@@ -36,6 +37,28 @@ def clean_list(text: str) -> str:
     return f"coalesce({parse_list(text)}, {_EMPTY})"
 
 
+def canonical_list(text: str) -> str:
+    """The items of `clean_list` as compact JSON, which is equal exactly if the items are.
+
+    For most lists this takes no parsing, and it is cheaper to compare and shuffle than an array.
+    """
+    return f"""CASE
+        WHEN {_plainly_empty(text)} THEN '[]'
+        WHEN {text} RLIKE {literal(_PLAIN_LIST)}
+            THEN replace(replace({text}, {_PLAIN_GAP}, {_JSON_GAP}), {_QUOTE}, {_DOUBLE_QUOTE})
+        ELSE coalesce(to_json({_irregular_items(text)}), '[]')
+    END"""
+
+
+def canonical_items(json: str) -> str:
+    """The items of a `canonical_list`."""
+    return rf"""CASE
+        WHEN {json} = '[]' THEN {_EMPTY}
+        WHEN contains({json}, '\\') OR contains({json}, 'null') THEN {_string_array(json)}
+        ELSE {_split(json, _JSON_GAP, _DOUBLE_QUOTE)}
+    END"""
+
+
 def list_text(items: str) -> str:
     """An array as compact upper-case JSON, such as `["A","B C"]`."""
     return f"upper(to_json({items}))"
@@ -49,6 +72,20 @@ def register_list_cleaner(spark: SparkSession, name: str = SQL_FUNCTION) -> None
     )
 
 
+def _plainly_empty(text: str) -> str:
+    return f"({text} IS NULL OR {text} IN ({literals(_USUAL_NO_ITEMS)}))"
+
+
+def _split(text: str, gap: str, quote: str) -> str:
+    """The items of a bracketed list in which no item contains the quote."""
+    return f"split(replace(substring({text}, 3, length({text}) - 4), {gap}, {quote}), {quote})"
+
+
+def _irregular_items(text: str) -> str:
+    json = f"replace({text}, {_QUOTE}, {_DOUBLE_QUOTE})"
+    return f"if({text} RLIKE {literal(_NO_ITEMS)}, {_EMPTY}, {_json_items(json)})"
+
+
 def _json_items(json: str) -> str:
     """The items of a JSON array, any other JSON value as one item, and null for the rest.
 

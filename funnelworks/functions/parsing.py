@@ -12,6 +12,7 @@ CENTURY = "20"
 CURRENCY_SIGN = "US$"
 THOUSANDS_SEPARATOR = "\N{NO-BREAK SPACE}"
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_JUST_DIGITS = r"\A\d{1,18}\z"
 _SHORT_DATE = r"\A\d\d-\d\d-\d\d\z"
 _MONTH_LABEL = r"\A(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-\d\d\z"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -49,7 +50,8 @@ def decimal_comma(text: str) -> str:
 
 def whole_number(text: str) -> str:
     """A number rounded half away from zero, if that fits 64 bits."""
-    return f"try_cast({_decimal(text, 'DECIMAL(19, 0)')} AS BIGINT)"
+    rounded = f"try_cast({_decimal(text, 'DECIMAL(19, 0)')} AS BIGINT)"
+    return f"if({text} RLIKE {literal(_JUST_DIGITS)}, bigint({text}), {rounded})"
 
 
 def money(text: str) -> str:

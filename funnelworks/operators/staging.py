@@ -6,6 +6,7 @@ one row, while two spellings of one stage are two, and an id can still repeat.
 
 from pyspark.sql import DataFrame
 
+from funnelworks.functions.lists import canonical_items, canonical_list
 from funnelworks.operators import cleansing
 from funnelworks.operators.frames import derive, project
 from funnelworks.sources.schemas import LIST_COLUMNS
@@ -30,12 +31,7 @@ SPEND_AMOUNTS = ("advertising", "outbound_comp", "inbound_comp")
 
 def parse_leads(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Raw leads with their form date, two numbers and three lists parsed, row for row."""
-    return (
-        raw.transform(cleansing.repair_century, ["form_submission_date"], strict)
-        .transform(cleansing.clean_decimal_commas, ["predicted_sales"])
-        .transform(cleansing.clean_whole_numbers, ["location_count"])
-        .transform(cleansing.clean_list_columns, LIST_COLUMNS)
-    )
+    return cleansing.clean_list_columns(_parse_lead_scalars(raw, strict), LIST_COLUMNS)
 
 
 def parse_opportunities(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -44,8 +40,14 @@ def parse_opportunities(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def stg_leads(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Each distinct parsed lead row once."""
-    return cleansing.drop_duplicate_rows(parse_leads(raw, strict))
+    """Each distinct row of `parse_leads` once.
+
+    Lists are compared as canonical text and become arrays afterwards, so a reader that does not
+    select them never pays for the arrays.
+    """
+    canonical = {column: canonical_list(column) for column in LIST_COLUMNS}
+    distinct = cleansing.drop_duplicate_rows(derive(_parse_lead_scalars(raw, strict), **canonical))
+    return derive(distinct, **{column: canonical_items(column) for column in LIST_COLUMNS})
 
 
 def stg_opportunities(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -131,3 +133,11 @@ def monthly_spend(advertising: DataFrame, compensation: DataFrame) -> DataFrame:
         inbound_comp="coalesce(inbound_sales_team, 0.00)",
     )
     return derive(paired, total_spend=" + ".join(SPEND_AMOUNTS))
+
+
+def _parse_lead_scalars(raw: DataFrame, strict: bool) -> DataFrame:
+    return (
+        raw.transform(cleansing.repair_century, ["form_submission_date"], strict)
+        .transform(cleansing.clean_decimal_commas, ["predicted_sales"])
+        .transform(cleansing.clean_whole_numbers, ["location_count"])
+    )

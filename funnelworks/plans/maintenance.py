@@ -26,8 +26,8 @@ from funnelworks.sources.store import Note, Store
 APPLIED_CHANGES = "applied_changes"
 FUNNEL_LEDGER = "funnel_ledger"
 
-_, _CREATED_QUARTER = TIME_SPLITS["fact_opportunity"]
-_, _FUNNEL_MONTH = TIME_SPLITS["funnel_daily"]
+_CREATED_QUARTER = TIME_SPLITS["fact_opportunity"]
+_FUNNEL_MONTH = TIME_SPLITS["funnel_daily"]
 
 _BATCH_STARTS = (datetime(2024, 11, 1), datetime(2024, 12, 1))
 _BACKFILL_MONTHS = Period(date(2024, 7, 1), date(2024, 12, 31))

@@ -16,12 +16,11 @@ from funnelworks.sources.schemas import RECORD_IDS
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Store
 
-# The tables that are stored by time, each with its extract and the span of one folder. A reader
-# of a period then skips most files by their statistics, and a change rewrites only its own spans.
+# The tables that are stored by time, each with the span of one folder. A reader of a period then
+# skips most files by their statistics, and a change rewrites only its own spans.
 TIME_SPLITS = {
-    "fact_lead": ("leads", "trunc(form_submission_date, 'quarter')"),
-    "fact_opportunity": ("opportunities", "trunc(created_date, 'quarter')"),
-    "funnel_daily": ("opportunities", "trunc(dt, 'month')"),
+    "fact_opportunity": "trunc(created_date, 'quarter')",
+    "funnel_daily": "trunc(dt, 'month')",
 }
 
 
@@ -95,8 +94,8 @@ class Model:
 
     def layout(self, table: str) -> str | None:
         """What to split a table by in storage. One from a small extract is best left whole."""
-        extract, span = TIME_SPLITS.get(table, (None, None))
-        return span if extract and not self._is_small(extract) else None
+        split = table in TIME_SPLITS and not self._is_small("opportunities")
+        return TIME_SPLITS[table] if split else None
 
     def using(self, **tables: DataFrame) -> "Model":
         """A copy in which the given rows stand for these tables."""

@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from funnelworks.functions.lists import register_list_cleaner
+from funnelworks.functions.lists import canonical_items, canonical_list, register_list_cleaner
 from funnelworks.functions.sqltext import literal
 from funnelworks.operators import cleansing
 from tests.builders import frame
@@ -174,6 +174,16 @@ def test_damaged_text_is_read_as_plain_python_reads_it(spark, step, in_python, t
     assert cleaned(spark, step, variants) == {text: in_python(text) for text in variants}
 
 
+def test_canonical_text_stands_for_exactly_one_list(spark):
+    texts = damaged(["['a', 'é b', ',']", '["a",null,"null"]', "['', '\\\\']", "['🙂/\x7f']", "nan"])
+    texts += filter(None, EDGE_CASES[cleansing.clean_list_columns])
+    lists = frame(spark, [(text,) for text in texts], "text STRING")
+    canonical = lists.selectExpr("text", f"{canonical_list('text')} AS json")
+    rows = canonical.selectExpr("*", f"{canonical_items('json')} AS items").collect()
+    assert {row.text: row.items for row in rows} == {text: python_list(text) for text in texts}
+    assert len({row.json for row in rows}) == len({tuple(row.items) for row in rows})
+
+
 def test_a_very_long_list_is_read_whole(spark):
     items = [f"item {n}" for n in range(50_000)]
     texts = [str(items), json.dumps(items)]
