@@ -28,6 +28,7 @@ _OPTIONS = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Period: _PERIOD_OPTION,
     Sequence[Period]: {**_PERIOD_OPTION, "nargs": "+"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "*", "metavar": "TIME"},

@@ -17,7 +17,7 @@ _PACKAGES = (plans, quality, analytics, streaming, learning)
 
 @cache
 def all_jobs() -> dict[str, Job]:
-    """Every public function that needs only a session, a source and perhaps a target."""
+    """Every public function that takes a session and a source and returns a DataFrame."""
     jobs = {}
     for package in _PACKAGES:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -31,6 +31,5 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False
     signature = inspect.signature(member)
-    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
-    takes_source = required in (["spark", "source"], ["spark", "source", "target"])
+    takes_source = list(signature.parameters)[:2] == ["spark", "source"]
     return takes_source and signature.return_annotation is DataFrame

@@ -48,6 +48,11 @@ def words(text: str, prefix: str = "") -> str:
     return f"transform({found}, word -> '{prefix}' || word)" if prefix else found
 
 
+def repeatable(prediction: str) -> str:
+    """A prediction without its last digits, which vary with the order in which tasks finish."""
+    return f"(rint({prediction} * 1e7) / 1e7)"
+
+
 def vectorizers(numbers: Iterable[str]) -> list[Transformer]:
     """The stages that turn the `tokens` and the named numbers into a `features` vector."""
     return [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.functions.sqltext import literal
-from funnelworks.learning.features import FOOTPRINT, LIST_ITEMS, LOCATIONS, vectorizers
+from funnelworks.learning.features import FOOTPRINT, LIST_ITEMS, LOCATIONS, repeatable, vectorizers
 from funnelworks.operators.frames import derive, project, stack, summarize
 from funnelworks.plans.model import Source, open_model
 from funnelworks.settings import TRAINING_CUTOFF
@@ -48,11 +48,12 @@ def estimate_sales(staged_leads: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     estimator = fit_sales_model(leads.where("wanted IS NOT TRUE"))
+    log_sales = repeatable(f"greatest(least(prediction, {_MAX_LOG_SALES}), -{_MAX_LOG_SALES})")
     return project(
         estimator.transform(leads.where("wanted")),
         "lead_id",
         "predicted_sales",
-        estimated_sales=f"exp(greatest(least(prediction, {_MAX_LOG_SALES}), -{_MAX_LOG_SALES}))",
+        estimated_sales=f"exp({log_sales})",
     )
 
 

@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.lifecycle import CLOSED, DEMO_SET, OUTCOME, WON
 from funnelworks.functions.sqltext import literal
-from funnelworks.learning.features import FOOTPRINT, LIST_ITEMS, SALES, vectorizers, words
+from funnelworks.learning.features import (
+    FOOTPRINT,
+    LIST_ITEMS,
+    SALES,
+    repeatable,
+    vectorizers,
+    words,
+)
 from funnelworks.learning.saved import save_model
-from funnelworks.operators.frames import derive, project, stack, summarize
+from funnelworks.operators.frames import derive, project, stack, summarize, with_grand_totals
 from funnelworks.operators.skew import HotKeys, spread_join
 from funnelworks.plans.model import Source, open_model
 from funnelworks.settings import TRAINING_CUTOFF
@@ -70,7 +77,27 @@ def fit_classifier(examples: DataFrame, numbers: Collection[str], label: str) ->
 def with_score(inputs: DataFrame, classifier: PipelineModel) -> DataFrame:
     """Add `score`, the chance that the classifier gives each row."""
     scored = classifier.transform(inputs).withColumn("chances", vector_to_array("probability"))
-    return project(scored, *inputs.columns, score="chances[1]")
+    return project(scored, *inputs.columns, score=repeatable("chances[1]"))
+
+
+def calibration(scored: DataFrame, outcome: str, bands: int) -> DataFrame:
+    """Predicted against observed rates of the condition `outcome`, in equal bands of `score`.
+
+    `z_score` is the gap in standard errors; beyond about 3, chance does not explain it. `lift`
+    compares a band's observed rate with that of all rows.
+    """
+    expected, observed = "sum(score)", f"count_if({outcome})"
+    banded = summarize(
+        scored,
+        f"least(floor(score * {bands:d}), {bands:d} - 1) / {bands:d} AS min_score",
+        scored="count(*)",
+        observed=observed,
+        predicted_rate=f"{expected} / count(*)",
+        observed_rate=f"{observed} / count(*)",
+        z_score=f"try_divide({observed} - {expected}, sqrt(sum(score * (1 - score))))",
+    )
+    pooled = with_grand_totals(banded, overall_rate="sum(observed) / sum(scored)")
+    return project(pooled, *banded.columns, lift="try_divide(observed_rate, overall_rate)")
 
 
 def lead_conversion_scores(
@@ -88,6 +115,14 @@ def lead_conversion_scores(
     return scored.selectExpr(*shown, "converted", "score")
 
 
+def lead_score_calibration(
+    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF, bands: int = 20
+) -> DataFrame:
+    """Show whether the forms sent since `cutoff` converted as often as their scores promised."""
+    scored = lead_conversion_scores(spark, source, cutoff=cutoff)
+    return calibration(scored.where("form_submission_date IS NOT NULL"), "converted", bands)
+
+
 def opportunity_win_scores(
     spark: SparkSession, source: Source, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

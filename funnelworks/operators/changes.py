@@ -4,9 +4,12 @@ A deal's newest change is the one made last, and among those the one with the hi
 When it arrived does not matter, and any change is newer than the extract.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from funnelworks.functions.keywords import REASON_RULES, Rules
+from funnelworks.functions.sqltext import literal
 from funnelworks.operators import staging, star
 from funnelworks.operators.frames import derive, project, stack, summarize, summarize_ids
 from funnelworks.operators.funnels import FUNNEL_STEPS, STEP_TOTALS, with_funnel_steps
@@ -15,6 +18,9 @@ from funnelworks.operators.skew import HotKeys, spread_join
 VERSION = "struct(changed_at, change_id)"
 MERGED_COLUMNS = (*star.OPPORTUNITY_FACT_COLUMNS, "change_id")
 
+# The grouping key, and the long texts that the fact has no use for.
+_NOT_CARRIED = ("opportunity_id", "closed_lost_notes_c", "business_issue_c")
+
 
 def as_fact_rows(changes: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
     """Each raw change with its opportunity columns read as the fact reads them."""
@@ -28,10 +34,42 @@ def latest_changes(changes: DataFrame, rules: Rules = REASON_RULES) -> DataFrame
     This is an aggregation, not a window, so a deal with very many changes sends one row per
     task. On a stream it keeps one row of state per deal.
     """
-    rows = as_fact_rows(changes, rules)
-    details = ", ".join(column for column in rows.columns if column != "opportunity_id")
-    newest = summarize_ids(rows, "opportunity_id", newest=f"max_by(struct({details}), {VERSION})")
-    return newest.selectExpr("opportunity_id", "newest.*")
+    details = ", ".join(name for name in changes.columns if name not in _NOT_CARRIED)
+    newest = summarize_ids(
+        changes, "opportunity_id", newest=f"max_by(struct({details}), {VERSION})"
+    )
+    return as_fact_rows(newest.selectExpr("opportunity_id", "newest.*"), rules)
+
+
+def changes_between(earlier: DataFrame, later: DataFrame, taken_at: datetime) -> DataFrame:
+    """A change feed with one row for each deal whose rows differ between two raw extracts.
+
+    A deal that is gone is deleted. Any other is saved with one of its later rows: a new one
+    before a known one, then the greatest by its columns. Rows without an id cannot be followed.
+    """
+    details = [name for name in later.columns if name != "opportunity_id"]
+    both = stack(derive(earlier, is_later="false"), derive(later, is_later="true"))
+    rows = summarize(
+        both.where("opportunity_id IS NOT NULL"),
+        "opportunity_id",
+        *details,
+        present="bool_or(is_later)",
+        new="bool_and(is_later)",
+    )
+    deals = summarize_ids(
+        rows,
+        "opportunity_id",
+        differs="bool_or(new OR NOT present)",
+        kept=f"max(struct(new, {', '.join(details)})) FILTER (WHERE present)",
+    )
+    return deals.where("differs").selectExpr(
+        f"xxhash64(opportunity_id, {literal(taken_at)}) AS change_id",
+        f"{literal(taken_at)} AS changed_at",
+        f"{literal(taken_at)} AS received_at",
+        "kept IS NULL AS is_deleted",
+        "opportunity_id",
+        *(f"kept.{name}" for name in details),
+    )
 
 
 def not_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:

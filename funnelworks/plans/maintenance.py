@@ -200,6 +200,18 @@ def funnel_restatement(spark: SparkSession, source: Source) -> DataFrame:
     return derive(compared, delta="restated - reported").where("delta <> 0")
 
 
+def changes_between_extracts(
+    spark: SparkSession, source: Source, earlier: str, taken_at: datetime
+) -> DataFrame:
+    """Derive a change feed by comparing the opportunities with those of an earlier extract.
+
+    This lets a CRM that can only export everything drive the other jobs here. `taken_at` is when
+    the newer extract was taken, and dates all of the changes.
+    """
+    before, now = (open_model(spark, at).raw("opportunities") for at in (earlier, source))
+    return changes.changes_between(before, now, taken_at)
+
+
 def _merged(model: Model) -> DataFrame:
     """The model's opportunities, with channel groups, as they are after all changes."""
     latest = changes.latest_changes(model.raw("opportunity_changes"), model.reason_rules)

@@ -30,7 +30,8 @@ class Model:
 
     A table that is `given` or that `warehouse` holds is taken from there, so reports need not
     stage the extracts again. Any other is derived from its inputs with the model's rules. With
-    `strict`, deriving a table fails on an unreadable date.
+    `strict`, deriving a table fails on an unreadable date. A model keeps showing a table as it
+    was when first asked for.
     """
 
     spark: SparkSession

@@ -12,54 +12,46 @@ from funnelworks.plans.model import Source, open_model
 from funnelworks.sources.store import Store
 
 
-def rebuild_table(
-    spark: SparkSession, source: Source, target: str | None, table: str, strict: bool = False
-) -> DataFrame:
-    """Derive any table of the model and replace its stored contents."""
-    model = open_model(spark, source, strict)
-    return Store(spark, target).replace(table, model.derive(table), split_by=model.layout(table))
-
-
 def stg_leads(
     spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage leads: parse the form date, numbers and lists, then drop duplicate rows."""
-    return rebuild_table(spark, source, target, "stg_leads", strict)
+    return _rebuild(spark, source, target, "stg_leads", strict)
 
 
 def stg_opportunities(
     spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage opportunities: repair the century of two dates, then drop duplicate rows."""
-    return rebuild_table(spark, source, target, "stg_opportunities", strict)
+    return _rebuild(spark, source, target, "stg_opportunities", strict)
 
 
 def stg_advertising(
     spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage the advertising sheet: parse its months and amounts."""
-    return rebuild_table(spark, source, target, "stg_advertising", strict)
+    return _rebuild(spark, source, target, "stg_advertising", strict)
 
 
 def stg_compensation(
     spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage the sales pay sheet: parse its months and both teams' amounts."""
-    return rebuild_table(spark, source, target, "stg_compensation", strict)
+    return _rebuild(spark, source, target, "stg_compensation", strict)
 
 
 def typed_leads(
     spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Give staged leads timestamps, normalized labels and defaults."""
-    return rebuild_table(spark, source, target, "typed_leads", strict)
+    return _rebuild(spark, source, target, "typed_leads", strict)
 
 
 def typed_opportunities(
     spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Give staged opportunities timestamps and a normalized stage, reason and source."""
-    return rebuild_table(spark, source, target, "typed_opportunities", strict)
+    return _rebuild(spark, source, target, "typed_opportunities", strict)
 
 
 def monthly_spend(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -72,29 +64,36 @@ def monthly_spend(spark: SparkSession, source: Source, target: str | None = None
 
 def dim_channel(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Map every source text to its channel group."""
-    return rebuild_table(spark, source, target, "dim_channel")
+    return _rebuild(spark, source, target, "dim_channel")
 
 
 def dim_reason(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Map every loss reason text to its reason group."""
-    return rebuild_table(spark, source, target, "dim_reason")
+    return _rebuild(spark, source, target, "dim_reason")
 
 
 def fact_lead(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build the lead fact, with one row per staged lead row."""
-    return rebuild_table(spark, source, target, "fact_lead")
+    return _rebuild(spark, source, target, "fact_lead")
 
 
 def fact_opportunity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build the opportunity fact, with lifecycle dates and a loss reason group."""
-    return rebuild_table(spark, source, target, "fact_opportunity")
+    return _rebuild(spark, source, target, "fact_opportunity")
 
 
 def funnel_daily(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Count opportunities, demos, wins and losses per start day and channel group."""
-    return in_calendar_order(rebuild_table(spark, source, target, "funnel_daily"), "dt")
+    return in_calendar_order(_rebuild(spark, source, target, "funnel_daily"), "dt")
 
 
 def cac_ltv(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Give wins, mean lifetime value and company spend per win, by month and channel group."""
-    return rebuild_table(spark, source, target, "cac_ltv")
+    return _rebuild(spark, source, target, "cac_ltv")
+
+
+def _rebuild(
+    spark: SparkSession, source: Source, target: str | None, table: str, strict: bool = False
+) -> DataFrame:
+    model = open_model(spark, source, strict)
+    return Store(spark, target).replace(table, model.derive(table), split_by=model.layout(table))

@@ -21,3 +21,8 @@ def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkS
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

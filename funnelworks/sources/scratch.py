@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks.session import runs_locally
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def scratch_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not runs_locally(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelworks-"))
         root = context.getCheckpointDir()

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelworks.session import runs_locally
 from funnelworks.sources.store import Note, Store
 
 # Rows may be late by any margin, so state is never evicted and has to live outside the heap.
@@ -91,10 +92,14 @@ def _replace(store: Store, table: str, batch: DataFrame, note: Note) -> None:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks, while a starting query copies them."""
+    settings = dict(_STATE_SETTINGS)
+    if runs_locally(spark):
+        # Every partition is a state store of its own, and the default 200 swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
-        missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:

@@ -55,6 +55,21 @@ def test_lead_scores(spark, history, target):
     assert sorted(blind.score) == pytest.approx(sorted(scored.score), abs=1e-9)
 
 
+def test_calibration_by_hand(spark):
+    rows = [(0.2, False)] * 3 + [(0.2, True), (0.5, True), (1.0, True)]
+    bands = scores.calibration(frame(spark, rows, "score DOUBLE, won BOOLEAN"), "won", bands=2)
+    assert_same_rows(
+        bands.collect(), [(0.0, 4, 1, 0.2, 0.25, 0.25, 0.5), (0.5, 2, 2, 0.75, 1.0, 1.0, 2.0)]
+    )
+
+
+def test_lead_scores_are_calibrated_on_held_out_forms(spark, history):
+    bands = table(scores.lead_score_calibration(spark, history, bands=10))
+    held_out = history["stg_leads"].where("form_submission_date >= DATE '2024-01-01'")
+    assert bands.scored.sum() == held_out.count()
+    assert bands.z_score.abs().max() < 4
+
+
 def test_win_scores(spark, history):
     scored = table(scores.opportunity_win_scores(spark, history))
     closed = scored[scored.outcome != "open"]

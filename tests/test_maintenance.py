@@ -139,3 +139,22 @@ def test_all_maintenance_jobs_can_follow_a_rebuild_in_one_warehouse(spark, awkwa
     ):
         result = job(spark, Model(spark, awkward, Store(spark, target)), target)
         assert_matches_sql(result, awkward, statement(job.__name__))
+
+
+def test_merging_the_changes_between_two_extracts_gives_the_later_one(spark, tmp_path):
+    same, stale = deal("same", "Qualified"), deal("deduplicated", "Qualified")
+    current = deal("deduplicated", "Demo Set")
+    earlier = [same, same, stale, current, deal("gone", "On Hold"), deal("moved", "Demo Set")]
+    later = [same, current, deal("moved", "Closed Won"), deal("new", "Qualified"), deal("blank")]
+    before = write_source(tmp_path / "before", opportunities=[*earlier, deal(None)])
+    after = write_source(tmp_path / "after", opportunities=[*later, deal(None)])
+
+    feed = maintenance.changes_between_extracts(spark, after, before, datetime(2024, 10, 31))
+    assert dict(feed.select("opportunity_id", "is_deleted").collect()) == {
+        "gone": True,
+        **dict.fromkeys(["deduplicated", "moved", "new", "blank"], False),
+    }
+
+    deliver(before, "opportunity_changes", [row.asDict() for row in feed.collect()])
+    merged = maintenance.merge_opportunity_changes(spark, before).drop("change_id")
+    assert_same_rows(merged.collect(), Model(spark, after)["fact_opportunity"].collect())

@@ -1,12 +1,13 @@
 """Stored tables change all at once, and partial changes leave other files alone."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from funnelworks import Store
-from funnelworks.sources.scratch import CHECKPOINT_SETTING, materialize
+from funnelworks.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 
 
 @pytest.fixture
@@ -91,3 +92,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
     assert Store(spark).root.startswith(shared)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_path(cluster)
