@@ -47,7 +47,9 @@ class FolderSource:
         return self._spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
 
     def stream(self, table: str) -> DataFrame:
-        """The table as a stream of the Parquet files that arrive for it."""
+        """The table as a stream of arriving Parquet files, checked first if there are any."""
+        if self._folder.larger_than(file_name(table), 0):
+            self.read(table)
         # The file source takes a folder or a glob. Braces make a glob that fits a single file too.
         files = self._folder.path(f"{{{file_name(table)}}}")
         return _stream_reader(self._spark).schema(RAW_SCHEMAS[table]).parquet(files)

@@ -8,21 +8,19 @@ Each job processes the files that have arrived since its last run into `target`
 table. Given `every`, such as "5 minutes", it keeps running and looks for new files that often.
 """
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.lifecycle import NO_SHOW_WITH_DEMO_TIME, START_BEFORE_CREATED, WON_STAGE
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal
-from funnelworks.operators import changes, economics, funnels, staging, star
-from funnelworks.operators.frames import derive, project, stack, summarize, totals
-from funnelworks.operators.rules import with_channel_group
+from funnelworks.operators import changes, economics, funnels
+from funnelworks.operators.frames import project, stack, summarize, totals
 from funnelworks.operators.skew import SALT, HotKeys, salt_sides
 from funnelworks.plans.maintenance import upsert_deals
-from funnelworks.plans.model import Model, Source, open_model
+from funnelworks.plans.model import Source, open_model
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Note, Store
+from funnelworks.streaming.arrivals import Arrivals, first_sightings
 from funnelworks.streaming.sinks import LiveTable, appending, replacing
 
 # Any deal may yet attract very many leads, so even those that are not hot when the stream
@@ -32,13 +30,7 @@ _PIECES_PER_DEAL = 4
 _CURRENT_COLUMNS = (*changes.MERGED_COLUMNS, "changed_at")
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once. The state holds a row's SHA-256, not the row."""
-    marked = derive(rows, _digest="unhex(sha2(to_json(struct(*)), 256))")
-    return marked.dropDuplicates(["_digest"]).drop("_digest")
-
-
-def feed_quality(feed: DataFrame) -> DataFrame:
+def feed_quality(feed: DataFrame, hot_changes: HotKeys) -> DataFrame:
     """Per day of change: deliveries, distinct changes, and those that are late or contradictory.
 
     `feed` is a stream or a table in the columns of `changes.as_fact_rows`.
@@ -52,8 +44,8 @@ def feed_quality(feed: DataFrame) -> DataFrame:
     }
     flags = {name: f"int({condition})" for name, condition in findings.items()}
     deliveries = project(feed, dt="date(changed_at)", deliveries="1")
-    judged = project(feed, "change_id", dt="date(changed_at)", **flags)
-    both = stack(deliveries, judged.dropDuplicates(["change_id"]))
+    flagged = project(feed, "change_id", dt="date(changed_at)", **flags)
+    both = stack(deliveries, first_sightings(flagged, "change_id", hot_changes))
     return summarize(both, "dt", **totals("deliveries", *findings))
 
 
@@ -61,37 +53,37 @@ def stream_stg_leads(
     spark: SparkSession, source: Source, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Clean arriving leads and append the rows that were not seen before."""
-    leads = staging.parse_leads(open_model(spark, source).extracts.stream("leads"))
-    return appending("live_stg_leads", first_sightings(leads)).run(target, every)
+    arrivals = Arrivals(open_model(spark, source), Store(spark, target), "live_stg_leads")
+    return appending(arrivals.table, arrivals.leads()).run(arrivals.store.root, every)
 
 
 def stream_funnel_daily(
     spark: SparkSession, source: Source, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the daily funnel current as opportunity rows arrive."""
-    model = open_model(spark, source)
-    funnel = funnels.funnel_daily(_new_opportunities(model, model.extracts.stream("opportunities")))
-    return replacing("live_funnel_daily", funnel).run(target, every)
+    arrivals = Arrivals(open_model(spark, source), Store(spark, target), "live_funnel_daily")
+    funnel = funnels.funnel_daily(arrivals.opportunities())
+    return replacing(arrivals.table, funnel).run(arrivals.store.root, every)
 
 
 def stream_won_deal_value(
     spark: SparkSession, source: Source, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append a won deal's value for each of its leads as soon as both have arrived."""
-    model, store, table = open_model(spark, source), Store(spark, target), "live_won_deal_value"
+    arrivals = Arrivals(open_model(spark, source), Store(spark, target), "live_won_deal_value")
     # Both sides are filtered first, so that rows which can never match leave no state.
-    is_won = f"{label('stage_name')} = {literal(WON_STAGE)}"
-    won = model.extracts.stream("opportunities").where(is_won)
-    linked = model.extracts.stream("leads").where("converted_opportunity_id IS NOT NULL")
+    linked = arrivals.leads(where="converted_opportunity_id IS NOT NULL")
+    won = arrivals.opportunities(where=f"{label('stage_name')} = {literal(WON_STAGE)}")
     leads, wins = salt_sides(
-        economics.linked_leads(first_sightings(staging.parse_leads(linked))),
-        economics.won_rows(_new_opportunities(model, won)),
+        economics.linked_leads(linked),
+        economics.won_rows(won),
         "opportunity_id",
-        _hot_links_at_first_start(model, store, table),
+        arrivals.hot("leads", "converted_opportunity_id"),
         _PIECES_PER_DEAL,
     )
-    values = economics.valued_pairs(leads.join(wins, ["opportunity_id", SALT]), model.value)
-    return appending(table, values).run(store.root, every)
+    pairs = leads.join(wins, ["opportunity_id", SALT])
+    values = economics.valued_pairs(pairs, arrivals.model.value)
+    return appending(arrivals.table, values).run(arrivals.store.root, every)
 
 
 def stream_current_opportunities(
@@ -113,22 +105,10 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Keep daily counts of the change feed's repeats, late arrivals and QA findings."""
     model = open_model(spark, source)
+    arrivals = Arrivals(model, Store(spark, target), "live_feed_quality")
     feed = changes.as_fact_rows(model.extracts.stream("opportunity_changes"), model.reason_rules)
-    return replacing("live_feed_quality", feed_quality(feed)).run(target, every)
-
-
-def _new_opportunities(model: Model, raw: DataFrame) -> DataFrame:
-    staged = first_sightings(staging.parse_opportunities(raw))
-    return with_channel_group(star.conform(staged, model.reason_rules), model.channel_rules)
-
-
-def _hot_links_at_first_start(model: Model, store: Store, table: str) -> HotKeys:
-    """The join's state is laid out by these keys, so every restart must use the same ones."""
-    record = f"{table}/hot_links.json"
-    if not store.folder.names(record):
-        hot = model.hot("leads", "converted_opportunity_id")
-        store.folder.publish_text(record, json.dumps(list(hot.items())))
-    return dict(json.loads(store.folder.read_text(record)))
+    counts = feed_quality(feed, arrivals.hot("opportunity_changes", "change_id"))
+    return replacing(arrivals.table, counts).run(arrivals.store.root, every)
 
 
 def _upsert(store: Store, table: str, batch: DataFrame, note: Note) -> None:

@@ -31,6 +31,15 @@ def test_a_missing_and_a_mistyped_column_are_both_named(spark, tmp_path):
         read_raw(spark, str(tmp_path), "expenses_salary_and_commissions")
 
 
+def test_a_stream_may_start_on_an_empty_folder_but_not_on_the_wrong_columns(spark, tmp_path):
+    folder = tmp_path / "leads.parquet"
+    folder.mkdir()
+    assert stream_stg_leads(spark, str(tmp_path)).isEmpty()
+    spark.range(1).write.mode("append").parquet(str(folder))
+    with pytest.raises(SchemaMismatch, match="column lead_id is missing"):
+        stream_stg_leads(spark, str(tmp_path))
+
+
 def test_column_order_case_and_extra_columns_do_not_matter(spark, tmp_path):
     sheet = spark.range(1).selectExpr("id", "'5' AS ADVERTISING", "'Jan-24' AS Month")
     sheet.write.parquet(str(tmp_path / "expenses_advertising.parquet"))

@@ -11,6 +11,7 @@ from funnelworks.operators.skew import ROWS_PER_TASK_SETTING
 from funnelworks.sources.extracts import BATCH_BYTES_SETTING
 from funnelworks.statements import statement
 from funnelworks.streaming import feeds
+from funnelworks.streaming.arrivals import Arrivals
 from funnelworks.streaming.sinks import appending
 from tests.awkward import awkward_tables
 from tests.builders import deliver, write_source
@@ -55,7 +56,7 @@ def test_batches_and_restarts_do_not_change_the_result(restarted, awkward, name)
 @pytest.mark.parametrize("stored", [False, True], ids=["before the commit", "after the commit"])
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, target, stored):
     source = write_source(tmp_path, leads=[{"lead_id": "L1"}, {"lead_id": "L1"}])
-    live = appending("seen", feeds.first_sightings(Model(spark, source).extracts.stream("leads")))
+    live = appending("seen", Arrivals(Model(spark, source), Store(spark, target), "seen").leads())
 
     def crash(*arguments):
         if stored:
@@ -68,6 +69,22 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, tar
     assert sorted(row.lead_id for row in live.run(target).collect()) == ["L1", "L2"]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(
+    new_session, tmp_path, target
+):
+    spark = new_session({ROWS_PER_TASK_SETTING: "100"})
+    for file in range(4):
+        deliver(tmp_path, "leads", [{"lead_id": "copied"}] * 1_000 + [{"lead_id": f"L{file}"}])
+    store = Store(spark, target)
+    query = appending("seen", Arrivals(Model(spark, tmp_path), store, "seen").leads()).start(target)
+    query.awaitTermination()
+
+    steps = query.lastProgress.stateOperators
+    last_step, first_step = (step.customMetrics["numDroppedDuplicateRows"] for step in steps)
+    assert last_step <= 3 and first_step + last_step == 3_999
+    assert store.read("seen").count() == 5
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_the_settings_alone(spark, tmp_path, target):
     source, settings = write_source(tmp_path), spark.conf.getAll
     live = appending("seen", Model(spark, source).extracts.stream("leads"))
