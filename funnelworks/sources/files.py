@@ -49,11 +49,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, relative: str, text: str) -> None:
+        """`publish_bytes` for text, in UTF-8."""
+        self.publish_bytes(relative, text.encode())
+
+    def publish_bytes(self, relative: str, contents: bytes) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
         final, draft = self._resolve(relative), self._resolve(f"{relative}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(contents))
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
