@@ -7,14 +7,18 @@ text). Each job reads only what it needs, and returns one row for each row of it
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.llm import bpe
+from funnelworks.functions.sqltext import literal
+from funnelworks.llm import bpe, urls
 from funnelworks.llm.decontamination import with_benchmark_matches
+from funnelworks.llm.embeddings import embedding_groups
 from funnelworks.llm.jaccard import near_duplicate_groups
 from funnelworks.llm.language import fit_language_model, with_language
 from funnelworks.llm.lines import remove_widespread_lines
+from funnelworks.llm.main_text import main_texts
+from funnelworks.llm.personal_data import BASE_KINDS, LEARNED_KIND, personal_data_spans
 from funnelworks.llm.token_counts import with_token_counts
 from funnelworks.llm.vocabularies import vocabulary_path
-from funnelworks.operators.frames import project
+from funnelworks.operators.frames import derive, project
 from funnelworks.sources.extracts import file_name
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +28,14 @@ CONTEXT_TOKENS = 2048
 # The fifth of the documents that the language model never learns from.
 HELD_OUT = "(crc32(CAST(doc_id AS STRING)) % 5 = 0)"
 
+# Rules for single sites, as (host, path, verdict). They overrule the general ones.
+SITE_RULES = (
+    ("net", "/", urls.BLOCK),
+    ("example.net", "/en/", urls.ALLOW),
+    ("example.com", "/de/", urls.BLOCK),
+    ("org", "/fr/", urls.ALLOW),
+)
+
 
 def read_table(spark: SparkSession, corpus: str, table: str) -> DataFrame:
     """One table of a corpus."""
@@ -84,3 +96,48 @@ def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
     docs = read_table(spark, corpus, "documents")
     return near_duplicate_groups(docs, shingle_words=4, threshold=0.85)
+
+
+def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each page's article, without the menus, adverts and comments around it."""
+    return derive(main_texts(read_table(spark, corpus, "pages")), n_chars="bigint(length(text))")
+
+
+def near_duplicate_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each vector's links and group under a cosine of 0.9. The first of a group is `kept`."""
+    groups = embedding_groups(read_table(spark, corpus, "embeddings"))
+    kept = "vec_id = component_id AS kept"
+    return groups.selectExpr("vec_id", "n_links", "component_id", kept, "audited_recall")
+
+
+def personal_data(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base kinds, and all spans."""
+
+    def listed(spans: str) -> str:
+        entry = "span -> concat_ws(':', span.kind, span.start, span.end)"
+        return f"array_join(transform({spans}, {entry}), ',')"
+
+    def where_kind(condition: str) -> str:
+        return f"filter(spans, span -> span.kind {condition})"
+
+    return project(
+        personal_data_spans(read_table(spark, corpus, "documents")),
+        "doc_id",
+        **{f"n_{kind}": f"bigint(size({where_kind(f'= {literal(kind)}')}))" for kind in BASE_KINDS},
+        base_sha256=f"sha2({listed(where_kind(f'<> {literal(LEARNED_KIND)}'))}, 256)",
+        spans=listed("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each page's verdict: by its site `rule`, else blocked by a host `pattern`, else allowed."""
+    rules = [(*rule, 1) for rule in SITE_RULES] + urls.host_word_rules(urls.UNWANTED_HOST_WORDS, 0)
+    judged = urls.with_url_verdicts(read_table(spark, corpus, "pages"), urls.rule_table(spark, rules))
+    return judged.selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "if(priority = 1, rule, NULL) AS rule",
+        "verdict",
+        "if(priority = 0, rule, NULL) AS pattern",
+    )
