@@ -47,6 +47,43 @@ def deal(opportunity_id, stage=None, created=None, source=None, **columns) -> di
     }
 
 
+def won(opportunity_id, closed, created=None, source=None, **columns) -> dict:
+    """A raw opportunity that was won on the day `closed`."""
+    return deal(opportunity_id, "Closed Won", created, source, close_date=closed, **columns)
+
+
+def lost(opportunity_id, closed, reason=None, **columns) -> dict:
+    """A raw opportunity that was lost on the day `closed`."""
+    return deal(opportunity_id, "Closed Lost", close_date=closed, lost_reason_c=reason, **columns)
+
+
+def lead(lead_id, form=None, sales=None, link=None, **columns) -> dict:
+    """A raw lead."""
+    return {
+        "lead_id": lead_id,
+        "form_submission_date": form,
+        "predicted_sales": sales,
+        "converted_opportunity_id": link,
+        **columns,
+    }
+
+
+def touch(touch_id: int, lead_id, made: str, source=None, **columns) -> dict:
+    """A raw touch."""
+    return {
+        "touch_id": touch_id,
+        "lead_id": lead_id,
+        "touched_at": datetime.fromisoformat(made),
+        "source_text": source,
+        **columns,
+    }
+
+
+def rule(*values) -> dict:
+    """A row of the rule table: id, rule set, priority, keyword and group."""
+    return dict(zip(RAW_SCHEMAS["keyword_rules"].names, values, strict=True))
+
+
 def change(change_id: int, made: str, row: dict, received: str | None = None) -> dict:
     """A save of `row`, or a deletion if it has no stage."""
     return {

@@ -1,6 +1,7 @@
 """The Spark session and the sources that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,9 @@ pytest.register_assert_rewrite("tests.comparison")
 # The tests' queries are too short for the optimizing compiler to pay off.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# Without its native library, Hadoop starts a process for every local file that it creates.
+_QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +26,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.driver.extraJavaOptions", f"{_QUICK_JVM} {_QUICK_PROCESSES}")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
