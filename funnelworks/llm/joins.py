@@ -23,12 +23,23 @@ def lookup(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner
     It is broadcast if it proves small. Otherwise both sides are shuffled, with the hot values of
     the first join column spread over several tasks.
     """
-    limit = many.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    if _measured_bytes(few) <= int(limit):
+    if _fits_broadcast(few):
         return many.join(F.broadcast(few), list(on), how)
     return spread_join(many, few, on, how)
 
 
+def count_uses(occurrences: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Each value of `column` that the stored table `wanted` has too, with its number of `uses`.
+
+    A small table filters before anything is counted. A large one is joined to the counts.
+    """
+    values, wanted = occurrences.select(column), wanted.select(column)
+    if _fits_broadcast(wanted):
+        values = values.join(F.broadcast(wanted), column, "left_semi")
+        return summarize(values, column, uses="count(*)")
+    return summarize(values, column, uses="count(*)").join(wanted, column, "left_semi")
+
+
 def row_key(id_column: str, value: str) -> str:
     """SQL for a join key that also tells apart rows whose ids are null or the same."""
     return f"named_struct('id', {identifier(id_column)}, 'content', xxhash64({value}))"
@@ -42,7 +53,8 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     sizes = [str(_VALUE_BYTES * len(rows.columns))]
     for field in rows.schema:
         column = identifier(field.name)
@@ -50,4 +62,4 @@ def _measured_bytes(rows: DataFrame) -> int:
             sizes.append(f"coalesce(octet_length({column}), 0)")
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"{_VALUE_BYTES}L * coalesce(array_size({column}), 0)")
-    return summarize(rows, size=f"coalesce(sum({' + '.join(sizes)}), 0)").first().size
+    return summarize(rows, size=f"coalesce(sum({' + '.join(sizes)}), 0)").first().size <= int(limit)

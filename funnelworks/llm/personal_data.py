@@ -10,7 +10,7 @@ next to a trusted pattern becomes known in turn.
 from pyspark.sql import DataFrame
 
 from funnelworks.functions.sqltext import identifier, literal, literals
-from funnelworks.llm.joins import lookup, row_key
+from funnelworks.llm.joins import count_uses, lookup, row_key
 from funnelworks.llm.texts import text_of
 from funnelworks.operators.frames import derive, project, stack, summarize
 from funnelworks.sources.scratch import materialize
@@ -154,15 +154,16 @@ def _pattern_graph(
 ) -> DataFrame:
     """One edge per instance and pattern that could become trusted, with the pattern's `fill`."""
     sightings = mentions.selectExpr("instance", "seed", "inline(patterns)")
-    edges = materialize(summarize(sightings, *_PATTERN, "instance", seen="count(*)", seed="max(seed)"))
+    edges = materialize(
+        summarize(sightings, *_PATTERN, "instance", seen="count(*)", seed="max(seed)")
+    )
     patterns = summarize(edges, *_PATTERN, instances="count(*)", sightings="sum(seen)")
     patterns = materialize(patterns.where(f"instances >= {min_support}"))
 
     worded = project(texts, words=_words("text"))
     pairs = worded.selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (a, b)")
     phrases = pairs.selectExpr("stack(2, xxhash64(a), nvl2(b, xxhash64(a, b), NULL)) AS phrase")
-    wanted = lookup(phrases, patterns.select("phrase"), ["phrase"], "left_semi")
-    uses = summarize(wanted, "phrase", uses="count(*)")
+    uses = count_uses(phrases, patterns, "phrase")
     rated = derive(patterns.join(uses, "phrase"), fill="least(1D, sightings / uses)")
     promising = materialize(rated.where(f"fill >= {literal(min_confidence)}"))
     return lookup(edges, promising, _PATTERN).select(*_PATTERN, "instance", "seed", "fill")
@@ -173,11 +174,15 @@ def _bootstrap(edges: DataFrame, min_confidence: float, min_support: int, rounds
     learned = project(edges.where("false"), "instance", confidence="0D")
     learned_count = 0
     for _ in range(rounds):
-        known = derive(lookup(edges, learned, ["instance"], "left"), trust="if(seed, 1, confidence)")
+        known = derive(
+            lookup(edges, learned, ["instance"], "left"), trust="if(seed, 1, confidence)"
+        )
         scored = summarize(
             known, *_PATTERN, support="count(trust)", confidence="max(fill) * sum(trust) / count(*)"
         )
-        trusted = scored.where(f"support >= {min_support} AND confidence >= {literal(min_confidence)}")
+        trusted = scored.where(
+            f"support >= {min_support} AND confidence >= {literal(min_confidence)}"
+        )
         vouched = lookup(edges.where("NOT seed"), materialize(trusted), _PATTERN)
         learned = materialize(summarize(vouched, "instance", confidence="max(confidence)"))
         before, learned_count = learned_count, learned.count()

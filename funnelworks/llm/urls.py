@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.sqltext import literal
-from funnelworks.llm.joins import lookup, row_key, spare_name
+from funnelworks.llm.joins import count_uses, lookup, row_key, spare_name
 from funnelworks.llm.texts import lower_ascii, text_of
 from funnelworks.operators.frames import constant_rows, derive, project, summarize
 from funnelworks.sources.scratch import materialize
@@ -106,9 +106,8 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     )
     own_tokens = _tokens(_WHOLE_HOST_TOKEN, _WHOLE_PATH_TOKEN)
     options = materialize(derive(cleaned, token=f"explode({own_tokens})"))
-    wanted = lookup(url_tokens.select("token"), options.select("token"), ["token"], "left_semi")
-    uses = materialize(summarize(wanted, "token", urls="count(*)"))
-    rarest = "min(struct(token = '', coalesce(urls, 0), -length(token), token)).token"
+    uses = materialize(count_uses(url_tokens, options, "token"))
+    rarest = "min(struct(token = '', coalesce(uses, 0), -length(token), token)).token"
     indexed = summarize(lookup(options, uses, ["token"], "left"), *cleaned.columns, token=rarest)
 
     subdomains = f"if(startswith(host, '*'), '', {literal(r'(?:[^/]*\.)?')})"
