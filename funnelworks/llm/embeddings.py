@@ -42,7 +42,7 @@ _RANGE_MARGIN = 0.03
 class GraphSettings:
     """How the index is built, searched and audited."""
 
-    # The number of cells that each vector joins, and the vectors that a shard holds at most.
+    # The number of cells that each vector joins, and the size beyond which a cell is split.
     overlap: int = 4
     shard_rows: int = 1536
     # Edges per node and shard, and how much nearer a neighbor must be to make an edge needless.
@@ -76,7 +76,9 @@ def embedding_groups(
     Nor do vectors of different lengths, or a row with a null id, whose component is null. Rows of
     one id are one vector, the least of theirs, and each is returned. Other columns are ignored.
     """
-    rows = project(embeddings, id=f"bigint({identifier(id_column)})", vector=identifier(vector_column))
+    rows = project(
+        embeddings, id=f"bigint({identifier(id_column)})", vector=identifier(vector_column)
+    )
     if dict(rows.dtypes)["vector"] != "array<float>":
         rows = derive(rows, vector="CAST(vector AS ARRAY<DOUBLE>)")
     finite = "forall(vector, value -> abs(value) < double('inf'))"
@@ -97,7 +99,9 @@ def embedding_groups(
         n_links="copies - 1 + coalesce(partners, 0)",
     ).where("n_links > 0")
     components = smallest_reachable(project(found, a="id", b="root"))
-    originals = lookup(originals, components.withColumnRenamed("id", "original"), ["original"], "left")
+    originals = lookup(
+        originals, components.withColumnRenamed("id", "original"), ["original"], "left"
+    )
     linked = lookup(usable.drop("vector"), materialize(originals), ["hash", "recheck"])
     return project(
         rows.select("id").join(linked, "id", "left"),
@@ -114,11 +118,19 @@ def _audited_search(
     """The stored findings, and the mean share of an audited vector's true partners among them."""
     truth = _true_partner_counts(vectors, threshold, settings.audit_rows)
     for _ in range(_ATTEMPTS):
-        members = _shard_members(vectors, settings)
-        found = materialize(_search(members, _united_graph(members, settings), threshold, settings))
+        routed = materialize(_with_cells(vectors, settings))
+        shards = f"ceil(count(*) / {settings.shard_rows})"
+        cells = materialize(
+            summarize(project(routed, cell="explode(cells)"), "cell", shards=shards)
+        )
+        graph = _united_graph(_shard_members(routed, cells), settings)
+        members = _shard_members(materialize(routed.join(graph, "id")), cells)
+        found = materialize(_search(members, threshold, settings))
         audited = found.where(F.col("id").isin(list(truth)))
         counts = summarize(audited, "id", found="sum(distinct_partners)").collect()
-        recall = sum(count / truth[vector] for vector, count in counts) / len(truth) if truth else 1.0
+        recall = sum(
+            count / truth[vector] for vector, count in counts
+        ) / len(truth) if truth else 1.0
         if recall >= settings.min_recall:
             return found, min(recall, 1.0)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
@@ -126,7 +138,9 @@ def _audited_search(
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("id"), "id").limit(size).toArrow()
+    """At most `size` vectors. They are thinned out first, so that few more meet in one task."""
+    thinned = vectors.where(f"pmod(xxhash64(id), {max(vectors.count(), 1)}) < {2 * size}")
+    return thinned.orderBy(F.xxhash64("id"), "id").limit(size).toArrow()
 
 
 def _true_partner_counts(vectors: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
@@ -152,8 +166,8 @@ def _true_partner_counts(vectors: DataFrame, threshold: float, audit_rows: int)
     return dict(summarize(partial, "id", partners="sum(partners)").collect())
 
 
-def _shard_members(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
-    """One row per vector and `cell`, with all its `cells`, its `shard` and the cell's `shards`.
+def _with_cells(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
+    """Add each vector's nearest `cells`.
 
     A cell is a pair of cluster centers, one for each half of the vector. The model thus grows only
     with the square root of the number of cells.
@@ -180,14 +194,14 @@ def _shard_members(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
         cells = np.take_along_axis(cells, best_columns(totals, settings.overlap), 1)
         return [as_lists(np.arange(0, cells.size + 1, cells.shape[1]), cells.ravel())]
 
-    routed = with_computed(vectors, "vector", nearest_cells, "cells ARRAY<BIGINT>", _ROUTING_BATCH_BYTES)
-    members = derive(materialize(routed), cell="explode(cells)")
-    sizes = summarize(members, "cell", shards=f"ceil(count(*) / {settings.shard_rows})")
-    return derive(
-        lookup(members, materialize(sizes), ["cell"]),
-        length="size(vector)",
-        shard="pmod(xxhash64(cell, id), shards)",
-    )
+    column = "cells ARRAY<BIGINT>"
+    return with_computed(vectors, "vector", nearest_cells, column, _ROUTING_BATCH_BYTES)
+
+
+def _shard_members(routed: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row per vector and `cell`, with its `shard` among the cell's `shards`."""
+    members = lookup(derive(routed, cell="explode(cells)"), cells, ["cell"])
+    return derive(members, length="size(vector)", shard="pmod(xxhash64(cell, id), shards)")
 
 
 def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
@@ -205,9 +219,7 @@ def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
     return summarize(lists, "id", neighbors="array_distinct(flatten(collect_list(neighbors)))")
 
 
-def _search(
-    members: DataFrame, graph: DataFrame, threshold: float, settings: GraphSettings
-) -> DataFrame:
+def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Per tile and linked vector: its partners with and without copies, and its group's `root`."""
 
     def search(tile: pa.RecordBatch) -> Columns:
@@ -225,7 +237,9 @@ def _search(
             queries, goals = np.flatnonzero(shards == asking), np.flatnonzero(shards == asked)
             if len(goals):
                 entries = goals[pruned_graph.medoids(units[goals])]
-                found = local.within_range(queries, entries, threshold - _RANGE_MARGIN, settings.beam)
+                found = local.within_range(
+                    queries, entries, threshold - _RANGE_MARGIN, settings.beam
+                )
                 linked[queries] = found & (shards == asked)
         np.fill_diagonal(linked, False)
         claimants = np.flatnonzero(linked.any(axis=1))
@@ -238,10 +252,12 @@ def _search(
         partners = np.bincount(ends, copies[others], len(ids)).astype(np.int64)
         return [own[distinct > 0] for own in (ids, partners, distinct, ids[roots(len(ids), a, b)])]
 
-    visits = derive(members.join(graph, "id"), other="explode(sequence(0, shards - 1))")
+    visits = derive(members, other="explode(sequence(0, shards - 1))")
     tiles = derive(visits, low="least(shard, other)", high="greatest(shard, other)")
     columns = "id BIGINT, partners BIGINT, distinct_partners BIGINT, root BIGINT"
-    return map_groups(tiles.drop("other", "shards"), ["cell", "length", "low", "high"], search, columns)
+    return map_groups(
+        tiles.drop("other", "shards"), ["cell", "length", "low", "high"], search, columns
+    )
 
 
 def _first_met_here(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> Columns:
