@@ -94,7 +94,7 @@ def drop_contaminated(
 
 
 class BenchmarkIndex:
-    """The search tables for some items: one per window length, so that short items slow no other."""
+    """Search tables for some items: one per window length, so that short items slow no other."""
 
     def __init__(self, items: pa.Table, window_words: int):
         ids = items["item_id"].combine_chunks()

@@ -115,7 +115,7 @@ def drop_near_duplicates(
 
 
 def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per text: the size, a fingerprint and a bitmap of its set, and its rarest shingles as keys."""
+    """Per text: its set's size, fingerprint and bitmap, and its rarest shingles as keys."""
     tiers = texts.sparkSession.sparkContext.broadcast(_frequency_tiers(texts, likeness))
 
     def sign(batch: pa.Array) -> Columns:
@@ -270,7 +270,9 @@ def _screened(tiles: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFr
     def screen(tile: pa.RecordBatch) -> Columns:
         tile = tile.sort_by("n_shingles")
         band, sizes = tile["band"][0].as_py(), tile["n_shingles"].to_numpy()
-        bitmaps = np.array([folded(own, _SCREEN_BITS << band) for own in tile["bitmap"].to_pylist()])
+        bitmaps = np.array(
+            [folded(own, _SCREEN_BITS << band) for own in tile["bitmap"].to_pylist()]
+        )
         kept = np.zeros(len(tile), bool)
         for first, others in likeness.contenders(band, sizes, bitmaps, tile["label"].to_numpy()):
             kept[others] = True
@@ -287,7 +289,9 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> D
 
     def verify(tile: pa.RecordBatch) -> Columns:
         band, sets = tile["band"][0].as_py(), likeness.shingle_sets(tile["text"])
-        order = sorted((at for at, own in enumerate(sets) if len(own)), key=lambda at: len(sets[at]))
+        order = sorted(
+            (at for at, own in enumerate(sets) if len(own)), key=lambda at: len(sets[at])
+        )
         sets = [sets[at] for at in order]
         ids, labels = tile["id"].to_numpy()[order], tile["label"].to_numpy()[order]
         sizes = np.array(list(map(len, sets)), np.int64)

@@ -132,7 +132,9 @@ def personal_data(spark: SparkSession, corpus: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Each page's verdict: by its site `rule`, else blocked by a host `pattern`, else allowed."""
     rules = [(*rule, 1) for rule in SITE_RULES] + urls.host_word_rules(urls.UNWANTED_HOST_WORDS, 0)
-    judged = urls.with_url_verdicts(read_table(spark, corpus, "pages"), urls.rule_table(spark, rules))
+    judged = urls.with_url_verdicts(
+        read_table(spark, corpus, "pages"), urls.rule_table(spark, rules)
+    )
     return judged.selectExpr(
         "page_id",
         "host",

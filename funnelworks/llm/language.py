@@ -104,9 +104,8 @@ def fit_language_model(
     slots = np.zeros((-(-len(languages) // 8), 1 << _SLOT_BITS), np.uint8)
 
     if languages:
-        numbered = project(
-            examples, "text", language=f"int(array_position(array({literals(languages)}), name)) - 1"
-        )
+        place = f"array_position(array({literals(languages)}), name)"
+        numbered = project(examples, "text", language=f"int({place}) - 1")
         size = f"array({literals(sizes[name] for name in languages)})[language]"
         sample = numbered.where(f"pmod(xxhash64(text), {size}) < {texts_per_language}").distinct()
         counts = materialize(_gram_counts(sample, orders))
@@ -163,7 +162,9 @@ def _filled_slots(
     """The non-zero bytes of the filters, so never more rows than the model has bytes."""
     totals = dict(summarize(counts, "language", uses="sum(uses)").collect())
     total = f"array({literals(totals.get(number, 1) for number in range(languages))})[language]"
-    rated = derive(derive(counts, rate=f"uses / {total}"), peak="max(rate) OVER (PARTITION BY gram)")
+    rated = derive(
+        derive(counts, rate=f"uses / {total}"), peak="max(rate) OVER (PARTITION BY gram)"
+    )
     typical = rated.where(
         f"rate >= greatest({literal(min_rate)}, {literal(min_share_of_peak)} * peak)"
     )

@@ -5,7 +5,7 @@ common subsequence, and the aligned lines, which are the template, are deleted.
 sorted and compared; the HTML itself is never shuffled.
 
 Differencing cannot see menus and adverts that change from page to page, and it cannot tell a
-paragraph that two articles share from the template. Where the markup declares either, it is believed.
+paragraph that two articles share from the template. Markup that declares either is believed.
 """
 
 from os.path import commonprefix
@@ -97,7 +97,9 @@ def _with_neighbors(outlines: DataFrame) -> DataFrame:
 
     def looking_around(rows: DataFrame, within: str) -> DataFrame:
         other = f"(struct(path, hashes)) OVER (PARTITION BY {within} ORDER BY path, content)"
-        return derive(rows, before=f"coalesce(before, lag{other})", after=f"coalesce(after, lead{other})")
+        return derive(
+            rows, before=f"coalesce(before, lag{other})", after=f"coalesce(after, lead{other})"
+        )
 
     ranged = outlines.repartitionByRange("host", "path", "content")
     sliced = materialize(derive(ranged, slice="spark_partition_id()"))

@@ -122,7 +122,9 @@ class Graph:
             nodes = self._neighbors[ranges(self._starts[visited], self._degrees[visited])]
         return seen
 
-    def _expand(self, queries: np.ndarray, floor: float, seen: np.ndarray, found: np.ndarray) -> None:
+    def _expand(
+        self, queries: np.ndarray, floor: float, seen: np.ndarray, found: np.ndarray
+    ) -> None:
         """Widen the search beyond the beam for as long as it finds more nodes in range."""
         frontier = found
         while frontier.any():

@@ -60,7 +60,9 @@ class Likeness:
         shortness = ~np.minimum(spans // 2, 2**_LENGTH_BITS - 1) << np.uint64(64 - _LENGTH_BITS)
         shingles = shortness | shingles >> np.uint64(_LENGTH_BITS)
         ends = starts[:-1] + np.maximum(counts - self.words + 1, counts > 0)
-        return [_distinct(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        return [
+            _distinct(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist())
+        ]
 
     def prefix_size(self, size: int) -> int:
         """Alike sets share one of their first so many shingles, in any order common to both."""
