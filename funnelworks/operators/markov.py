@@ -1,40 +1,62 @@
-"""The chance that a random walk over observed moves ever reaches a goal."""
+"""The chance that a random walk over observed moves ever reaches a goal.
+
+A small chain is one linear system. A large one is first made small, exactly: a state is taken out
+by sending every move into it straight on to where it leads. Each round takes out all states that
+create fewer new moves than their neighbors would, so rare stage names go at once and a long chain
+shrinks by a third. How often a walk circles has no bearing on the number of rounds.
+"""
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from funnelworks.functions.sqltext import literal
+from funnelworks.functions.sqltext import literal, literals
 from funnelworks.operators.frames import constant_rows, project, stack, summarize
+from funnelworks.operators.skew import spread_join
 from funnelworks.sources.scratch import materialize
 
-# A chain with at most this many kinds of move is solved directly, as one small linear system.
-MAX_DIRECT_MOVES = 2_000
-
-_TOLERANCE = 1e-12
+# The linear system has at most this many states, and so at most about their square in moves.
+MAX_DIRECT_STATES = 500
 
 
 def chance_to_reach(
-    moves: DataFrame, goal: str, max_direct_moves: int = MAX_DIRECT_MOVES
+    moves: DataFrame, goal: str, max_direct_states: int = MAX_DIRECT_STATES
 ) -> DataFrame:
     """Each `state` from which `goal` can be reached, with the `chance` that a walk gets there.
 
     `moves` has one row per `origin` and `destination`, with the number of `times` it was seen.
     Null is a state like any other. A walk ends at the goal, or at a state without moves out.
     """
-    moves = moves.where(f"NOT origin <=> {literal(goal)}").select("origin", "destination", "times")
-    first_moves = moves.take(max_direct_moves + 1)
-    if len(first_moves) > max_direct_moves:
-        return _iterate(materialize(moves), goal)
-    chances = solve_chain(first_moves, goal)
-    return constant_rows(moves.sparkSession, chances.items(), state="STRING", chance="DOUBLE")
+    # Names get a mark, which leaves the empty text free for null and lets plain joins match it.
+    marked = {end: f"coalesce(':' || {end}, '')" for end in ("origin", "destination")}
+    goal = f":{goal}"
+    moves = _as_shares(project(moves, **marked, share="times").where(f"origin <> {literal(goal)}"))
+
+    taken_out = []
+    while (states := moves.select("origin").distinct()).count() > max_direct_states:
+        taken_out.append(materialize(_cheapest_exits(moves, seed=len(taken_out))))
+        moves = _as_shares(_bypass(moves, taken_out[-1]))
+
+    # All other ends of a walk count as one, so that they too are few.
+    live = literals([goal, *(origin for (origin,) in states.collect())])
+    ends = f"if(destination IN ({live}), destination, NULL) AS end"
+    solved = solve_chain(summarize(moves, "origin", ends, share="sum(share)").collect(), goal)
+    chances = constant_rows(
+        moves.sparkSession, [*solved.items(), (goal, 1.0)], origin="STRING", chance="DOUBLE"
+    )
+    for exits in reversed(taken_out):
+        onward = chances.withColumnRenamed("origin", "destination")
+        stepped = spread_join(exits, onward, ["destination"], "inner")
+        own = summarize(stepped, "origin", chance="least(sum(share * chance), 1)")
+        chances = materialize(stack(chances, own))
+    unmarked = "if(origin = '', NULL, substring(origin, 2)) AS state"
+    return chances.where(f"origin <> {literal(goal)}").selectExpr(unmarked, "chance")
 
 
 def solve_chain(
-    moves: Iterable[tuple[Hashable, Hashable, int]], goal: Hashable
+    moves: Iterable[tuple[Hashable, Hashable, float]], goal: Hashable
 ) -> dict[Hashable, float]:
     """`chance_to_reach` for a few (origin, destination, times) moves, none of them from `goal`."""
     times_out, ways_in = defaultdict(int), defaultdict(list)
@@ -58,23 +80,38 @@ def solve_chain(
     return {state: float(chances[row]) for state, row in index.items() if row}
 
 
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Add the chance of arriving in exactly one more step, until no state gains any more."""
-    leaving = summarize(moves, "origin AS state", times_out="sum(times)")
-    shares = moves.join(leaving, F.expr("origin <=> state"))
-    shares = materialize(project(shares, "origin", "destination", share="times / times_out"))
-    reach = constant_rows(
-        moves.sparkSession, [(goal, 1.0, 0.0)], state="STRING", gain="DOUBLE", chance="DOUBLE"
+def _as_shares(moves: DataFrame) -> DataFrame:
+    """Stored moves whose shares add up to 1 per origin. Staying in place only delays a walk."""
+    leaving = moves.where("origin <> destination")
+    pairs = materialize(summarize(leaving, "origin", "destination", weight="sum(share)"))
+    totals = summarize(pairs, "origin", total="sum(weight)")
+    joined = spread_join(pairs, totals, ["origin"], "inner")
+    return materialize(project(joined, "origin", "destination", share="weight / total"))
+
+
+def _cheapest_exits(moves: DataFrame, seed: int) -> DataFrame:
+    """The moves out of each state that is cheaper to take out than any state next to it."""
+    sides = moves.selectExpr("stack(2, origin, true, destination, false) AS (state, leaves)")
+    cost = "struct(count_if(leaves) * count_if(NOT leaves), xxhash64({}, state), state)"
+    states = summarize(sides, "state", cost=cost.format(seed), open="bool_or(leaves)")
+    states = materialize(states.where("open"))
+    rivals = moves
+    for end in ("origin", "destination"):
+        costs = project(states, **{end: "state", f"{end}_cost": "cost"})
+        rivals = materialize(spread_join(rivals, costs, [end], "inner"))
+    dearer = project(rivals, origin="greatest(origin_cost, destination_cost).state").distinct()
+    return spread_join(moves, dearer, ["origin"], "left_anti")
+
+
+def _bypass(moves: DataFrame, exits: DataFrame) -> DataFrame:
+    """The chain without the origins of `exits`, no two of which are neighbors."""
+    others = materialize(
+        spread_join(moves, exits.select("origin").distinct(), ["origin"], "left_anti")
     )
-    while not reach.where(f"gain > {_TOLERANCE} * chance").isEmpty():
-        stepped = shares.join(reach.where("gain > 0"), F.expr("destination <=> state"))
-        gains = project(stepped, gain="share * gain", state="origin")
-        reach = materialize(
-            summarize(
-                stack(gains, reach.drop("gain")),
-                "state",
-                gain="coalesce(sum(gain), 0)",
-                chance="least(coalesce(sum(chance), 0) + coalesce(sum(gain), 0), 1)",
-            )
-        )
-    return reach.where("chance > 0").drop("gain")
+    onward = project(exits, beyond="destination", onward_share="share", destination="origin")
+    return project(
+        spread_join(others, onward, ["destination"], "left"),
+        "origin",
+        destination="coalesce(beyond, destination)",
+        share="share * coalesce(onward_share, 1)",
+    ).where("share > 0")

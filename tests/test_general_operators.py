@@ -95,8 +95,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(new_session, rows_pe
     assert len({component for _, component in labels}) == len(set(groups.values()))
 
 
-@pytest.mark.parametrize("max_direct_moves", [100, 0], ids=["solved directly", "iterated"])
-def test_the_chance_to_reach_a_goal(spark, max_direct_moves):
+@pytest.mark.parametrize("max_direct_states", [100, 0], ids=["solved directly", "state by state"])
+def test_the_chance_to_reach_a_goal(spark, max_direct_states):
     moves = [
         ("open", "won", 50), ("open", "lost", 39), ("open", "limbo", 10), ("open", None, 1),
         (None, "open", 1), (None, "won", 99), ("limbo", "void", 1), ("void", "limbo", 1),
@@ -105,11 +105,22 @@ def test_the_chance_to_reach_a_goal(spark, max_direct_moves):
     table = frame(spark, moves, "origin STRING, destination STRING, times BIGINT")
     from_open = (0.5 + 0.01 * 0.99) / (1 - 0.01 * 0.01)
     assert_same_rows(
-        chance_to_reach(table, "won", max_direct_moves).collect(),
+        chance_to_reach(table, "won", max_direct_states).collect(),
         [("open", from_open), (None, 0.99 + 0.01 * from_open)],
     )
 
 
+def test_a_large_chain_is_exact_however_long_a_walk_circles(spark):
+    # A fair walk on a line wins from step k with chance k / 12. Two stages flip 1,000 times first.
+    moves = [(f"s{k}", f"s{k + step}", 1) for k in range(1, 12) for step in (-1, 1)]
+    moves += [("flip", "flop", 1_000), ("flop", "flip", 999), ("flop", "s3", 1)]
+    table = frame(spark, moves, "origin STRING, destination STRING, times BIGINT")
+    assert_same_rows(
+        chance_to_reach(table, "s12", max_direct_states=5).collect(),
+        [("flip", 0.25), ("flop", 0.25), *((f"s{k}", k / 12) for k in range(1, 12))],
+    )
+
+
 @pytest.mark.parametrize("max_inline_rules", [100, 0], ids=["in place", "by join"])
 def test_a_rule_table_picks_the_best_matching_rule(cramped, max_inline_rules):
     dice = Random(2)
