@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.operators.components import connected_components
 from funnelworks.operators.frames import project, stack, summarize_ids
-from funnelworks.operators.skew import rows_per_task, spread_join
+from funnelworks.operators.skew import spread_join
 from funnelworks.plans.model import Source, open_model
 from funnelworks.sources.scratch import materialize
 
@@ -18,21 +18,19 @@ def identity_groups(lead_links: DataFrame, account_links: DataFrame) -> DataFram
     ties need a search for connected components.
     """
     links = stack(_links(lead_links, "lead"), _links(account_links, "account"))
+    links = materialize(links.distinct())
     nodes = materialize(
         summarize_ids(links, "node", anchor="min(deal)", ties="min(deal) <> max(deal)")
     )
-    # With no more ids than one task can take, looking for hot ones would only cost time.
-    hot = {} if nodes.count() <= rows_per_task(nodes.sparkSession) else None
-    ends = links.where("node <> deal").distinct()
-    tying = spread_join(ends, nodes.where("ties"), ["node"], "inner", hot)
+    tying = spread_join(links.where("node <> deal"), nodes.where("ties"), ["node"], "inner")
     components = connected_components(project(tying.where("deal <> anchor"), a="anchor", b="deal"))
 
     anchored = project(nodes, "node", anchor="coalesce(anchor, node)")
-    placed = spread_join(anchored, components.toDF("anchor", "component"), ["anchor"], "left", hot)
-    members = project(placed, "node", component="coalesce(component, anchor)")
+    placed = spread_join(anchored, components.toDF("anchor", "component"), ["anchor"], "left")
+    members = materialize(project(placed, "node", component="coalesce(component, anchor)"))
     groups = summarize_ids(members, "component", group_key="min(node)", group_size="count(*)")
     return project(
-        spread_join(members, groups, ["component"], "inner", hot),
+        spread_join(members, groups, ["component"], "inner"),
         "substring_index(node, ':', 1) AS node_kind",
         "substring(node, instr(node, ':') + 1) AS node_id",
         "group_key",

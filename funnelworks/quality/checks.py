@@ -15,7 +15,7 @@ from funnelworks.functions.lifecycle import (
 )
 from funnelworks.functions.sqltext import literal
 from funnelworks.operators import funnels
-from funnelworks.operators.frames import derive, project, stack, summarize, totals
+from funnelworks.operators.frames import constant_rows, derive, project, stack, summarize, totals
 from funnelworks.plans.model import Model, Source, open_model
 from funnelworks.plans.views import PERIOD_REPORTS, publish_view
 from funnelworks.settings import REPORTING_PERIOD, Period
@@ -58,6 +58,11 @@ def count_offences(funnel: DataFrame, typed: DataFrame, fact: DataFrame) -> Data
     return stack(*(count.unpivot([], None, "check_name", "offending_rows") for count in counts))
 
 
+def standard_offences(model: Model) -> DataFrame:
+    """`count_offences` on a model's monthly funnel, typed opportunities and opportunity fact."""
+    return count_offences(_monthly(model), model["typed_opportunities"], model["fact_opportunity"])
+
+
 def check_grains(funnel_by_grain: Mapping[str, DataFrame]) -> DataFrame:
     """One row per funnel: its rows, those with more demos held than set, and both totals."""
     return stack(
@@ -94,22 +99,23 @@ def qa_report(spark: SparkSession, source: Source) -> DataFrame:
 
     The funnel rows behind the first count are published as the view `qa_held_exceeds_set`.
     """
-    model = open_model(spark, source)
-    funnel = _monthly(model)
-    publish_view(held_exceeds_set(funnel), "qa_held_exceeds_set")
-    return count_offences(funnel, model["typed_opportunities"], model["fact_opportunity"])
+    model = open_model(spark, source).sharing("typed_opportunities")
+    publish_view(held_exceeds_set(_monthly(model)), "qa_held_exceeds_set")
+    return standard_offences(model)
 
 
 def qa_held_all_grains(
     spark: SparkSession, source: Source, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Check that demos held never exceed demos set: by day, by month and for a period."""
-    model = open_model(spark, source)
+    model = open_model(spark, source).sharing("fact_opportunity")
+    # The period's number of leads is not checked, so they need not be read.
+    no_leads = constant_rows(spark, [], form_submission_date="DATE")
     return check_grains(
         {
             "daily": model["funnel_daily"],
             "monthly": _monthly(model),
-            "period": PERIOD_REPORTS["period_funnel"](model).over(period),
+            "period": PERIOD_REPORTS["period_funnel"](model.using(fact_lead=no_leads)).over(period),
         }
     )
 
@@ -151,7 +157,7 @@ def mart_reconciliation(
     Three differ by design: `cac_ltv` and `period_loss_reasons` count some deals several times,
     and `period_funnel` dates wins by their start. Any other difference is a defect.
     """
-    model = open_model(spark, source).sharing("typed_opportunities")
+    model = open_model(spark, source).sharing("typed_opportunities").sharing("fact_lead")
     marts = {
         "funnel_daily": model["funnel_daily"],
         "funnel_monthly": _monthly(model),
