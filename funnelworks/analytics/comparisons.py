@@ -8,13 +8,20 @@ from funnelworks.plans.model import Source, open_model
 from funnelworks.settings import PREVIOUS_PERIOD, REPORTING_PERIOD, Period
 from funnelworks.sources.schemas import LIST_COLUMNS
 
-# The traits of a staged lead that are watched for drift. Amounts are binned by doubling.
-_LEAD_TRAITS = {
+_DOUBLING_BIN = "if({0} < 1, -1, floor(log2({0})))"
+
+_SINGLE_TRAITS = {
     "status": label("status"),
     "connected_with_decision_maker": "connected_with_decision_maker",
-    "predicted_sales": "if(predicted_sales < 1, -1, floor(log2(predicted_sales)))",
-    "location_count": "if(location_count < 1, -1, floor(log2(location_count)))",
-    **{column: f"least(size({column}), 5)" for column in LIST_COLUMNS},
+    "predicted_sales": _DOUBLING_BIN.format("predicted_sales"),
+    "location_count": _DOUBLING_BIN.format("location_count"),
+    **{f"{column}_length": _DOUBLING_BIN.format(f"size({column})") for column in LIST_COLUMNS},
+}
+
+# The traits of a staged lead that are watched for drift, each as the array of the lead's values.
+_LEAD_TRAITS = {
+    **{name: f"array(string({value}))" for name, value in _SINGLE_TRAITS.items()},
+    **{c: f"array_distinct(transform({c}, item -> {label('item')}))" for c in LIST_COLUMNS},
 }
 
 # The customary limits for a population stability index.
@@ -58,30 +65,32 @@ def wins_bridge(funnel_daily: DataFrame, period: Period, baseline: Period) -> Da
 def trait_drift(staged_leads: DataFrame, period: Period, baseline: Period) -> DataFrame:
     """Each trait's population stability index between the forms of two periods.
 
-    Null is a value like any other. Half a lead is added to every count, so that a value which
-    one period lacks does not make the index infinite.
+    Amounts and the lengths of lists are binned by doubling. A lead is divided evenly among the
+    distinct items of a list, and null, or no item, is a value like any other. Half a lead is added
+    to every count, so that a value which one period lacks does not make the index infinite.
     """
     before, now = (window.covers("form_submission_date") for window in (baseline, period))
     traits = project(
-        staged_leads.where(f"{before} OR {now}"),
-        before=before,
-        now=now,
-        **{name: f"string({value})" for name, value in _LEAD_TRAITS.items()},
+        staged_leads.where(f"{before} OR {now}"), before=before, now=now, **_LEAD_TRAITS
     )
+    values = derive(
+        traits.unpivot(["before", "now"], None, "trait", "items"),
+        weight="1 / greatest(size(items), 1)",
+    ).selectExpr("before", "now", "trait", "weight", "explode_outer(items) AS value")
     bins = summarize(
-        traits.unpivot(["before", "now"], None, "trait", "value"),
+        values,
         "trait",
         "value",
-        old="count_if(before) + 0.5D",
-        new="count_if(now) + 0.5D",
+        old="sum(if(before, weight, 0)) + 0.5D",
+        new="sum(if(now, weight, 0)) + 0.5D",
     )
     # The sum of (p - q) * ln(p / q) over the bins, arranged so that it needs no totals beforehand.
     index = "sum(new * ln(new / old)) / sum(new) - sum(old * ln(new / old)) / sum(old)"
     indices = summarize(
         bins,
         "trait",
-        leads_before="sum(floor(old))",
-        leads="sum(floor(new))",
+        leads_before="bigint(round(sum(old - 0.5D)))",
+        leads="bigint(round(sum(new - 0.5D)))",
         stability_index=index,
     )
     shift = f"""CASE

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from funnelworks.functions.lifecycle import CLOSED, WON_STAGE
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal
-from funnelworks.operators.frames import derive, project, summarize
+from funnelworks.operators.frames import derive, project, stack, summarize, summarize_ids
 from funnelworks.operators.markov import chance_to_reach
 from funnelworks.operators.sequences import cut_into_slices, scan
 from funnelworks.operators.skew import HotKeys, hot_keys, spread_join
 from funnelworks.plans.model import Model, Source, open_model
-from funnelworks.settings import FEED_END_DATE
+from funnelworks.settings import EXTRACT_DATE, FEED_END_DATE
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Store
 
@@ -21,6 +21,9 @@ _DEAL = "opportunity_id"
 _ORDER = ("changed_at", "change_id")
 _SECONDS_PER_DAY = 86_400
 
+# The extract does not say when a deal entered its stage, only that it was before every change.
+_UNKNOWN_START = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def stage_spells(changes: DataFrame, hot_deals: HotKeys | None = None) -> DataFrame:
     """One row per run of consecutive saves that left a deal in the same stage.
@@ -96,22 +99,41 @@ def win_chances(spells: DataFrame) -> DataFrame:
     )
 
 
-def overdue_spells(spells: DataFrame, as_of: date, quantile: float) -> DataFrame:
-    """The open spells that by `as_of` had outlasted that share of their stage's finished ones."""
+def opening_saves(extract: DataFrame) -> DataFrame:
+    """A save of unknown time for each deal that is open in a raw extract.
+
+    Of several rows a closed one is taken to be the newest, and otherwise the greatest stage.
+    """
+    staged = project(extract.where(f"{_DEAL} IS NOT NULL"), _DEAL, stage_name=label("stage_name"))
+    deals = summarize_ids(staged, _DEAL, closed=f"bool_or({CLOSED})", stage_name="max(stage_name)")
+    unknown = {"changed_at": _UNKNOWN_START, "change_id": "0L", "is_deleted": "false"}
+    return project(deals.where("NOT closed"), _DEAL, "stage_name", **unknown)
+
+
+def overdue_spells(spells: DataFrame, extracted: date, as_of: date, quantile: float) -> DataFrame:
+    """The open spells that by `as_of` had outlasted that share of their stage's finished ones.
+
+    A spell that began before the feed is counted from the day the deals were `extracted`. Its age
+    is then `at_least` that, and it has no part in the limits.
+    """
     end = literal(as_of)
-    begun = spells.where(f"NOT {CLOSED} AND date(valid_from) <= {end}")
+    timed = derive(
+        spells.where(f"NOT {CLOSED} AND stage_name IS NOT NULL"),
+        since=f"if(valid_from = {_UNKNOWN_START}, {literal(extracted)}, valid_from)",
+    )
     stays = materialize(
         project(
-            begun.where("stage_name IS NOT NULL"),
+            timed.where(f"date(since) <= {end}"),
             "stage_name",
             _DEAL,
-            since="valid_from",
-            days_in_stage=f"datediff(least(date(valid_to), {end}), date(valid_from))",
+            "since",
+            days_in_stage=f"datediff(least(date(valid_to), {end}), date(since))",
+            at_least=f"valid_from = {_UNKNOWN_START}",
             ended_by=f"if(date(valid_to) <= {end}, ended_by, NULL)",
         )
     )
     norms = summarize(
-        stays.where("ended_by = 'stage_change'"),
+        stays.where("ended_by = 'stage_change' AND NOT at_least"),
         "stage_name",
         usual_limit_days=f"percentile(days_in_stage, {literal(quantile)})",
     )
@@ -139,10 +161,20 @@ def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stalled_opportunities(
-    spark: SparkSession, source: Source, as_of: date = FEED_END_DATE, quantile: float = 0.9
+    spark: SparkSession,
+    source: Source,
+    as_of: date = FEED_END_DATE,
+    quantile: float = 0.9,
+    extracted: date = EXTRACT_DATE,
 ) -> DataFrame:
-    """List the open deals that have sat in their stage for longer than nearly all that moved on."""
-    return overdue_spells(_spells(open_model(spark, source)), as_of, quantile)
+    """List the open deals that have sat in their stage for longer than nearly all that moved on.
+
+    That includes the deals of the extract which nobody has saved since.
+    """
+    model = open_model(spark, source)
+    history = stack(opening_saves(model.raw("opportunities")), model.raw("opportunity_changes"))
+    spells = stage_spells(history, model.hot("opportunity_changes", _DEAL))
+    return overdue_spells(spells, extracted, as_of, quantile)
 
 
 def _spells(model: Model) -> DataFrame:

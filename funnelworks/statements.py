@@ -3,6 +3,7 @@
 Each package keeps its statements in `sql/`, one per file. They favor the obvious formulation
 over the scalable one and share no code with the jobs. A statement may select from the raw tables
 and from other statements by name, and apply the value rules in `functions/sql/` to a column.
+Written as `name(a => b)`, another statement is computed with relation b in place of relation a.
 """
 
 import re
@@ -11,18 +12,22 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _RULES = _PACKAGE / "functions" / "sql"
+_VARIANT = re.compile(r"(\w+)\((\w+) => (\w+)\)")
 
 
-def statement(name: str) -> str:
-    """One self-contained query over the raw tables."""
+def statement(name: str, **stand_ins: str) -> str:
+    """One self-contained query over the raw tables, with some relations read in place of others."""
     needed: dict[str, str] = {}
 
     def add(relation: str) -> None:
         text = _statements()[relation]
-        for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+        for usual, actual in stand_ins.items():
+            if relation != actual:
+                text = re.sub(rf"\b(FROM|JOIN) {usual}\b", rf"\1 {actual}", text)
+        for source in re.findall(r"\b(?:FROM|JOIN) (\w++)(?!\()", text):
             if source in _statements() and source not in needed:
                 add(source)
-        needed[relation] = text
+        needed[relation] = _VARIANT.sub(lambda m: f"({statement(m[1], **{m[2]: m[3]})})", text)
 
     add(name)
     steps = ",\n".join(f"{relation} AS MATERIALIZED (\n{sql})" for relation, sql in needed.items())
