@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from decimal import Decimal
 
-Scalar = str | bool | int | float | date | None
+Scalar = str | bool | int | float | Decimal | date | None
 
 # The dollar sign is escaped because Spark expands ${...} even inside string literals.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -20,6 +21,8 @@ def literal(value: Scalar) -> str:
             return str(value)
         case float():
             return f"DOUBLE('{value}')"
+        case Decimal():
+            return f"{value:f}BD"
         case datetime():
             return f"TIMESTAMP_NTZ '{value.isoformat()}'"
         case date():

@@ -18,8 +18,8 @@ from funnelworks.operators.skew import HotKeys, spread_join
 VERSION = "struct(changed_at, change_id)"
 MERGED_COLUMNS = (*star.OPPORTUNITY_FACT_COLUMNS, "change_id")
 
-# The grouping key, and the long texts that the fact has no use for.
-_NOT_CARRIED = ("opportunity_id", "closed_lost_notes_c", "business_issue_c")
+# The fact has no use for these.
+_LONG_TEXTS = ("closed_lost_notes_c", "business_issue_c")
 
 
 def as_fact_rows(changes: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
@@ -29,16 +29,21 @@ def as_fact_rows(changes: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
 
 
 def latest_changes(changes: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
-    """Each deal's newest change, deletions included, in the columns of `as_fact_rows`.
+    """Each deal's newest raw change, deletions included, in the columns of `as_fact_rows`."""
+    return as_fact_rows(newest_per_deal(changes.drop(*_LONG_TEXTS)), rules)
+
+
+def newest_per_deal(changes: DataFrame) -> DataFrame:
+    """Each deal's newest change.
 
     This is an aggregation, not a window, so a deal with very many changes sends one row per
     task. On a stream it keeps one row of state per deal.
     """
-    details = ", ".join(name for name in changes.columns if name not in _NOT_CARRIED)
+    details = ", ".join(name for name in changes.columns if name != "opportunity_id")
     newest = summarize_ids(
         changes, "opportunity_id", newest=f"max_by(struct({details}), {VERSION})"
     )
-    return as_fact_rows(newest.selectExpr("opportunity_id", "newest.*"), rules)
+    return newest.selectExpr("opportunity_id", "newest.*")
 
 
 def changes_between(earlier: DataFrame, later: DataFrame, taken_at: datetime) -> DataFrame:
@@ -62,8 +67,9 @@ def changes_between(earlier: DataFrame, later: DataFrame, taken_at: datetime) ->
         differs="bool_or(new OR NOT present)",
         kept=f"max(struct(new, {', '.join(details)})) FILTER (WHERE present)",
     )
+    digest = f"md5(opportunity_id || {literal(taken_at.isoformat())})"
     return deals.where("differs").selectExpr(
-        f"xxhash64(opportunity_id, {literal(taken_at)}) AS change_id",
+        f"bigint(conv(left({digest}, 15), 16, 10)) AS change_id",
         f"{literal(taken_at)} AS changed_at",
         f"{literal(taken_at)} AS received_at",
         "kept IS NULL AS is_deleted",
@@ -72,11 +78,11 @@ def changes_between(earlier: DataFrame, later: DataFrame, taken_at: datetime) ->
     )
 
 
-def not_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
-    """Those of the `latest` changes that are no older than any `applied` to the same deal."""
+def not_yet_applied(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """Those of the `latest` changes that are newer than all those `applied` to the same deal."""
     newest = summarize_ids(applied, "opportunity_id", applied=f"max({VERSION})")
     compared = latest.join(newest, "opportunity_id", "left")
-    return compared.where(f"applied IS NULL OR {VERSION} >= applied").drop("applied")
+    return compared.where(f"applied IS NULL OR {VERSION} > applied").drop("applied")
 
 
 def merge_changes(fact: DataFrame, latest: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:

@@ -4,9 +4,12 @@ The table has `rule_id`, `priority`, `keyword` and `group_name`. Of the rules wh
 contains, the one with the lowest priority wins, then the one with the lowest id.
 """
 
+from dataclasses import dataclass, field
+from typing import NoReturn
+
 from pyspark.sql import DataFrame
 
-from funnelworks.functions.keywords import OTHER, first_match
+from funnelworks.functions.keywords import OTHER, Rules, first_match
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal, literals
 from funnelworks.operators.frames import derive, project, summarize
@@ -16,6 +19,26 @@ from funnelworks.operators.skew import spread_join
 MAX_INLINE_RULES = 100
 
 
+@dataclass(frozen=True)
+class RuleTable:
+    """Rules that are too many for one expression, and so stay in Spark. `digest` names them."""
+
+    rows: DataFrame = field(repr=False)
+    digest: int
+
+    def __iter__(self) -> NoReturn:
+        raise ValueError(f"this job takes at most {MAX_INLINE_RULES} rules of one set")
+
+
+def load_rules(table: DataFrame, rule_set: str) -> Rules | RuleTable:
+    """The rules of one `rule_set` of a table, in a form that `classify_by_keywords` takes."""
+    usable = _usable(table.where(f"rule_set = {literal(rule_set)}"))
+    first_rules = usable.take(MAX_INLINE_RULES + 1)
+    if len(first_rules) > MAX_INLINE_RULES:
+        return RuleTable(usable, summarize(usable, digest="bit_xor(xxhash64(*))").first().digest)
+    return tuple((rule.keyword, rule.group_name) for rule in sorted(first_rules))
+
+
 def apply_rule_table(
     rows: DataFrame,
     column: str,
@@ -30,8 +53,7 @@ def apply_rule_table(
     Text that no rule matches is in OTHER, and null text in no group. A small rule table is
     applied in place, without a shuffle; a large one by a join.
     """
-    usable = project(rules, "priority", "rule_id", "group_name", keyword=label("keyword"))
-    usable = usable.where("keyword <> ''")
+    usable = _usable(rules)
     first_rules = usable.take(max_inline_rules + 1)
     if len(first_rules) > max_inline_rules:
         matched = spread_join(rows, _winning_rules(rows, column, usable), [column], "left")
@@ -49,6 +71,11 @@ def apply_rule_table(
     return project(matched, *rows.columns, **labels)
 
 
+def _usable(rules: DataFrame) -> DataFrame:
+    normalized = project(rules, "priority", "rule_id", "group_name", keyword=label("keyword"))
+    return normalized.where("keyword <> ''")
+
+
 def _winning_rules(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
     """The best `_rule` of each distinct text that has one, for any number of rules.
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from funnelworks.functions.keywords import CHANNEL_RULES, OTHER, Rules, keyword_group
 from funnelworks.functions.lifecycle import DEMO_HELD, DEMO_SET, LOST, WON
-from funnelworks.functions.sqltext import identifier
+from funnelworks.functions.sqltext import identifier, literal
 from funnelworks.operators.frames import derive
+from funnelworks.operators.rule_table import RuleTable, apply_rule_table
 from funnelworks.settings import REPORTING_PERIOD, Period
 
 
@@ -15,9 +16,13 @@ def in_period(rows: DataFrame, column: str, period: Period = REPORTING_PERIOD) -
 
 
 def classify_by_keywords(
-    rows: DataFrame, column: str, rules: Rules, output: str, default: str = OTHER
+    rows: DataFrame, column: str, rules: Rules | RuleTable, output: str, default: str = OTHER
 ) -> DataFrame:
     """Add `output`: the group of the first rule that the normalized text in `column` matches."""
+    if isinstance(rules, RuleTable):
+        grouped = apply_rule_table(rows, column, rules.rows, group="_group", rule_id="_rule")
+        group = f"if(_rule IS NULL AND _group IS NOT NULL, {literal(default)}, _group)"
+        return derive(grouped, **{output: group}).drop("_group", "_rule")
     return derive(rows, **{output: keyword_group(identifier(column), rules, default)})
 
 

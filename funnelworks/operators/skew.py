@@ -21,9 +21,6 @@ _MAX_HOT_KEYS = 1_000
 # A key of just the critical size shows up this often in the sample that finds hot keys.
 _SIGHTINGS = 200
 
-# About what a row of the CRM tables takes in a compressed file.
-_ROW_BYTES = 32
-
 SALT = "_salt"
 
 
@@ -37,11 +34,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bytes_per_task(spark: SparkSession) -> int:
-    """The size up to which a table's files fit one task, so that it cannot have a hot key."""
-    return _ROW_BYTES * rows_per_task(spark)
-
-
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Find the values of `key`, null included, that have too many rows for one task.
 
@@ -90,7 +82,7 @@ def spread_join(
 
 
 def salt_sides(
-    many: DataFrame, few: DataFrame, key: str, hot: HotKeys, usual_pieces: int = 1
+    many: DataFrame, few: DataFrame, key: str, hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `SALT` column, to be joined on it as well as on `key`.
 
@@ -98,10 +90,9 @@ def salt_sides(
     retried task repeats exactly. Their partners in `few` are copied to every piece.
     """
     sizes = literals(item for entry in hot.items() if entry[0] is not None for item in entry)
-    pieces = literal(usual_pieces)
+    pieces = "1"
     if sizes:
-        size = f"try_element_at(map({sizes}), {key})"
-        pieces = f"if({is_hot(key, hot)}, greatest({size}, {pieces}), {pieces})"
+        pieces = f"if({is_hot(key, hot)}, coalesce(try_element_at(map({sizes}), {key}), 1), 1)"
     # A null key matches nothing, so its rows can be dealt out without copying any partner.
     dealt_to = f"if({key} IS NULL, {hot.get(None, 1)}, {pieces})"
     return (

@@ -5,32 +5,34 @@ can be run again, after a failure or with changes that they have seen, to the sa
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
+from hashlib import sha256
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.lifecycle import START_MONTH
 from funnelworks.functions.parsing import label
-from funnelworks.functions.sqltext import literal
+from funnelworks.functions.sqltext import literal, literals
 from funnelworks.operators import changes, funnels
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
 from funnelworks.operators.funnels import FUNNEL_STEPS
 from funnelworks.operators.rules import classify_by_keywords, with_channel_group
 from funnelworks.operators.skew import HotKeys, hot_keys, spread_join
-from funnelworks.plans.model import TIME_SPLITS, Model, Source, open_model
+from funnelworks.plans.model import Model, Source, open_model
 from funnelworks.plans.parallel import run_together
-from funnelworks.settings import Period
+from funnelworks.settings import FEED_END_DATE, Period
+from funnelworks.sources.layouts import FUNNEL_MONTH
+from funnelworks.sources.schemas import LATER_OPPORTUNITIES
+from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Note, Store
 
 APPLIED_CHANGES = "applied_changes"
 FUNNEL_LEDGER = "funnel_ledger"
 
-_CREATED_QUARTER = TIME_SPLITS["fact_opportunity"]
-_FUNNEL_MONTH = TIME_SPLITS["funnel_daily"]
-
 _BATCH_STARTS = (datetime(2024, 11, 1), datetime(2024, 12, 1))
 _BACKFILL_MONTHS = Period(date(2024, 7, 1), date(2024, 12, 31))
+_LATER_EXTRACT_TIME = datetime.combine(FEED_END_DATE, time(23, 59, 59))
 
 
 def merge_opportunity_changes(
@@ -39,22 +41,41 @@ def merge_opportunity_changes(
     """Insert, update and delete rows of the stored opportunity fact as the change feed says.
 
     Returns the merged fact, whose `change_id` is null on rows that no change has touched.
-    Applied changes are logged, so that an older one in a later feed cannot undo them.
+    Changes are logged first, so that an older one in a later feed cannot undo them, and the fact
+    notes how much of the log it holds. Only new files of the feed are read, and only the fact's
+    files that hold a changed deal are rewritten.
     """
     model, store, fact = open_model(spark, source), Store(spark, target), "fact_opportunity"
     if not store.exists(fact):
-        store.replace(fact, model[fact], split_by=_CREATED_QUARTER)
-    latest = changes.latest_changes(model.raw("opportunity_changes"), model.reason_rules)
-    if store.note(fact).get("merged"):
-        news = changes.not_superseded(latest, store.read(APPLIED_CHANGES))
-        due = store.append(APPLIED_CHANGES, news)
-    else:
-        due = store.replace(APPLIED_CHANGES, latest)
-    hot_ids = hot_keys(store.read(fact), "opportunity_id")
-    upsert_deals(store, fact, due, changes.MERGED_COLUMNS, hot_ids, {"merged": True})
+        store.replace(fact, model[fact])
+    held = store.note(fact).get("log_entries", 0)
+    logged = _log_changes(model, store, anew=not held)
+    if held < logged:
+        due = changes.newest_per_deal(store.read(APPLIED_CHANGES).where(f"entry > {held}"))
+        hot_ids = hot_keys(store.read(fact), "opportunity_id")
+        note = {"log_entries": logged}
+        upsert_deals(store, fact, materialize(due), changes.MERGED_COLUMNS, hot_ids, note)
     return store.read(fact)
 
 
+def _log_changes(model: Model, store: Store, anew: bool) -> int:
+    """Log the feed's news as one numbered entry, if it has any. Returns the last entry's number."""
+    state = {"entries": 0, "feed": []} if anew else store.note(APPLIED_CHANGES)
+    delivery = model.extracts.unseen("opportunity_changes", state["feed"])
+    grown = {"entries": state["entries"] + 1, "feed": delivery.stamps}
+    latest = changes.latest_changes(delivery.rows, model.reason_rules)
+    entry = derive(latest, entry=literal(grown["entries"]))
+    if anew:
+        store.replace(APPLIED_CHANGES, entry, note=grown)
+    elif delivery.stamps != state["feed"]:
+        news = materialize(changes.not_yet_applied(entry, store.read(APPLIED_CHANGES)))
+        if news.isEmpty():
+            store.annotate(APPLIED_CHANGES, {**state, "feed": delivery.stamps})
+        else:
+            store.append(APPLIED_CHANGES, news, note=grown)
+    return store.note(APPLIED_CHANGES)["entries"]
+
+
 def upsert_deals(
     store: Store,
     table: str,
@@ -69,7 +90,6 @@ def upsert_deals(
         table,
         lambda stored: spread_join(stored, changed, ["opportunity_id"], "left", hot_ids),
         latest.where("NOT is_deleted").selectExpr(*columns),
-        split_by=_CREATED_QUARTER,
         note=note,
     )
 
@@ -82,19 +102,24 @@ def incremental_funnel_daily(
 ) -> DataFrame:
     """Bring the stored daily funnel up to date batch by batch, without rereading the extract.
 
-    The feed is cut by arrival time: a new batch begins at each of `batch_starts`. A batch is
-    known by its time range and the state of the feed's files, so a feed that has grown is read
-    again; the changes in it that were already applied have no effect.
+    Only the feed's files that no earlier run has finished are read. They are cut by arrival time:
+    a new batch begins at each of `batch_starts`.
     """
     model, store = open_model(spark, source), Store(spark, target)
     start_funnel_ledger(model, store)
-    feed = model.raw("opportunity_changes")
-    delivery = model.extracts.stamp("opportunity_changes")
-    for start, end in pairwise([None, *sorted(batch_starts), None]):
-        bounds = [f"received_at {op} {literal(t)}" for op, t in ((">=", start), ("<", end)) if t]
-        arrived = " AND ".join(bounds) or "true"
-        apply_funnel_batch(model, store, f"{delivery} {arrived}", feed.where(arrived))
-    return store.read("funnel_daily")
+    finished = store.note(FUNNEL_LEDGER)["feed"]
+    delivery = model.extracts.unseen("opportunity_changes", finished)
+    if delivery.stamps != finished:
+        name = sha256(repr(delivery.stamps).encode()).hexdigest()
+        for start, end in pairwise([None, *sorted(batch_starts), None]):
+            bounds = [
+                f"received_at {op} {literal(t)}" for op, t in ((">=", start), ("<", end)) if t
+            ]
+            arrived = " AND ".join(bounds) or "true"
+            apply_funnel_batch(model, store, f"{name} {arrived}", delivery.rows.where(arrived))
+        progress = {"batches": [], "feed": delivery.stamps}
+        store.annotate(FUNNEL_LEDGER, {**store.note(FUNNEL_LEDGER), **progress})
+    return store.read("funnel_daily").drop("backfilled")
 
 
 def start_funnel_ledger(model: Model, store: Store) -> None:
@@ -106,7 +131,7 @@ def start_funnel_ledger(model: Model, store: Store) -> None:
     )
     no_version = "CAST(NULL AS STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT>)"
     opening = derive(shares, version=no_version, batch="0")
-    ledger = store.replace(FUNNEL_LEDGER, opening, note={"batches": []})
+    ledger = store.replace(FUNNEL_LEDGER, opening, note={"booked": 0, "batches": [], "feed": []})
     store.replace("funnel_daily", changes.add_up_funnel(ledger), note={"ledger_batches": 0})
 
 
@@ -116,20 +141,37 @@ def apply_funnel_batch(model: Model, store: Store, name: str, batch: DataFrame)
     Each of the two tables notes how far it has come in the commit that takes it there. A job
     that stops between them therefore loses nothing, and the next call counts nothing twice.
     """
-    booked = list(store.note(FUNNEL_LEDGER)["batches"])
-    if name not in booked:
-        booked.append(name)
+    state = store.note(FUNNEL_LEDGER)
+    if name not in state["batches"] and not batch.isEmpty():
+        state = {**state, "booked": state["booked"] + 1, "batches": [*state["batches"], name]}
         latest = changes.latest_changes(batch, model.reason_rules)
         entries = changes.ledger_corrections(
             store.read(FUNNEL_LEDGER), with_channel_group(latest, model.channel_rules)
         )
-        numbered = derive(entries, batch=literal(len(booked)))
-        store.append(FUNNEL_LEDGER, numbered, note={"batches": booked})
-    added = store.note("funnel_daily")["ledger_batches"]
-    if added < len(booked):
-        pending = store.read(FUNNEL_LEDGER).where(f"batch > {added}")
-        funnel = changes.add_up_funnel(store.read("funnel_daily"), pending)
-        store.replace("funnel_daily", funnel, note={"ledger_batches": len(booked)})
+        store.append(FUNNEL_LEDGER, derive(entries, batch=literal(state["booked"])), note=state)
+    if store.note("funnel_daily")["ledger_batches"] < state["booked"]:
+        _catch_up_with_ledger(store, state["booked"])
+
+
+def _catch_up_with_ledger(store: Store, booked: int) -> None:
+    """Add the pending entries to the funnel, rewriting only their months.
+
+    A backfilled month may hold those changes already, so it is added up from the ledger anew.
+    """
+    note = store.note("funnel_daily")
+    backfills = [Period.parse(months).covers(FUNNEL_MONTH) for months in note.get("backfills", [])]
+    anew = f"({' OR '.join(['false', *backfills])}) IS TRUE"
+    entries = store.read(FUNNEL_LEDGER).where(f"batch > {note['ledger_batches']} OR {anew}")
+    month = f"coalesce(string({FUNNEL_MONTH}), '')"
+    months = [name for (name,) in entries.selectExpr(month).distinct().collect()]
+    touched = f"{month} IN ({literals([*months, None])})"
+    carried_over = store.read("funnel_daily").where(f"{touched} AND NOT ({anew})")
+    store.replace_rows(
+        "funnel_daily",
+        lambda stored: derive(stored, outdated=f"{touched} OR {anew}"),
+        changes.add_up_funnel(carried_over, entries),
+        note={"ledger_batches": booked},
+    )
 
 
 def extend_dimensions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -176,14 +218,16 @@ def backfill_funnel_months(
     """
     model, store, table = open_model(spark, source), Store(spark, target), "funnel_daily"
     if not store.exists(table):
-        store.replace(table, model[table], split_by=_FUNNEL_MONTH)
+        store.replace(table, model[table])
     months = Period(period.start.replace(day=1), period.end)
     corrected = funnels.funnel_daily(_merged(model).where(months.covers(START_MONTH)))
+    # Increments carry on from here, but a resumed rebuild must not take this table for its own.
+    note = {key: value for key, value in store.note(table).items() if key != "inputs"}
     store.replace_rows(
         table,
-        lambda stored: derive(stored, outdated=months.covers(_FUNNEL_MONTH)),
+        lambda stored: derive(stored, outdated=months.covers(FUNNEL_MONTH)),
         derive(corrected, backfilled="true"),
-        split_by=_FUNNEL_MONTH,
+        note={**note, "backfills": sorted({*note.get("backfills", []), str(months)})},
     )
     return derive(store.read(table), backfilled="backfilled IS TRUE")
 
@@ -201,14 +245,20 @@ def funnel_restatement(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def changes_between_extracts(
-    spark: SparkSession, source: Source, earlier: str, taken_at: datetime
+    spark: SparkSession,
+    source: Source,
+    earlier: str | None = None,
+    taken_at: datetime = _LATER_EXTRACT_TIME,
 ) -> DataFrame:
-    """Derive a change feed by comparing the opportunities with those of an earlier extract.
+    """Derive a change feed by comparing two full extracts of the opportunities.
 
-    This lets a CRM that can only export everything drive the other jobs here. `taken_at` is when
-    the newer extract was taken, and dates all of the changes.
+    This lets a CRM that can only export everything drive the other jobs here. They are those of
+    the source `earlier` and of this one, or else this source's first and later extract. `taken_at`
+    is when the newer one was taken, and dates all of the changes.
     """
-    before, now = (open_model(spark, at).raw("opportunities") for at in (earlier, source))
+    model = open_model(spark, source)
+    before = (Model(spark, earlier) if earlier else model).raw("opportunities")
+    now = model.raw("opportunities" if earlier else LATER_OPPORTUNITIES)
     return changes.changes_between(before, now, taken_at)
 
 

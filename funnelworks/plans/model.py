@@ -8,21 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.keywords import CHANNEL_RULES, REASON_RULES, Rules
 from funnelworks.operators import economics, funnels, staging, star
+from funnelworks.operators.rule_table import RuleTable, load_rules
 from funnelworks.operators.rules import with_channel_group
-from funnelworks.operators.skew import HotKeys, bytes_per_task, hot_keys
+from funnelworks.operators.skew import HotKeys, hot_keys
 from funnelworks.settings import STANDARD_VALUE, DealValue
 from funnelworks.sources.extracts import CatalogSource, FolderSource, open_source
-from funnelworks.sources.schemas import RECORD_IDS
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Store
 
-# The tables that are stored by time, each with the span of one folder. A reader of a period then
-# skips most files by their statistics, and a change rewrites only its own spans.
-TIME_SPLITS = {
-    "fact_opportunity": "trunc(created_date, 'quarter')",
-    "funnel_daily": "trunc(dt, 'month')",
-}
-
 
 @dataclass(frozen=True)
 class Model:
@@ -38,10 +31,11 @@ class Model:
     source: str
     warehouse: Store | None = None
     strict: bool = False
-    channel_rules: Rules = CHANNEL_RULES
-    reason_rules: Rules = REASON_RULES
+    channel_rules: Rules | RuleTable = CHANNEL_RULES
+    reason_rules: Rules | RuleTable = REASON_RULES
     value: DealValue = STANDARD_VALUE
     keep_repeats: bool = False
+    stand_ins: Mapping[str, str] = field(default_factory=dict)
     given: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
     _raw: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
@@ -66,9 +60,14 @@ class Model:
     def raw(self, table: str) -> DataFrame:
         """A raw table of the source."""
         if table not in self._raw:
-            self._raw[table] = self.extracts.read(table)
+            self._raw[table] = self.extracts.read(self.stand_ins.get(table, table))
         return self._raw[table]
 
+    def stamp(self, table: str) -> str:
+        """Text that changes when what the model reads as this raw table does."""
+        actual = self.stand_ins.get(table, table)
+        return f"{actual}:{self.extracts.stamp(actual)}"
+
     def opportunities(self) -> DataFrame:
         """The opportunity fact with its `channel_group`."""
         return with_channel_group(self["fact_opportunity"], self.channel_rules)
@@ -89,14 +88,17 @@ class Model:
 
     def hot(self, table: str, column: str) -> HotKeys:
         """The values of an id column of a raw table that have too many rows for one task."""
-        if not self._is_ready(f"stg_{table}") and self._is_small(table):
-            return {}
         return hot_keys(self.ids(table, column), column)
 
-    def layout(self, table: str) -> str | None:
-        """What to split a table by in storage. One from a small extract is best left whole."""
-        split = table in TIME_SPLITS and not self._is_small("opportunities")
-        return TIME_SPLITS[table] if split else None
+    def reading(self, **stand_ins: str) -> "Model":
+        """A copy that reads other raw tables in place of these, such as a later extract."""
+        return replace(self, stand_ins={**self.stand_ins, **stand_ins})
+
+    def with_rule_table(self, rules: DataFrame | None = None) -> "Model":
+        """A copy that groups texts by a rule table alone, by default `keyword_rules`."""
+        rules = self.raw("keyword_rules") if rules is None else rules
+        channel, reason = (load_rules(rules, rule_set) for rule_set in ("channel", "reason"))
+        return self._copy(channel_rules=channel, reason_rules=reason)
 
     def using(self, **tables: DataFrame) -> "Model":
         """A copy in which the given rows stand for these tables."""
@@ -118,28 +120,13 @@ class Model:
         model._raw.update(self._raw)
         return model
 
-    def _for_deduplication(self, table: str) -> DataFrame:
-        """A raw CRM table, partitioned so that parsing keeps all cores busy.
-
-        A small extract is too few input splits. Shuffling it by id before parsing costs nothing
-        extra, because deduplication then needs no shuffle of its own. A large one is left as it
-        is, so that copies are dropped before they move and a hot id does no harm.
-        """
-        rows = self.raw(table)
-        return rows.repartition(RECORD_IDS[table]) if self._is_small(table) else rows
-
     def _stage_leads(self) -> DataFrame:
-        if self.keep_repeats:
-            return staging.parse_leads(self.raw("leads"), self.strict)
-        return staging.stg_leads(self._for_deduplication("leads"), self.strict)
+        stage = staging.parse_leads if self.keep_repeats else staging.stg_leads
+        return stage(self.raw("leads"), self.strict)
 
     def _stage_opportunities(self) -> DataFrame:
-        if self.keep_repeats:
-            return staging.parse_opportunities(self.raw("opportunities"), self.strict)
-        return staging.stg_opportunities(self._for_deduplication("opportunities"), self.strict)
-
-    def _is_small(self, table: str) -> bool:
-        return self.extracts.fits(table, bytes_per_task(self.spark))
+        stage = staging.parse_opportunities if self.keep_repeats else staging.stg_opportunities
+        return stage(self.raw("opportunities"), self.strict)
 
     def _is_ready(self, table: str) -> bool:
         return table in self.given or self._is_stored(table)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.lists import register_list_cleaner
 from funnelworks.functions.sqltext import literal
-from funnelworks.operators.frames import constant_rows, stack, summarize, totals
+from funnelworks.operators.frames import constant_rows, project, stack, summarize, totals
 from funnelworks.plans.model import LAYERS, TABLES, Model, Source, open_model
 from funnelworks.plans.parallel import run_together
 from funnelworks.plans.views import VIEWS, publish_view, publish_views
 from funnelworks.quality.checks import qa_report
 from funnelworks.quality.dates import require_readable_dates
 from funnelworks.settings import REPORTING_PERIOD, Period
+from funnelworks.sources.extracts import read_raw
 from funnelworks.sources.schemas import EXTRACTS
 from funnelworks.sources.store import Store
 
@@ -22,6 +23,18 @@ log = logging.getLogger(__name__)
 
 QA_TABLE = "qa_report"
 
+# The relations that show keyword groups, each with its group column and its main count.
+_GROUPED_RELATIONS = {
+    "dim_channel": ("channel_group", "NULL"),
+    "dim_reason": ("reason_group", "NULL"),
+    "fact_opportunity": ("loss_reason_group", "NULL"),
+    "funnel_daily": ("channel_group", "demos_held"),
+    "funnel_monthly": ("channel_group", "demos_held"),
+    "period_wins_by_source": ("channel_group", "wins"),
+    "period_loss_reasons": ("loss_reason_group", "closed_lost"),
+    "cac_ltv": ("channel_group", "wins"),
+}
+
 
 def refresh_warehouse(
     spark: SparkSession,
@@ -62,6 +75,31 @@ def resume_refresh(
     return _with_row_counts(built)
 
 
+def refresh_with_rule_table(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    period: Period = REPORTING_PERIOD,
+    rules_from: str | None = None,
+) -> DataFrame:
+    """Rebuild the warehouse with sources and loss reasons grouped by the rule table alone.
+
+    The table is `keyword_rules`, of the source or of the source `rules_from`. Returns, for each
+    relation that shows groups and each group in it, the rows and the main total as built.
+    """
+    rules = read_raw(spark, rules_from, "keyword_rules") if rules_from else None
+    model, store = open_model(spark, source).with_rule_table(rules), Store(spark, target)
+    build_tables(model, store)
+    _serve_and_check(model, store, period)
+    rows = (
+        project(spark.table(name), relation=literal(name), group_name=group, total=total)
+        for name, (group, total) in _GROUPED_RELATIONS.items()
+    )
+    return summarize(
+        stack(*rows), "relation", "group_name", row_count="count(*)", total="sum(total)"
+    )
+
+
 def build_tables(model: Model, store: Store, through: str = "marts", resume: bool = False) -> int:
     """Store the layers up to `through`, each from the stored one before, and number the run.
 
@@ -87,7 +125,7 @@ def build_tables(model: Model, store: Store, through: str = "marts", resume: boo
             return store.read(table)
         log.info("Building %s", table)
         rows = model.using(**stored).derive(table)
-        return store.replace(table, rows, split_by=model.layout(table), note=note)
+        return store.replace(table, rows, note=note)
 
     for layer in layers:
         stored.update(run_together(model.spark, build, layer))
@@ -111,7 +149,7 @@ def _serve_and_check(model: Model, store: Store, period: Period) -> None:
 
 
 def _inputs_digest(model: Model) -> str:
-    stamps = [model.extracts.stamp(table) for table in EXTRACTS]
+    stamps = [model.stamp(table) for table in EXTRACTS]
     inputs = (str(model.source), stamps, model.channel_rules, model.reason_rules, model.value)
     return sha256(repr(inputs).encode()).hexdigest()
 

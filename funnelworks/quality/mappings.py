@@ -5,11 +5,12 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.functions.keywords import Rules, keyword_group
+from funnelworks.functions.keywords import Rules
 from funnelworks.functions.lifecycle import LOST, WON
 from funnelworks.functions.sqltext import literal
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
 from funnelworks.operators.rule_table import apply_rule_table
+from funnelworks.operators.rules import classify_by_keywords
 from funnelworks.plans.model import Model, Source, open_model
 
 
@@ -22,7 +23,7 @@ def text_usage(typed: DataFrame, column: str, rules: Rules) -> DataFrame:
         closed_won=f"count_if({WON})",
         closed_lost=f"count_if({LOST})",
     )
-    return derive(texts, group_name=keyword_group("text_key", rules))
+    return classify_by_keywords(texts, "text_key", rules, "group_name")
 
 
 def doubtful_matches(usage: DataFrame, rules: Rules) -> DataFrame:

@@ -3,6 +3,9 @@
 A source is either a folder or, written like `catalog:crm.raw`, a namespace of catalog tables.
 """
 
+from collections.abc import Collection
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -27,6 +30,13 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+class Delivery(NamedTuple):
+    """The `rows` that a feed has gained, and `stamps` for all that it now holds."""
+
+    rows: DataFrame
+    stamps: list[str]
+
+
 def file_name(table: str) -> str:
     """The name of a table's Parquet file, or folder of files, within a source folder."""
     return f"{table}.parquet"
@@ -48,7 +58,7 @@ class FolderSource:
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of arriving Parquet files, checked first if there are any."""
-        if self._folder.larger_than(file_name(table), 0):
+        if self._folder.has_data(file_name(table)):
             self.read(table)
         # The file source takes a folder or a glob. Braces make a glob that fits a single file too.
         files = self._folder.path(f"{{{file_name(table)}}}")
@@ -58,9 +68,13 @@ class FolderSource:
         """Text that changes when the table is replaced or gains files."""
         return self._folder.stamp(self._locate(table))
 
-    def fits(self, table: str, limit: int) -> bool:
-        """Whether the table is known to take at most `limit` bytes."""
-        return not self._folder.larger_than(self._locate(table), limit)
+    def unseen(self, table: str, stamps: Collection[str]) -> Delivery:
+        """The rows of the table's files that are not among those of an earlier delivery."""
+        rows = self.read(table)
+        files = self._folder.file_stamps(rows.inputFiles())
+        new = [files[stamp] for stamp in files.keys() - stamps]
+        reader = self._spark.read.schema(rows.schema)
+        return Delivery(reader.parquet(*new) if new else rows.limit(0), sorted(files))
 
     def _locate(self, table: str) -> str:
         return self._store.only_folder(table) if self._store.exists(table) else file_name(table)
@@ -80,12 +94,14 @@ class CatalogSource:
         return _as_declared(table, _stream_reader(self._spark).table(f"{self._namespace}.{table}"))
 
     def stamp(self, table: str) -> str:
-        """The number of rows, which is all that every kind of catalog table can tell."""
-        return str(self.read(table).count())
-
-    def fits(self, table: str, limit: int) -> bool:
-        """Never known, since catalog statistics may be stale."""
-        return False
+        """A digest of the rows, since not every kind of catalog table has files to tell by."""
+        digest = "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(20)))"
+        return "{}:{}".format(*self.read(table).selectExpr("count(*)", digest).first())
+
+    def unseen(self, table: str, stamps: Collection[str]) -> Delivery:
+        """All rows if any has changed, else none."""
+        rows, stamp = self.read(table), self.stamp(table)
+        return Delivery(rows.limit(0) if stamp in stamps else rows, [stamp])
 
 
 def open_source(spark: SparkSession, source: str) -> FolderSource | CatalogSource:

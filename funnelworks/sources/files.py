@@ -1,5 +1,7 @@
 """Small metadata files and listings, on any file system that the cluster can reach."""
 
+from collections.abc import Iterable
+from hashlib import blake2b
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._uri = getattr(spark._jvm, "java.net.URI")
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
@@ -26,12 +29,23 @@ class Folder:
         entries = self._glob(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def larger_than(self, relative: str, limit: int) -> bool:
-        """Whether a file or folder has more than `limit` bytes. Listing stops once it does."""
+    def has_data(self, relative: str) -> bool:
+        """Whether a file, or any file in a folder, is not empty. Listing stops at the first."""
         files = self._fs.listFiles(self._resolve(relative), True)
-        while limit >= 0 and files.hasNext():
-            limit -= files.next().getLen()
-        return limit < 0
+        while files.hasNext():
+            if files.next().getLen():
+                return True
+        return False
+
+    def file_stamps(self, uris: Iterable[str]) -> dict[str, str]:
+        """The paths of files that Spark has listed, each under text that changes with the file."""
+        paths = (self._hadoop_path(self._uri(uri)) for uri in uris)
+        stamps = {}
+        for status in map(self._fs.getFileStatus, paths):
+            path = status.getPath().toString()
+            identity = f"{path}:{status.getLen()}:{status.getModificationTime()}"
+            stamps[blake2b(identity.encode(), digest_size=12).hexdigest()] = path
+        return stamps
 
     def stamp(self, relative: str) -> str:
         """Text that changes when a file, or the set of files in a folder, is replaced."""

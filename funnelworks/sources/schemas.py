@@ -35,6 +35,9 @@ _OPPORTUNITY_COLUMNS = {
     "account_id": _TEXT,
 }
 
+# The next full extract of opportunities, which can stand in for the first.
+LATER_OPPORTUNITIES = "opportunities_later"
+
 RAW_SCHEMAS = {
     "leads": _schema(
         lead_id=_TEXT,
@@ -82,6 +85,7 @@ RAW_SCHEMAS = {
         rule_id=_LONG, rule_set=_TEXT, priority=IntegerType(), keyword=_TEXT, group_name=_TEXT
     ),
     "report_periods": _schema(period_name=_TEXT, start_date=DateType(), end_date=DateType()),
+    LATER_OPPORTUNITIES: _schema(**_OPPORTUNITY_COLUMNS),
 }
 
 # The four extracts that the warehouse is built from; the other tables are companion feeds.

@@ -2,18 +2,19 @@
 
 Overwriting a folder in place leaves nothing readable if the job dies half way, and cannot be
 done by a job that also reads the folder. So Spark always writes to a new folder, and only then
-does a small version file name the folders that make up the table:
+does a small version file name the folders and files that make up the table:
 
     <root>/<table>/data/<write id>[/part=<value>]/*.parquet
     <root>/<table>/versions/0000000001.json
 
 A version also carries a note, in which jobs record their progress together with the data.
-Nothing is ever deleted; `unused_folders` tells a retention job what may go.
+Nothing is ever deleted; `unused_folders` and `old_versions` tell a retention job what may go.
 """
 
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from posixpath import dirname
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -23,11 +24,12 @@ from pyspark.sql.types import StructType
 
 from funnelworks.functions.sqltext import identifier
 from funnelworks.sources.files import Folder
+from funnelworks.sources.layouts import LAYOUTS, PART, Layout
 from funnelworks.sources.scratch import scratch_path
 
 Note = Mapping[str, Any]
 
-_FOLDER_OF_ROW = r"regexp_extract(_metadata.file_path, r'/(\w+(?:/part=[^/]+)?)/[^/]+\z')"
+_FILE_OF_ROW = rf"regexp_extract(_metadata.file_path, r'/(\w+(?:/{PART}=[^/]+)?/[^/]+)\z')"
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,15 @@ class _Version:
 class Store:
     """The tables under one root folder. Each table may have one writer at a time.
 
-    Without a root, the tables go to a new folder under the shared checkpoint folder.
+    Without a root, the tables go to a new folder under the shared checkpoint folder. Every write
+    of a table follows its entry in `layouts`, if it has one.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, layouts: Mapping[str, Layout] = LAYOUTS
+    ):
         self.spark = spark
+        self._layouts = layouts
         self.folder = Folder(spark, root or scratch_path(spark))
         self.root = self.folder.root
 
@@ -67,16 +73,15 @@ class Store:
         if not self.exists(table):
             self._commit(table, _Version(1, schema, [], {}))
 
-    def replace(
-        self, table: str, rows: DataFrame, *, split_by: str | None = None, note: Note | None = None
-    ) -> DataFrame:
-        """Make `rows` the whole table and return them as stored.
+    def annotate(self, table: str, note: Note) -> None:
+        """Record progress that changed no row."""
+        before = self._current(table)
+        self._commit(table, _Version(before.number + 1, before.schema, before.folders, note))
 
-        `split_by` is a SQL expression with few values, such as a month. Each value gets a folder
-        of its own, which `replace_rows` can later exchange without touching the others.
-        """
+    def replace(self, table: str, rows: DataFrame, *, note: Note | None = None) -> DataFrame:
+        """Make `rows` the whole table and return them as stored."""
         number = self._last_number(table) + 1
-        folders = self._write(table, rows, split_by)
+        folders = self._write(table, rows)
         self._commit(table, _Version(number, rows.schema, folders, note or {}))
         return self._scan(table, rows.schema, folders)
 
@@ -84,7 +89,7 @@ class Store:
         """Add `rows` and return just them, as stored. New columns are null in earlier rows."""
         before = self._current(table)
         schema = _widened(table, before.schema, rows.schema)
-        added = self._write(table, rows, None)
+        added = self._write(table, rows)
         self._commit(table, _Version(before.number + 1, schema, before.folders + added, note or {}))
         return self._scan(table, schema, added)
 
@@ -94,20 +99,19 @@ class Store:
         mark: Callable[[DataFrame], DataFrame],
         rows: DataFrame,
         *,
-        split_by: str,
         note: Note | None = None,
     ) -> None:
-        """Take some rows out and put `rows` in, rewriting only the folders that lose a row.
+        """Take some rows out and put `rows` in, rewriting only the files that lose a row.
 
         `mark` adds the column `outdated` to stored rows, true for those that have to go.
         """
         before = self._current(table)
         schema = _widened(table, before.schema, rows.schema)
-        touched = self._folders_with_outdated_rows(table, before, mark)
+        touched = self._files_with_outdated_rows(table, before, mark)
         marked = mark(self._scan(table, schema, sorted(touched)))
         spared = marked.where("outdated IS NOT TRUE").selectExpr(*map(identifier, schema.names))
-        written = self._write(table, spared.unionByName(rows, allowMissingColumns=True), split_by)
-        untouched = [folder for folder in before.folders if folder not in touched]
+        written = self._write(table, spared.unionByName(rows, allowMissingColumns=True))
+        untouched = self._without_files(table, before.folders, touched)
         self._commit(table, _Version(before.number + 1, schema, untouched + written, note or {}))
 
     def compact(self, table: str) -> None:
@@ -116,36 +120,54 @@ class Store:
 
     def only_folder(self, table: str) -> str:
         """Where, under the root, a table that was written in one piece has its files."""
-        (folder,) = self._current(table).folders
-        return f"{table}/data/{folder}"
+        (write_id,) = {folder.partition("/")[0] for folder in self._current(table).folders}
+        return f"{table}/data/{write_id}"
 
     def unused_folders(self, table: str) -> list[str]:
         """Paths of superseded and half-written data, to remove once no job is using the table."""
         used = set(self._current(table).folders)
+        used |= set(map(dirname, used))
         unused = []
         for write_id in self.folder.names(f"{table}/data/*"):
             folders = self._parts(table, write_id) or [write_id]
             unused += [self._path(table, folder) for folder in folders if folder not in used]
         return unused
 
-    def _folders_with_outdated_rows(
+    def old_versions(self, table: str) -> list[str]:
+        """Paths of superseded version files. Removing them keeps a long stream's commits quick."""
+        names = self.folder.names(f"{table}/versions/*.json")[:-1]
+        return [self.folder.path(f"{table}/versions/{name}") for name in names]
+
+    def _files_with_outdated_rows(
         self, table: str, version: _Version, mark: Callable[[DataFrame], DataFrame]
     ) -> set[str]:
         if not version.folders:
             return set()
         stored = self._scan(table, version.schema, version.folders)
-        outdated = mark(stored.selectExpr("*", f"{_FOLDER_OF_ROW} AS _folder")).where("outdated")
-        return {unquote(folder) for (folder,) in outdated.select("_folder").distinct().collect()}
-
-    def _write(self, table: str, rows: DataFrame, split_by: str | None) -> list[str]:
-        write_id = uuid4().hex
-        if split_by is None:
+        outdated = mark(stored.selectExpr("*", f"{_FILE_OF_ROW} AS _file")).where("outdated")
+        return {unquote(file) for (file,) in outdated.select("_file").distinct().collect()}
+
+    def _without_files(self, table: str, folders: list[str], files: set[str]) -> list[str]:
+        """A folder that loses some of its files gives way to the others, named one by one."""
+        broken_up = sorted(set(folders).intersection(map(dirname, files)))
+        listed = [
+            f"{folder}/{name}"
+            for folder in broken_up
+            for name in self.folder.names(f"{table}/data/{folder}/*.parquet")
+        ]
+        gone = files.union(broken_up)
+        return [entry for entry in folders + listed if entry not in gone]
+
+    def _write(self, table: str, rows: DataFrame) -> list[str]:
+        write_id, layout = uuid4().hex, self._layouts.get(table)
+        if layout is None:
             rows.write.parquet(self._path(table, write_id))
             return [write_id]
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        parted = rows.selectExpr("*", f"{split_by} AS part").hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(self._path(table, write_id))
-        return self._parts(table, write_id)
+        # Rebalancing gathers a small part into one file and spreads a large one over many.
+        parted = rows.selectExpr("*", f"{layout.split_by} AS {PART}").hint("rebalance", PART)
+        writer = parted.sortWithinPartitions(PART, *layout.sort_by).write.partitionBy(PART)
+        writer.parquet(self._path(table, write_id))
+        return self._parts(table, write_id) or [write_id]
 
     def _scan(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
         if folders:
@@ -156,7 +178,7 @@ class Store:
         )
 
     def _parts(self, table: str, write_id: str) -> list[str]:
-        names = self.folder.names(f"{table}/data/{write_id}/part=*")
+        names = self.folder.names(f"{table}/data/{write_id}/{PART}=*")
         return [f"{write_id}/{name}" for name in names]
 
     def _path(self, table: str, folder: str) -> str:

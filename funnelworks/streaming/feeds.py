@@ -14,8 +14,8 @@ from funnelworks.functions.lifecycle import NO_SHOW_WITH_DEMO_TIME, START_BEFORE
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal
 from funnelworks.operators import changes, economics, funnels
-from funnelworks.operators.frames import project, stack, summarize, totals
-from funnelworks.operators.skew import SALT, HotKeys, salt_sides
+from funnelworks.operators.frames import derive, project, stack, summarize, totals
+from funnelworks.operators.skew import HotKeys, spread_join
 from funnelworks.plans.maintenance import upsert_deals
 from funnelworks.plans.model import Source, open_model
 from funnelworks.sources.scratch import materialize
@@ -23,10 +23,6 @@ from funnelworks.sources.store import Note, Store
 from funnelworks.streaming.arrivals import Arrivals, first_sightings
 from funnelworks.streaming.sinks import LiveTable, appending, replacing
 
-# Any deal may yet attract very many leads, so even those that are not hot when the stream
-# begins get this many keys in the join's state. A running stream's state depends on the number.
-_PIECES_PER_DEAL = 4
-
 _CURRENT_COLUMNS = (*changes.MERGED_COLUMNS, "changed_at")
 
 
@@ -69,21 +65,27 @@ def stream_funnel_daily(
 def stream_won_deal_value(
     spark: SparkSession, source: Source, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append a won deal's value for each of its leads as soon as both have arrived."""
+    """Append a won deal's value for each of its leads as soon as both have arrived.
+
+    The stream's state only recognizes copies. Both sides are kept in tables, to which each batch
+    is joined with the deals that are hot in it spread out, however late they became so.
+    """
     arrivals = Arrivals(open_model(spark, source), Store(spark, target), "live_won_deal_value")
     # Both sides are filtered first, so that rows which can never match leave no state.
     linked = arrivals.leads(where="converted_opportunity_id IS NOT NULL")
     won = arrivals.opportunities(where=f"{label('stage_name')} = {literal(WON_STAGE)}")
-    leads, wins = salt_sides(
-        economics.linked_leads(linked),
-        economics.won_rows(won),
-        "opportunity_id",
-        arrivals.hot("leads", "converted_opportunity_id"),
-        _PIECES_PER_DEAL,
+    sides = stack(
+        derive(economics.linked_leads(linked), side="'leads'"),
+        derive(economics.won_rows(won), side="'wins'"),
     )
-    pairs = leads.join(wins, ["opportunity_id", SALT])
-    values = economics.valued_pairs(pairs, arrivals.model.value)
-    return appending(arrivals.table, values).run(arrivals.store.root, every)
+    value = arrivals.model.value
+
+    def append_pairs(store: Store, table: str, batch: DataFrame, note: Note) -> None:
+        pairs = _new_pairs(store, table, materialize(batch), note)
+        store.append(table, economics.valued_pairs(pairs, value), note=note)
+
+    arrivals.store.create(arrivals.table, economics.valued_pairs(sides, value).schema)
+    return LiveTable(arrivals.table, sides, "append", append_pairs).run(arrivals.store.root, every)
 
 
 def stream_current_opportunities(
@@ -111,6 +113,28 @@ def stream_feed_quality(
     return replacing(arrivals.table, counts).run(arrivals.store.root, every)
 
 
+def _new_pairs(store: Store, table: str, batch: DataFrame, note: Note) -> DataFrame:
+    """Keep the batch's leads and wins, and pair each with the other side as it now stands."""
+    number = note["batch"]
+
+    def kept(side: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+        own = f"{table}_{side}"
+        new = batch.where(f"side = '{side}'").select("opportunity_id", *columns)
+        numbered = derive(new, batch=f"{number}L")
+        store.create(own, numbered.schema)
+        # A batch that is replayed after a failure may have got this far before.
+        if store.note(own).get("batch", -1) < number and not new.isEmpty():
+            store.append(own, numbered, note=note)
+        return new, store.read(own).where(f"batch < {number}").drop("batch")
+
+    new_leads, old_leads = kept("leads", "lead_id", "predicted_sales")
+    new_wins, old_wins = kept("wins", "month", "channel_group")
+    return stack(
+        spread_join(new_leads, stack(old_wins, new_wins), ["opportunity_id"], "inner"),
+        spread_join(old_leads, new_wins, ["opportunity_id"], "inner"),
+    )
+
+
 def _upsert(store: Store, table: str, batch: DataFrame, note: Note) -> None:
     # The table has one row per deal, so no id is hot.
     upsert_deals(store, table, materialize(batch), _CURRENT_COLUMNS, {}, note)

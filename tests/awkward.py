@@ -68,11 +68,11 @@ class _Dice(Random):
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all nine raw tables."""
+    """The rows of all ten raw tables."""
     dice = _Dice(seed)
     keywords = ["ig", " Google ", "%", "'", "${a}", "_", "price", "POS", "cerró", " ", None]
     bounds = [*map(date.fromisoformat, _EDGE_DAYS), date.min, date.max, None]
-    return {
+    tables = {
         "leads": dice.with_copies([_lead(dice) for _ in range(500)]),
         "opportunities": dice.with_copies([_opportunity(dice) for _ in range(300)]),
         "opportunity_changes": dice.with_copies([_change(dice, n) for n in range(300)]),
@@ -97,6 +97,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for n, start in enumerate(bounds * 2)
         ],
     }
+    later = tables["opportunities"][40:] + [_opportunity(dice) for _ in range(40)]
+    return {**tables, "opportunities_later": later}
 
 
 def _lead(dice: _Dice) -> dict:

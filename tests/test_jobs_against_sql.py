@@ -8,6 +8,7 @@ from funnelworks.jobs import all_jobs
 from funnelworks.operators.skew import ROWS_PER_TASK_SETTING
 from funnelworks.statements import statement, statement_names
 from tests.comparison import assert_same_rows, run_sql
+from tests.plans import recorded_plans
 
 STATEMENT_OF = {
     **{name: name for name in all_jobs() if name in statement_names()},
@@ -40,28 +41,50 @@ def results(request, new_session, data_dir, awkward, empty):
     sources = {"sample": str(data_dir / "sf0.001"), "awkward": awkward, "empty": empty}
 
     def run(tables, job):
-        result = all_jobs()[job](new_session(SETTINGS[tables]), sources[tables])
-        return result, result.collect(), run_sql(sources[tables], statement(STATEMENT_OF[job]))
+        session = new_session(SETTINGS[tables])
+        with recorder.of(session) as plans:
+            result = all_jobs()[job](session, sources[tables])
+            plans.add(result)
+        expected = run_sql(sources[tables], statement(STATEMENT_OF[job]))
+        return result, result.collect(), expected, plans
 
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [(test.callspec.params["tables"], test.callspec.params["job"]) for test in tests]
     threads = ThreadPoolExecutor(6)
-    yield {case: threads.submit(run, *case) for case in dict.fromkeys(cases)}
-    threads.shutdown(cancel_futures=True)
+    with recorded_plans() as recorder:
+        yield {case: threads.submit(run, *case) for case in dict.fromkeys(cases)}
+        threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", STATEMENT_OF)
 @pytest.mark.parametrize("tables", SETTINGS)
 def test_job_matches_its_statement(results, tables, job):
-    result, rows, (expected_columns, expected_rows) = results[tables, job].result()
+    result, rows, (expected_columns, expected_rows), _ = results[tables, job].result()
     assert result.dtypes == expected_columns
     assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("job", STATEMENT_OF)
 @pytest.mark.parametrize("tables", ["awkward"])
-def test_plan_has_no_cross_join_and_no_row_by_row_python(results, tables, job, capsys):
-    result, _, _ = results[tables, job].result()
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+def test_no_plan_has_a_cross_join_or_row_by_row_python(results, tables, job):
+    *_, plans = results[tables, job].result()
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans.text] == []
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "scans"),
+    [
+        # Only deduplication reads the notes of an opportunity and the email count of a lead.
+        ("qa_report", "closed_lost_notes_c", 1),
+        ("qa_held_all_grains", "closed_lost_notes_c", 1),
+        ("qa_held_all_grains", "form_submission_date", 0),
+        ("mart_reconciliation", "closed_lost_notes_c", 1),
+        ("mart_reconciliation", "sales_email_count", 1),
+        ("customer_identity_groups", "lead_id", 1),
+        ("customer_identity_groups", "account_id", 1),
+    ],
+)
+@pytest.mark.parametrize("tables", ["awkward"])
+def test_a_raw_table_is_staged_once_at_most(results, tables, job, column, scans):
+    *_, plans = results[tables, job].result()
+    assert plans.scans_of(column) == scans

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from funnelworks import Model, Period, Store
-from funnelworks.plans import maintenance
+from funnelworks.plans import maintenance, tables, views
 from funnelworks.plans.refresh import build_tables
 from funnelworks.statements import statement
 from tests.awkward import awkward_tables
@@ -18,12 +18,12 @@ from tests.small_firm import SMALL_FIRM
 @pytest.fixture
 def split_feed(tmp_path):
     """Two sources with the awkward extract, each with half of its changes in random order."""
-    tables = awkward_tables()
-    feed = tables["opportunity_changes"]
+    raw = awkward_tables()
+    feed = raw["opportunity_changes"]
     return [
         write_source(
             tmp_path / f"half{n}",
-            opportunities=tables["opportunities"],
+            opportunities=raw["opportunities"],
             opportunity_changes=feed[n::2],
         )
         for n in range(2)
@@ -48,7 +48,7 @@ def test_merging_in_pieces_and_again_equals_one_merge(spark, awkward, split_feed
     assert_matches_sql(merged, awkward, statement("merge_opportunity_changes"))
 
 
-def test_a_stopped_merge_changes_nothing_and_a_finished_one_only_its_quarters(
+def test_a_stopped_merge_changes_nothing_and_a_finished_one_only_its_files(
     spark, tmp_path, target, monkeypatch
 ):
     feed = [change(1, "2024-10-01", deal("O8"))]
@@ -63,9 +63,32 @@ def test_a_stopped_merge_changes_nothing_and_a_finished_one_only_its_quarters(
 
     after = maintenance.merge_opportunity_changes(spark, source, target)
     assert_same_rows(after.collect(), before.where("opportunity_id <> 'O8'").collect())
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
     assert set(after.inputFiles()) < set(before.inputFiles())
 
 
+def test_a_merge_rewrites_one_file_for_one_change_and_nothing_for_a_known_one(
+    new_session, tmp_path, target
+):
+    def merge_and_list():
+        merged = maintenance.merge_opportunity_changes(spark, source, target)
+        return set(merged.inputFiles()), set(Path(target).rglob("*.parquet"))
+
+    spark = new_session({"spark.sql.files.maxRecordsPerFile": "10"})
+    deals = [deal(f"O{n}", "Qualified", "2024-09-01") for n in range(100)]
+    source = write_source(tmp_path / "source", opportunities=deals)
+    feed = [change(1, "2024-10-01", deal("O7", "Demo Set", "2024-09-01"))]
+    before, _ = merge_and_list()
+    deliver(source, "opportunity_changes", feed)
+    after, written = merge_and_list()
+    assert (len(before), len(before - after)) == (10, 1)
+
+    assert merge_and_list() == (after, written)
+    deliver(source, "opportunity_changes", feed)
+    assert merge_and_list() == (after, written)
+    assert Store(spark, target).read(maintenance.APPLIED_CHANGES).count() == 1
+
+
 def test_increments_need_no_extract_and_survive_a_stop_between_their_commits(
     spark, awkward, split_feed, target, monkeypatch
 ):
@@ -101,6 +124,27 @@ def test_a_feed_that_has_grown_is_read_again(spark, tmp_path, target):
     assert funnel().inputFiles() == restored.inputFiles()
 
 
+def test_an_increment_after_a_backfill_reads_only_the_new_file_and_counts_it_once(
+    spark, tmp_path, target
+):
+    deals = [deal(f"O{month}", "Qualified", f"2024-0{month}-01") for month in (1, 8, 9)]
+    wins = [
+        change(n, "2024-10-01", {**row, "stage_name": "Closed Won"}) for n, row in enumerate(deals)
+    ]
+    source = write_source(tmp_path / "source", opportunities=deals, opportunity_changes=wins[2:])
+    maintenance.incremental_funnel_daily(spark, source, target)
+    deliver(source, "opportunity_changes", wins[:2])
+    maintenance.backfill_funnel_months(spark, source, target)
+
+    model = Model(spark, source).reading(opportunities="gone")
+    finished = Store(spark, target).note(maintenance.FUNNEL_LEDGER)["feed"]
+    assert len(model.extracts.unseen("opportunity_changes", finished).rows.inputFiles()) == 1
+    assert_same_rows(
+        maintenance.incremental_funnel_daily(spark, model, target).collect(),
+        [(date(2024, month, 1), None, 1, 0, 0, 1, 0) for month in (1, 8, 9)],
+    )
+
+
 def test_extending_dimensions_twice_adds_each_text_once(spark, tmp_path, target):
     feed = [
         change(1, "2024-10-01", deal("O9", "Qualified", source=" youtube "), "2024-10-09"),
@@ -129,6 +173,33 @@ def test_a_backfill_empties_its_months_and_keeps_the_files_of_others(spark, tmp_
     assert kept == {"part=2023-12-01", "part=2024-01-01", "part=2024-06-01"}
 
 
+@pytest.mark.parametrize("writer", [tables.funnel_daily, maintenance.incremental_funnel_daily])
+def test_a_backfill_keeps_the_other_months_files_after_any_writer(
+    spark, small_firm, target, writer
+):
+    before = set(writer(spark, small_firm, target).inputFiles())
+    march = Period(date(2024, 3, 1), date(2024, 3, 31))
+    after = set(maintenance.backfill_funnel_months(spark, small_firm, target, march).inputFiles())
+    assert [Path(file).parent.name for file in before - after] == ["part=2024-03-01"]
+
+
+def test_every_writer_lays_the_opportunity_fact_out_by_start_month(spark, small_firm, target):
+    store = Store(spark, target)
+    months = {
+        f"part={month}-01" for month in ("2023-12", "2024-01", "2024-02", "2024-03", "2024-06")
+    }
+    for write in (
+        lambda: maintenance.merge_opportunity_changes(spark, small_firm, target),
+        lambda: tables.fact_opportunity(spark, small_firm, target),
+        lambda: views.publish_report_views(spark, small_firm, target),
+        lambda: store.compact("fact_opportunity"),
+    ):
+        write()
+        assert {
+            Path(file).parent.name for file in store.read("fact_opportunity").inputFiles()
+        } == months
+
+
 def test_all_maintenance_jobs_can_follow_a_rebuild_in_one_warehouse(spark, awkward, target):
     build_tables(Model(spark, awkward), Store(spark, target))
     for job in (

@@ -7,16 +7,19 @@ from pyspark.errors import SparkRuntimeException
 
 from funnelworks import Model, Store
 from funnelworks.analytics.unit_economics import won_deal_value
+from funnelworks.functions.keywords import CHANNEL_RULES, REASON_RULES
 from funnelworks.plans import tables
 from funnelworks.plans.model import LAYERS, TABLES
 from funnelworks.plans.refresh import (
     attach_warehouse,
     build_tables,
     refresh_warehouse,
+    refresh_with_rule_table,
     resume_refresh,
 )
 from funnelworks.quality.dates import UnreadableDates, strict_date_gate
-from tests.builders import deal, deliver, write_source
+from funnelworks.sources.schemas import EXTRACTS
+from tests.builders import deal, deliver, rule, write_source
 from tests.comparison import assert_same_rows
 from tests.small_firm import SMALL_FIRM
 
@@ -83,6 +86,53 @@ def test_resuming_does_not_trust_tables_from_older_extracts(spark, tmp_path, tar
     assert store.read("stg_opportunities").count() == 9
 
 
+def test_resuming_notices_a_catalog_table_that_was_reloaded_with_as_many_rows(
+    spark, small_firm, target
+):
+    spark.sql("CREATE DATABASE reloaded")
+    for table in EXTRACTS:
+        Model(spark, small_firm).raw(table).write.saveAsTable(f"reloaded.{table}")
+    store = Store(spark, target)
+    build_tables(Model(spark, "catalog:reloaded"), store, through="staged")
+    renamed = Model(spark, small_firm).raw("opportunities").replace("Closed Won", "On Hold")
+    renamed.write.insertInto("reloaded.opportunities", overwrite=True)
+    build_tables(Model(spark, "catalog:reloaded"), store, through="staged", resume=True)
+    assert store.read("stg_opportunities").where("stage_name = 'On Hold'").count() == 3
+
+
+@pytest.mark.parametrize("idle_rules", [0, 150], ids=["few rules", "many rules"])
+def test_a_rule_table_that_restates_the_keywords_builds_the_same_warehouse(
+    new_session, tmp_path, target, warehouse, idle_rules
+):
+    keywords = [("channel", *pair) for pair in CHANNEL_RULES]
+    keywords += [("reason", *pair) for pair in REASON_RULES]
+    keywords += [
+        (name, f"#{n}", "IDLE") for name in ("channel", "reason") for n in range(idle_rules)
+    ]
+    rules = [
+        rule(-n, name, n, word.lower(), group) for n, (name, word, group) in enumerate(keywords)
+    ]
+    source = write_source(tmp_path / "source", **SMALL_FIRM, keyword_rules=rules[::-1])
+    spark = new_session()
+    groups = refresh_with_rule_table(spark, source, target).collect()
+    assert ("period_loss_reasons", "PRICE", 1, 4) in groups and ("cac_ltv", None, 1, 1) in groups
+    for table in ("dim_channel", "dim_reason", "fact_opportunity", "funnel_daily", "cac_ltv"):
+        assert_same_rows(
+            Store(spark, target).read(table).collect(), warehouse[0].read(table).collect()
+        )
+
+
+def test_the_spend_job_also_stores_the_spend_fact(spark, small_firm, target):
+    tables.monthly_spend(spark, small_firm, target)
+    stored = Store(spark, target).read("fact_spend").collect()
+    assert sorted((row[0].month, *map(str, row[1:])) for row in stored) == [
+        (1, "1000.00", "3000.00", "2000.00", "6000.00"),
+        (2, "2000.50", "1500.00", "0.00", "3500.50"),
+        (3, "0.00", "0.00", "0.00", "0.00"),
+        (4, "0.00", "400.00", "99.50", "499.50"),
+    ]
+
+
 def test_a_strict_rebuild_quarantines_whole_rows_and_replaces_nothing(spark, tmp_path, target):
     source, store = write_source(tmp_path, **SMALL_FIRM), Store(spark, target)
     deliver(source, "opportunities", [deal("O9", "Qualified", "next week", account_id="A9")])

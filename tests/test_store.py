@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from funnelworks import Store
+from funnelworks.sources.layouts import Layout
 from funnelworks.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 
 
@@ -53,13 +54,12 @@ def test_appending_may_add_a_column_but_not_change_a_type(spark, store):
 
 
 def test_replacing_rows_rewrites_only_the_folders_that_lose_one(spark, store):
-    tens = "nullif(id DIV 10, 0)"
-    before = set(store.replace("numbers", spark.range(30), split_by=tens).inputFiles())
+    store = Store(spark, store.root, {"numbers": Layout("nullif(id DIV 10, 0)")})
+    before = set(store.replace("numbers", spark.range(30)).inputFiles())
     store.replace_rows(
         "numbers",
         lambda rows: rows.selectExpr("*", "id BETWEEN 5 AND 19 AS outdated"),
         spark.range(40, 42),
-        split_by=tens,
     )
     after = store.read("numbers")
     assert ids(after) == [*range(5), *range(20, 30), 40, 41]
@@ -67,6 +67,26 @@ def test_replacing_rows_rewrites_only_the_folders_that_lose_one(spark, store):
     assert len(store.unused_folders("numbers")) == 2
 
 
+def test_a_folder_keeps_the_files_that_lose_no_row(spark, store):
+    before = set(store.replace("numbers", spark.range(0, 40, numPartitions=4)).inputFiles())
+    for gone in (3, 25):
+        store.replace_rows(
+            "numbers", lambda rows: rows.selectExpr("*", f"id = {gone} AS outdated"), spark.range(0)
+        )
+    assert ids(store.read("numbers")) == sorted(set(range(40)) - {3, 25})
+    assert len(before & set(store.read("numbers").inputFiles())) == 2
+    assert store.unused_folders("numbers") == []
+
+
+def test_a_table_needs_none_of_its_old_versions(spark, store):
+    for size in (1, 2, 3):
+        store.replace("numbers", spark.range(size))
+    for path in store.old_versions("numbers"):
+        Path(path).unlink()
+    store.append("numbers", spark.range(1))
+    assert ids(store.read("numbers")) == [0, 0, 1, 2]
+
+
 def test_compacting_keeps_the_rows_and_the_progress_note(spark, store):
     store.replace("numbers", spark.range(3))
     store.append("numbers", spark.range(2), note={"batch": 4})
@@ -84,7 +104,7 @@ def test_a_second_writer_is_noticed(spark, store):
         return rows.selectExpr("*", "true AS outdated")
 
     with pytest.raises(FileExistsError):
-        store.replace_rows("numbers", mark_while_another_job_writes, spark.range(1), split_by="id")
+        store.replace_rows("numbers", mark_while_another_job_writes, spark.range(1))
     assert ids(store.read("numbers")) == [7]
 
 

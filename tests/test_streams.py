@@ -14,7 +14,7 @@ from funnelworks.streaming import feeds
 from funnelworks.streaming.arrivals import Arrivals
 from funnelworks.streaming.sinks import appending
 from tests.awkward import awkward_tables
-from tests.builders import deliver, write_source
+from tests.builders import deliver, lead, won, write_source
 from tests.comparison import assert_matches_sql
 
 STREAMS = {
@@ -85,6 +85,29 @@ def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(
     assert store.read("seen").count() == 5
 
 
+def test_a_deal_that_turns_hot_after_the_start_is_spread_over_all_tasks(
+    new_session, tmp_path, target
+):
+    spark = new_session(
+        {
+            ROWS_PER_TASK_SETTING: "50",
+            "spark.sql.shuffle.partitions": "6",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    source = write_source(tmp_path / "source")
+    assert feeds.stream_won_deal_value(spark, source, target).isEmpty()
+    deliver(source, "leads", [lead(f"L{n}", link="chain") for n in range(3_000)])
+    assert feeds.stream_won_deal_value(spark, source, target).isEmpty()
+    deliver(source, "opportunities", [won("chain", "2024-01-05")] * 2)
+    values = feeds.stream_won_deal_value(spark, source, target)
+
+    rows_by_task = [rows for _, rows in values.groupBy("_metadata.file_name").count().collect()]
+    assert sum(rows_by_task) == values.distinct().count() == 3_000
+    assert len(rows_by_task) == 6 and max(rows_by_task) < 1_200
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_the_settings_alone(spark, tmp_path, target):
     source, settings = write_source(tmp_path), spark.conf.getAll
     live = appending("seen", Model(spark, source).extracts.stream("leads"))
