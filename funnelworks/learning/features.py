@@ -18,15 +18,12 @@ TOKEN_BUCKETS = 1_024
 # Sales are measured against a typical restaurant's, so that unknown sales count as typical.
 _TYPICAL_SALES = 3_000
 
-# A few lists have hundreds of items, which says no more about a restaurant than ten do.
-_MAX_TELLING_ITEMS = 10
-
 LOCATIONS = "greatest(location_count, 1)"
 
 FOOTPRINT = {
     "log_locations": f"ln({LOCATIONS})",
     "locations_unknown": "double(location_count IS NULL)",
-    **{f"log_{c}": f"log1p(least(size({c}), {_MAX_TELLING_ITEMS}))" for c in LIST_COLUMNS},
+    **{f"log_{c}": f"log1p(size({c}))" for c in LIST_COLUMNS},
 }
 
 SALES = {

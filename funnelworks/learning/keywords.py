@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.keywords import OTHER, Rules
-from funnelworks.functions.sqltext import literal
+from funnelworks.functions.sqltext import literal, literals
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
+from funnelworks.operators.rule_table import apply_rule_table
 from funnelworks.operators.skew import spread_join
 from funnelworks.plans.model import Source, open_model
 from funnelworks.quality.mappings import rule_sets, text_usage
@@ -24,7 +25,11 @@ SYNONYMS = {
     "COMPETITOR": ("COMPETITOR", "COMPETENCIA"),
 }
 
-MAX_PHRASE_WORDS = 5
+# Words that only lead on to others. A phrase that begins or ends with one names nothing.
+FILLER_WORDS = (
+    "A AN THE MY OUR HIS HER THEIR I WE HE SHE IT THEY ME US YOU THEM AND OR BUT AS AT BY FOR FROM "
+    "IN OF ON TO VIA WITH ABOUT IS ARE WAS WERE HAS HAVE HAD DE DEL EL EN LA POR UN Y"
+).split()
 
 # One slip of the keys is tolerated for every so many letters of a known word.
 _LETTERS_PER_TYPO = 6
@@ -32,13 +37,27 @@ _LETTERS_PER_TYPO = 6
 _NOT_LETTERS = r"r'\P{L}+'"
 
 
-def phrases(texts: DataFrame) -> DataFrame:
-    """Each text with every run of up to five of its words, as written, in `phrase`."""
-    pieces = derive(texts, pieces=r"regexp_extract_all(text_key, r'\p{L}++\P{L}*+', 0)")
-    starts = derive(pieces.where("size(pieces) > 0"), start="explode(sequence(1, size(pieces)))")
-    spans = derive(starts, words=f"explode(sequence(1, {MAX_PHRASE_WORDS}))")
-    phrase = r"regexp_replace(concat_ws('', slice(pieces, start, words)), r'\P{L}++\z', '')"
-    return project(spans, *texts.columns, phrase=phrase).distinct()
+def phrases(texts: DataFrame, max_words: int) -> DataFrame:
+    """Each distinct `phrase` of each text: its runs of up to `max_words` words, and all of them.
+
+    The text gives way to a `text_id`, so that the output grows only in step with its length.
+    """
+
+    def run(start: str, words: str) -> str:
+        joined = f"concat_ws('', slice(pieces, {start}, {words}))"
+        return rf"regexp_extract({joined}, r'(?s).*\p{{L}}', 0)"
+
+    pieces = derive(
+        texts,
+        text_id="md5(text_key)",
+        pieces=r"regexp_extract_all(text_key, r'\p{L}++\P{L}*+', 0)",
+    ).where("size(pieces) > 0")
+    from_here = f"transform(sequence(1, {max_words:d}), words -> {run('at + 1', 'words')})"
+    runs = f"flatten(transform(pieces, (piece, at) -> {from_here}))"
+    whole = f"array({run('1', 'size(pieces)')})"
+    return derive(
+        pieces, phrase=f"explode(array_union({runs}, {whole}))"
+    ).drop("text_key", "pieces")
 
 
 def closest_known(rules: Rules) -> str:
@@ -61,7 +80,9 @@ def closest_known(rules: Rules) -> str:
     return f"array_min(filter({compared}, result -> result.slips >= 0))"
 
 
-def propose_rules(texts: DataFrame, rules_by_set: dict[str, Rules], min_deals: int) -> DataFrame:
+def propose_rules(
+    texts: DataFrame, rules_by_set: dict[str, Rules], min_deals: int, max_words: int
+) -> DataFrame:
     """Propose rules from texts with `rule_set`, `text_key`, `opportunities` and `unmapped`.
 
     Each unmapped text votes for one of its phrases. A phrase that resembles a known keyword or
@@ -71,7 +92,7 @@ def propose_rules(texts: DataFrame, rules_by_set: dict[str, Rules], min_deals: i
     """
     # Someone who wrote "other" meant it, so no rule is made from that word.
     says_other = f"array_contains(split(phrase, {_NOT_LETTERS}), {literal(OTHER)})"
-    occurrences = materialize(phrases(texts).where(f"NOT {says_other}"))
+    occurrences = materialize(phrases(texts, max_words).where(f"NOT {says_other}"))
     closest = " ".join(
         f"WHEN {literal(name)} THEN {closest_known(rules)}" for name, rules in rules_by_set.items()
     )
@@ -85,32 +106,55 @@ def propose_rules(texts: DataFrame, rules_by_set: dict[str, Rules], min_deals: i
     )
     judged = derive(reach.where("deals > 0"), alike=f"CASE rule_set {closest} END")
     telling = f"deals >= {min_deals:d} AND deals > mapped_deals AND length(letters) > 3"
-    usable = judged.where(f"alike IS NOT NULL OR ({telling})")
+    ends = ", ".join(f"element_at(split(phrase, {_NOT_LETTERS}), {at})" for at in (1, -1))
+    dangling = f"arrays_overlap(array({ends}), array({literals(FILLER_WORDS)}))"
+    usable = judged.where(f"alike IS NOT NULL OR ({telling} AND NOT {dangling})")
     merit = "struct(-alike.slips, deals * length(letters), phrase)"
     votes = summarize(
         spread_join(occurrences.where("unmapped"), usable, ["phrase", "rule_set"], "inner"),
-        *texts.columns,
+        "rule_set",
+        "text_id",
         choice=f"max_by(struct(phrase, alike.known), {merit})",
     )
     own_group = f"regexp_replace(choice.phrase, {_NOT_LETTERS}, '_')"
-    return summarize(
-        votes,
+    return votes.selectExpr(
         "rule_set",
         "choice.phrase AS keyword",
         f"coalesce(choice.known.group_name, {own_group}) AS group_name",
         "coalesce(choice.known.evidence, 'frequent_phrase') AS evidence",
         "choice.known.resembles AS resembles",
+    ).distinct()
+
+
+def with_effects(rules: DataFrame, texts: DataFrame, rule_set: str) -> DataFrame:
+    """The rules of one set that win any of the texts when all are applied, with what they win."""
+    own = f"rule_set = {literal(rule_set)}"
+    won = apply_rule_table(
+        texts.where(own), "text_key", rules.where(own), group="group_name", rule_id="rule_id"
+    )
+    effects = summarize(
+        won,
+        "rule_id",
         texts="count(*)",
         **totals("opportunities"),
         example="min(struct(-opportunities, text_key)).text_key",
     )
+    return rules.join(effects, "rule_id")
 
 
-def suggest_keyword_rules(spark: SparkSession, source: Source, min_deals: int = 3) -> DataFrame:
+def suggest_keyword_rules(
+    spark: SparkSession,
+    source: Source,
+    min_deals: int = 3,
+    max_words: int = 5,
+    priority: int = 1_000,
+) -> DataFrame:
     """Propose rules for the misspelled, foreign and free-form texts that no keyword matches.
 
-    Each row can be added to the rule table as it is. It also says what it is based on, and how
-    many texts and opportunities it would take out of OTHER.
+    A keyword is a run of up to `max_words` words, or a whole text. The first five columns can be
+    added to the rule table as they are: the id is a hash of the keyword, and `priority` should lie
+    behind that of the existing rules. Rules for new groups come one later still. The other columns
+    say what a rule is based on, and how many texts and opportunities it would take out of OTHER.
     """
     model = open_model(spark, source)
     usage = stack(
@@ -120,6 +164,13 @@ def suggest_keyword_rules(spark: SparkSession, source: Source, min_deals: int =
         )
     )
     unmapped = f"group_name = {literal(OTHER)}"
-    texts = project(usage, "rule_set", "text_key", "opportunities", unmapped=unmapped)
+    texts = materialize(project(usage, "rule_set", "text_key", "opportunities", unmapped=unmapped))
     rules_by_set = {name: rules for name, (_, rules) in rule_sets(model).items()}
-    return propose_rules(texts, rules_by_set, min_deals)
+    proposals = propose_rules(texts, rules_by_set, min_deals, max_words).selectExpr(
+        "shiftrightunsigned(xxhash64(rule_set, keyword), 1) AS rule_id",
+        "rule_set",
+        f"{priority:d} + int(resembles IS NULL) AS priority",
+        "* EXCEPT (rule_set)",
+    )
+    proposals = materialize(proposals)
+    return stack(*(with_effects(proposals, texts.where("unmapped"), name) for name in rules_by_set))

@@ -22,7 +22,7 @@ from funnelworks.learning.features import (
     vectorizers,
     words,
 )
-from funnelworks.learning.saved import save_model
+from funnelworks.learning.saved import load_model, save_model
 from funnelworks.operators.frames import derive, project, stack, summarize, with_grand_totals
 from funnelworks.operators.skew import HotKeys, spread_join
 from funnelworks.plans.model import Source, open_model
@@ -33,6 +33,8 @@ from funnelworks.sources.store import Store
 LEAD_MODEL = "lead_conversion"
 DEAL_MODEL = "opportunity_win"
 
+_CONVERTED = "converted_opportunity_id IS NOT NULL"
+
 _LEAD_NUMBERS = {**SALES, **FOOTPRINT}
 _DEAL_NUMBERS = {
     "has_demo": f"double({DEMO_SET})",
@@ -106,8 +108,7 @@ def lead_conversion_scores(
     """Learn from the forms sent before `cutoff`, store the model, and score all other leads."""
     inputs = lead_inputs(open_model(spark, source)["stg_leads"])
     shown = ("lead_id", "form_submission_date")
-    converted = "converted_opportunity_id IS NOT NULL"
-    leads = materialize(project(inputs, *shown, *_LEAD_NUMBERS, "tokens", converted=converted))
+    leads = materialize(project(inputs, *shown, *_LEAD_NUMBERS, "tokens", converted=_CONVERTED))
     past = f"(form_submission_date < {literal(cutoff)})"
     classifier = fit_classifier(leads.where(past), _LEAD_NUMBERS, "converted")
     save_model(Store(spark, target), LEAD_MODEL, classifier)
@@ -116,11 +117,23 @@ def lead_conversion_scores(
 
 
 def lead_score_calibration(
-    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF, bands: int = 20
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = TRAINING_CUTOFF,
+    bands: int = 20,
+    trained_in: str | None = None,
 ) -> DataFrame:
-    """Show whether the forms sent since `cutoff` converted as often as their scores promised."""
-    scored = lead_conversion_scores(spark, source, cutoff=cutoff)
-    return calibration(scored.where("form_submission_date IS NOT NULL"), "converted", bands)
+    """Show whether the forms sent since `cutoff` converted as often as their scores promised.
+
+    It judges the model that is stored in the target `trained_in`, or else a newly trained one.
+    """
+    if trained_in:
+        leads = derive(lead_inputs(open_model(spark, source)["stg_leads"]), converted=_CONVERTED)
+        scored = with_score(leads, load_model(Store(spark, trained_in), LEAD_MODEL))
+    else:
+        scored = lead_conversion_scores(spark, source, cutoff=cutoff)
+    recent = scored.where(f"form_submission_date >= {literal(cutoff)}")
+    return calibration(recent, "converted", bands)
 
 
 def opportunity_win_scores(

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from funnelworks import Model, Store
 from funnelworks.learning import forecast, keywords, notes, restaurants, scores
 from funnelworks.learning.saved import load_model
 from funnelworks.operators.frames import derive
-from tests.builders import deal, frame, write_source
+from tests.builders import deal, deliver, frame, rule, write_source
 from tests.comparison import assert_same_rows
 
 RECENT_FORM = "(form_submission_date < DATE '2024-01-01') IS NOT TRUE"
@@ -70,6 +71,14 @@ def test_lead_scores_are_calibrated_on_held_out_forms(spark, history):
     assert bands.z_score.abs().max() < 4
 
 
+def test_calibration_can_judge_the_stored_model(spark, history, target):
+    scored = table(scores.lead_conversion_scores(spark, history, target))
+    band = scores.lead_score_calibration(spark, history, bands=1, trained_in=target).first()
+    assert band.predicted_rate == pytest.approx(
+        scored.dropna(subset="form_submission_date").score.mean()
+    )
+
+
 def test_win_scores(spark, history):
     scored = table(scores.opportunity_win_scores(spark, history))
     closed = scored[scored.outcome != "open"]
@@ -157,6 +166,24 @@ def test_rules_are_proposed_for_misspelled_foreign_and_recurring_texts(spark, tm
     )
 
 
+def test_a_proposed_rule_regroups_the_warehouse_once_it_is_in_the_rule_table(spark, tmp_path):
+    sources = ["Gogle", *(f"Saw it at the {place}" for place in ("fair", "bank", "mall"))]
+    source = write_source(tmp_path, opportunities=[deal(text, source=text) for text in sources])
+    (proposal,) = keywords.suggest_keyword_rules(spark, source).collect()
+    deliver(source, "keyword_rules", [rule(*proposal[:5])])
+    model = Model(spark, source).with_rule_table()
+    assert dict(model["dim_channel"].collect())["GOGLE"] == "SEARCH"
+    funnel = model["funnel_daily"].select("channel_group", "opp_created")
+    assert dict(funnel.collect()) == {"SEARCH": 1, "OTHER": 3}
+
+
+def test_the_phrases_of_a_text_grow_in_step_with_it_and_include_all_of_it(spark):
+    text = " ".join(map("".join, product("ABCDEFGHIJKLMN", repeat=3)))
+    rows = keywords.phrases(frame(spark, [(text,)], "text_key STRING"), max_words=2).collect()
+    assert len(rows) == 2 * 14**3 and text in {row.phrase for row in rows}
+    assert sum(len(value) for row in rows for value in row) < 25 * len(text)
+
+
 VALID_PREDICTIONS = {
     scores.lead_conversion_scores: lambda row: 0 <= row.score <= 1,
     scores.opportunity_win_scores: lambda row: 0 <= row.score <= 1,
