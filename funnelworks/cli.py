@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks.jobs import Job, all_jobs
 from funnelworks.plans.model import Model
 from funnelworks.plans.refresh import attach_warehouse
+from funnelworks.plans.releases import Releases
 from funnelworks.session import open_session
 from funnelworks.settings import REPORTING_PERIOD, STANDARD_VALUE, DealValue, Period
 from funnelworks.sources.csv_exports import load_export
@@ -30,6 +31,8 @@ _OPTIONS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Period: _PERIOD_OPTION,
+    Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[Period]: {**_PERIOD_OPTION, "nargs": "+"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "*", "metavar": "TIME"},
 }
@@ -89,6 +92,7 @@ def _model_options() -> ArgumentParser:
     add = parser.add_argument_group("input").add_argument
     add("--source", required=True, help="folder of the raw tables, or catalog:NAMESPACE")
     add("--warehouse", help="folder of a built warehouse, to read instead of staging again")
+    add("--rule-table", action="store_true", help="group texts by the source's keyword_rules")
     add("--fee", type=float, default=STANDARD_VALUE.fee, help="a customer's monthly fee")
     add("--take-rate", type=float, default=STANDARD_VALUE.take_rate, help="share of their sales")
     add("--lifetime", type=int, default=STANDARD_VALUE.months, help="months that they stay")
@@ -111,12 +115,14 @@ def _own_parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _model(spark: SparkSession, options: Namespace) -> Model:
-    return Model(
+    folder = options.warehouse
+    model = Model(
         spark,
         options.source,
-        warehouse=Store(spark, options.warehouse) if options.warehouse else None,
+        warehouse=(Releases(spark, folder).live() or Store(spark, folder)) if folder else None,
         value=DealValue(options.fee, options.take_rate, options.lifetime),
     )
+    return model.with_rule_table() if options.rule_table else model
 
 
 def _run_job(job: Job, spark: SparkSession, options: Namespace) -> DataFrame:
