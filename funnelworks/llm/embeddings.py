@@ -22,15 +22,22 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.sqltext import identifier, literal
 from funnelworks.llm import pruned_graph
-from funnelworks.llm.batches import Columns, as_lists, map_groups, map_partitions, with_computed
+from funnelworks.llm.batches import Columns, as_lists, map_groups, map_partitions
 from funnelworks.llm.groups import roots, smallest_reachable
 from funnelworks.llm.joins import lookup
-from funnelworks.llm.pruned_graph import best_columns, closeness
+from funnelworks.llm.vector_cells import (
+    NO_CORE,
+    cell_shards,
+    sample_of,
+    shard_members,
+    unit_rows,
+    units_by_length,
+    with_cells,
+)
 from funnelworks.operators.frames import derive, project, stack, summarize
 from funnelworks.sources.scratch import materialize
 
 _ATTEMPTS = 4
-_ROUTING_BATCH_BYTES = 512 * 1024
 _AUDIT_BLOCK_ROWS = 2048
 
 # The search goes on through nodes this far below the threshold. That covers the error of single
@@ -76,6 +83,8 @@ def embedding_groups(
     Nor do vectors of different lengths, or a row with a null id, whose component is null. Rows of
     one id are one vector, the least of theirs, and each is returned. Other columns are ignored.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie in (0, 1]")
     rows = project(
         embeddings, id=f"bigint({identifier(id_column)})", vector=identifier(vector_column)
     )
@@ -118,36 +127,42 @@ def _audited_search(
     """The stored findings, and the mean share of an audited vector's true partners among them."""
     truth = _true_partner_counts(vectors, threshold, settings.audit_rows)
     for _ in range(_ATTEMPTS):
-        routed = materialize(_with_cells(vectors, settings))
-        shards = f"ceil(count(*) / {settings.shard_rows})"
-        cells = materialize(
-            summarize(project(routed, cell="explode(cells)"), "cell", shards=shards)
-        )
-        graph = _united_graph(_shard_members(routed, cells), settings)
-        members = _shard_members(materialize(routed.join(graph, "id")), cells)
-        found = materialize(_search(members, threshold, settings))
+        found = materialize(_findings(vectors, threshold, settings))
         audited = found.where(F.col("id").isin(list(truth)))
         counts = summarize(audited, "id", found="sum(distinct_partners)").collect()
-        recall = sum(
-            count / truth[vector] for vector, count in counts
-        ) / len(truth) if truth else 1.0
+        shares = [count / truth[vector] for vector, count in counts]
+        recall = math.fsum(shares) / len(truth) if truth else 1.0
         if recall >= settings.min_recall:
             return found, min(recall, 1.0)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     raise RecallTooLow(f"recall is {recall:.3f} after {_ATTEMPTS} ever wider searches")
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """At most `size` vectors. They are thinned out first, so that few more meet in one task."""
-    thinned = vectors.where(f"pmod(xxhash64(id), {max(vectors.count(), 1)}) < {2 * size}")
-    return thinned.orderBy(F.xxhash64("id"), "id").limit(size).toArrow()
+def _findings(vectors: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """Build and search the index. The partners within a core need no search, and are added."""
+    sizes = settings.overlap, settings.shard_rows, settings.sample_values
+    placed = materialize(with_cells(vectors, threshold, *sizes))
+    shards = materialize(cell_shards(placed, settings.shard_rows))
+    graph = _united_graph(shard_members(placed, shards), settings)
+    indexed = materialize(placed.join(graph, "id"))
+
+    in_cores = placed.where(f"core <> {NO_CORE}").select("core", "id", "copies")
+    cores = summarize(in_cores, "core", vectors="count(*)", total="sum(copies)", root="min(id)")
+    by_geometry = project(
+        lookup(in_cores, materialize(cores), ["core"]),
+        "id",
+        "root",
+        partners="total - copies",
+        distinct_partners="vectors - 1",
+    )
+    return stack(_search(shard_members(indexed, shards), threshold, settings), by_geometry)
 
 
 def _true_partner_counts(vectors: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
     """For those of a sample of vectors that have partners: how many, by brute force."""
-    sample = _sample(vectors, audit_rows)
+    sample = sample_of(vectors, audit_rows)
     ids = sample["id"].to_numpy()
-    by_length = _units_by_length(sample["vector"].combine_chunks())
+    by_length = units_by_length(sample["vector"].combine_chunks())
     queries = {units.shape[1]: (ids[positions], units) for positions, units in by_length}
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
 
@@ -155,7 +170,7 @@ def _true_partner_counts(vectors: DataFrame, threshold: float, audit_rows: int)
         for batch in batches:
             for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
                 block = batch[start : start + _AUDIT_BLOCK_ROWS]
-                for positions, units in _units_by_length(block["vector"]):
+                for positions, units in units_by_length(block["vector"]):
                     if units.shape[1] in shared.value:
                         query_ids, query_units = shared.value[units.shape[1]]
                         other = query_ids[:, None] != block["id"].to_numpy()[positions]
@@ -166,50 +181,12 @@ def _true_partner_counts(vectors: DataFrame, threshold: float, audit_rows: int)
     return dict(summarize(partial, "id", partners="sum(partners)").collect())
 
 
-def _with_cells(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
-    """Add each vector's nearest `cells`.
-
-    A cell is a pair of cluster centers, one for each half of the vector. The model thus grows only
-    with the square root of the number of cells.
-    """
-    size, longest = summarize(vectors, size="count(*)", longest="max(size(vector))").first()
-    half = math.ceil((longest or 1) / 2)
-    sample = _sample(vectors, max(1, settings.sample_values // (2 * half)))["vector"]
-    wanted_cells = 2 * size * settings.overlap / settings.shard_rows
-    centers = [
-        pruned_graph.k_means(points, math.ceil(math.sqrt(wanted_cells)))
-        for points in _halves(sample.combine_chunks(), half)
-        if len(points)
-    ]
-    shared = vectors.sparkSession.sparkContext.broadcast(centers)
-
-    def nearest_cells(batch: pa.Array) -> Columns:
-        cells, totals = np.zeros((len(batch), 1), np.int64), np.zeros((len(batch), 1))
-        for points, own in zip(_halves(batch, half), shared.value, strict=True):
-            scores = closeness(points, own)
-            near = best_columns(scores, settings.overlap)
-            cells = (cells[:, :, None] * len(own) + near[:, None, :]).reshape(len(batch), -1)
-            totals = totals[:, :, None] + np.take_along_axis(scores, near, 1)[:, None, :]
-            totals = totals.reshape(len(batch), -1)
-        cells = np.take_along_axis(cells, best_columns(totals, settings.overlap), 1)
-        return [as_lists(np.arange(0, cells.size + 1, cells.shape[1]), cells.ravel())]
-
-    column = "cells ARRAY<BIGINT>"
-    return with_computed(vectors, "vector", nearest_cells, column, _ROUTING_BATCH_BYTES)
-
-
-def _shard_members(routed: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per vector and `cell`, with its `shard` among the cell's `shards`."""
-    members = lookup(derive(routed, cell="explode(cells)"), cells, ["cell"])
-    return derive(members, length="size(vector)", shard="pmod(xxhash64(cell, id), shards)")
-
-
 def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
     """Each `id` with its `neighbors` from all of its shards."""
 
     def build(shard: pa.RecordBatch) -> Columns:
         shard = shard.sort_by("id")
-        ids, units = shard["id"].to_numpy(), _units(shard["vector"]).astype(np.float32)
+        ids, units = shard["id"].to_numpy(), unit_rows(shard["vector"]).astype(np.float32)
         offsets, targets = pruned_graph.pruned_edges(units, settings.degree, settings.alpha)
         return ids, as_lists(offsets, ids[targets])
 
@@ -225,7 +202,7 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
     def search(tile: pa.RecordBatch) -> Columns:
         tile = tile.sort_by("id")
         ids, shards, copies = (tile[name].to_numpy() for name in ("id", "shard", "copies"))
-        exact = _units(tile["vector"])
+        exact = unit_rows(tile["vector"])
         units = exact.astype(np.float32)
         sources = pc.list_parent_indices(tile["neighbors"]).to_numpy()
         targets = pc.index_in(tile["neighbors"].flatten(), tile["id"]).fill_null(-1).to_numpy()
@@ -252,11 +229,11 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
         partners = np.bincount(ends, copies[others], len(ids)).astype(np.int64)
         return [own[distinct > 0] for own in (ids, partners, distinct, ids[roots(len(ids), a, b)])]
 
-    visits = derive(members, other="explode(sequence(0, shards - 1))")
+    visits = derive(members, other="explode(meets)")
     tiles = derive(visits, low="least(shard, other)", high="greatest(shard, other)")
     columns = "id BIGINT, partners BIGINT, distinct_partners BIGINT, root BIGINT"
     return map_groups(
-        tiles.drop("other", "shards"), ["cell", "length", "low", "high"], search, columns
+        tiles.drop("other", "meets", "core"), ["cell", "length", "low", "high"], search, columns
     )
 
 
@@ -268,25 +245,3 @@ def _first_met_here(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> Colum
             apart = own[a] != other[b]
             a, b = a[apart], b[apart]
     return a, b
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length, scaled to length 1 in double precision and without overflow."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.unique(lengths):
-        positions = np.flatnonzero(lengths == length)
-        yield positions, _units(vectors.take(positions))
-
-
-def _halves(vectors: pa.Array, half: int) -> list[np.ndarray]:
-    """The two halves of the unit vectors, each filled up with zeros to `half` components."""
-    padded = np.zeros((len(vectors), 2 * half), np.float32)
-    for positions, units in _units_by_length(vectors):
-        padded[positions, : units.shape[1]] = units
-    return np.hsplit(padded, 2)

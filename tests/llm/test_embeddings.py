@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from funnelworks.llm import pruned_graph
+from funnelworks.llm import pruned_graph, vector_cells
 from funnelworks.llm.embeddings import GraphSettings, embedding_groups
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -30,7 +30,8 @@ def turned(dice, vectors, cosine):
 def test_a_dense_third_and_exact_copies_are_counted_in_full(any_session):
     dice = np.random.default_rng(0)
     loose = units(dice, 400)
-    dense = turned(dice, np.repeat(loose[:1], 250, axis=0), 0.99)
+    center = np.repeat(loose[:1], 250, axis=0)
+    dense = np.vstack([turned(dice, center, 0.99), turned(dice, center[:150], 0.96)])
     parts = [loose, dense, 5 * turned(dice, loose[1:30], 0.995), turned(dice, loose[30:60], 0.8999)]
     vectors = list(enumerate(dice.permutation(np.vstack([*parts, *[dense[0]] * 40])).tolist()))
     settings = GraphSettings(shard_rows=120)
@@ -38,6 +39,18 @@ def test_a_dense_third_and_exact_copies_are_counted_in_full(any_session):
     assert {row[0]: row[1:3] for row in groups} == naive.cosine_groups(vectors)
 
 
+def test_the_shards_of_a_dense_group_do_not_meet_each_other(spark):
+    dice = np.random.default_rng(3)
+    loose = units(dice, 100)
+    rows = np.vstack([loose, turned(dice, np.repeat(loose[:1], 3_000, axis=0), 0.99)]).tolist()
+    vectors = frame(spark, list(enumerate(rows)), "id BIGINT, vector ARRAY<DOUBLE>")
+    placed = vector_cells.with_cells(vectors, 0.9, overlap=1, shard_rows=100, sample_values=10**6)
+    in_one_cell = placed.selectExpr("id", "vector", "core", "array(0L) AS cells")
+    members = vector_cells.shard_members(in_one_cell, vector_cells.cell_shards(in_one_cell, 100))
+    visits = members.selectExpr("size(meets) AS tiles").groupBy("tiles").count()
+    assert dict(visits.collect()) == {1: 3_001, 32: 99}
+
+
 def test_the_audit_widens_a_search_that_misses_pairs_at_the_threshold(spark):
     dice = np.random.default_rng(1)
     loose = units(dice, 600)
