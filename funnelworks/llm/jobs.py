@@ -143,3 +143,17 @@ def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
         "verdict",
         "if(priority = 0, rule, NULL) AS pattern",
     )
+
+
+JOBS = (
+    url_verdicts,
+    page_texts,
+    document_languages,
+    texts_without_boilerplate,
+    near_duplicate_documents,
+    near_duplicate_embeddings,
+    personal_data,
+    benchmark_contamination,
+    token_counts,
+    bpe_round_trip,
+)

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from funnelworks.llm import jobs, statements
+from funnelworks.llm.__main__ import main
 from funnelworks.llm.vocabularies import vocabulary_path
 from tests.comparison import assert_same_rows
 from tests.llm import naive
@@ -25,15 +26,6 @@ STATEMENTS = {
     jobs.url_verdicts: statements.URL_VERDICTS_SQL,
 }
 SQL_ONLY_JOBS = (jobs.texts_without_boilerplate, jobs.personal_data, jobs.url_verdicts)
-ALL_JOBS = (
-    *STATEMENTS,
-    jobs.personal_data,
-    jobs.near_duplicate_embeddings,
-    jobs.page_texts,
-    jobs.document_languages,
-    jobs.bpe_round_trip,
-    jobs.token_counts,
-)
 
 
 def digest(text):
@@ -71,7 +63,7 @@ def runs(new_session, corpus, tmp_path_factory):
         return result.collect(), seen.text, nothing.collect()
 
     with recorded_plans() as plans, ThreadPoolExecutor(5) as threads:
-        return {job: threads.submit(run, job) for job in ALL_JOBS}
+        return {job: threads.submit(run, job) for job in jobs.JOBS}
 
 
 @pytest.fixture
@@ -84,12 +76,12 @@ def texts(corpus):
     return {row["doc_id"]: row["text"] or "" for row in rows_of(corpus, "documents")}
 
 
-@pytest.mark.parametrize("job", ALL_JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_empty_tables_give_no_rows(runs, job):
     assert runs[job].result()[2] == []
 
 
-@pytest.mark.parametrize("job", ALL_JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_no_plan_has_a_cross_join_or_needless_python(runs, job):
     python = "Python|Arrow|Pandas" if job in SQL_ONLY_JOBS else "BatchEvalPython"
     assert re.findall(f"CartesianProduct|NestedLoopJoin|{python}", runs[job].result()[1]) == []
@@ -105,6 +97,11 @@ def test_job_matches_its_statement(result, corpus, job):
         assert_same_rows(result(job), expected.fetchall())
 
 
+def test_the_command_line_exports_a_jobs_result(spark, result, corpus, target):
+    main(["benchmark_contamination", "--corpus", corpus, "--export", target])
+    assert_same_rows(spark.read.parquet(target).collect(), result(jobs.benchmark_contamination))
+
+
 def test_token_counts(result, texts):
     tokenizer = Tokenizer.from_file(vocabulary_path(jobs.COUNTING_TOKENIZER))
     counts = {n: len(tokenizer.encode(text, add_special_tokens=False)) for n, text in texts.items()}
