@@ -8,7 +8,7 @@ from funnelworks.functions.lifecycle import OUTCOME
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal
 from funnelworks.operators.changes import VERSION
-from funnelworks.operators.frames import derive, project, stack, summarize, summarize_ids, totals
+from funnelworks.operators.frames import derive, stack, summarize, summarize_ids, totals
 from funnelworks.plans.model import Source, open_model
 from funnelworks.settings import EXTRACT_DATE, FEED_END_DATE, Period
 
