@@ -30,11 +30,11 @@ from funnelworks.llm.batches import (
     ranges,
     with_computed,
 )
-from funnelworks.llm.texts import PieceMemory, decoded, split_before_spaces, text_of
+from funnelworks.llm.texts import PieceMemory, decoded, split_before_words, text_of
 
 Tokens = tuple[bytes, ...]
 
-# The words that are encoded separately. None reaches across the start of a lone space.
+# The words that are encoded separately. None reaches across a cut of `split_before_words`.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_BYTES = 4
@@ -94,7 +94,7 @@ class TreeEncoder:
         """The ids of each text. Between words, joining is plain concatenation."""
         if self._pieces is None:
             return self._encode_each(texts)
-        pieces, offsets = split_before_spaces(texts)
+        pieces, offsets = split_before_words(texts)
         ids = self._pieces(pieces)
         return as_lists(ids.offsets.to_numpy()[offsets], ids.values)
 

@@ -51,19 +51,25 @@ def split_words(texts: pa.Array, word_byte: bytes) -> tuple[pa.Array, np.ndarray
     return words, np.searchsorted(np.flatnonzero(begins), text_starts)
 
 
-def split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts cut before each lone space between two words, and their offsets among the pieces.
+def split_before_words(
+    texts: pa.Array, lone_spaces_only: bool = False
+) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut before each space, tab or line break that leads a word, and their offsets.
 
-    No byte is lost or changed. Tokens of the usual tokenizers never reach across such a cut.
+    No byte is lost or changed. Tokens of the usual tokenizers never reach across such a cut, or at
+    least not where a lone space stands between two words.
     """
     data, text_starts = _bytes_of(texts)
     begins = np.zeros(len(data) + 1, bool)
     begins[text_starts] = True
-    spaces = 1 + np.flatnonzero(data[1:-1] == _SPACE)
-    before, after = data[spaces - 1], data[spaces + 1]
-    follows_word = (before > _SPACE) & (before != _WORD_MARK_LAST_BYTE)
-    leads_word = (after > _SPACE) & ~np.isin(after, _SPACE_LEAD_BYTES) & ~begins[spaces + 1]
-    begins[spaces[follows_word & leads_word]] = True
+    gaps = 1 + np.flatnonzero(data[1:-1] <= _SPACE)
+    before, gap, after = data[gaps - 1], data[gaps], data[gaps + 1]
+    if lone_spaces_only:
+        safe = (gap == _SPACE) & (before > _SPACE) & (before != _WORD_MARK_LAST_BYTE)
+    else:
+        safe = np.isin(gap, list(b" \t\n"))
+    leads_word = (after > _SPACE) & ~np.isin(after, _SPACE_LEAD_BYTES) & ~begins[gaps + 1]
+    begins[gaps[safe & leads_word]] = True
     starts = np.flatnonzero(begins[:-1])
     return _cut(data, starts), np.searchsorted(starts, text_starts)
 

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from funnelworks.llm.batches import Columns, byte_batches, offsets_of, with_computed
-from funnelworks.llm.texts import PieceMemory, decoded, split_before_spaces, text_of
+from funnelworks.llm.texts import PieceMemory, decoded, split_before_words, text_of
 from funnelworks.operators.frames import derive
 
 Lengths = Callable[[list[str]], list[int]]
@@ -27,6 +27,7 @@ _ENCODER_BATCH_BYTES = 64 * 1024
 # A tokenizer must count these alike whole and in pieces, or its texts are not cut.
 _PROBES = (
     "It is one of the best, isn't it? In the end we 'll see : 1 000 000 . 5 %",
+    "if x:\n\n\n        y()\n\t\tz.\nEnd.\r\nthe\tend",
     " Two  spaces,\ta tab \n and a break\n\nof the line ",
     "ΟΔΟΣ Σ İ straße e ́ naïve 東京 へ ▁ 🙂 a  b",
 )
@@ -53,9 +54,11 @@ class TokenCounter:
 
     def __init__(self, lengths: Lengths, special_tokens: tuple[str, ...] = ()):
         self._lengths = lengths
-        probes = pa.array([*_PROBES, *(f"a {token} b{token} c" for token in special_tokens)])
+        around = (f"a {token} b{token} c\n\n{token}\n\nd  {token}" for token in special_tokens)
+        probes = pa.array([*_PROBES, *around])
         # Some tokenizers put a space before every text, which then stands for the one at the cut.
-        for cut_space in ("", " "):
+        for lone_spaces_only, cut_space in ((False, ""), (True, ""), (True, " ")):
+            self._lone_spaces_only = lone_spaces_only
             self._later = PieceMemory(lambda pieces, lost=cut_space: self._encode(pieces, lost))
             if self.count(probes).tolist() == self._encode(probes).to_pylist():
                 break
@@ -71,7 +74,7 @@ class TokenCounter:
         """The number of tokens of each text."""
         if not self.cuts_texts:
             return self._encode(texts).to_numpy()
-        pieces, offsets = split_before_spaces(texts)
+        pieces, offsets = split_before_words(texts, self._lone_spaces_only)
         opening = np.isin(np.arange(len(pieces)), offsets)
         counts = np.empty(len(pieces), np.int64)
         counts[opening] = self._encode(pieces.filter(opening)).to_numpy()
