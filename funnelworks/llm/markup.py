@@ -21,7 +21,8 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS.union("blockquote dd dt figcaption li p pre td th".split())
 
 # Elements, and words in a class, id or role, that mark the parts around an article.
 _FURNITURE_TAGS = frozenset(
@@ -46,7 +47,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _FURNITURE_NAME = re.compile(
-    rf"(?<![a-z0-9])(?<!has-)(?<!no-)(?<!with-)(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])"
+    "(?<![a-z0-9])(?<!has-)(?<!no-)(?<!with-)(?<!tag-)(?<!category-)"
+    f"(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])"
 )
 
 
@@ -55,6 +57,7 @@ class _Element(NamedTuple):
     furniture: bool = False
     prose: bool = False
     link: bool = False
+    code: bool = False
     # 2 within an article element, else 1 within the main element, else 0.
     nearness: int = 0
 
@@ -111,7 +114,9 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         furniture = False
     else:
         is_article_header = name == "header" and parent.nearness == 2
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role")) if values else ""
+        # The id of a heading repeats its words, and the classes in a listing name its syntax.
+        named = values and not parent.code and name not in _HEADINGS
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role")) if named else ""
         furniture = (
             parent.furniture
             or (name in _FURNITURE_TAGS and not is_article_header)
@@ -120,7 +125,7 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         )
     nearness = max(parent.nearness, 2 if name == "article" else int(is_main))
     prose, link = parent.prose or name in _PROSE, parent.link or name == "a"
-    return _Element(name, furniture, prose, link, nearness)
+    return _Element(name, furniture, prose, link, parent.code or name in ("code", "pre"), nearness)
 
 
 def _role(at: _Element, only_links: bool, nearest: int) -> Role:

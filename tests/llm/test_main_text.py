@@ -88,6 +88,7 @@ def test_markup_overrules_differencing_only_if_trusted(spark, trust_markup):
         ("<main><p>x</p><div id=comments><article>first!</article></div></main>", ["x"]),
         ("<div class='shadow has-sidebar'>x<p class='cookie-notice'>c<p>y</div>", ["x", "y"]),
         ("<ul><li class=ad>buy<li>x<li><a href=/>Home</a></ul><p hidden>h", ["x"]),
+        ("<article class=tag-ads><h2 id=ads>Ads</h2><pre><i class=comment>#</i>", ["Ads", "#"]),
         ("</div></p>x<div class='cut", ["x"]),
         ("x<script>never closed", ["x"]),
     ],
