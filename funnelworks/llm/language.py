@@ -120,8 +120,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
     """Add `lang_pred` and its `score` from 0 to 1, judged by the whole text and nothing else.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows
-    no language. A tie goes to the language with more examples. Each row is judged on its own,
-    whatever its other columns hold; columns of these two names are replaced.
+    no language. A tie goes to the language with more examples. An empty table gives no rows. Each
+    row is judged on its own, whatever its other columns hold; columns of these two names are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -135,7 +136,12 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
 def keep_known_languages(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.3, text_column: str = "text"
 ) -> DataFrame:
-    """The documents, unchanged, that are in one of the model's languages with `min_score`."""
+    """The documents, unchanged, that are in one of the model's languages with `min_score`.
+
+    A model without languages can judge nothing, so it rejects only texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(rf"{text_of(text_column)} RLIKE r'\p{{L}}'")
     judged = with_language(project(docs, doc="struct(*)", text=text_of(text_column)), model)
     accepted = f"lang_pred <> {literal(UNDETERMINED)} AND score >= {literal(min_score)}"
     return judged.where(accepted).select("doc.*")

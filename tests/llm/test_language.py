@@ -73,10 +73,11 @@ def test_filtering_keeps_repeated_rows_and_clashing_columns(spark, model):
     assert dict(language.with_language(docs, model).dtypes)["score"] == "double"
 
 
-def test_without_labels_everything_is_undetermined(spark):
-    docs = frame(spark, [("some words", None)], "text STRING, lang STRING")
-    judged = language.with_language(docs, language.fit_language_model(docs))
-    assert judged.collect() == [("some words", None, "und", 0.0)]
+def test_without_labels_everything_is_undetermined_and_no_prose_is_rejected(spark):
+    docs = frame(spark, [("some words", None), ("404", None)], "text STRING, lang STRING")
+    blank = language.fit_language_model(docs)
+    assert [row[2:] for row in language.with_language(docs, blank).collect()] == [("und", 0.0)] * 2
+    assert language.keep_known_languages(docs, blank).collect() == [("some words", None)]
 
 
 def test_a_column_of_arbitrary_values_is_no_label(spark):
