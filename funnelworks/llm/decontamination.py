@@ -47,7 +47,8 @@ def with_benchmark_matches(
     whose windows occur. Case of A-Z and ASCII punctuation are ignored.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
-    listed. Repeated items change nothing, and repeated documents each get their result.
+    listed. Repeated items change nothing, and repeated documents each get their result. Texts of
+    any length are read whole, and an empty table gives no rows. An empty benchmark hits nothing.
 
     A benchmark of more than `shard_bytes` is dealt into shards of about that size, with one pass
     over the documents for each, so that no machine holds more than one shard.

@@ -81,7 +81,8 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths, or a row with a null id, whose component is null. Rows of
-    one id are one vector, the least of theirs, and each is returned. Other columns are ignored.
+    one id are one vector, the least of theirs, and each is returned. Other columns are ignored. An
+    empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")

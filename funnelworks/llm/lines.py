@@ -39,7 +39,8 @@ def remove_widespread_lines(
 
     Every row is returned, repeated ones too. A null text stays null and has no lines; a text that
     loses all its lines is empty. A null site adds to no line's spread, but its documents are
-    cleaned like the others. A null id is never the first.
+    cleaned like the others. A null id is never the first. Texts of any length are read whole, and
+    an empty table gives no rows.
     """
     text = f"CAST({identifier(text_column)} AS STRING)"
     split = f"split({text}, {_LINE_BREAK})"

@@ -38,8 +38,9 @@ def main_texts(
 
     Without `trust_markup`, differencing alone decides. Pages of one host with the same lines count
     as one page, so copies never erase each other. A page without a host or a neighbor loses only
-    what its markup declares as furniture. Null or empty HTML gives an empty text. Every row is
-    returned, whether its id is null or repeated. Other columns are ignored.
+    what its markup declares as furniture. Null or empty HTML gives an empty text. Pages of any
+    length are read whole, equal paths are ordered by content, and an empty table gives no rows.
+    Every row is returned, whether its id is null or repeated. Other columns are ignored.
     """
 
     def parse(htmls: pa.Array) -> Columns:

@@ -74,8 +74,8 @@ def personal_data_spans(
     is marked wherever it occurs, unless it overlaps a base span. `rounds` is the number of steps
     that trust may travel from a seed, which limits drift.
 
-    Null and empty texts have no spans. Every row is returned, whether its id is null or repeated.
-    Other columns are ignored.
+    Null and empty texts have no spans. Texts of any length are read whole, and an empty table gives
+    no rows. Every row is returned, whether its id is null or repeated. Other columns are ignored.
     """
     text = text_of(text_column)
     texts = project(docs, doc=row_key(id_column, text), text=text)

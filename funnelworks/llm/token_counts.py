@@ -37,8 +37,9 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text_column: str = "
     """Add each text's UTF-8 size as `n_bytes` and its number of tokens as `n_tokens`.
 
     A `.model` file is read by sentencepiece and any other by tokenizers. No special tokens are
-    added, and nothing is truncated or padded. Null and empty texts have 0 of both. Each row is
-    counted on its own, whatever its other columns hold; columns of these two names are replaced.
+    added, and nothing is truncated or padded. Null and empty texts have 0 of both. Texts of any
+    length are read whole, and an empty table gives no rows. Each row is counted on its own,
+    whatever its other columns hold; columns of these two names are replaced.
     """
 
     def count(texts: pa.Array) -> Columns:

@@ -69,9 +69,10 @@ def with_url_verdicts(
     a word. The highest priority wins, then the longest rule, then `block`. If no rule fits, `rule`
     and `priority` are null and the verdict is `default`.
 
-    A URL that is null or lacks `://` has an empty host and path. Every row is returned, repeated
-    ones too, and columns of these five names are replaced. A rule's null host is `*`, its null path
-    is empty and its null priority is 0; without a verdict it is ignored.
+    A URL that is null or lacks `://` has an empty host and path. URLs of any length are read whole,
+    and an empty table gives no rows. Every row is returned, repeated ones too, and columns of these
+    five names are replaced. A rule's null host is `*`, its null path is empty and its null priority
+    is 0; without a verdict it is ignored.
     """
     url, key, winner = text_of(url_column), spare_name(pages, "_row"), spare_name(pages, "_winner")
     parts = {key: row_key(id_column, url), "host": host_of(url), "path": path_of(url)}
