@@ -26,6 +26,8 @@ from funnelworks.sources.store import Store
 # The files of the opportunity fact once more, with their start month as a partition column.
 FACT_BY_MONTH = "fact_opportunity_by_month"
 
+_ALL_FILES_BELOW = "OPTIONS (recursiveFileLookup true)"
+
 _STEP_COUNTS = {
     "opp_created": "count(*)",
     "demos_set": f"count_if({DEMO_SET})",
@@ -68,17 +70,22 @@ def load_catalog(model: Model, store: Store, namespace: str, period: Period) ->
             raise ValueError(f"{namespace}.{listed.name} is a managed table of another job")
     build_tables(model, store)
 
-    def register(name: str, table: str, layout: str) -> None:
-        spark.sql(f"DROP TABLE IF EXISTS {space}.{name}")
+    def register(name: str, table: str, partitioned: bool = False) -> None:
+        # A table gets its name only once it has its partitions, so that nobody finds it empty.
+        draft = f"{space}.{name}_{uuid4().hex}"
+        layout = f"PARTITIONED BY ({PART} DATE)" if partitioned else _ALL_FILES_BELOW
         spark.sql(
-            f"CREATE TABLE {space}.{name} ({store.read(table).schema.toDDL()}) USING parquet "
-            f"{layout} LOCATION {literal(store.folder.path(store.only_folder(table)))}"
+            f"CREATE TABLE {draft} ({store.read(table).schema.toDDL()}) USING parquet {layout} "
+            f"LOCATION {literal(store.folder.path(store.only_folder(table)))}"
         )
+        if partitioned:
+            spark.catalog.recoverPartitions(draft)
+        spark.sql(f"DROP TABLE IF EXISTS {space}.{name}")
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {space}.{name}")
 
     for table in TABLES:
-        register(table, table, "OPTIONS (recursiveFileLookup true)")
-    register(FACT_BY_MONTH, "fact_opportunity", f"PARTITIONED BY ({PART} DATE)")
-    spark.catalog.recoverPartitions(f"{space}.{FACT_BY_MONTH}")
+        register(table, table)
+    register(FACT_BY_MONTH, "fact_opportunity", partitioned=True)
     for view, query in _view_queries(replace(model, warehouse=store), space, period).items():
         spark.sql(f"CREATE OR REPLACE VIEW {space}.{view} AS {query}")
 
