@@ -6,7 +6,7 @@ the `opportunity_id` that it converted to; pairs may repeat and either may be nu
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.functions.keywords import CHANNEL_RULES, OTHER, Rules, keyword_group
+from funnelworks.functions.keywords import CHANNEL_RULES, OTHER, Rules
 from funnelworks.functions.lifecycle import WON
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal
@@ -21,6 +21,7 @@ from funnelworks.operators.frames import (
 )
 from funnelworks.operators.markov import solve_chain
 from funnelworks.operators.ranking import with_rank_by_count
+from funnelworks.operators.rules import classify_by_keywords
 from funnelworks.operators.sequences import cut_into_slices, scan
 from funnelworks.operators.skew import HotKeys, hot_keys, spread_join
 from funnelworks.plans.model import Source, open_model
@@ -37,8 +38,8 @@ def marketing_touches(touches: DataFrame, rules: Rules = CHANNEL_RULES) -> DataF
     """Each touch with a source and a lead once, with its `channel_group`."""
     sourced = touches.where("lead_id IS NOT NULL AND source_text IS NOT NULL")
     labelled = derive(sourced, source_text=label("source_text"))
-    channel_group = keyword_group("source_text", rules)
-    return project(labelled, "lead_id", *_ORDER, channel_group=channel_group).distinct()
+    grouped = classify_by_keywords(labelled, "source_text", rules, "channel_group")
+    return grouped.select("lead_id", *_ORDER, "channel_group").distinct()
 
 
 def credit_wins(

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.functions.keywords import keyword_group
 from funnelworks.functions.lifecycle import CYCLE_DAYS, LOST, WON
 from funnelworks.functions.parsing import label
 from funnelworks.operators import economics, periods, staging
 from funnelworks.operators.economics import MONEY_TOTAL
 from funnelworks.operators.frames import derive, project, stack, summarize
+from funnelworks.operators.rules import with_channel_group
 from funnelworks.plans.model import Model, Source, open_model
 from funnelworks.settings import DealValue
 
@@ -135,12 +135,13 @@ def channel_cac(spark: SparkSession, source: Source) -> DataFrame:
     Untagged spend meets the deals without a source in the null group.
     """
     model = open_model(spark, source)
-    costs = project(
+    lines = project(
         staging.parse_sheet(model.raw("expenses_by_channel"), ["amount"]),
         "month",
-        channel_group=keyword_group(label("source_text"), model.channel_rules),
+        source_channel=label("source_text"),
         spend="coalesce(amount, 0)",
     )
+    costs = with_channel_group(lines, model.channel_rules).drop("source_channel")
     return cost_and_value(_deals(model), costs, "channel_group")
 
 
