@@ -67,12 +67,23 @@ def decode(docs: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> D
     """
 
     def concatenated(ids: pa.Array) -> Columns:
-        return [_concatenate(ids, *_vocabulary(ranks_path))]
+        return [_concatenate(ids, ranks_path)]
 
     ids = f"coalesce(CAST({identifier(ids_column)} AS ARRAY<INT>), array())"
     return with_computed(docs, ids, concatenated, "decoded BINARY", _DECODER_BATCH_BYTES)
 
 
+def round_trip(docs: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode`, without the ids travelling to Python a second time."""
+
+    def both(texts: pa.Array) -> Columns:
+        ids = _encoder(ranks_path, SPLIT_PATTERN).encode_batch(texts)
+        parts = byte_batches(ids, _DECODER_BATCH_BYTES)
+        return ids, pa.concat_arrays([_concatenate(part, ranks_path) for part in parts])
+
+    return with_computed(docs, text_of(text_column), both, "token_ids ARRAY<INT>, decoded BINARY")
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a `.tiktoken` file with their ranks, which are also their ids."""
     with open(path, "rb") as lines:
@@ -154,8 +165,9 @@ class TreeEncoder:
         return pa.concat_arrays([pa.array(map(self.encode, batch), id_lists) for batch in batches])
 
 
-def _concatenate(id_lists: pa.Array, known_ids: pa.Array, tokens: pa.Array) -> pa.Array:
+def _concatenate(id_lists: pa.Array, ranks_path: str) -> pa.Array:
     """Decode all lists together, concatenating neighbors one level of the tree at a time."""
+    known_ids, tokens = _vocabulary(ranks_path)
     nodes = tokens.take(pc.index_in(id_lists.flatten(), known_ids))
     widths = pc.list_value_length(id_lists).to_numpy()
     while (widths != 1).any():

@@ -73,16 +73,13 @@ def texts_without_boilerplate(spark: SparkSession, corpus: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, corpus: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
     ranks = vocabulary_path(TRAINING_RANKS, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, corpus, "documents"), ranks)
-    digested = project(
-        encoded,
+    return project(
+        bpe.round_trip(read_table(spark, corpus, "documents"), ranks),
         "doc_id",
-        "token_ids",
         n_tokens="bigint(size(token_ids))",
         ids_sha256="sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256)",
+        decoded_sha256="sha2(decoded, 256)",
     )
-    decoded = bpe.decode(digested, ranks)
-    return project(decoded, "doc_id", "n_tokens", "ids_sha256", decoded_sha256="sha2(decoded, 256)")
 
 
 def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
