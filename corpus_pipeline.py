@@ -45,10 +45,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    ranks = vocabulary_path(TRAINING_RANKS)
-    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS), ranks)
     return project(
-        bpe.decode(encoded, ranks),
+        bpe.round_trip(docs.select(*DOCUMENT_COLUMNS), vocabulary_path(TRAINING_RANKS)),
         "doc_id",
         "lang",
         "source",
