@@ -138,7 +138,8 @@ def removal_effects(
     Spark reduces all journeys to a Markov chain over the channel groups. That chain has at most
     one row per pair of groups, whatever the number of touches, and is solved directly.
     """
-    steps = marketing_touches(touches, rules)
+    # Rules that can be listed are few, which is what bounds the chain.
+    steps = marketing_touches(touches, tuple(rules))
     hot = hot_keys(touches, "lead_id") if hot_leads is None else hot_leads
     moves = journey_moves(steps, links, hot).collect()
     groups = {origin for origin, _, _ in moves} - {_START}
