@@ -1,8 +1,9 @@
 """From raw documents to token ids for training: filter, clean, deduplicate and encode.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns of
-`documents`. Rows that repeat an id are kept or dropped together by the near-duplicate stage, and
-are treated one by one in the others.
+Each stage takes the documents that the one before it kept, and all but the last return the columns
+of `documents`. In every stage, texts are read whole, other columns are dropped whatever their
+names, and an empty table gives no rows. Repeated rows share their fate, and where one of several
+documents stays, it is the one with the smallest id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,30 +22,45 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the labelled languages."""
+    """Drop texts that are null, have no letter, or are in none of the labelled languages.
+
+    A document without a label teaches nothing, and is judged like the others.
+    """
     model = fit_language_model(docs.where(f"NOT {HELD_OUT}"))
     return keep_known_languages(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that many sources have to its first document, and drop those this empties."""
+    """Leave a line that many sources have to its first document, and drop those this empties.
+
+    `n_chars` is counted anew. A null source is no source, and null or empty texts stay as they are.
+    """
     cleaned = remove_widespread_lines(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
     kept = cleaned.where(r"n_removed = 0 OR text RLIKE r'\S'")
     return derive(kept, n_chars="bigint(length(text))").select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that five-word shingles link at 0.8 or more."""
+    """Keep the first document of each group that five-word shingles link at 0.8 or more.
+
+    Documents with a null id, or a null or blank text, are in no group and stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole short one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole short one.
+
+    Null and empty texts hold nothing and stay.
+    """
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether decoding them gives its text back."""
+    """Each document's token ids, and whether decoding them gives its text back.
+
+    Null and empty texts have no ids.
+    """
     return project(
         bpe.round_trip(docs.select(*DOCUMENT_COLUMNS), vocabulary_path(TRAINING_RANKS)),
         "doc_id",
