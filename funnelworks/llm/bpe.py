@@ -50,8 +50,9 @@ def encode(
 ) -> DataFrame:
     """Add each text's `token_ids` by the ranks of a `.tiktoken` file, without special tokens.
 
-    Each match of `pattern` is encoded separately. Null and empty texts give no ids. Each row is
-    encoded on its own, whatever its other columns hold; a column of that name is replaced.
+    Each match of `pattern` is encoded separately. Null and empty texts give no ids. Texts of any
+    length are read whole, and an empty table gives no rows. Each row is encoded on its own,
+    whatever its other columns hold; a column of that name is replaced.
     """
 
     def token_ids(texts: pa.Array) -> Columns:
