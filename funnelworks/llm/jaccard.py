@@ -80,6 +80,7 @@ def near_duplicate_groups(
     copies = materialize(copies.where("id <> original"))
     distinct = lookup(linkable, copies.drop("original"), ["id", "fingerprint"], "left_anti")
     seats = materialize(_seats(_blocks(distinct), linkable, likeness, chunk_rows))
+    seats = materialize(_without_nested_blocks(seats))
 
     def links_in(tiles: DataFrame) -> DataFrame:
         return _verified_links(materialize(_screened(tiles, linkable, likeness)), texts, likeness)
@@ -226,10 +227,21 @@ def _seats(blocks: DataFrame, signed: DataFrame, likeness: Likeness, chunk_rows:
         crowds.where(f"members > 1 AND {band('smallest')} = band"),
         capacity=f"greatest(2, least({chunk_rows}, shiftright({_CHUNK_SHINGLES}L, band)))",
     )
-    crowds = project(crowds, "block", "band", "capacity", chunks="ceil(members / capacity)")
+    crowds = derive(crowds.drop("smallest"), chunks="ceil(members / capacity)")
     return lookup(banded, materialize(crowds), ["block", "band"])
 
 
+def _without_nested_blocks(seats: DataFrame) -> DataFrame:
+    """Drop each block whose documents all have the same other block as their largest.
+
+    Every near copy lacks a few of its group's keys, so a group forms many such blocks.
+    """
+    ranked = derive(seats, home="(max(struct(members, block)) OVER (PARTITION BY id, band)).block")
+    blocks = summarize(ranked, "block", "band", low="min(home)", high="max(home)")
+    nested = blocks.where("low = high AND low <> block").select("block", "band")
+    return lookup(seats.drop("members"), materialize(nested), ["block", "band"], "left_anti")
+
+
 def _diagonal_tiles(seats: DataFrame) -> DataFrame:
     """Each chunk against itself, which is all there is to do for a band of one chunk.
 
