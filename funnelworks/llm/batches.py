@@ -1,6 +1,7 @@
 """Running Arrow code inside Spark tasks, on batches of a bounded size."""
 
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from funnelworks.llm.joins import spare_name
 from funnelworks.operators.frames import derive
+from funnelworks.session import runs_locally
 from funnelworks.sources.files import Folder
 from funnelworks.sources.scratch import scratch_path
 
@@ -28,7 +30,7 @@ Columns = Sequence[Sequence | np.ndarray | pa.Array]
 BATCH_BYTES = 8 * 1024**2
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_LIBRARY = Path(__file__).parents[1]
+_LIBRARY = Path(__file__).absolute().parents[1]
 _supplied_contexts = WeakSet()
 _supplying = Lock()
 
@@ -140,13 +142,21 @@ def _prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(BATCH_BYTES))
     with _supplying:
         # A library that is not a folder came as an archive, which Spark has distributed already.
-        if spark.sparkContext in _supplied_contexts or not _LIBRARY.is_dir():
-            return
-        contents = io.BytesIO()
-        with zipfile.ZipFile(contents, "w") as archive:
-            for path in _LIBRARY.rglob("*.py"):
-                archive.writestr(path.relative_to(_LIBRARY.parent).as_posix(), path.read_bytes())
-        shared, name = Folder(spark, scratch_path(spark)), f"{_LIBRARY.name}-{uuid4().hex}.zip"
-        shared.publish_bytes(name, contents.getvalue())
-        spark.sparkContext.addPyFile(shared.path(name))
-        _supplied_contexts.add(spark.sparkContext)
+        if spark.sparkContext not in _supplied_contexts and _LIBRARY.is_dir():
+            _supply_library(spark)
+            _supplied_contexts.add(spark.sparkContext)
+
+
+def _supply_library(spark: SparkSession) -> None:
+    context = spark.sparkContext
+    if runs_locally(spark):
+        folders = (str(_LIBRARY.parent), context.environment.get("PYTHONPATH"))
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+        return
+    contents = io.BytesIO()
+    with zipfile.ZipFile(contents, "w") as archive:
+        for path in _LIBRARY.rglob("*.py"):
+            archive.writestr(path.relative_to(_LIBRARY.parent).as_posix(), path.read_bytes())
+    shared, name = Folder(spark, scratch_path(spark)), f"{_LIBRARY.name}-{uuid4().hex}.zip"
+    shared.publish_bytes(name, contents.getvalue())
+    context.addPyFile(shared.path(name))
