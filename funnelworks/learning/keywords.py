@@ -1,5 +1,7 @@
 """Proposing keyword rules for the texts that now fall into OTHER."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.keywords import OTHER, Rules
@@ -148,6 +150,7 @@ def suggest_keyword_rules(
     min_deals: int = 3,
     max_words: int = 5,
     priority: int = 1_000,
+    min_share: float = 0.005,
 ) -> DataFrame:
     """Propose rules for the misspelled, foreign and free-form texts that no keyword matches.
 
@@ -155,6 +158,8 @@ def suggest_keyword_rules(
     added to the rule table as they are: the id is a hash of the keyword, and `priority` should lie
     behind that of the existing rules. Rules for new groups come one later still. The other columns
     say what a rule is based on, and how many texts and opportunities it would take out of OTHER.
+
+    A new group needs `min_deals` deals, and at least `min_share` of all the unmapped ones.
     """
     model = open_model(spark, source)
     usage = stack(
@@ -166,6 +171,8 @@ def suggest_keyword_rules(
     unmapped = f"group_name = {literal(OTHER)}"
     texts = materialize(project(usage, "rule_set", "text_key", "opportunities", unmapped=unmapped))
     rules_by_set = {name: rules for name, (_, rules) in rule_sets(model).items()}
+    unmapped_deals = summarize(texts.where("unmapped"), **totals("opportunities")).first()[0]
+    min_deals = max(min_deals, math.ceil(min_share * unmapped_deals))
     proposals = propose_rules(texts, rules_by_set, min_deals, max_words).selectExpr(
         "shiftrightunsigned(xxhash64(rule_set, keyword), 1) AS rule_id",
         "rule_set",

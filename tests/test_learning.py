@@ -177,6 +177,14 @@ def test_a_proposed_rule_regroups_the_warehouse_once_it_is_in_the_rule_table(spa
     assert dict(funnel.collect()) == {"SEARCH": 1, "OTHER": 3}
 
 
+def test_a_new_group_must_matter_among_the_unmapped_deals(spark, tmp_path):
+    sources = ["Trade Show"] * 27 + ["Rusty Spoon"] * 3
+    rows = [deal(f"O{n}", source=text) for n, text in enumerate(sources)]
+    source = write_source(tmp_path, opportunities=rows)
+    proposed = keywords.suggest_keyword_rules(spark, source, min_share=0.2)
+    assert [row.keyword for row in proposed.collect()] == ["TRADE SHOW"]
+
+
 def test_the_phrases_of_a_text_grow_in_step_with_it_and_include_all_of_it(spark):
     text = " ".join(map("".join, product("ABCDEFGHIJKLMN", repeat=3)))
     rows = keywords.phrases(frame(spark, [(text,)], "text_key STRING"), max_words=2).collect()
