@@ -58,12 +58,16 @@ class FolderSource:
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of arriving Parquet files, checked first if there are any."""
-        if self._folder.has_data(file_name(table)):
+        if self.has_arrived(table):
             self.read(table)
         # The file source takes a folder or a glob. Braces make a glob that fits a single file too.
         files = self._folder.path(f"{{{file_name(table)}}}")
         return _stream_reader(self._spark).schema(RAW_SCHEMAS[table]).parquet(files)
 
+    def has_arrived(self, table: str) -> bool:
+        """Whether the table can be read yet. A stream may start on a folder without files."""
+        return self._folder.has_data(file_name(table))
+
     def stamp(self, table: str) -> str:
         """Text that changes when the table is replaced or gains files."""
         return self._folder.stamp(self._locate(table))
@@ -93,6 +97,9 @@ class CatalogSource:
     def stream(self, table: str) -> DataFrame:
         return _as_declared(table, _stream_reader(self._spark).table(f"{self._namespace}.{table}"))
 
+    def has_arrived(self, table: str) -> bool:
+        return True
+
     def stamp(self, table: str) -> str:
         """A digest of the rows, since not every kind of catalog table has files to tell by."""
         digest = "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(20)))"

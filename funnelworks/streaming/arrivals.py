@@ -56,5 +56,7 @@ class Arrivals:
         """
         folder, record = self.store.folder, f"{self.table}/hot_keys/{raw_table}.{column}.json"
         if not folder.names(record):
-            folder.publish_text(record, json.dumps(list(self.model.hot(raw_table, column).items())))
+            arrived = self.model.extracts.has_arrived(raw_table)
+            hot = self.model.hot(raw_table, column) if arrived else {}
+            folder.publish_text(record, json.dumps(list(hot.items())))
         return dict(json.loads(folder.read_text(record)))
