@@ -15,7 +15,6 @@ from funnelworks.plans.views import VIEWS, publish_view, publish_views
 from funnelworks.quality.checks import qa_report
 from funnelworks.quality.dates import require_readable_dates
 from funnelworks.settings import REPORTING_PERIOD, Period
-from funnelworks.sources.extracts import read_raw
 from funnelworks.sources.schemas import EXTRACTS
 from funnelworks.sources.store import Store
 
@@ -87,7 +86,7 @@ def refresh_with_rule_table(
     The table is `keyword_rules`, of the source or of the source `rules_from`. Returns, for each
     relation that shows groups and each group in it, the rows and the main total as built.
     """
-    rules = read_raw(spark, rules_from, "keyword_rules") if rules_from else None
+    rules = Model(spark, rules_from).raw("keyword_rules") if rules_from else None
     model, store = open_model(spark, source).with_rule_table(rules), Store(spark, target)
     build_tables(model, store)
     _serve_and_check(model, store, period)
