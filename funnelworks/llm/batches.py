@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -24,10 +25,12 @@ from funnelworks.session import runs_locally
 from funnelworks.sources.files import Folder
 from funnelworks.sources.scratch import scratch_path
 
+Built = TypeVar("Built")
+
 # One sequence of values per result column.
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
-BATCH_BYTES = 8 * 1024**2
+BATCH_BYTES = 4 * 1024**2
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY = Path(__file__).absolute().parents[1]
@@ -51,6 +54,7 @@ def with_computed(
     schema = to_arrow_schema(declared)
 
     def computed(values: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         parts = byte_batches(values, batch_bytes)
         return pa.concat_arrays([_batch(compute(part), schema).to_struct_array() for part in parts])
 
@@ -68,6 +72,7 @@ def map_partitions(
     schema = to_arrow_schema(declared)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         return (_batch(result, schema) for result in compute(batches) if len(result[0]))
 
     return rows.mapInArrow(mapped, declared)
@@ -100,6 +105,21 @@ def map_groups(
     return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), each_group, columns)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """`build`, with its result kept by each Python worker until that turns to another job.
+
+    The result lives in an empty broadcast, which a worker forgets when a task has no use for it.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def built() -> Built:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return built
+
+
 def byte_batches(values: pa.Array, batch_bytes: int) -> list[pa.Array]:
     """Consecutive slices of texts or id lists, each of about the same size, near `batch_bytes`."""
     if pa.types.is_list(values.type):

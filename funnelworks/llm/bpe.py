@@ -12,14 +12,14 @@ outside the window can change. If it does not, the window is doubled on that sid
 
 import base64
 import heapq
-from collections.abc import Mapping
-from functools import cache, lru_cache
+from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.sqltext import identifier
 from funnelworks.llm.batches import (
@@ -27,6 +27,7 @@ from funnelworks.llm.batches import (
     as_lists,
     byte_batches,
     offsets_of,
+    once_per_worker,
     ranges,
     with_computed,
 )
@@ -40,6 +41,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LEAF_BYTES = 4
 _REMEMBERED_BYTES = 16
 _REMEMBERED_RESULTS = 50_000
+_ENCODER_BATCH_BYTES = 2 * 1024**2
 _PYTHON_BATCH_BYTES = 256 * 1024
 _DECODER_BATCH_BYTES = 1024**2
 _DECODER_FAN_IN = 16
@@ -54,11 +56,13 @@ def encode(
     length are read whole, and an empty table gives no rows. Each row is encoded on its own,
     whatever its other columns hold; a column of that name is replaced.
     """
+    encoder = _encoder(docs.sparkSession, ranks_path, pattern)
 
     def token_ids(texts: pa.Array) -> Columns:
-        return [_encoder(ranks_path, pattern).encode_batch(texts)]
+        return [encoder().encode_batch(texts)]
 
-    return with_computed(docs, text_of(text_column), token_ids, "token_ids ARRAY<INT>")
+    column = "token_ids ARRAY<INT>"
+    return with_computed(docs, text_of(text_column), token_ids, column, _ENCODER_BATCH_BYTES)
 
 
 def decode(docs: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> DataFrame:
@@ -66,9 +70,10 @@ def decode(docs: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> D
 
     A null list counts as empty. A list with a null or unknown id gives null.
     """
+    vocabulary = _vocabulary(docs.sparkSession, ranks_path)
 
     def concatenated(ids: pa.Array) -> Columns:
-        return [_concatenate(ids, ranks_path)]
+        return [_concatenate(ids, *vocabulary())]
 
     ids = f"coalesce(CAST({identifier(ids_column)} AS ARRAY<INT>), array())"
     return with_computed(docs, ids, concatenated, "decoded BINARY", _DECODER_BATCH_BYTES)
@@ -76,13 +81,16 @@ def decode(docs: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> D
 
 def round_trip(docs: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
     """`encode` and then `decode`, without the ids travelling to Python a second time."""
+    encoder = _encoder(docs.sparkSession, ranks_path, SPLIT_PATTERN)
+    vocabulary = _vocabulary(docs.sparkSession, ranks_path)
 
     def both(texts: pa.Array) -> Columns:
-        ids = _encoder(ranks_path, SPLIT_PATTERN).encode_batch(texts)
+        ids = encoder().encode_batch(texts)
         parts = byte_batches(ids, _DECODER_BATCH_BYTES)
-        return ids, pa.concat_arrays([_concatenate(part, ranks_path) for part in parts])
+        return ids, pa.concat_arrays([_concatenate(part, *vocabulary()) for part in parts])
 
-    return with_computed(docs, text_of(text_column), both, "token_ids ARRAY<INT>, decoded BINARY")
+    columns = "token_ids ARRAY<INT>, decoded BINARY"
+    return with_computed(docs, text_of(text_column), both, columns, _ENCODER_BATCH_BYTES)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -166,9 +174,8 @@ class TreeEncoder:
         return pa.concat_arrays([pa.array(map(self.encode, batch), id_lists) for batch in batches])
 
 
-def _concatenate(id_lists: pa.Array, ranks_path: str) -> pa.Array:
+def _concatenate(id_lists: pa.Array, known_ids: pa.Array, tokens: pa.Array) -> pa.Array:
     """Decode all lists together, concatenating neighbors one level of the tree at a time."""
-    known_ids, tokens = _vocabulary(ranks_path)
     nodes = tokens.take(pc.index_in(id_lists.flatten(), known_ids))
     widths = pc.list_value_length(id_lists).to_numpy()
     while (widths != 1).any():
@@ -180,12 +187,13 @@ def _concatenate(id_lists: pa.Array, ranks_path: str) -> pa.Array:
     return nodes
 
 
-@cache
-def _encoder(ranks_path: str, pattern: str) -> TreeEncoder:
-    return TreeEncoder(read_ranks(ranks_path), pattern)
+def _encoder(spark: SparkSession, ranks_path: str, pattern: str) -> Callable[[], TreeEncoder]:
+    return once_per_worker(spark, lambda: TreeEncoder(read_ranks(ranks_path), pattern))
 
 
-@cache
-def _vocabulary(ranks_path: str) -> tuple[pa.Array, pa.Array]:
-    ranks = read_ranks(ranks_path)
-    return pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
+def _vocabulary(spark: SparkSession, ranks_path: str) -> Callable[[], tuple[pa.Array, pa.Array]]:
+    def ids_and_tokens() -> tuple[pa.Array, pa.Array]:
+        ranks = read_ranks(ranks_path)
+        return pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
+
+    return once_per_worker(spark, ids_and_tokens)

@@ -7,7 +7,6 @@ byte size, and only their lengths are kept and added up.
 
 import os
 from collections.abc import Callable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,13 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from funnelworks.llm.batches import Columns, byte_batches, offsets_of, with_computed
+from funnelworks.llm.batches import (
+    Columns,
+    byte_batches,
+    offsets_of,
+    once_per_worker,
+    with_computed,
+)
 from funnelworks.llm.texts import PieceMemory, decoded, split_before_words, text_of
 from funnelworks.operators.frames import derive
 
@@ -41,9 +46,10 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text_column: str = "
     length are read whole, and an empty table gives no rows. Each row is counted on its own,
     whatever its other columns hold; columns of these two names are replaced.
     """
+    counter = once_per_worker(docs.sparkSession, lambda: _load_counter(tokenizer_path))
 
     def count(texts: pa.Array) -> Columns:
-        return [_counter(tokenizer_path).count(texts)]
+        return [counter().count(texts)]
 
     text = text_of(text_column)
     sized = derive(docs, n_bytes=f"bigint(octet_length({text}))")
@@ -89,9 +95,7 @@ class TokenCounter:
         return pa.array(counts, pa.int32())
 
 
-@cache
-def _counter(path: str) -> TokenCounter:
-    """Loaded once per Python worker."""
+def _load_counter(path: str) -> TokenCounter:
     if path.endswith(".model"):
         model = SentencePieceProcessor(model_file=path)
         return TokenCounter(lambda texts: list(map(len, model.encode(texts, num_threads=1))))
