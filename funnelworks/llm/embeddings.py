@@ -3,10 +3,11 @@
 1. Equal vectors are reduced to one. Each of the rest joins several cluster cells, so cells overlap.
    A cell that is too large for one task is dealt into shards.
 2. Each shard builds a graph, and the adjacency lists that a vector got in its shards are united.
+   Since cells overlap, the index holds only codes of one byte per component.
 3. Every vector searches that graph from medoids, within each of its cells. A task holds one tile:
    a shard, or two shards of one cell. A pair counts only in the first cell that has both.
-4. What the search found is verified in double precision. Tasks return counts and spanning links,
-   never the pairs themselves.
+4. Only vectors for which the search found something are fetched, and verified in double precision.
+   Tasks return counts and spanning links, never the pairs themselves.
 5. Recall is audited against brute force, and all is repeated more widely if it falls short.
 """
 
@@ -27,7 +28,9 @@ from funnelworks.llm.groups import roots, smallest_reachable
 from funnelworks.llm.joins import lookup
 from funnelworks.llm.vector_cells import (
     NO_CORE,
+    byte_rows,
     cell_shards,
+    coded_units,
     sample_of,
     shard_members,
     unit_rows,
@@ -39,9 +42,14 @@ from funnelworks.sources.scratch import materialize
 
 _ATTEMPTS = 4
 _AUDIT_BLOCK_ROWS = 2048
+_VERIFIED_BLOCK_ROWS = 512
 
-# The search goes on through nodes this far below the threshold. That covers the error of single
-# precision, and bridges between matches that are not adjacent.
+# Two hashes that together name a vector, and the columns that name a tile.
+_HASHES = {"hash": "xxhash64(vector)", "recheck": "xxhash64(1, vector)"}
+_TILE = ("cell", "length", "low", "high")
+
+# The search goes on through nodes this far below the threshold. That covers the rounding of the
+# codes, and bridges between matches that are not adjacent.
 _RANGE_MARGIN = 0.03
 
 
@@ -93,18 +101,17 @@ def embedding_groups(
         rows = derive(rows, vector="CAST(vector AS ARRAY<DOUBLE>)")
     finite = "forall(vector, value -> abs(value) < double('inf'))"
     usable = rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, value -> value <> 0)")
-    usable = summarize(usable, "id", vector="min(vector)")
-    usable = materialize(derive(usable, hash="xxhash64(vector)", recheck="xxhash64(1, vector)"))
-    equal = {"id": "min(id)", "copies": "count(*)", "vector": "min(vector)"}
-    vectors = materialize(summarize(usable, "hash", "recheck", **equal))
+    owners = _vector_of_each_id(usable)
+    equal = {"id": "min(id)", "copies": "count(id)", "vector": "min(vector)"}
+    vectors = summarize(stack(owners, project(usable, "vector", **_HASHES)), *_HASHES, **equal)
+    vectors = materialize(vectors.where("copies > 0"))
 
     found, recall = _audited_search(vectors.select(*equal), threshold, settings)
 
     partners = summarize(found, "id", partners="sum(partners)")
     originals = project(
         vectors.join(partners, "id", "left"),
-        "hash",
-        "recheck",
+        *_HASHES,
         original="id",
         n_links="copies - 1 + coalesce(partners, 0)",
     ).where("n_links > 0")
@@ -112,7 +119,7 @@ def embedding_groups(
     originals = lookup(
         originals, components.withColumnRenamed("id", "original"), ["original"], "left"
     )
-    linked = lookup(usable.drop("vector"), materialize(originals), ["hash", "recheck"])
+    linked = lookup(owners, materialize(originals), list(_HASHES))
     return project(
         rows.select("id").join(linked, "id", "left"),
         f"id AS {identifier(id_column)}",
@@ -122,6 +129,18 @@ def embedding_groups(
     )
 
 
+def _vector_of_each_id(usable: DataFrame) -> DataFrame:
+    """Each `id` with the hashes of its least vector. Only ids that have several move theirs."""
+    least = {name: f"min({sql})" for name, sql in _HASHES.items()}
+    several = " OR ".join(f"min({sql}) <> max({sql})" for sql in _HASHES.values())
+    owners = materialize(summarize(usable, "id", **least, several=several))
+    plain, torn = owners.where("NOT several").drop("several"), owners.where("several").select("id")
+    if torn.isEmpty():
+        return plain
+    chosen = summarize(lookup(usable, torn, ["id"], "left_semi"), "id", vector="min(vector)")
+    return stack(plain, materialize(project(chosen, "id", **_HASHES)))
+
+
 def _audited_search(
     vectors: DataFrame, threshold: float, settings: GraphSettings
 ) -> tuple[DataFrame, float]:
@@ -142,10 +161,11 @@ def _audited_search(
 def _findings(vectors: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Build and search the index. The partners within a core need no search, and are added."""
     sizes = settings.overlap, settings.shard_rows, settings.sample_values
-    placed = materialize(with_cells(vectors, threshold, *sizes))
+    placed = materialize(with_cells(vectors, threshold, *sizes).drop("vector"))
     shards = materialize(cell_shards(placed, settings.shard_rows))
     graph = _united_graph(shard_members(placed, shards), settings)
-    indexed = materialize(placed.join(graph, "id"))
+    indexed = materialize(placed.drop("copies").join(graph, "id"))
+    contenders = materialize(_search(shard_members(indexed, shards), threshold, settings))
 
     in_cores = placed.where(f"core <> {NO_CORE}").select("core", "id", "copies")
     cores = summarize(in_cores, "core", vectors="count(*)", total="sum(copies)", root="min(id)")
@@ -156,7 +176,7 @@ def _findings(vectors: DataFrame, threshold: float, settings: GraphSettings) ->
         partners="total - copies",
         distinct_partners="vectors - 1",
     )
-    return stack(_search(shard_members(indexed, shards), threshold, settings), by_geometry)
+    return stack(_verified(contenders, vectors, threshold), by_geometry)
 
 
 def _true_partner_counts(vectors: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
@@ -187,29 +207,30 @@ def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
 
     def build(shard: pa.RecordBatch) -> Columns:
         shard = shard.sort_by("id")
-        ids, units = shard["id"].to_numpy(), unit_rows(shard["vector"]).astype(np.float32)
+        ids, units = shard["id"].to_numpy(), coded_units(shard["code"])
         offsets, targets = pruned_graph.pruned_edges(units, settings.degree, settings.alpha)
         return ids, as_lists(offsets, ids[targets])
 
     keys = ["cell", "length", "shard"]
-    shards = members.select(*keys, "id", "vector")
+    shards = members.select(*keys, "id", "code")
     lists = map_groups(shards, keys, build, "id BIGINT, neighbors ARRAY<BIGINT>")
     return summarize(lists, "id", neighbors="array_distinct(flatten(collect_list(neighbors)))")
 
 
 def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Per tile and linked vector: its partners with and without copies, and its group's `root`."""
+    """The vectors of each tile that may have a partner there, with a bit for each of the others.
+
+    The bits of `candidates` stand for the tile's returned vectors in the order of their ids.
+    """
 
     def search(tile: pa.RecordBatch) -> Columns:
         tile = tile.sort_by("id")
-        ids, shards, copies = (tile[name].to_numpy() for name in ("id", "shard", "copies"))
-        exact = unit_rows(tile["vector"])
-        units = exact.astype(np.float32)
+        units, shards = coded_units(tile["code"]), tile["shard"].to_numpy()
         sources = pc.list_parent_indices(tile["neighbors"]).to_numpy()
         targets = pc.index_in(tile["neighbors"].flatten(), tile["id"]).fill_null(-1).to_numpy()
         local = pruned_graph.Graph(units, sources[targets >= 0], targets[targets >= 0])
 
-        linked = np.zeros((len(ids), len(ids)), bool)
+        near = np.zeros((len(tile), len(tile)), bool)
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         for asking, asked in {(low, high), (high, low)}:
             queries, goals = np.flatnonzero(shards == asking), np.flatnonzero(shards == asked)
@@ -218,24 +239,43 @@ def _search(members: DataFrame, threshold: float, settings: GraphSettings) -> Da
                 found = local.within_range(
                     queries, entries, threshold - _RANGE_MARGIN, settings.beam
                 )
-                linked[queries] = found & (shards == asked)
-        np.fill_diagonal(linked, False)
-        claimants = np.flatnonzero(linked.any(axis=1))
-        for block in np.array_split(claimants, 1 + len(claimants) // 512):
+                near[queries] = found & (shards == asked)
+
+        a, b = _first_met_here(tile, *np.nonzero(np.triu(near | near.T, 1)))
+        kept = np.zeros(len(tile), bool)
+        kept[a] = kept[b] = True
+        places = np.cumsum(kept) - 1
+        pairs = np.zeros((kept.sum(), kept.sum()), bool)
+        pairs[places[a], places[b]] = True
+        candidates = [row.tobytes() for row in np.packbits(pairs, axis=1)]
+        return [*(tile[name].to_numpy()[kept] for name in (*_TILE, "id")), candidates]
+
+    visits = derive(members, other="explode(meets)")
+    tiles = derive(visits, low="least(shard, other)", high="greatest(shard, other)")
+    columns = "cell BIGINT, length INT, low BIGINT, high BIGINT, id BIGINT, candidates BINARY"
+    return map_groups(tiles.drop("other", "meets", "core"), _TILE, search, columns)
+
+
+def _verified(contenders: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Per tile and linked vector: its partners with and without copies, and its group's `root`."""
+
+    def verify(tile: pa.RecordBatch) -> Columns:
+        tile = tile.sort_by("id")
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        exact = unit_rows(tile["vector"])
+        linked = np.unpackbits(byte_rows(tile["candidates"]), axis=1, count=len(ids)).view(bool)
+        for start in range(0, len(ids), _VERIFIED_BLOCK_ROWS):
+            block = slice(start, start + _VERIFIED_BLOCK_ROWS)
             linked[block] &= exact[block] @ exact.T >= threshold
 
-        a, b = _first_met_here(tile, *np.nonzero(np.triu(linked | linked.T)))
+        a, b = np.nonzero(linked)
         ends, others = np.concatenate([a, b]), np.concatenate([b, a])
         distinct = np.bincount(ends, minlength=len(ids))
         partners = np.bincount(ends, copies[others], len(ids)).astype(np.int64)
         return [own[distinct > 0] for own in (ids, partners, distinct, ids[roots(len(ids), a, b)])]
 
-    visits = derive(members, other="explode(meets)")
-    tiles = derive(visits, low="least(shard, other)", high="greatest(shard, other)")
     columns = "id BIGINT, partners BIGINT, distinct_partners BIGINT, root BIGINT"
-    return map_groups(
-        tiles.drop("other", "meets", "core"), ["cell", "length", "low", "high"], search, columns
-    )
+    return map_groups(lookup(vectors, contenders, ["id"]), _TILE, verify, columns)
 
 
 def _first_met_here(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> Columns:

@@ -40,7 +40,7 @@ class CellModel:
     overlap: int
 
     def place(self, vectors: pa.Array) -> Columns:
-        """Each vector's `overlap` nearest cells, and the number of its core, counted from 1."""
+        """Each vector's `overlap` nearest cells, its core's number from 1, and its code."""
         size, half = len(vectors), self.centers[0].shape[1]
         cells, totals = np.zeros((size, 1), np.int64), np.zeros((size, 1))
         for points, centers in zip(_halves(vectors, half), self.centers, strict=True):
@@ -51,19 +51,20 @@ class CellModel:
             totals = (totals[:, :, None] + scores[:, None, :]).reshape(size, -1)
         cells = np.take_along_axis(cells, best_columns(totals, self.overlap), 1)
 
-        cores = np.full(size, NO_CORE)
+        cores, codes = np.full(size, NO_CORE), np.empty(size, object)
         for positions, units in units_by_length(vectors):
+            codes[positions] = np.array(codes_of(units), object)
             for number, center in enumerate(self.cores, start=1):
                 if len(center) == units.shape[1]:
                     inside = (units @ center >= self.core_cosine) & (cores[positions] == NO_CORE)
                     cores[positions[inside]] = number
-        return as_lists(np.arange(0, cells.size + 1, cells.shape[1]), cells.ravel()), cores
+        return as_lists(np.arange(0, cells.size + 1, cells.shape[1]), cells.ravel()), cores, codes
 
 
 def with_cells(
     vectors: DataFrame, threshold: float, overlap: int, shard_rows: int, sample_values: int
 ) -> DataFrame:
-    """Add each vector's `cells` and `core`, by a model of at most `sample_values` numbers."""
+    """Add `cells`, `core` and `code`, by a model of at most `sample_values` numbers."""
     size, longest = summarize(vectors, size="count(*)", longest="max(size(vector))").first()
     half = math.ceil((longest or 1) / 2)
     sample = sample_of(vectors, max(1, sample_values // (2 * half)))["vector"].combine_chunks()
@@ -79,7 +80,7 @@ def with_cells(
     def place(batch: pa.Array) -> Columns:
         return shared.value.place(batch)
 
-    columns = "cells ARRAY<BIGINT>, core BIGINT"
+    columns = "cells ARRAY<BIGINT>, core BIGINT, code BINARY"
     return with_computed(vectors, "vector", place, columns, _ROUTING_BATCH_BYTES)
 
 
@@ -100,7 +101,7 @@ def shard_members(placed: DataFrame, shards: DataFrame) -> DataFrame:
     later = f"if({end} < cell_shards, sequence({end}, cell_shards - 1), array())"
     return derive(
         lookup(derive(placed, cell="explode(cells)"), shards, ["cell", "core"]),
-        length="size(vector)",
+        length="length(code)",
         shard="first_shard + pmod(xxhash64(cell, id), shards)",
         meets=f"if(core = {NO_CORE}, sequence(0L, cell_shards - 1), concat({earlier}, {later}))",
     ).drop("shards", "first_shard", "cell_shards")
@@ -119,6 +120,23 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def codes_of(units: np.ndarray) -> list[bytes]:
+    """Each vector's direction, rounded to one signed byte per component."""
+    steps = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True))
+    return [row.tobytes() for row in steps.astype(np.int8)]
+
+
+def byte_rows(values: pa.Array) -> np.ndarray:
+    """Binary values of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(len(values), -1)
+
+
+def coded_units(codes: pa.Array) -> np.ndarray:
+    """The unit vectors that codes of one length stand for, in single precision."""
+    matrix = byte_rows(codes).view(np.int8).astype(np.float32)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length that occurs: the positions of its vectors, and their `unit_rows`."""
     lengths = pc.list_value_length(vectors).to_numpy()

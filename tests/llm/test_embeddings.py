@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from funnelworks.llm import pruned_graph, vector_cells
@@ -45,7 +46,7 @@ def test_the_shards_of_a_dense_group_do_not_meet_each_other(spark):
     rows = np.vstack([loose, turned(dice, np.repeat(loose[:1], 3_000, axis=0), 0.99)]).tolist()
     vectors = frame(spark, list(enumerate(rows)), "id BIGINT, vector ARRAY<DOUBLE>")
     placed = vector_cells.with_cells(vectors, 0.9, overlap=1, shard_rows=100, sample_values=10**6)
-    in_one_cell = placed.selectExpr("id", "vector", "core", "array(0L) AS cells")
+    in_one_cell = placed.selectExpr("id", "code", "core", "array(0L) AS cells")
     members = vector_cells.shard_members(in_one_cell, vector_cells.cell_shards(in_one_cell, 100))
     visits = members.selectExpr("size(meets) AS tiles").groupBy("tiles").count()
     assert dict(visits.collect()) == {1: 3_001, 32: 99}
@@ -83,6 +84,28 @@ def test_odd_vectors_link_with_nothing(spark):
     )
 
 
+def test_the_exact_vector_decides_and_an_id_with_several_has_its_least(spark):
+    def at_cosine(cosine, side):
+        return [cosine, side * math.sqrt(1 - cosine**2)]
+
+    rows = [(1, [1.0, 0.0]), (2, at_cosine(0.9 + 1e-12, 1)), (3, at_cosine(0.9 - 1e-12, -1))]
+    rows += [(4, [1.0, 0.0]), (4, [-1.0, 0.0]), (4, [2.0, 0.0]), (5, [-3.0, 0.0])]
+    groups = embedding_groups(frame(spark, rows, COLUMNS)).drop("audited_recall")
+    expected = [(1, 1, 1), (2, 1, 1), (3, 0, 3), *[(4, 1, 4)] * 3, (5, 1, 4)]
+    assert_same_rows(groups.collect(), expected)
+
+
+@pytest.mark.parametrize("length", [2, 64, 1536])
+def test_codes_keep_cosines_well_within_the_margin_of_the_search(length):
+    dice = np.random.default_rng(4)
+    first = units(dice, 500, length)
+    a, b = (
+        vector_cells.coded_units(pa.array(vector_cells.codes_of(side)))
+        for side in (first, turned(dice, first, 0.9))
+    )
+    assert (a * b).sum(axis=1) == pytest.approx(0.9, abs=0.005)
+
+
 def test_pruning_drops_the_edges_that_a_nearer_neighbor_covers():
     angles = np.array([0.0, 0.1, 0.12, 0.14, -0.2])
     points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
