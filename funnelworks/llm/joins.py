@@ -16,18 +16,42 @@ _DEFAULT_BROADCAST_BYTES = 16 * 1024**2
 # What a number takes in a broadcast hash table, with its share of the table itself.
 _VALUE_BYTES = 16
 
+# A sieve has at most this many 64-bit words, which take 16 MB as a broadcast table. A key sets one
+# bit of its word for each of the 6-bit fields of its hash that start at these places.
+_SIEVE_WORDS = 1 << 19
+_SIEVE_FIELDS = (32, 40, 48)
+
 
 def lookup(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """`many.join(few, on, how)` for a right side that is stored, so that it can be measured.
 
     It is broadcast if it proves small. Otherwise both sides are shuffled, with the hot values of
-    the first join column spread over several tasks.
+    the first join column spread over several tasks. If only rows with a partner are wanted, a
+    sieve holds back most of the others before that shuffle.
     """
     if _fits_broadcast(few):
         return many.join(F.broadcast(few), list(on), how)
+    if how in ("inner", "left_semi"):
+        many = sieved(many, few, on)
     return spread_join(many, few, on, how)
 
 
+def sieved(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows of `many` that have a partner in `few`, and some that do not.
+
+    The sieve is a Bloom filter of a fixed size. Against a million keys it lets through under 1% of
+    the rows without a partner, and against ten million about a fifth.
+    """
+    typed = (f"try_cast({identifier(n)} AS {many.schema[n].dataType.simpleString()})" for n in on)
+    key = f"xxhash64({', '.join(typed)})"
+    word = f"({key} & {_SIEVE_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {at}) & 63))" for at in _SIEVE_FIELDS)
+    place, mask = spare_name(many, "_word"), spare_name(many, "_mask")
+    sieve = summarize(few, f"{word} AS {place}", **{mask: f"bit_or({bits})"})
+    passes = F.expr(f"{word} = {place} AND (({bits}) & ~{mask}) = 0")
+    return many.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def count_uses(occurrences: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Each value of `column` that the stored table `wanted` has too, with its number of `uses`.
 
