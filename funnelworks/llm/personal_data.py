@@ -61,6 +61,7 @@ def personal_data_spans(
     rounds: int = 4,
     id_column: str = "doc_id",
     text_column: str = "text",
+    known_identifiers: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: its id and its `spans` (start, end, kind, confidence), by start and then kind.
 
@@ -74,6 +75,10 @@ def personal_data_spans(
     is marked wherever it occurs, unless it overlaps a base span. `rounds` is the number of steps
     that trust may travel from a seed, which limits drift.
 
+    `known_identifiers` holds further seeds in its column `value`, such as customer numbers, for
+    kinds that have no checkable format. They are marked with confidence 1 wherever one stands as a
+    whole identifier, in any letter case. Null and repeated values change nothing.
+
     Null and empty texts have no spans. Texts of any length are read whole, and an empty table gives
     no rows. Every row is returned, whether its id is null or repeated. Other columns are ignored.
     """
@@ -81,7 +86,11 @@ def personal_data_spans(
     texts = project(docs, doc=row_key(id_column, text), text=text)
     mentions = materialize(_mentions(texts))
     edges = materialize(_pattern_graph(mentions, texts, min_confidence, min_support))
-    learned = _bootstrap(edges, min_confidence, min_support, rounds)
+    given = project(edges.where("false"), "instance")
+    if known_identifiers is not None:
+        hashed = project(known_identifiers, instance=_instance(text_of("value")))
+        given = materialize(hashed.distinct())
+    learned = _bootstrap(edges, derive(given, confidence="1D"), min_confidence, min_support, rounds)
 
     spans = stack(
         derive(mentions.where("seed"), confidence="1D"),
@@ -126,7 +135,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     worded = derive(kept, before=_words("before"), after=_words("after"))
     patterns = f"concat({phrases('before', -1, (-2, -1))}, {phrases('after', 1, (1, 2))})"
     kept_columns = ("doc", "kind", "start", "`end`", "seed")
-    return project(worded, *kept_columns, instance="xxhash64(lower(value))", patterns=patterns)
+    return project(worded, *kept_columns, instance=_instance("value"), patterns=patterns)
 
 
 def _matches(texts: DataFrame) -> DataFrame:
@@ -169,10 +178,11 @@ def _pattern_graph(
     return lookup(edges, promising, _PATTERN).select(*_PATTERN, "instance", "seed", "fill")
 
 
-def _bootstrap(edges: DataFrame, min_confidence: float, min_support: int, rounds: int) -> DataFrame:
-    """Each learned `instance` with the `confidence` of its most trusted pattern."""
-    learned = project(edges.where("false"), "instance", confidence="0D")
-    learned_count = 0
+def _bootstrap(
+    edges: DataFrame, given: DataFrame, min_confidence: float, min_support: int, rounds: int
+) -> DataFrame:
+    """The `given` instances, and each learned one with the `confidence` of its best pattern."""
+    learned, learned_count = given, given.count()
     for _ in range(rounds):
         known = derive(
             lookup(edges, learned, ["instance"], "left"), trust="if(seed, 1, confidence)"
@@ -184,6 +194,7 @@ def _bootstrap(edges: DataFrame, min_confidence: float, min_support: int, rounds
             f"support >= {min_support} AND confidence >= {literal(min_confidence)}"
         )
         vouched = lookup(edges.where("NOT seed"), materialize(trusted), _PATTERN)
+        vouched = stack(vouched.select(*given.columns), given)
         learned = materialize(summarize(vouched, "instance", confidence="max(confidence)"))
         before, learned_count = learned_count, learned.count()
         if learned_count == before:
@@ -191,5 +202,9 @@ def _bootstrap(edges: DataFrame, min_confidence: float, min_support: int, rounds
     return learned
 
 
+def _instance(value: str) -> str:
+    return f"xxhash64(lower({value}))"
+
+
 def _words(text: str) -> str:
     return f"regexp_extract_all(lower({text}), {_WORD}, 0)"

@@ -56,6 +56,19 @@ def test_trust_travels_one_step_per_round_and_not_through_common_words(request,
     assert sorted(learned) == ["ann_1987"] * 3 + ["bob_1990"] * 2 + ["eve_2001"] * (rounds > 1)
 
 
+def test_known_identifiers_teach_the_contexts_of_their_kind(spark):
+    texts = [f"Patient record MRN-000{n} was opened" for n in range(5)]
+    texts += ["Was mrn-0000 seen?", "Part AX-40001 was opened", "It was opened. " * 20]
+    known = frame(spark, [(f"mrn-000{n}",) for n in (0, 0, 1, 2, 3)] + [(None,)], "value STRING")
+    spans = personal_data_spans(numbered(spark, texts), rounds=1, known_identifiers=known)
+    found = [
+        [(text[span.start : span.end], span.confidence) for span in own]
+        for text, own in zip(texts, in_order(spans, "spans"), strict=True)
+    ]
+    seeds = [[(f"MRN-000{n}", 1.0)] for n in range(4)]
+    assert found == [*seeds, [("MRN-0004", 0.8)], [("mrn-0000", 1.0)], [], []]
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "x@" + "a." * 100_000, "+1" + " " * 10**5]
     texts = [*(f"{run}, 10.0.0.1 @" for run in runs), "10.0.0.1, " * 20_000]
