@@ -19,8 +19,9 @@ from funnelworks.operators.frames import (
     summarize_ids,
     totals,
 )
-from funnelworks.operators.markov import solve_chain
+from funnelworks.operators.markov import MAX_DIRECT_STATES, solve_chain
 from funnelworks.operators.ranking import with_rank_by_count
+from funnelworks.operators.rule_table import RuleTable, rule_rows
 from funnelworks.operators.rules import classify_by_keywords
 from funnelworks.operators.sequences import cut_into_slices, scan
 from funnelworks.operators.skew import HotKeys, hot_keys, spread_join
@@ -130,16 +131,19 @@ def journey_moves(steps: DataFrame, links: DataFrame, hot_leads: HotKeys) -> Dat
 def removal_effects(
     touches: DataFrame,
     links: DataFrame,
-    rules: Rules = CHANNEL_RULES,
+    rules: Rules | RuleTable = CHANNEL_RULES,
     hot_leads: HotKeys | None = None,
 ) -> DataFrame:
     """How far the chance to convert falls without each channel, and conversions shared by that.
 
     Spark reduces all journeys to a Markov chain over the channel groups. That chain has at most
-    one row per pair of groups, whatever the number of touches, and is solved directly.
+    one row per pair of groups, whatever the number of touches, and is solved directly. There may
+    be any number of rules, but they may name at most `MAX_DIRECT_STATES` groups.
     """
-    # Rules that can be listed are few, which is what bounds the chain.
-    steps = marketing_touches(touches, tuple(rules))
+    named_groups = rule_rows(touches.sparkSession, rules).select("group_name").distinct()
+    if named_groups.count() > MAX_DIRECT_STATES:
+        raise ValueError(f"the rules name more than {MAX_DIRECT_STATES} channel groups")
+    steps = marketing_touches(touches, rules)
     hot = hot_keys(touches, "lead_id") if hot_leads is None else hot_leads
     moves = journey_moves(steps, links, hot).collect()
     groups = {origin for origin, _, _ in moves} - {_START}

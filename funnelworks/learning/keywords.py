@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.keywords import OTHER, Rules
 from funnelworks.functions.sqltext import literal, literals
-from funnelworks.operators.frames import derive, project, stack, summarize, totals
-from funnelworks.operators.rule_table import apply_rule_table
+from funnelworks.operators.frames import constant_rows, derive, project, stack, summarize, totals
+from funnelworks.operators.rule_table import RuleTable, apply_rule_table, keyword_matches, rule_rows
 from funnelworks.operators.skew import spread_join
 from funnelworks.plans.model import Source, open_model
 from funnelworks.quality.mappings import rule_sets, text_usage
@@ -62,28 +62,49 @@ def phrases(texts: DataFrame, max_words: int) -> DataFrame:
     ).drop("text_key", "pieces")
 
 
-def closest_known(rules: Rules) -> str:
-    """SQL for the keyword or synonym that `letters` spells with the fewest slips, if any."""
-    groups = dict.fromkeys(group for _, group in rules)
-    known = [(keyword, group, "spelling") for keyword, group in rules]
-    known += [(word, group, "synonym") for group in groups for word in SYNONYMS.get(group, ())]
-    entries = ", ".join(
-        f"""named_struct(
-            'bare', {literal("".join(filter(str.isalpha, word)))}, 'resembles', {literal(word)},
-            'group_name', {literal(group)}, 'evidence', '{evidence}')"""
-        for word, group, evidence in known
+def known_words(spark: SparkSession, rules_by_set: dict[str, Rules | RuleTable]) -> DataFrame:
+    """Each `rule_set` with its `known` keywords, and the synonyms of the groups that it has."""
+    keywords = stack(
+        *(
+            derive(rule_rows(spark, rules), rule_set=literal(name), evidence="'spelling'")
+            for name, rules in rules_by_set.items()
+        )
     )
+    synonyms = [(word, group, "synonym") for group, words in SYNONYMS.items() for word in words]
+    synonyms = constant_rows(
+        spark, synonyms, keyword="STRING", group_name="STRING", evidence="STRING"
+    )
+    groups = keywords.select("rule_set", "group_name").distinct()
+    bare = f"regexp_replace(keyword, {_NOT_LETTERS}, '')"
+    known = f"struct({bare} AS bare, keyword AS resembles, group_name, evidence)"
+    words = stack(keywords, groups.join(synonyms, "group_name")).where(f"{bare} <> ''")
+    return project(words, "rule_set", known=known)
+
+
+def closest_known(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Per `rule_set` and MD5 of `letters`: the word of `known_words` spelled with the fewest slips.
+
+    A word that may have n slips is cut into n + 1 pieces. One of them must be spelled right, so
+    only the words that share a piece with the letters are compared.
+    """
+    allowed = f"int(length(known.bare) / {_LETTERS_PER_TYPO})"
+    width = f"(length(known.bare) DIV ({allowed} + 1))"
+    piece = f"substring(known.bare, 1 + at * {width}, {width})"
+    pieces = derive(known, keyword=f"explode(transform(sequence(0, {allowed}), at -> {piece}))")
+    sharing = keyword_matches(candidates, "letters", pieces).select("text_id", "rule_set", "known")
+    spelled = project(candidates, "rule_set", "letters", text_id="md5(letters)").distinct()
     # Scripts without letter case tend to have no spaces either, so their words may stand anywhere.
     slips = f"""if(
         lower(known.bare) = known.bare AND contains(letters, known.bare),
         0,
-        levenshtein(letters, known.bare, int(length(known.bare) / {_LETTERS_PER_TYPO})))"""
-    compared = f"transform(array({entries}), known -> struct({slips} AS slips, known AS known))"
-    return f"array_min(filter({compared}, result -> result.slips >= 0))"
+        levenshtein(letters, known.bare, {allowed}))"""
+    compared = derive(sharing.distinct().join(spelled, ["text_id", "rule_set"]), slips=slips)
+    closest = "min(struct(slips, known))"
+    return summarize(compared.where("slips >= 0"), "rule_set", "text_id AS spelling", alike=closest)
 
 
 def propose_rules(
-    texts: DataFrame, rules_by_set: dict[str, Rules], min_deals: int, max_words: int
+    texts: DataFrame, rules_by_set: dict[str, Rules | RuleTable], min_deals: int, max_words: int
 ) -> DataFrame:
     """Propose rules from texts with `rule_set`, `text_key`, `opportunities` and `unmapped`.
 
@@ -95,9 +116,6 @@ def propose_rules(
     # Someone who wrote "other" meant it, so no rule is made from that word.
     says_other = f"array_contains(split(phrase, {_NOT_LETTERS}), {literal(OTHER)})"
     occurrences = materialize(phrases(texts, max_words).where(f"NOT {says_other}"))
-    closest = " ".join(
-        f"WHEN {literal(name)} THEN {closest_known(rules)}" for name, rules in rules_by_set.items()
-    )
     reach = summarize(
         occurrences,
         "phrase",
@@ -106,7 +124,9 @@ def propose_rules(
         mapped_deals="sum(if(unmapped, 0, opportunities))",
         letters=f"regexp_replace(phrase, {_NOT_LETTERS}, '')",
     )
-    judged = derive(reach.where("deals > 0"), alike=f"CASE rule_set {closest} END")
+    candidates = materialize(derive(reach.where("deals > 0"), spelling="md5(letters)"))
+    closest = closest_known(candidates, known_words(texts.sparkSession, rules_by_set))
+    judged = candidates.join(closest, ["rule_set", "spelling"], "left")
     telling = f"deals >= {min_deals:d} AND deals > mapped_deals AND length(letters) > 3"
     ends = ", ".join(f"element_at(split(phrase, {_NOT_LETTERS}), {at})" for at in (1, -1))
     dangling = f"arrays_overlap(array({ends}), array({literals(FILLER_WORDS)}))"

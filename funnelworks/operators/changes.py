@@ -30,7 +30,12 @@ def as_fact_rows(changes: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
 
 def latest_changes(changes: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
     """Each deal's newest raw change, deletions included, in the columns of `as_fact_rows`."""
-    return as_fact_rows(newest_per_deal(changes.drop(*_LONG_TEXTS)), rules)
+    return as_fact_rows(latest_raw_changes(changes), rules)
+
+
+def latest_raw_changes(changes: DataFrame) -> DataFrame:
+    """Each deal's newest raw change, with the columns that `as_fact_rows` needs."""
+    return newest_per_deal(changes.drop(*_LONG_TEXTS))
 
 
 def newest_per_deal(changes: DataFrame) -> DataFrame:

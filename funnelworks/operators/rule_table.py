@@ -5,14 +5,13 @@ contains, the one with the lowest priority wins, then the one with the lowest id
 """
 
 from dataclasses import dataclass, field
-from typing import NoReturn
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.keywords import OTHER, Rules, first_match
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal, literals
-from funnelworks.operators.frames import derive, project, summarize
+from funnelworks.operators.frames import constant_rows, derive, project, summarize
 from funnelworks.operators.skew import spread_join
 
 # Up to this many rules become one expression; more would outgrow a compiled method.
@@ -26,9 +25,6 @@ class RuleTable:
     rows: DataFrame = field(repr=False)
     digest: int
 
-    def __iter__(self) -> NoReturn:
-        raise ValueError(f"this job takes at most {MAX_INLINE_RULES} rules of one set")
-
 
 def load_rules(table: DataFrame, rule_set: str) -> Rules | RuleTable:
     """The rules of one `rule_set` of a table, in a form that `classify_by_keywords` takes."""
@@ -39,6 +35,13 @@ def load_rules(table: DataFrame, rule_set: str) -> Rules | RuleTable:
     return tuple((rule.keyword, rule.group_name) for rule in sorted(first_rules))
 
 
+def rule_rows(spark: SparkSession, rules: Rules | RuleTable) -> DataFrame:
+    """The `keyword` and `group_name` of each rule, in no order."""
+    if isinstance(rules, RuleTable):
+        return rules.rows.select("keyword", "group_name")
+    return constant_rows(spark, rules, keyword="STRING", group_name="STRING")
+
+
 def apply_rule_table(
     rows: DataFrame,
     column: str,
@@ -56,7 +59,8 @@ def apply_rule_table(
     usable = _usable(rules)
     first_rules = usable.take(max_inline_rules + 1)
     if len(first_rules) > max_inline_rules:
-        matched = spread_join(rows, _winning_rules(rows, column, usable), [column], "left")
+        named = derive(rows, _text_id=f"md5({column})")
+        matched = spread_join(named, _winning_rules(rows, column, usable), ["_text_id"], "left")
         won_group, won_id = "_rule.group_name", "_rule.rule_id"
     else:
         ordered = sorted(first_rules)
@@ -76,20 +80,30 @@ def _usable(rules: DataFrame) -> DataFrame:
     return normalized.where("keyword <> ''")
 
 
-def _winning_rules(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
-    """The best `_rule` of each distinct text that has one, for any number of rules.
+def keyword_matches(rows: DataFrame, column: str, keywords: DataFrame) -> DataFrame:
+    """Each row of `keywords` once for every place where a distinct text holds its `keyword`.
 
+    The text is named by its MD5 as `text_id`, and `whole_word` says that no A-Z touches the match.
     A text is cut into its substrings of the lengths that keywords have, and these are looked up.
     The work thus depends on the number of keyword lengths, not on the number of keywords.
     """
-    best = summarize(rules, "keyword", _rule="min(struct(priority, rule_id, group_name))")
-    sizes = [size for (size,) in best.selectExpr("length(keyword)").distinct().collect()]
-    texts = rows.select(column).distinct()
-    cuts = derive(texts, size=f"explode(array({literals(sizes)}))")
+    sizes = [size for (size,) in keywords.selectExpr("length(keyword)").distinct().collect()]
+    texts = derive(project(rows, text=column).distinct(), text_id="md5(text)")
+    cuts = derive(texts, size=f"explode(CAST(array({literals(sizes)}) AS ARRAY<INT>))")
     starts = derive(
-        cuts.where(f"size <= length({column})"),
-        start=f"explode(sequence(1, length({column}) - size + 1))",
+        cuts.where("size <= length(text)"), start="explode(sequence(1, length(text) - size + 1))"
     )
-    substrings = project(starts, column, keyword=f"substring({column}, start, size)")
-    found = spread_join(substrings, best, ["keyword"], "inner")
-    return summarize(found, column, _rule="min(_rule)")
+    around = "if(start > 1, substring(text, start - 1, 1), '') || substring(text, start + size, 1)"
+    substrings = project(
+        starts,
+        "text_id",
+        keyword="substring(text, start, size)",
+        whole_word=f"({around}) NOT RLIKE '[A-Z]'",
+    )
+    return spread_join(substrings, keywords, ["keyword"], "inner")
+
+
+def _winning_rules(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
+    """The best `_rule` of each `_text_id` that has one, for any number of rules."""
+    best = summarize(rules, "keyword", _rule="min(struct(priority, rule_id, group_name))")
+    return summarize(keyword_matches(rows, column, best), "text_id AS _text_id", _rule="min(_rule)")

@@ -47,12 +47,13 @@ def fact_lead(typed: DataFrame) -> DataFrame:
 
 
 def with_fact_columns(typed: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
-    """Add lifecycle dates and the loss reason group to typed opportunities.
+    """Add lifecycle dates and the loss reason group to typed opportunities."""
+    return with_reason_group(with_lifecycle_dates(typed), rules)
 
-    A deal without a reason is in OTHER, at whatever stage.
-    """
-    dated = with_lifecycle_dates(typed)
-    grouped = classify_by_keywords(dated, "lost_reason", rules, "loss_reason_group")
+
+def with_reason_group(typed: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
+    """Add `loss_reason_group`. A deal without a reason is in OTHER, at whatever stage."""
+    grouped = classify_by_keywords(typed, "lost_reason", rules, "loss_reason_group")
     return fill_defaults(grouped, {"loss_reason_group": OTHER})
 
 
@@ -63,7 +64,12 @@ def fact_opportunity(typed: DataFrame, rules: Rules = REASON_RULES) -> DataFrame
 
 def conform(staged: DataFrame, rules: Rules = REASON_RULES) -> DataFrame:
     """Staged opportunities with the typed and the fact columns beside their own, row for row."""
-    return with_fact_columns(staging.with_opportunity_types(staged), rules)
+    return with_reason_group(typed_and_dated(staged), rules)
+
+
+def typed_and_dated(staged: DataFrame) -> DataFrame:
+    """The part of `conform` that no keyword rule has a say in."""
+    return with_lifecycle_dates(staging.with_opportunity_types(staged))
 
 
 def fact_spend(monthly_spend: DataFrame) -> DataFrame:

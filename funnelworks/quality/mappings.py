@@ -9,12 +9,12 @@ from funnelworks.functions.keywords import Rules
 from funnelworks.functions.lifecycle import LOST, WON
 from funnelworks.functions.sqltext import literal
 from funnelworks.operators.frames import derive, project, stack, summarize, totals
-from funnelworks.operators.rule_table import apply_rule_table
+from funnelworks.operators.rule_table import RuleTable, apply_rule_table, keyword_matches
 from funnelworks.operators.rules import classify_by_keywords
 from funnelworks.plans.model import Model, Source, open_model
 
 
-def text_usage(typed: DataFrame, column: str, rules: Rules) -> DataFrame:
+def text_usage(typed: DataFrame, column: str, rules: Rules | RuleTable) -> DataFrame:
     """Each distinct `text_key` of a column, with its `group_name` and the deals that carry it."""
     texts = summarize(
         typed.where(f"{column} IS NOT NULL"),
@@ -26,22 +26,17 @@ def text_usage(typed: DataFrame, column: str, rules: Rules) -> DataFrame:
     return classify_by_keywords(texts, "text_key", rules, "group_name")
 
 
-def doubtful_matches(usage: DataFrame, rules: Rules) -> DataFrame:
+def doubtful_matches(usage: DataFrame, rules: Rules | RuleTable) -> DataFrame:
     """The texts of `text_usage` that match no group, several, or one only inside a word."""
-    tests_by_group = defaultdict(list)
-    for keyword, group in rules:
-        tests_by_group[group].append(f"contains(text_key, {literal(keyword)})")
-    matches = [f"int({' OR '.join(tests)})" for tests in tests_by_group.values()]
-    any_keyword = "|".join(re.escape(keyword) for keyword, _ in rules)
-    whole_word = f"(?<![A-Z])(?:{any_keyword})(?![A-Z])"
+    match = _matched_by_join if isinstance(rules, RuleTable) else _matched_in_place
     judged = project(
-        derive(usage, groups_matched=" + ".join(["0", *matches])),
+        match(usage, rules),
         "text_key",
         "group_name",
-        f"""CASE
+        """CASE
             WHEN groups_matched = 0 THEN 'unmapped'
             WHEN groups_matched > 1 THEN 'ambiguous'
-            WHEN text_key NOT RLIKE {literal(whole_word)} THEN 'inside_word'
+            WHEN NOT whole_word THEN 'inside_word'
         END AS finding""",
         "groups_matched",
         "opportunities",
@@ -61,7 +56,7 @@ def group_moves(usage: DataFrame, rule_table: DataFrame) -> DataFrame:
     )
 
 
-def rule_sets(model: Model) -> dict[str, tuple[str, Rules]]:
+def rule_sets(model: Model) -> dict[str, tuple[str, Rules | RuleTable]]:
     """Each rule set by name, with the typed column that it groups and its keyword rules."""
     return {
         "channel": ("source_channel", model.channel_rules),
@@ -86,3 +81,28 @@ def rule_change_impact(spark: SparkSession, source: Source) -> DataFrame:
         moves = group_moves(text_usage(model["typed_opportunities"], column, rules), revised)
         impacts.append(moves.selectExpr(f"{literal(name)} AS rule_set", "*"))
     return stack(*impacts)
+
+
+def _matched_in_place(usage: DataFrame, rules: Rules) -> DataFrame:
+    """Add the number of `groups_matched`, and whether any keyword stands as a `whole_word`."""
+    tests_by_group = defaultdict(list)
+    for keyword, group in rules:
+        tests_by_group[group].append(f"contains(text_key, {literal(keyword)})")
+    matches = [f"int({' OR '.join(tests)})" for tests in tests_by_group.values()]
+    any_keyword = "|".join(re.escape(keyword) for keyword, _ in rules)
+    whole_word = literal(f"(?<![A-Z])(?:{any_keyword})(?![A-Z])")
+    return derive(
+        usage, groups_matched=" + ".join(["0", *matches]), whole_word=f"text_key RLIKE {whole_word}"
+    )
+
+
+def _matched_by_join(usage: DataFrame, rules: RuleTable) -> DataFrame:
+    """`_matched_in_place` for any number of rules."""
+    matched = summarize(
+        keyword_matches(usage, "text_key", rules.rows.select("keyword", "group_name").distinct()),
+        "text_id",
+        groups_matched="count(DISTINCT struct(group_name))",
+        whole_word="bool_or(whole_word)",
+    )
+    joined = derive(usage, text_id="md5(text_key)").join(matched, "text_id", "left")
+    return derive(joined, groups_matched="int(coalesce(groups_matched, 0))")

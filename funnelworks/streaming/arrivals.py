@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from funnelworks.operators import staging, star
 from funnelworks.operators.frames import derive, stack
-from funnelworks.operators.rules import with_channel_group
 from funnelworks.operators.skew import HotKeys, is_hot
 from funnelworks.plans.model import Model
 from funnelworks.sources.store import Store
@@ -42,12 +41,11 @@ class Arrivals:
         return first_sightings(parsed, "lead_id", self.hot("leads", "lead_id"))
 
     def opportunities(self, where: str = "true") -> DataFrame:
-        """New opportunity fact rows and channel groups, from raw rows that meet a condition."""
+        """New opportunity fact rows without their groups, from raw rows that meet a condition."""
         raw = self.model.extracts.stream("opportunities").where(where)
         hot_ids = self.hot("opportunities", "opportunity_id")
         staged = first_sightings(staging.parse_opportunities(raw), "opportunity_id", hot_ids)
-        conformed = star.conform(staged, self.model.reason_rules)
-        return with_channel_group(conformed, self.model.channel_rules)
+        return star.typed_and_dated(staged)
 
     def hot(self, raw_table: str, column: str) -> HotKeys:
         """The keys that were hot when the stream first started.

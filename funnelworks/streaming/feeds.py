@@ -2,47 +2,73 @@
 
 No stream has a watermark: a row counts however late it is, and a copy is recognized however
 much later it comes. Once all files are processed, a table therefore equals its batch version,
-whatever the batches and restarts were.
+whatever the batches and restarts were. Keyword rules are applied to each micro-batch, not to the
+stream, so a rule table of any size works as it does in a batch job.
 
 Each job processes the files that have arrived since its last run into `target` and returns the
 table. Given `every`, such as "5 minutes", it keeps running and looks for new files that often.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.functions.lifecycle import NO_SHOW_WITH_DEMO_TIME, START_BEFORE_CREATED, WON_STAGE
+from funnelworks.functions.keywords import Rules
+from funnelworks.functions.lifecycle import (
+    CLOSE_MONTH,
+    NO_SHOW_WITH_DEMO_TIME,
+    START_BEFORE_CREATED,
+    WON_STAGE,
+)
 from funnelworks.functions.parsing import label
 from funnelworks.functions.sqltext import literal
-from funnelworks.operators import changes, economics, funnels
-from funnelworks.operators.frames import derive, project, stack, summarize, totals
+from funnelworks.operators import changes, economics, funnels, staging, star
+from funnelworks.operators.frames import derive, project, stack, summarize
+from funnelworks.operators.rule_table import RuleTable
+from funnelworks.operators.rules import with_channel_group
 from funnelworks.operators.skew import HotKeys, spread_join
 from funnelworks.plans.maintenance import upsert_deals
 from funnelworks.plans.model import Source, open_model
 from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Note, Store
 from funnelworks.streaming.arrivals import Arrivals, first_sightings
-from funnelworks.streaming.sinks import LiveTable, appending, replacing
+from funnelworks.streaming.sinks import LiveTable, adding_up, appending
 
 _CURRENT_COLUMNS = (*changes.MERGED_COLUMNS, "changed_at")
 
-
-def feed_quality(feed: DataFrame, hot_changes: HotKeys) -> DataFrame:
-    """Per day of change: deliveries, distinct changes, and those that are late or contradictory.
-
-    `feed` is a stream or a table in the columns of `changes.as_fact_rows`.
-    """
-    findings = {
-        "changes": "true",
-        "deletions": "is_deleted",
-        "late_changes": "received_at - changed_at > INTERVAL 24 HOURS",
-        "rows_time_but_no_demo": f"NOT is_deleted AND {NO_SHOW_WITH_DEMO_TIME}",
-        "opp_start_lt_created": f"NOT is_deleted AND {START_BEFORE_CREATED}",
-    }
-    flags = {name: f"int({condition})" for name, condition in findings.items()}
-    deliveries = project(feed, dt="date(changed_at)", deliveries="1")
-    flagged = project(feed, "change_id", dt="date(changed_at)", **flags)
-    both = stack(deliveries, first_sightings(flagged, "change_id", hot_changes))
-    return summarize(both, "dt", **totals("deliveries", *findings))
+# What the funnel steps and the QA findings are worked out from.
+_LIFECYCLE_COLUMNS = (
+    "stage_name",
+    "lost_reason",
+    "created_date",
+    "demo_set_date",
+    "demo_held_date",
+    "opp_start_date",
+)
+
+
+def feed_deliveries(feed: DataFrame, hot_changes: HotKeys) -> DataFrame:
+    """The day `dt` of each delivery of a raw feed, and once more, in detail, of each new change."""
+    typed = derive(star.typed_and_dated(staging.parse_opportunities(feed)), dt="date(changed_at)")
+    details = typed.select(
+        "dt", "change_id", "changed_at", "received_at", "is_deleted", *_LIFECYCLE_COLUMNS
+    )
+    new = first_sightings(details, "change_id", hot_changes)
+    return stack(project(typed, "dt", is_change="false"), derive(new, is_change="true"))
+
+
+def feed_quality(deliveries: DataFrame, rules: Rules | RuleTable) -> DataFrame:
+    """Per day of `feed_deliveries`: deliveries, distinct changes, late and contradictory ones."""
+    return summarize(
+        star.with_reason_group(deliveries, rules),
+        "dt",
+        deliveries="count_if(NOT is_change)",
+        changes="count_if(is_change)",
+        deletions="count_if(is_deleted)",
+        late_changes="count_if(received_at - changed_at > INTERVAL 24 HOURS)",
+        rows_time_but_no_demo=f"count_if(NOT is_deleted AND {NO_SHOW_WITH_DEMO_TIME})",
+        opp_start_lt_created=f"count_if(NOT is_deleted AND {START_BEFORE_CREATED})",
+    )
 
 
 def stream_stg_leads(
@@ -56,10 +82,17 @@ def stream_stg_leads(
 def stream_funnel_daily(
     spark: SparkSession, source: Source, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the daily funnel current as opportunity rows arrive."""
-    arrivals = Arrivals(open_model(spark, source), Store(spark, target), "live_funnel_daily")
-    funnel = funnels.funnel_daily(arrivals.opportunities())
-    return replacing(arrivals.table, funnel).run(arrivals.store.root, every)
+    """Keep the daily funnel current, by adding the counts of newly arrived rows to it."""
+    model = open_model(spark, source)
+    arrivals = Arrivals(model, Store(spark, target), "live_funnel_daily")
+    deals = arrivals.opportunities().select("source_channel", *_LIFECYCLE_COLUMNS)
+
+    def funnel(batch: DataFrame) -> DataFrame:
+        grouped = star.with_reason_group(batch, model.reason_rules)
+        return funnels.funnel_daily(with_channel_group(grouped, model.channel_rules))
+
+    live = adding_up(arrivals.table, deals, funnel, "dt", "channel_group")
+    return live.run(arrivals.store.root, every)
 
 
 def stream_won_deal_value(
@@ -76,16 +109,17 @@ def stream_won_deal_value(
     won = arrivals.opportunities(where=f"{label('stage_name')} = {literal(WON_STAGE)}")
     sides = stack(
         derive(economics.linked_leads(linked), side="'leads'"),
-        derive(economics.won_rows(won), side="'wins'"),
+        project(won, "opportunity_id", "source_channel", month=CLOSE_MONTH, side="'wins'"),
     )
-    value = arrivals.model.value
+    value, rules = arrivals.model.value, arrivals.model.channel_rules
 
     def append_pairs(store: Store, table: str, batch: DataFrame, note: Note) -> None:
-        pairs = _new_pairs(store, table, materialize(batch), note)
+        pairs = _new_pairs(store, table, with_channel_group(materialize(batch), rules), note)
         store.append(table, economics.valued_pairs(pairs, value), note=note)
 
-    arrivals.store.create(arrivals.table, economics.valued_pairs(sides, value).schema)
-    return LiveTable(arrivals.table, sides, "append", append_pairs).run(arrivals.store.root, every)
+    schema = economics.valued_pairs(with_channel_group(sides), value).schema
+    live = LiveTable(arrivals.table, sides, "append", append_pairs, schema)
+    return live.run(arrivals.store.root, every)
 
 
 def stream_current_opportunities(
@@ -96,10 +130,15 @@ def stream_current_opportunities(
     The stream's state remembers deletions, so a late save cannot bring a deleted deal back.
     """
     model = open_model(spark, source)
-    feed = model.extracts.stream("opportunity_changes")
-    latest = changes.latest_changes(feed, model.reason_rules)
-    live = LiveTable("live_opportunities", latest, "update", _upsert, _CURRENT_COLUMNS)
-    return live.run(target, every)
+    latest = changes.latest_raw_changes(model.extracts.stream("opportunity_changes"))
+
+    def upsert(store: Store, table: str, batch: DataFrame, note: Note) -> None:
+        deals = materialize(changes.as_fact_rows(materialize(batch), model.reason_rules))
+        # The table has one row per deal, so no id is hot.
+        upsert_deals(store, table, deals, _CURRENT_COLUMNS, {}, note)
+
+    schema = changes.as_fact_rows(latest).select(*_CURRENT_COLUMNS).schema
+    return LiveTable("live_opportunities", latest, "update", upsert, schema).run(target, every)
 
 
 def stream_feed_quality(
@@ -108,9 +147,10 @@ def stream_feed_quality(
     """Keep daily counts of the change feed's repeats, late arrivals and QA findings."""
     model = open_model(spark, source)
     arrivals = Arrivals(model, Store(spark, target), "live_feed_quality")
-    feed = changes.as_fact_rows(model.extracts.stream("opportunity_changes"), model.reason_rules)
-    counts = feed_quality(feed, arrivals.hot("opportunity_changes", "change_id"))
-    return replacing(arrivals.table, counts).run(arrivals.store.root, every)
+    hot_changes = arrivals.hot("opportunity_changes", "change_id")
+    deliveries = feed_deliveries(model.extracts.stream("opportunity_changes"), hot_changes)
+    count = partial(feed_quality, rules=model.reason_rules)
+    return adding_up(arrivals.table, deliveries, count, "dt").run(arrivals.store.root, every)
 
 
 def _new_pairs(store: Store, table: str, batch: DataFrame, note: Note) -> DataFrame:
@@ -133,8 +173,3 @@ def _new_pairs(store: Store, table: str, batch: DataFrame, note: Note) -> DataFr
         spread_join(new_leads, stack(old_wins, new_wins), ["opportunity_id"], "inner"),
         spread_join(old_leads, new_wins, ["opportunity_id"], "inner"),
     )
-
-
-def _upsert(store: Store, table: str, batch: DataFrame, note: Note) -> None:
-    # The table has one row per deal, so no id is hot.
-    upsert_deals(store, table, materialize(batch), _CURRENT_COLUMNS, {}, note)

@@ -6,9 +6,13 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from funnelworks.operators.frames import stack, summarize, totals
 from funnelworks.session import runs_locally
+from funnelworks.sources.scratch import materialize
 from funnelworks.sources.store import Note, Store
 
 # Rows may be late by any margin, so state is never evicted and has to live outside the heap.
@@ -34,13 +38,14 @@ class LiveTable:
     rows: DataFrame
     output_mode: str
     write: Callable[[Store, str, DataFrame, Note], object]
-    columns: tuple[str, ...] = ("*",)
+    # The table's columns, where they are not those of the stream.
+    schema: StructType | None = None
 
     def start(self, target: str, every: str | None = None) -> StreamingQuery:
         """Process the files that are there and stop, or keep looking `every` e.g. "5 minutes"."""
         spark = self.rows.sparkSession
         store = Store(spark, target)
-        store.create(self.table, self.rows.selectExpr(*self.columns).schema)
+        store.create(self.table, self.schema or self.rows.schema)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             batch_store = Store(batch.sparkSession, target)
@@ -76,17 +81,25 @@ def appending(table: str, rows: DataFrame) -> LiveTable:
     return LiveTable(table, rows, "append", _append)
 
 
-def replacing(table: str, rows: DataFrame) -> LiveTable:
-    """A small aggregate that is stored whole after each micro-batch."""
-    return LiveTable(table, rows, "complete", _replace)
+def adding_up(
+    table: str, rows: DataFrame, count: Callable[[DataFrame], DataFrame], *keys: str
+) -> LiveTable:
+    """A small table of totals per `keys`, to which the `count` of each micro-batch is added."""
+    no_rows = rows.sparkSession.range(0).select(
+        *(F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    )
+    schema = count(no_rows).schema
+    sums = totals(*(name for name in schema.names if name not in keys))
 
+    def add(store: Store, table: str, batch: DataFrame, note: Note) -> None:
+        both = stack(store.read(table), count(materialize(batch)))
+        store.replace(table, summarize(both, *keys, **sums), note=note)
 
-def _append(store: Store, table: str, batch: DataFrame, note: Note) -> None:
-    store.append(table, batch, note=note)
+    return LiveTable(table, rows, "append", add, schema)
 
 
-def _replace(store: Store, table: str, batch: DataFrame, note: Note) -> None:
-    store.replace(table, batch, note=note)
+def _append(store: Store, table: str, batch: DataFrame, note: Note) -> None:
+    store.append(table, batch, note=note)
 
 
 @contextmanager
