@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from funnelworks.functions.sqltext import identifier
 from funnelworks.llm.batches import Columns, as_lists, ranges, with_computed
-from funnelworks.llm.joins import row_key, spare_name
+from funnelworks.llm.joins import row_key, spare_name, with_findings
 from funnelworks.llm.texts import split_words, text_of
 from funnelworks.operators.frames import derive, project, stack, summarize
 from funnelworks.sources.scratch import materialize
@@ -74,9 +74,8 @@ def with_benchmark_matches(
     found = stack(*map(materialize, later)).where("size(hit_words) > 0")
     lists = ("hit_words", "item_ids")
     gathered = ", ".join(f"flatten(collect_set({name})) AS {name}" for name in lists)
-    joined = derive(matches, **{key: row_key(id_column, text)}).join(
-        summarize(found, key, **{more: f"struct({gathered})"}), key, "left"
-    )
+    per_doc = summarize(found, key, **{more: f"struct({gathered})"})
+    joined = with_findings(derive(matches, **{key: row_key(id_column, text)}), per_doc, key)
     merged = "sort_array(array_union({0}, coalesce({1}.{0}, array())))"
     return derive(joined, **{name: merged.format(name, more) for name in lists}).drop(key, more)
 

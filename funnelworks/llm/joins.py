@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 from funnelworks.functions.sqltext import identifier
 from funnelworks.operators.frames import summarize
 from funnelworks.operators.skew import spread_join
+from funnelworks.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.funnelworks.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 * 1024**2
@@ -69,6 +70,16 @@ def row_key(id_column: str, value: str) -> str:
     return f"named_struct('id', {identifier(id_column)}, 'content', xxhash64({value}))"
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Each row with the columns that `findings` has for its `row_key`, or with nulls.
+
+    Wholly equal rows share their key, and no salt made of their contents can part them. Spark
+    itself splits such a partition, but not where the other side is aggregated in the same stage.
+    The findings are therefore stored first.
+    """
+    return rows.join(materialize(findings), key, "left")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until it is not that of a column."""
     taken = {column.lower() for column in rows.columns}

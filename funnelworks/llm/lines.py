@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 
 from funnelworks.functions.sqltext import identifier, literal
-from funnelworks.llm.joins import lookup, row_key, spare_name
+from funnelworks.llm.joins import lookup, row_key, spare_name, with_findings
 from funnelworks.operators.frames import derive, project, stack, summarize
 from funnelworks.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def remove_widespread_lines(
 
     key, cuts, lines = (spare_name(docs, name) for name in ("_row", "_cuts", "_lines"))
     per_doc = summarize(unwanted, f"doc AS {key}", **{cuts: "collect_set(position)"})
-    joined = derive(docs, **{key: row_key(id_column, text)}).join(materialize(per_doc), key, "left")
+    joined = with_findings(derive(docs, **{key: row_key(id_column, text)}), per_doc, key)
     kept = f"transform(array_except(sequence(0, size({lines}) - 1), {cuts}), at -> {lines}[at])"
     cleaned = derive(
         derive(joined, **{lines: split}),

@@ -10,7 +10,7 @@ next to a trusted pattern becomes known in turn.
 from pyspark.sql import DataFrame
 
 from funnelworks.functions.sqltext import identifier, literal, literals
-from funnelworks.llm.joins import count_uses, lookup, row_key
+from funnelworks.llm.joins import count_uses, lookup, row_key, with_findings
 from funnelworks.llm.texts import text_of
 from funnelworks.operators.frames import derive, project, stack, summarize
 from funnelworks.sources.scratch import materialize
@@ -100,7 +100,7 @@ def personal_data_spans(
     entry = f"struct(start, {rank}, struct(start, `end`, kind, confidence) AS span)"
     per_doc = summarize(spans, "doc", spans=f"sort_array(collect_set({entry})).span")
     return project(
-        texts.select("doc").join(per_doc, "doc", "left"),
+        with_findings(texts.select("doc"), per_doc, "doc"),
         f"doc.id AS {identifier(id_column)}",
         spans="coalesce(spans, array())",
     )
@@ -111,10 +111,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
     Spark tells no positions of matches, so they are summed up from the gaps between them.
     """
-    in_order = "PARTITION BY doc ORDER BY kind, number"
-    # A repeated row repeats its matches. They are neighbors here, so no second shuffle is needed.
-    repeat = f"lag(struct(kind, number)) OVER ({in_order}) <=> struct(kind, number)"
-    matches = derive(_matches(texts), repeat=repeat).where("NOT repeat")
+    # The matches of a repeated row are merged first, so a window holds those of one text at most.
+    matches = _matches(texts).distinct().repartition("doc")
     end = "sum(gap + length(value)) OVER (PARTITION BY doc, kind ORDER BY number)"
     placed = derive(
         derive(matches, end=end).where(_IS_VALID),

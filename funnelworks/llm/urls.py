@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.functions.sqltext import literal
-from funnelworks.llm.joins import count_uses, lookup, row_key, spare_name
+from funnelworks.llm.joins import count_uses, lookup, row_key, spare_name, with_findings
 from funnelworks.llm.texts import lower_ascii, text_of
 from funnelworks.operators.frames import constant_rows, derive, project, summarize
 from funnelworks.sources.scratch import materialize
@@ -86,7 +86,7 @@ def with_url_verdicts(
     best = "max(struct(priority, length(rule) AS length, verdict, rule))"
     winners = summarize(candidates.where("regexp_like(address, regex)"), key, **{winner: best})
     return derive(
-        derive(pages, **parts).join(winners, key, "left"),
+        with_findings(derive(pages, **parts), winners, key),
         rule=f"{winner}.rule",
         priority=f"{winner}.priority",
         verdict=f"coalesce({winner}.verdict, {literal(default)})",
