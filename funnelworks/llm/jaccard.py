@@ -8,6 +8,9 @@ gives fewer links than it has documents.
 Tiling whole bands would be quadratic. A band is therefore tiled per block: the documents that share
 one of their rarest shingles. Alike documents always do (Chaudhuri, Ganti and Kaushik, "A primitive
 operator for similarity joins in data cleaning", 2006), so no link is lost.
+
+Ids need not be unique, so the work is keyed by a `row` number, and just one row of each distinct
+set takes part. However many rows share an id or a text, a tile keeps its size.
 """
 
 from collections.abc import Iterator
@@ -71,21 +74,22 @@ def near_duplicate_groups(
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     likeness = Likeness(shingle_words, Fraction(threshold).limit_denominator(10**6))
     texts = project(docs, id=f"bigint({identifier(id_column)})", text=text_of(text_column))
-    signed = materialize(_signatures(texts, likeness))
+    texts = derive(texts, content="xxhash64(text)")
+    signed = materialize(derive(_signatures(texts, likeness), row="monotonically_increasing_id()"))
 
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
-    sets = summarize(linkable, "fingerprint", original="min(id)", copies="count(*)")
-    originals = materialize(sets.where("copies > 1").drop("copies"))
-    copies = lookup(linkable.select("fingerprint", "id"), originals, ["fingerprint"])
-    copies = materialize(copies.where("id <> original"))
-    distinct = lookup(linkable, copies.drop("original"), ["id", "fingerprint"], "left_anti")
+    copies = materialize(_copies(linkable))
+    rows_repeat = not copies.where("id = original").isEmpty()
+    distinct = lookup(linkable, copies.select("row"), ["row"], "left_anti")
     seats = materialize(_seats(_blocks(distinct), linkable, likeness, chunk_rows))
     seats = materialize(_without_nested_blocks(seats))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        return _verified_links(materialize(_screened(tiles, linkable, likeness)), texts, likeness)
+        contenders = materialize(_screened(tiles, linkable, likeness))
+        fetched = lookup(texts, contenders, ["content", "id"]).drop("content")
+        return _verified_links(fetched.distinct() if rows_repeat else fetched, likeness)
 
-    copy_links = project(copies, a="id", b="original")
+    copy_links = project(copies.where("id <> original"), a="id", b="original")
     components = smallest_reachable(stack(copy_links, links_in(_diagonal_tiles(seats))))
     remaining = materialize(_remaining_tiles(seats, components))
     if not remaining.isEmpty():
@@ -111,7 +115,7 @@ def drop_near_duplicates(
     """The documents, unchanged, whose id is null or the smallest of its near-duplicate group."""
     packed = project(docs, doc="struct(*)", id=identifier(id_column), text=text_of(text_column))
     groups = near_duplicate_groups(packed, shingle_words, threshold, "id")
-    surplus = materialize(groups.where("id <> component_id").select("id"))
+    surplus = materialize(groups.where("id <> component_id").select("id").distinct())
     return lookup(packed.drop("text"), surplus, ["id"], "left_anti").select("doc.*")
 
 
@@ -190,20 +194,30 @@ def _summed_slices(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
     return totals
 
 
+def _copies(signed: DataFrame) -> DataFrame:
+    """All rows of each set but one, which has the set's smallest id: the `original`."""
+    sets = summarize(
+        signed, "fingerprint", original="min(id)", chosen="min_by(row, id)", copies="count(*)"
+    )
+    copied = materialize(sets.where("copies > 1").drop("copies"))
+    members = lookup(signed.select("fingerprint", "row", "id"), copied, ["fingerprint"])
+    return members.where("row <> chosen").select("row", "id", "original")
+
+
 def _blocks(signed: DataFrame) -> DataFrame:
-    """Each `id` with its blocks. All keys that have the same first document form one `block`.
+    """Each `row` with its blocks. All keys that have the same first document form one `block`.
 
     Two near copies share dozens of keys, yet meet in one block. A rare key is known to have few
     documents, so they can be gathered directly; a frequent one is aggregated first.
     """
-    rare = project(signed, "id", key="explode(rare_keys)")
-    frequent = materialize(project(signed, "id", key="explode(frequent_keys)"))
-    firsts = materialize(summarize(frequent, "key", block="min(id)"))
+    rare = project(signed, "row", key="explode(rare_keys)")
+    frequent = materialize(project(signed, "row", key="explode(frequent_keys)"))
+    firsts = materialize(summarize(frequent, "key", block="min(row)"))
     followers = stack(
-        project(rare, "id", block="min(id) OVER (PARTITION BY key)"),
+        project(rare, "row", block="min(row) OVER (PARTITION BY key)"),
         lookup(frequent, firsts, ["key"]).drop("key"),
-    ).where("id <> block")
-    return project(followers, "block", id="explode(array(id, block))").distinct()
+    ).where("row <> block")
+    return project(followers, "block", row="explode(array(row, block))").distinct()
 
 
 def _seats(blocks: DataFrame, signed: DataFrame, likeness: Likeness, chunk_rows: int) -> DataFrame:
@@ -218,7 +232,7 @@ def _seats(blocks: DataFrame, signed: DataFrame, likeness: Likeness, chunk_rows:
 
     share, whole = likeness.threshold.as_integer_ratio()
     smallest_partner = f"((n_shingles * {share} + {whole - 1}) DIV {whole})"
-    sized = blocks.join(signed.select("id", "n_shingles"), "id")
+    sized = blocks.join(signed.select("row", "id", "n_shingles"), "row")
     bands = f"explode(sequence({band(smallest_partner)}, {band('n_shingles')}))"
     banded = materialize(derive(sized, band=bands))
 
@@ -236,7 +250,8 @@ def _without_nested_blocks(seats: DataFrame) -> DataFrame:
 
     Every near copy lacks a few of its group's keys, so a group forms many such blocks.
     """
-    ranked = derive(seats, home="(max(struct(members, block)) OVER (PARTITION BY id, band)).block")
+    largest = "max(struct(members, block)) OVER (PARTITION BY row, band)"
+    ranked = derive(seats, home=f"({largest}).block")
     blocks = summarize(ranked, "block", "band", low="min(home)", high="max(home)")
     nested = blocks.where("low = high AND low <> block").select("block", "band")
     return lookup(seats.drop("members"), materialize(nested), ["block", "band"], "left_anti")
@@ -249,8 +264,8 @@ def _diagonal_tiles(seats: DataFrame) -> DataFrame:
     size gets connected at linear cost.
     """
     dealt = derive(seats, deal="explode(sequence(1, least(chunks, 2)))")
-    tile = "xxhash64(block, deal, pmod(xxhash64(block, deal, id), chunks))"
-    return project(dealt, "band", "id", "n_shingles", tile=tile, label="id")
+    tile = "xxhash64(block, deal, pmod(xxhash64(block, deal, row), chunks))"
+    return project(dealt, "band", "row", tile=tile, label="id")
 
 
 def _remaining_tiles(seats: DataFrame, components: DataFrame) -> DataFrame:
@@ -268,12 +283,12 @@ def _remaining_tiles(seats: DataFrame, components: DataFrame) -> DataFrame:
     open_seats = derive(
         lookup(crowded, materialize(unsettled), ["block", "band"]),
         strips="ceil(outsiders / capacity)",
-        draw="xxhash64(id)",
+        draw="xxhash64(row)",
     )
     column = "transform(sequence(0, strips - 1), at -> xxhash64(block, at, pmod(draw, chunks)))"
     strip = "transform(sequence(0, chunks - 1), at -> xxhash64(block, pmod(draw, strips), at))"
     tiles = f"explode(array_union({column}, if(label = largest, array(), {strip})))"
-    return project(open_seats, "band", "id", "n_shingles", "label", tile=tiles)
+    return project(open_seats, "band", "row", "label", tile=tiles)
 
 
 def _screened(tiles: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
@@ -289,14 +304,14 @@ def _screened(tiles: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFr
         for first, others in likeness.contenders(band, sizes, bitmaps, tile["label"].to_numpy()):
             kept[others] = True
             kept[first] |= len(others) > 0
-        return [tile[name].to_numpy()[kept] for name in ("tile", "band", "id", "label")]
+        return [tile[name].to_numpy()[kept] for name in ("tile", "band", "id", "content", "label")]
 
-    members = tiles.join(signed.select("id", "n_shingles", "bitmap"), ["id", "n_shingles"])
-    columns = "tile BIGINT, band INT, id BIGINT, label BIGINT"
-    return map_groups(members, ["tile", "band"], screen, columns)
+    members = tiles.join(signed.select("row", "id", "content", "n_shingles", "bitmap"), "row")
+    columns = "tile BIGINT, band INT, id BIGINT, content BIGINT, label BIGINT"
+    return map_groups(members.drop("row"), ["tile", "band"], screen, columns)
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _verified_links(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """Links `a`, `b` that connect the same documents as all the links within each tile do."""
 
     def verify(tile: pa.RecordBatch) -> Columns:
@@ -317,4 +332,4 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> D
                     b.append(other)
         return ids[a], ids[b]
 
-    return map_groups(lookup(texts, tiles, ["id"]), ["tile", "band"], verify, "a BIGINT, b BIGINT")
+    return map_groups(tiles, ["tile", "band"], verify, "a BIGINT, b BIGINT")

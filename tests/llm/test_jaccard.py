@@ -6,6 +6,8 @@ from random import Random
 import numpy as np
 import pytest
 
+from funnelworks.llm import jaccard
+from funnelworks.llm.batches import map_groups
 from funnelworks.llm.groups import smallest_reachable
 from funnelworks.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from funnelworks.llm.shingles import Likeness, bitmap, folded
@@ -60,6 +62,26 @@ def test_dropping_keeps_repeated_firsts_null_ids_and_clashing_columns(spark):
     assert_same_rows(drop_near_duplicates(docs).collect(), kept)
 
 
+def test_tiles_keep_their_size_when_a_row_or_an_id_is_much_repeated(any_session, monkeypatch):
+    def small_groups_only(rows, keys, compute, columns):
+        def checked(tile):
+            if len(tile) > 40:
+                raise OverflowError(f"a tile of {len(tile)} rows")
+            return compute(tile)
+
+        return map_groups(rows, keys, checked, columns)
+
+    monkeypatch.setattr(jaccard, "map_groups", small_groups_only)
+    first, second, third = (" ".join(words(Random(seed), 60)) for seed in range(3))
+    repeated = [*[(2, first)] * 100, (1, f"{first} more")]
+    versions = [*((4, f"{second} v{number}") for number in range(100)), (3, second), (4, third)]
+    rows = [*repeated, *versions, (5, f"{third} more"), (6, "on its own")]
+    docs = frame(any_session, rows, "doc_id BIGINT, text STRING")
+    groups = near_duplicate_groups(docs, chunk_rows=8).select("doc_id", "component_id")
+    smallest = {1: 1, 2: 1, 3: 3, 4: 3, 5: 3, 6: 6}
+    assert_same_rows(groups.collect(), [(doc_id, smallest[doc_id]) for doc_id, _ in rows])
+
+
 def test_bitmaps_rule_out_strangers_but_never_an_alike_set():
     likeness, dice = Likeness(1, Fraction(4, 5)), np.random.default_rng(0)
     pool = dice.integers(2**63, size=400).astype(np.uint64)
