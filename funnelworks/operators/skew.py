@@ -40,15 +40,15 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     Sizes are estimated from a sample of that one column. The answer only decides how work is
     divided, never which rows come out.
     """
-    spark = rows.sparkSession
-    limit = rows_per_task(spark)
+    limit = rows_per_task(rows.sparkSession)
     sightings = min(_SIGHTINGS, limit)
     sample = rows.selectExpr(key).sample(sightings / limit, seed=0)
-    large = summarize(sample, key, seen="count(*)").where(f"seen > {sightings}")
-    largest = large.orderBy(F.desc("seen")).limit(_MAX_HOT_KEYS).collect()
-    # More pieces than tasks, so that pieces which hash to the same task even out.
-    most_pieces = 4 * shuffle_partitions(spark)
-    return {value: min(math.ceil(seen / sightings), most_pieces) for value, seen in largest}
+    return _pieces(summarize(sample, key, seen="count(*)"), sightings)
+
+
+def counted_hot_keys(counts: DataFrame, key: str, rows: str) -> HotKeys:
+    """`hot_keys` without a sample, where the column `rows` already says how often a key occurs."""
+    return _pieces(summarize(counts, key, seen=f"sum({rows})"), rows_per_task(counts.sparkSession))
 
 
 def is_hot(key: str, hot: HotKeys) -> str:
@@ -101,6 +101,15 @@ def salt_sides(
     )
 
 
+def _pieces(keys: DataFrame, per_piece: int) -> HotKeys:
+    """The keys that were `seen` more often than fits one piece, with the pieces that they need."""
+    large = keys.where(f"seen > {per_piece}")
+    largest = large.orderBy(F.desc("seen")).limit(_MAX_HOT_KEYS).collect()
+    # More pieces than tasks, so that pieces which hash to the same task even out.
+    most_pieces = 4 * shuffle_partitions(keys.sparkSession)
+    return {value: min(math.ceil(seen / per_piece), most_pieces) for value, seen in largest}
+
+
 def _occurring(rows: DataFrame, key: str, hot: HotKeys) -> HotKeys:
     """Those of the hot keys that `rows` really has."""
     found = rows.select(key).where(is_hot(key, hot)).distinct().collect()

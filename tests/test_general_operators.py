@@ -35,6 +35,11 @@ def test_hot_keys_are_found_and_dealt_evenly(many):
     assert max(Counter(dealt.select("key", skew.SALT).collect()).values()) < 75
 
 
+def test_counts_give_the_same_hot_keys_as_the_rows(many):
+    counts = many.selectExpr("key", "n % 30 AS part").groupBy("key", "part").count()
+    assert skew.counted_hot_keys(counts, "key", "count") == {"it's hot": 8, None: 6}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot", [None, {"it's hot": 2_000, "k1": 50}, {None: 3, "absent": 4}])
 def test_a_spread_join_equals_a_plain_one(cramped, many, how, hot):
