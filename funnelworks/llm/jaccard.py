@@ -86,7 +86,8 @@ def near_duplicate_groups(
 
     def links_in(tiles: DataFrame) -> DataFrame:
         contenders = materialize(_screened(tiles, linkable, likeness))
-        fetched = lookup(texts, contenders, ["content", "id"]).drop("content")
+        # Only wholly equal rows share this key. No salt parts them, but Spark splits their task.
+        fetched = lookup(texts, contenders, ["content", "id"], hot={}).drop("content")
         return _verified_links(fetched.distinct() if rows_repeat else fetched, likeness)
 
     copy_links = project(copies.where("id <> original"), a="id", b="original")

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from funnelworks.functions.sqltext import identifier
 from funnelworks.operators.frames import summarize
-from funnelworks.operators.skew import spread_join
+from funnelworks.operators.skew import HotKeys, spread_join
 from funnelworks.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.funnelworks.broadcastBytes"
@@ -23,18 +23,26 @@ _SIEVE_WORDS = 1 << 19
 _SIEVE_FIELDS = (32, 40, 48)
 
 
-def lookup(many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    many: DataFrame,
+    few: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """`many.join(few, on, how)` for a right side that is stored, so that it can be measured.
 
     It is broadcast if it proves small. Otherwise both sides are shuffled, with the hot values of
     the first join column spread over several tasks. If only rows with a partner are wanted, a
     sieve holds back most of the others before that shuffle.
+
+    Finding the hot values computes `many` once more. Pass them as `hot` where that is costly.
     """
     if _fits_broadcast(few):
         return many.join(F.broadcast(few), list(on), how)
     if how in ("inner", "left_semi"):
         many = sieved(many, few, on)
-    return spread_join(many, few, on, how)
+    return spread_join(many, few, on, how, hot)
 
 
 def sieved(many: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from funnelworks.llm.markup import Role, text_lines
 from funnelworks.llm.texts import decoded, text_of
 from funnelworks.llm.urls import host_of, path_of
 from funnelworks.operators.frames import derive, project, stack, summarize
+from funnelworks.operators.skew import counted_hot_keys
 from funnelworks.sources.scratch import materialize
 
 _BLOCK_SEPARATOR = literal("\n\n")
@@ -56,11 +57,13 @@ def main_texts(
         parsed = derive(parsed, lines=f"transform(lines, {undeclared})")
     parsed = derive(parsed, host=host_of(text_of("url")), content="xxhash64(lines)")
 
-    cuts = _template_cuts(_with_neighbors(_outlines(parsed)))
+    outlines = materialize(_sliced(_outlines(parsed)))
+    cuts = materialize(_template_cuts(_with_neighbors(outlines.where("host <> ''"))))
+    much_copied = counted_hot_keys(outlines.where("copies > 1"), "content", "copies")
     kept = "array_except(transform(lines, (line, at) -> at), coalesce(cuts, array()))"
     shown = f"filter(transform({kept}, at -> lines[at]), line -> line.role <> {Role.FURNITURE})"
     return project(
-        lookup(parsed, materialize(cuts), ["content", "host"], "left"),
+        lookup(parsed, cuts, ["content", "host"], "left", much_copied),
         f"id AS {identifier(id_column)}",
         f"url AS {identifier(url_column)}",
         text=f"array_join({shown}.text, {_BLOCK_SEPARATOR})",
@@ -76,9 +79,9 @@ def aligned_positions(own: list[int], other: list[int]) -> list[int]:
 
 
 def _outlines(parsed: DataFrame) -> DataFrame:
-    """Each distinct page of each host, under its first path, with hashes in place of its lines."""
+    """Each distinct page of each host: its first path, its `copies`, and hashes for its lines."""
     outlined = project(
-        parsed.where("host <> ''"),
+        parsed,
         "host",
         "content",
         path=path_of("url"),
@@ -86,14 +89,20 @@ def _outlines(parsed: DataFrame) -> DataFrame:
         sizes="transform(lines, line -> length(line.text))",
         roles="lines.role",
     )
-    return summarize(outlined, "content", "host", "hashes", "sizes", "roles", path="min(path)")
+    page = ("content", "host", "hashes", "sizes", "roles")
+    return summarize(outlined, *page, path="min(path)", copies="count(*)")
 
 
-def _with_neighbors(outlines: DataFrame) -> DataFrame:
+def _sliced(outlines: DataFrame) -> DataFrame:
+    """Cut the order of the paths into even slices, so that a huge host is shared by many tasks."""
+    ranged = outlines.repartitionByRange("host", "path", "content")
+    return derive(ranged, slice="spark_partition_id()")
+
+
+def _with_neighbors(sliced: DataFrame) -> DataFrame:
     """Add the pages `before` and `after` each page of a host, in the order of their paths.
 
-    The order is cut into slices of even size, so that a huge host is shared by many tasks. The
-    pages at the ends of the slices then find each other in a second, small window.
+    The pages at the ends of the slices find each other in a second, small window.
     """
 
     def looking_around(rows: DataFrame, within: str) -> DataFrame:
@@ -102,8 +111,6 @@ def _with_neighbors(outlines: DataFrame) -> DataFrame:
             rows, before=f"coalesce(before, lag{other})", after=f"coalesce(after, lead{other})"
         )
 
-    ranged = outlines.repartitionByRange("host", "path", "content")
-    sliced = materialize(derive(ranged, slice="spark_partition_id()"))
     inner = looking_around(derive(sliced, before="NULL", after="NULL"), "slice, host")
     at_an_end = "before IS NULL OR after IS NULL"
     return stack(inner.where(f"NOT ({at_an_end})"), looking_around(inner.where(at_an_end), "host"))

@@ -4,8 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from funnelworks.llm import main_text
 from funnelworks.llm.main_text import aligned_positions, main_texts
 from funnelworks.llm.markup import Role, text_lines
+from funnelworks.operators.skew import SALT
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm import naive
@@ -111,3 +113,22 @@ def test_odd_rows_and_very_long_pages(spark):
         main_texts(pages).drop("url").collect(),
         [(None, ""), (1, "twice"), (1, "twice"), (2, ""), (3, "\n\n".join(many)), (4, signs)],
     )
+
+
+def test_a_much_copied_page_is_salted_without_a_third_parse(cramped, monkeypatch):
+    parses = cramped.sparkContext.accumulator(0)
+
+    def counted(html):
+        parses.add(1)
+        return text_lines(html)
+
+    monkeypatch.setattr(main_text, "text_lines", counted)
+    stories = [*["A story copied all over the site"] * 90, "A second story", "A third story"]
+    rows = [
+        (number, f"http://a.example/{number}", f"<div>Menu</div><div>{story}</div>")
+        for number, story in enumerate(stories)
+    ]
+    texts = main_texts(frame(cramped, rows, "page_id BIGINT, url STRING, html STRING"))
+    assert [row.text for row in sorted(texts.collect())] == stories
+    assert SALT in texts._jdf.queryExecution().executedPlan().toString()
+    assert parses.value == 2 * len(rows)
