@@ -67,8 +67,9 @@ def near_duplicate_groups(
     are linked if the Jaccard similarity of their sets is at least `threshold`.
 
     Null and blank texts have an empty set and link with nothing. So do rows with a null id, whose
-    component is null. Rows of one id are one node. Other columns are ignored. `chunk_rows`, the
-    documents on one side of a tile, only divides the work.
+    component is null. Rows of one id are one node, and each is returned, repeated ones too. Texts
+    of any length are read whole, and an empty table gives no rows. Other columns are ignored.
+    `chunk_rows`, the documents on one side of a tile, only divides the work.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
