@@ -1,6 +1,7 @@
 """Near-duplicate embeddings, found by searching a robustly pruned graph.
 
 1. Equal vectors are reduced to one. Each of the rest joins several cluster cells, so cells overlap.
+   It joins as many as it takes for pairs at the threshold to meet, so more in a larger table.
    A cell that is too large for one task is dealt into shards.
 2. Each shard builds a graph, and the adjacency lists that a vector got in its shards are united.
    Since cells overlap, the index holds only codes of one byte per component.
@@ -8,11 +9,10 @@
    a shard, or two shards of one cell. A pair counts only in the first cell that has both.
 4. Only vectors for which the search found something are fetched, and verified in double precision.
    Tasks return counts and spanning links, never the pairs themselves.
-5. Recall is audited against brute force, and all is repeated more widely if it falls short.
+5. Recall is audited against brute force, separately for cores, for groups of each size and for
+   probes planted at the threshold. All is repeated more widely if any of them falls short.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,25 +23,24 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.sqltext import identifier, literal
 from funnelworks.llm import pruned_graph
-from funnelworks.llm.batches import Columns, as_lists, map_groups, map_partitions
+from funnelworks.llm.batches import Columns, as_lists, map_groups
 from funnelworks.llm.groups import roots, smallest_reachable
 from funnelworks.llm.joins import lookup
+from funnelworks.llm.recall_audit import draw_audit
 from funnelworks.llm.vector_cells import (
     NO_CORE,
     byte_rows,
     cell_shards,
     coded_units,
-    sample_of,
+    fit_cells,
     shard_members,
     unit_rows,
-    units_by_length,
     with_cells,
 )
 from funnelworks.operators.frames import derive, project, stack, summarize
 from funnelworks.sources.scratch import materialize
 
 _ATTEMPTS = 4
-_AUDIT_BLOCK_ROWS = 2048
 _VERIFIED_BLOCK_ROWS = 512
 
 # Two hashes that together name a vector, and the columns that name a tile.
@@ -57,7 +56,7 @@ _RANGE_MARGIN = 0.03
 class GraphSettings:
     """How the index is built, searched and audited."""
 
-    # The number of cells that each vector joins, and the size beyond which a cell is split.
+    # The fewest cells that each vector joins, and the size beyond which a cell is split.
     overlap: int = 4
     shard_rows: int = 1536
     # Edges per node and shard, and how much nearer a neighbor must be to make an edge needless.
@@ -66,7 +65,7 @@ class GraphSettings:
     beam: int = 8
     # Cells are fitted on a sample of at most this many numbers, and never outgrow it.
     sample_values: int = 4_000_000
-    # This many vectors are compared with all others to measure recall.
+    # This many vectors outside cores, and their probes, are compared with all to measure recall.
     audit_rows: int = 2_000
     min_recall: float = 0.95
 
@@ -86,6 +85,8 @@ def embedding_groups(
 
     Vectors found with a cosine of `threshold` or more are linked, and never others. `n_links`
     counts a vector's direct partners, and `component_id` is the smallest id that it reaches.
+    `audited_recall` is that of the kind of vector that fared worst. Where the audit met few small
+    groups, that includes pairs planted at the threshold. It is null if nothing could be measured.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths, or a row with a null id, whose component is null. Rows of
@@ -94,6 +95,8 @@ def embedding_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
+    if settings.min_recall > 1:
+        raise ValueError("no search reaches a recall above 1")
     rows = project(
         embeddings, id=f"bigint({identifier(id_column)})", vector=identifier(vector_column)
     )
@@ -125,7 +128,7 @@ def embedding_groups(
         f"id AS {identifier(id_column)}",
         n_links="coalesce(n_links, 0L)",
         component_id="coalesce(component, original, id)",
-        audited_recall=literal(recall),
+        audited_recall=f"double({literal(recall)})",
     )
 
 
@@ -143,23 +146,28 @@ def _vector_of_each_id(usable: DataFrame) -> DataFrame:
 
 def _audited_search(
     vectors: DataFrame, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
-    """The stored findings, and the mean share of an audited vector's true partners among them."""
-    truth = _true_partner_counts(vectors, threshold, settings.audit_rows)
+) -> tuple[DataFrame, float | None]:
+    """The stored findings, and the recall that the audit reports for them."""
+    sizes = settings.overlap, settings.shard_rows, settings.sample_values
+    # The cells may lose half of the links that may be lost, and the search within them the rest.
+    model = fit_cells(vectors, threshold, *sizes, min_meeting=(1 + settings.min_recall) / 2)
+    settings = replace(settings, overlap=model.overlap)
+    audit = draw_audit(vectors, model.cores, threshold, settings.audit_rows)
     for _ in range(_ATTEMPTS):
-        found = materialize(_findings(vectors, threshold, settings))
-        audited = found.where(F.col("id").isin(list(truth)))
-        counts = summarize(audited, "id", found="sum(distinct_partners)").collect()
-        shares = [count / truth[vector] for vector, count in counts]
-        recall = math.fsum(shares) / len(truth) if truth else 1.0
-        if recall >= settings.min_recall:
-            return found, min(recall, 1.0)
+        found = materialize(_findings(stack(vectors, audit.probes), threshold, settings))
+        recalls = audit.recalls(found)
+        recall = min(recalls.values(), default=None)
+        if recall is None or recall >= settings.min_recall:
+            return audit.without_probes(found), audit.reported(recalls)
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     raise RecallTooLow(f"recall is {recall:.3f} after {_ATTEMPTS} ever wider searches")
 
 
 def _findings(vectors: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Build and search the index. The partners within a core need no search, and are added."""
+    """Build and search the index. The partners within a core need no search, and are added.
+
+    A vector with 0 copies is a probe. It finds partners, but is nobody's and joins no groups.
+    """
     sizes = settings.overlap, settings.shard_rows, settings.sample_values
     placed = materialize(with_cells(vectors, threshold, *sizes).drop("vector"))
     shards = materialize(cell_shards(placed, settings.shard_rows))
@@ -168,40 +176,18 @@ def _findings(vectors: DataFrame, threshold: float, settings: GraphSettings) ->
     contenders = materialize(_search(shard_members(indexed, shards), threshold, settings))
 
     in_cores = placed.where(f"core <> {NO_CORE}").select("core", "id", "copies")
-    cores = summarize(in_cores, "core", vectors="count(*)", total="sum(copies)", root="min(id)")
+    real = in_cores.where("copies > 0")
+    cores = summarize(real, "core", vectors="count(*)", total="sum(copies)", root="min(id)")
     by_geometry = project(
         lookup(in_cores, materialize(cores), ["core"]),
         "id",
         "root",
         partners="total - copies",
-        distinct_partners="vectors - 1",
+        distinct_partners="vectors - int(copies > 0)",
     )
     return stack(_verified(contenders, vectors, threshold), by_geometry)
 
 
-def _true_partner_counts(vectors: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
-    """For those of a sample of vectors that have partners: how many, by brute force."""
-    sample = sample_of(vectors, audit_rows)
-    ids = sample["id"].to_numpy()
-    by_length = units_by_length(sample["vector"].combine_chunks())
-    queries = {units.shape[1]: (ids[positions], units) for positions, units in by_length}
-    shared = vectors.sparkSession.sparkContext.broadcast(queries)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
-                block = batch[start : start + _AUDIT_BLOCK_ROWS]
-                for positions, units in units_by_length(block["vector"]):
-                    if units.shape[1] in shared.value:
-                        query_ids, query_units = shared.value[units.shape[1]]
-                        other = query_ids[:, None] != block["id"].to_numpy()[positions]
-                        counts = (other & (query_units @ units.T >= threshold)).sum(axis=1)
-                        yield query_ids[counts > 0], counts[counts > 0]
-
-    partial = map_partitions(vectors, compare, "id BIGINT, partners BIGINT")
-    return dict(summarize(partial, "id", partners="sum(partners)").collect())
-
-
 def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
     """Each `id` with its `neighbors` from all of its shards."""
 
@@ -270,9 +256,11 @@ def _verified(contenders: DataFrame, vectors: DataFrame, threshold: float) -> Da
 
         a, b = np.nonzero(linked)
         ends, others = np.concatenate([a, b]), np.concatenate([b, a])
-        distinct = np.bincount(ends, minlength=len(ids))
+        distinct = np.bincount(ends[copies[others] > 0], minlength=len(ids))
         partners = np.bincount(ends, copies[others], len(ids)).astype(np.int64)
-        return [own[distinct > 0] for own in (ids, partners, distinct, ids[roots(len(ids), a, b)])]
+        real = (copies[a] > 0) & (copies[b] > 0)
+        root = ids[roots(len(ids), a[real], b[real])]
+        return [own[distinct > 0] for own in (ids, partners, distinct, root)]
 
     columns = "id BIGINT, partners BIGINT, distinct_partners BIGINT, root BIGINT"
     return map_groups(lookup(vectors, contenders, ["id"]), _TILE, verify, columns)

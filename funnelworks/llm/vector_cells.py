@@ -1,7 +1,8 @@
 """Dividing vectors into overlapping cells, and cells into shards that fit one task.
 
 A cell is a pair of cluster centers, one for each half of the vector. The model thus grows only
-with the square root of the number of cells.
+with the square root of the number of cells. More cells part more pairs, so the number of cells that
+a vector joins is found by trying the model on pairs at the threshold.
 
 A huge group of near copies would need every pair of its shards compared. It gets a core instead: a
 ball whose radius is half the linking angle. All members of a core are linked with each other by the
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.batches import Columns, as_lists, with_computed
+from funnelworks.llm.batches import Columns, as_lists, offsets_of, with_computed
 from funnelworks.llm.joins import lookup
 from funnelworks.llm.pruned_graph import best_columns, closeness, k_means
 from funnelworks.operators.frames import derive, project, summarize
@@ -28,19 +29,63 @@ NO_CORE = 0
 _CORE_SAMPLE_ROWS = 2_048
 _CORE_SIGHTINGS = 4
 _ROUTING_BATCH_BYTES = 512 * 1024
+_ROUTING_VALUES = 1 << 21
+_TRIAL_PAIRS = 4_096
+
+# Beyond this overlap cells grow larger instead of more, so that in the end all vectors meet.
+_FINEST_OVERLAP = 32
+
+# A made-up partner lies this far above the threshold, so that rounding cannot undo the link.
+_PARTNER_MARGIN = 1e-6
+
+
+@dataclass(frozen=True)
+class Cores:
+    """The center of each core, and the cosine that its members have with it at least."""
+
+    centers: list[np.ndarray]
+    cosine: float
+
+    def numbers(self, vectors: pa.Array) -> np.ndarray:
+        """The number of each vector's core, from 1."""
+        cores = np.full(len(vectors), NO_CORE)
+        for positions, units in units_by_length(vectors) if self.centers else ():
+            for number, center in enumerate(self.centers, start=1):
+                if len(center) == units.shape[1]:
+                    inside = (units @ center >= self.cosine) & (cores[positions] == NO_CORE)
+                    cores[positions[inside]] = number
+        return cores
 
 
 @dataclass(frozen=True)
 class CellModel:
-    """The cluster centers of both halves, and the center of each core."""
+    """The cluster centers of both halves, the cores, and how many cells a vector joins."""
 
     centers: list[np.ndarray]
-    cores: list[np.ndarray]
-    core_cosine: float
+    cores: Cores
     overlap: int
 
     def place(self, vectors: pa.Array) -> Columns:
         """Each vector's `overlap` nearest cells, its core's number from 1, and its code."""
+        cells, codes = self.cells(vectors), np.empty(len(vectors), object)
+        for positions, units in units_by_length(vectors):
+            codes[positions] = np.array(codes_of(units), object)
+        offsets = np.arange(0, cells.size + 1, cells.shape[1])
+        return as_lists(offsets, cells.ravel()), self.cores.numbers(vectors), codes
+
+    def cells(self, vectors: pa.Array) -> np.ndarray:
+        """One row of `overlap` cells per vector."""
+        choices = math.prod(min(self.overlap, len(centers)) for centers in self.centers)
+        step = max(1, _ROUTING_VALUES // choices)
+        starts = range(0, len(vectors), step)
+        return np.vstack([self._nearest(vectors[start : start + step]) for start in starts])
+
+    def share_meeting(self, vectors: pa.Array, partners: pa.Array) -> float:
+        """The share of the vectors that have a cell in common with their partner."""
+        both = np.sort(np.hstack([self.cells(vectors), self.cells(partners)]), axis=1)
+        return (both[:, 1:] == both[:, :-1]).any(axis=1).mean()
+
+    def _nearest(self, vectors: pa.Array) -> np.ndarray:
         size, half = len(vectors), self.centers[0].shape[1]
         cells, totals = np.zeros((size, 1), np.int64), np.zeros((size, 1))
         for points, centers in zip(_halves(vectors, half), self.centers, strict=True):
@@ -49,32 +94,84 @@ class CellModel:
             scores = np.take_along_axis(scores, near, 1)
             cells = (cells[:, :, None] * len(centers) + near[:, None, :]).reshape(size, -1)
             totals = (totals[:, :, None] + scores[:, None, :]).reshape(size, -1)
-        cells = np.take_along_axis(cells, best_columns(totals, self.overlap), 1)
-
-        cores, codes = np.full(size, NO_CORE), np.empty(size, object)
-        for positions, units in units_by_length(vectors):
-            codes[positions] = np.array(codes_of(units), object)
-            for number, center in enumerate(self.cores, start=1):
-                if len(center) == units.shape[1]:
-                    inside = (units @ center >= self.core_cosine) & (cores[positions] == NO_CORE)
-                    cores[positions[inside]] = number
-        return as_lists(np.arange(0, cells.size + 1, cells.shape[1]), cells.ravel()), cores, codes
+        return np.take_along_axis(cells, best_columns(totals, self.overlap), 1)
+
+
+def fit_cells(
+    vectors: DataFrame,
+    threshold: float,
+    overlap: int,
+    shard_rows: int,
+    sample_values: int,
+    min_meeting: float = 0.0,
+) -> CellModel:
+    """The `model_of` a sample of at most `sample_values` numbers.
+
+    The sample leaves the cores out. Centers within a core would scatter its members over more
+    cells than a vector next to it can join.
+    """
+    size, longest = summarize(vectors, size="count(*)", longest="max(size(vector))").first()
+    half = math.ceil((longest or 1) / 2)
+    rows = max(1, sample_values // (2 * half))
+    first = sample_of(vectors, min(rows, _CORE_SAMPLE_ROWS))["vector"].combine_chunks()
+    cores = Cores(
+        list(_core_centers(first, threshold, shard_rows / max(size, 1))),
+        math.cos(math.acos(threshold) / 2) + 1e-9,
+    )
+    outside = sample_outside(vectors, cores, rows)["vector"].combine_chunks()
+    sample = outside if len(outside) else first[:1]
+    return model_of(sample, half, cores, size / shard_rows, threshold, overlap, min_meeting)
+
+
+def model_of(
+    sample: pa.Array,
+    half: int,
+    cores: Cores,
+    shards: float,
+    threshold: float,
+    overlap: int,
+    min_meeting: float,
+) -> CellModel:
+    """Cells for a table that would fill so many `shards`, were each vector in only one.
+
+    The overlap is raised until `min_meeting` of the pairs at the threshold have a common cell. That
+    is tried on vectors held out of the fit, because those that shaped a center meet too easily.
+    """
+    held_out = min(_TRIAL_PAIRS, len(sample) // 2)
+    halves = [points for points in _halves(sample[held_out:], half) if len(points)]
+    sources, partners = partners_at(sample[:held_out], threshold)
+    while True:
+        per_half = math.ceil(math.sqrt(2 * shards * min(overlap, _FINEST_OVERLAP)))
+        model = CellModel([k_means(points, per_half) for points in halves], cores, overlap)
+        if not len(sources) or model.share_meeting(sample.take(sources), partners) >= min_meeting:
+            return model
+        overlap = math.ceil(1.25 * overlap)
+
+
+def partners_at(vectors: pa.Array, threshold: float, seed: int = 0) -> tuple[np.ndarray, pa.Array]:
+    """The positions of the vectors that can be turned, and each turned until it only just links.
+
+    A vector is turned toward another one, since real partners differ in the directions in which
+    the table varies. A little noise gives a direction where that other one is parallel.
+    """
+    dice, cosine = np.random.default_rng(seed), threshold + _PARTNER_MARGIN
+    sources, partners = [], []
+    for positions, units in units_by_length(vectors):
+        if units.shape[1] > 1 and cosine < 1:
+            aside = dice.permutation(units) + 1e-6 * dice.normal(size=units.shape)
+            aside -= (aside * units).sum(axis=1, keepdims=True) * units
+            aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+            sources.extend(positions)
+            partners.extend(cosine * units + math.sqrt(1 - cosine**2) * aside)
+    lists = as_lists(offsets_of(list(map(len, partners))), np.concatenate([[], *partners]))
+    return np.array(sources, np.int64), lists.cast(vectors.type)
 
 
 def with_cells(
     vectors: DataFrame, threshold: float, overlap: int, shard_rows: int, sample_values: int
 ) -> DataFrame:
     """Add `cells`, `core` and `code`, by a model of at most `sample_values` numbers."""
-    size, longest = summarize(vectors, size="count(*)", longest="max(size(vector))").first()
-    half = math.ceil((longest or 1) / 2)
-    sample = sample_of(vectors, max(1, sample_values // (2 * half)))["vector"].combine_chunks()
-    per_half = math.ceil(math.sqrt(2 * size * overlap / shard_rows))
-    model = CellModel(
-        [k_means(points, per_half) for points in _halves(sample, half) if len(points)],
-        list(_core_centers(sample[:_CORE_SAMPLE_ROWS], threshold, shard_rows / max(size, 1))),
-        math.cos(math.acos(threshold) / 2) + 1e-9,
-        overlap,
-    )
+    model = fit_cells(vectors, threshold, overlap, shard_rows, sample_values)
     shared = vectors.sparkSession.sparkContext.broadcast(model)
 
     def place(batch: pa.Array) -> Columns:
@@ -113,6 +210,19 @@ def sample_of(vectors: DataFrame, size: int) -> pa.Table:
     return thinned.orderBy(F.xxhash64("id"), "id").limit(size).toArrow()
 
 
+def sample_outside(vectors: DataFrame, cores: Cores, size: int) -> pa.Table:
+    """At most `size` of the vectors that are in no core, however few of the table those are."""
+    if not cores.centers:
+        return sample_of(vectors, size)
+    shared = vectors.sparkSession.sparkContext.broadcast(cores)
+
+    def number(batch: pa.Array) -> Columns:
+        return [shared.value.numbers(batch)]
+
+    numbered = with_computed(vectors, "vector", number, "core BIGINT", _ROUTING_BATCH_BYTES)
+    return sample_of(numbered.where(f"core = {NO_CORE}").drop("core"), size)
+
+
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length, scaled to length 1 in double precision and without overflow."""
     matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from funnelworks.llm import pruned_graph, vector_cells
 from funnelworks.llm.embeddings import GraphSettings, embedding_groups
@@ -65,6 +66,50 @@ def test_the_audit_widens_a_search_that_misses_pairs_at_the_threshold(spark):
     )
 
 
+def test_pairs_that_no_audited_vector_belongs_to_are_found(spark):
+    dice = np.random.default_rng(5)
+    loose = units(dice, 2_000)
+    # The audit draws the ids with the lowest hashes, and those get no partner.
+    ids = [row.id for row in spark.range(2_200).orderBy(F.xxhash64("id")).collect()]
+    rows = np.vstack([loose, turned(dice, loose[-200:], 0.9001)]).tolist()
+    vectors = frame(spark, list(zip(ids, rows, strict=True)), COLUMNS)
+    narrow = GraphSettings(overlap=1, shard_rows=200, audit_rows=500)
+    groups = {row.vec_id: row for row in embedding_groups(vectors, settings=narrow).collect()}
+    recall = sum(groups[key].n_links for key in ids[-400:]) / 400
+    assert recall >= 0.95
+    assert groups[0].audited_recall == pytest.approx(recall, abs=0.03)
+    assert sorted(groups) == sorted(ids)
+    assert all(groups[key][1:3] == (0, key) for key in ids[:-400])
+
+
+def test_a_large_group_does_not_hide_the_loss_of_pairs(spark):
+    dice = np.random.default_rng(6)
+    loose = units(dice, 1_500)
+    dense = turned(dice, np.repeat(loose[-1:], 4_000, axis=0), 0.99)
+    rows = np.vstack([turned(dice, loose[:100], 0.9001), loose, dense]).tolist()
+    narrow = GraphSettings(overlap=1, shard_rows=400)
+    groups = embedding_groups(frame(spark, list(enumerate(rows)), COLUMNS), settings=narrow)
+    links = dict(groups.select("vec_id", "n_links").collect())
+    assert sum(links[key] for key in range(200)) / 200 >= 0.95
+    assert {links[key] for key in range(1_599, 5_600)} == {4_000}
+
+
+def test_pairs_at_the_threshold_meet_in_a_table_of_any_size():
+    dice = np.random.default_rng(7)
+    sample, unseen = pa.array(units(dice, 8_000, 64).tolist()), units(dice, 2_000, 64)
+    pairs = pa.array(unseen.tolist()), pa.array(turned(dice, unseen, 0.9).tolist())
+    for size in (2_000, 80_000, 5_000_000):
+        no_cores = vector_cells.Cores([], 1.0)
+        model = vector_cells.model_of(sample, 32, no_cores, size / 1536, 0.9, 4, 0.975)
+        assert model.share_meeting(*pairs) >= 0.95
+
+
+def test_no_recall_is_claimed_where_none_was_measured(spark):
+    groups = embedding_groups(frame(spark, [(1, [1.0]), (2, [-1.0]), (3, None)], COLUMNS))
+    assert dict(groups.dtypes)["audited_recall"] == "double"
+    assert [row.audited_recall for row in groups.collect()] == [None] * 3
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [
