@@ -89,7 +89,7 @@ def fit_language_model(
     """Learn from a sample of about `texts_per_language` distinct texts of each language at most.
 
     The sample is drawn by a hash of the text, so it is the same in every run and a much copied
-    text counts once. Rows without a language are ignored.
+    text counts once, also for the sampling rate. Rows without a language are ignored.
 
     An n-gram enters a language's filter if its rate there is at least `min_rate`, and at least
     `min_share_of_peak` of its highest rate in any language. That keeps foreign quotes out.
@@ -97,16 +97,17 @@ def fit_language_model(
     examples = project(
         labelled, name=f"CAST({identifier(language_column)} AS STRING)", text=text_of(text_column)
     ).where("name IS NOT NULL")
-    sizes = dict(summarize(examples, "name", texts="count(*)").limit(MAX_LANGUAGES + 1).collect())
+    counted = summarize(examples, "name", rows="count(*)", texts="count(DISTINCT xxhash64(text))")
+    sizes = {row.name: row for row in counted.limit(MAX_LANGUAGES + 1).collect()}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} names more than {MAX_LANGUAGES} languages")
-    languages = tuple(sorted(sizes, key=lambda name: (-sizes[name], name)))
+    languages = tuple(sorted(sizes, key=lambda name: (-sizes[name].rows, name)))
     slots = np.zeros((-(-len(languages) // 8), 1 << _SLOT_BITS), np.uint8)
 
     if languages:
         place = f"array_position(array({literals(languages)}), name)"
         numbered = project(examples, "text", language=f"int({place}) - 1")
-        size = f"array({literals(sizes[name] for name in languages)})[language]"
+        size = f"array({literals(sizes[name].texts for name in languages)})[language]"
         sample = numbered.where(f"pmod(xxhash64(text), {size}) < {texts_per_language}").distinct()
         counts = materialize(_gram_counts(sample, orders))
         filled = _filled_slots(counts, len(languages), min_rate, min_share_of_peak).toArrow()

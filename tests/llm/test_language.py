@@ -37,6 +37,17 @@ def test_unseen_texts_are_recognized_despite_a_much_copied_wrong_label(spark, mo
     assert all(0.7 < score <= 1 for _, score in judged)
 
 
+@pytest.mark.parametrize("wanted", [20, 50])
+def test_copies_of_one_text_crowd_no_other_out_of_the_sample(spark, wanted):
+    def fitted(rows):
+        labelled = frame(spark, rows, "text STRING, lang STRING")
+        return language.fit_language_model(labelled, texts_per_language=wanted)
+
+    dice = Random(6)
+    rows = [(text_in(name, dice), name) for name in ("l0", "l1") for _ in range(40)]
+    assert np.array_equal(fitted(rows + rows[:1] * 1_000).slots, fitted(rows).slots)
+
+
 def test_the_whole_text_decides_and_its_neighbors_do_not(model):
     dice = Random(3)
     texts = [text_in("l3", dice, 20_000) + text_in("l4", dice, 30_000), "ab", text_in("el", dice)]
