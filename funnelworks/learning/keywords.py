@@ -104,14 +104,17 @@ def closest_known(candidates: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def propose_rules(
-    texts: DataFrame, rules_by_set: dict[str, Rules | RuleTable], min_deals: int, max_words: int
+    texts: DataFrame,
+    rules_by_set: dict[str, Rules | RuleTable],
+    min_deals: dict[str, int],
+    max_words: int,
 ) -> DataFrame:
     """Propose rules from texts with `rule_set`, `text_key`, `opportunities` and `unmapped`.
 
     Each unmapped text votes for one of its phrases. A phrase that resembles a known keyword or
     synonym comes first and joins that group. Otherwise it is the phrase that explains the most
     letters over all deals, which is proposed as a group of its own. It must occur on at least
-    `min_deals` unmapped deals, and on fewer mapped ones, or it is just a turn of speech.
+    its set's `min_deals` unmapped deals, and on fewer mapped ones, or it is just a turn of speech.
     """
     # Someone who wrote "other" meant it, so no rule is made from that word.
     says_other = f"array_contains(split(phrase, {_NOT_LETTERS}), {literal(OTHER)})"
@@ -127,7 +130,8 @@ def propose_rules(
     candidates = materialize(derive(reach.where("deals > 0"), spelling="md5(letters)"))
     closest = closest_known(candidates, known_words(texts.sparkSession, rules_by_set))
     judged = candidates.join(closest, ["rule_set", "spelling"], "left")
-    telling = f"deals >= {min_deals:d} AND deals > mapped_deals AND length(letters) > 3"
+    floors = ", ".join(map(literals, min_deals.items()))
+    telling = f"deals >= map({floors})[rule_set] AND deals > mapped_deals AND length(letters) > 3"
     ends = ", ".join(f"element_at(split(phrase, {_NOT_LETTERS}), {at})" for at in (1, -1))
     dangling = f"arrays_overlap(array({ends}), array({literals(FILLER_WORDS)}))"
     usable = judged.where(f"alike IS NOT NULL OR ({telling} AND NOT {dangling})")
@@ -170,7 +174,7 @@ def suggest_keyword_rules(
     min_deals: int = 3,
     max_words: int = 5,
     priority: int = 1_000,
-    min_share: float = 0.005,
+    min_share: float = 0.0,
 ) -> DataFrame:
     """Propose rules for the misspelled, foreign and free-form texts that no keyword matches.
 
@@ -178,8 +182,10 @@ def suggest_keyword_rules(
     added to the rule table as they are: the id is a hash of the keyword, and `priority` should lie
     behind that of the existing rules. Rules for new groups come one later still. The other columns
     say what a rule is based on, and how many texts and opportunities it would take out of OTHER.
+    `share` is the part that those are of all unmapped opportunities of the rule's set.
 
-    A new group needs `min_deals` deals, and at least `min_share` of all the unmapped ones.
+    A new group needs `min_deals` deals, however large the input. A caller who wants only the larger
+    groups can also ask for `min_share` of the unmapped deals of their own set.
     """
     model = open_model(spark, source)
     usage = stack(
@@ -191,13 +197,21 @@ def suggest_keyword_rules(
     unmapped = f"group_name = {literal(OTHER)}"
     texts = materialize(project(usage, "rule_set", "text_key", "opportunities", unmapped=unmapped))
     rules_by_set = {name: rules for name, (_, rules) in rule_sets(model).items()}
-    unmapped_deals = summarize(texts.where("unmapped"), **totals("opportunities")).first()[0]
-    min_deals = max(min_deals, math.ceil(min_share * unmapped_deals))
-    proposals = propose_rules(texts, rules_by_set, min_deals, max_words).selectExpr(
+    left_over = texts.where("unmapped")
+    deals = dict(summarize(left_over, "rule_set", **totals("opportunities")).collect())
+    floors = {
+        name: max(min_deals, math.ceil(min_share * deals.get(name, 0))) for name in rules_by_set
+    }
+    proposals = propose_rules(texts, rules_by_set, floors, max_words).selectExpr(
         "shiftrightunsigned(xxhash64(rule_set, keyword), 1) AS rule_id",
         "rule_set",
         f"{priority:d} + int(resembles IS NULL) AS priority",
         "* EXCEPT (rule_set)",
     )
     proposals = materialize(proposals)
-    return stack(*(with_effects(proposals, texts.where("unmapped"), name) for name in rules_by_set))
+
+    def measured(name: str) -> DataFrame:
+        share = f"opportunities / {deals.get(name, 1)}"
+        return derive(with_effects(proposals, left_over, name), share=share)
+
+    return stack(*map(measured, rules_by_set))

@@ -185,6 +185,25 @@ def test_a_new_group_must_matter_among_the_unmapped_deals(spark, tmp_path):
     assert [row.keyword for row in proposed.collect()] == ["TRADE SHOW"]
 
 
+@pytest.fixture(scope="module")
+def one_hot_source(tmp_path_factory):
+    sources = ["Trade Show"] * 997 + ["Rusty Spoon"] * 3
+    rows = [deal(f"O{n}", source=text) for n, text in enumerate(sources)]
+    rows += [deal(f"R{n}", source="Google", lost_reason_c="Kitchen Fire") for n in range(3)]
+    return write_source(tmp_path_factory.mktemp("one_hot_source"), opportunities=rows)
+
+
+def test_a_hot_text_costs_no_small_group_its_proposal(spark, one_hot_source):
+    proposed = keywords.suggest_keyword_rules(spark, one_hot_source).orderBy("keyword").collect()
+    assert [row.keyword for row in proposed] == ["KITCHEN FIRE", "RUSTY SPOON", "TRADE SHOW"]
+    assert [row.share for row in proposed] == pytest.approx([1, 0.003, 0.997])
+
+
+def test_a_share_that_is_asked_for_holds_within_each_rule_set(spark, one_hot_source):
+    proposed = keywords.suggest_keyword_rules(spark, one_hot_source, min_share=0.2)
+    assert {row.keyword for row in proposed.collect()} == {"KITCHEN FIRE", "TRADE SHOW"}
+
+
 def test_the_phrases_of_a_text_grow_in_step_with_it_and_include_all_of_it(spark):
     text = " ".join(map("".join, product("ABCDEFGHIJKLMN", repeat=3)))
     rows = keywords.phrases(frame(spark, [(text,)], "text_key STRING"), max_words=2).collect()
