gated_release: write the lead and spend tables once

Symptom: A first release parsed, shuffled and stored all leads twice, although the live warehouse and the candidate differ only in their opportunities.
Evidence: On 0.08 GB, the two costliest stages were the same scan of 1,257,301 leads, each writing 182 MB of shuffle.
Fix: The seven tables that read no opportunity are written once per run, to a folder that both warehouses link to. They are written again if the leads or sheets change in between.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1512 -> 1073 s, shuffle 5.03 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.48 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5704 -> 3548 s, shuffle 30.20 -> 19.20 GB, spill 0.00 -> 0.00 GB, read 22.75 -> 14.41 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1466 -> 972 s, shuffle 5.10 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.50 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -178,3 +178,14 @@ LAYERS = {
     "marts": ("funnel_daily", "cac_ltv"),
 }
 TABLES = tuple(table for layer in LAYERS.values() for table in layer)
+
+# The tables that no opportunity has a part in, and that are the same for any extract of those.
+LEAD_AND_SPEND_TABLES = (
+    "stg_leads",
+    "typed_leads",
+    "fact_lead",
+    "stg_advertising",
+    "stg_compensation",
+    "monthly_spend",
+    "fact_spend",
+)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks.functions.lists import register_list_cleaner
 from funnelworks.functions.sqltext import literal
 from funnelworks.operators.frames import constant_rows, project, stack, summarize, totals
-from funnelworks.plans.model import LAYERS, TABLES, Model, Source, open_model
+from funnelworks.plans.model import LAYERS, LEAD_AND_SPEND_TABLES, TABLES, Model, Source, open_model
 from funnelworks.plans.parallel import run_together
 from funnelworks.plans.views import VIEWS, publish_view, publish_views
 from funnelworks.quality.checks import qa_report
@@ -99,12 +99,22 @@ def refresh_with_rule_table(
     )
 
 
-def build_tables(model: Model, store: Store, through: str = "marts", resume: bool = False) -> int:
+def build_tables(
+    model: Model,
+    store: Store,
+    through: str = "marts",
+    resume: bool = False,
+    shared: Store | None = None,
+) -> int:
     """Store the layers up to `through`, each from the stored one before, and number the run.
 
     A table's version notes the run that wrote it and a digest of that run's inputs. On `resume`,
     a table is kept if it was completed from the same inputs. A half-written table has no such
     version, and one that is left from other extracts or rules has another digest.
+
+    A job that builds from several opportunity extracts can give its builds one `shared` store.
+    The lead and spend tables are then linked from there, and built there only if it does not yet
+    hold them from the same leads and sheets.
     """
     layers = list(LAYERS.values())[: list(LAYERS).index(through) + 1]
     model = replace(model, warehouse=None)
@@ -115,16 +125,29 @@ def build_tables(model: Model, store: Store, through: str = "marts", resume: boo
 
     earlier = {table: store.note(table) for table in TABLES}
     run = 1 + max(note.get("run", 0) for note in earlier.values())
-    note = {"run": run, "inputs": _inputs_digest(model)}
+    stamps = {table: model.stamp(table) for table in EXTRACTS}
+    shared_stamps = [stamp for table, stamp in stamps.items() if table != "opportunities"]
+    note = {
+        "run": run,
+        "inputs": _inputs_digest(model, list(stamps.values())),
+        "shared_inputs": _inputs_digest(model, shared_stamps),
+    }
     stored: dict[str, DataFrame] = {}
 
+    def write(table: str, to: Store) -> DataFrame:
+        log.info("Building %s", table)
+        rows = model.using(**stored).derive(table)
+        return to.replace(table, rows, note=note)
+
     def build(table: str) -> DataFrame:
         if resume and earlier[table].get("inputs") == note["inputs"]:
             log.info("Keeping %s from run %d", table, earlier[table]["run"])
             return store.read(table)
-        log.info("Building %s", table)
-        rows = model.using(**stored).derive(table)
-        return store.replace(table, rows, note=note)
+        if shared is None or table not in LEAD_AND_SPEND_TABLES:
+            return write(table, store)
+        if shared.note(table).get("shared_inputs") != note["shared_inputs"]:
+            write(table, shared)
+        return store.link(table, shared, note=note)
 
     for layer in layers:
         stored.update(run_together(model.spark, build, layer))
@@ -147,8 +170,7 @@ def _serve_and_check(model: Model, store: Store, period: Period) -> None:
         log.info("QA check %s: %d offending rows", check, offending_rows)
 
 
-def _inputs_digest(model: Model) -> str:
-    stamps = [model.stamp(table) for table in EXTRACTS]
+def _inputs_digest(model: Model, stamps: list[str]) -> str:
     inputs = (str(model.source), stamps, model.channel_rules, model.reason_rules, model.value)
     return sha256(repr(inputs).encode()).hexdigest()
 

@@ -5,6 +5,9 @@ see all relations of one release or all of another, and never a candidate that f
 
     <target>/candidates/<id>/<table>/...
     <target>/releases/0000000001.txt
+
+Two candidates of one job have their lead and spend tables in common. Those files lie outside both,
+in `<target>/shared/<id>`, so that neither candidate needs the folder of the other.
 """
 
 import logging
@@ -62,10 +65,14 @@ class Releases:
         last = self._folder.last_name("releases/*.txt")
         return last and self._candidate(self._folder.read_text(f"releases/{last}"))
 
-    def build(self, model: Model) -> Store:
+    def new_shared_store(self) -> Store:
+        """An empty store for the lead and spend tables that several candidates have in common."""
+        return Store(self._spark, self._folder.path(f"shared/{uuid4().hex}"))
+
+    def build(self, model: Model, shared: Store | None = None) -> Store:
         """Build all tables as a new candidate, out of the readers' sight."""
         candidate = self._candidate(uuid4().hex)
-        build_tables(model, candidate)
+        build_tables(model, candidate, shared=shared)
         return candidate
 
     def release(
@@ -124,9 +131,11 @@ def gated_release(
     once per limit. Returns each try's findings, with the value that readers are served after it.
     """
     model, releases = open_model(spark, source), Releases(spark, target)
+    shared = None
     if releases.live() is None:
-        releases.release(model, releases.build(model), 0, period)
-    candidate, rows = releases.build(model.reading(opportunities=extract)), []
+        shared = releases.new_shared_store()
+        releases.release(model, releases.build(model, shared), 0, period)
+    candidate, rows = releases.build(model.reading(opportunities=extract), shared), []
     for limit_pct in limits_pct:
         findings = releases.release(model, candidate, limit_pct, period)
         served = figures(model, releases.live(), period)

@@ -14,7 +14,7 @@ Nothing is ever deleted; `unused_folders` and `old_versions` tell a retention jo
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from posixpath import dirname
+from posixpath import basename, dirname, join, relpath
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -85,6 +85,18 @@ class Store:
         self._commit(table, _Version(number, rows.schema, folders, note or {}))
         return self._scan(table, rows.schema, folders)
 
+    def link(self, table: str, other: "Store", *, note: Note | None = None) -> DataFrame:
+        """Make the table what it now is in `other`, by naming those files instead of copying them.
+
+        Both stores must be on one file system, and `other` must keep the files. Later writes to
+        this store leave them alone.
+        """
+        number, theirs = self._last_number(table) + 1, other._current(table)
+        here = self._path(table, "")
+        folders = [relpath(other._path(table, folder), here) for folder in theirs.folders]
+        self._commit(table, _Version(number, theirs.schema, folders, note or {}))
+        return self._scan(table, theirs.schema, folders)
+
     def append(self, table: str, rows: DataFrame, *, note: Note | None = None) -> DataFrame:
         """Add `rows` and return just them, as stored. New columns are null in earlier rows."""
         before = self._current(table)
@@ -119,9 +131,9 @@ class Store:
         self.replace(table, self.read(table).hint("rebalance"), note=self.note(table))
 
     def only_folder(self, table: str) -> str:
-        """Where, under the root, a table that was written in one piece has its files."""
-        (write_id,) = {folder.partition("/")[0] for folder in self._current(table).folders}
-        return f"{table}/data/{write_id}"
+        """Where, seen from the root, a table that was written in one piece has its files."""
+        (write,) = set(map(_write_folder, self._current(table).folders))
+        return f"{table}/data/{write}"
 
     def unused_folders(self, table: str) -> list[str]:
         """Paths of superseded and half-written data, to remove once no job is using the table."""
@@ -145,7 +157,9 @@ class Store:
             return set()
         stored = self._scan(table, version.schema, version.folders)
         outdated = mark(stored.selectExpr("*", f"{_FILE_OF_ROW} AS _file")).where("outdated")
-        return {unquote(file) for (file,) in outdated.select("_file").distinct().collect()}
+        files = (unquote(file) for (file,) in outdated.select("_file").distinct().collect())
+        homes = {basename(write): dirname(write) for write in map(_write_folder, version.folders)}
+        return {join(homes[_write_folder(file)], file) for file in files}
 
     def _without_files(self, table: str, folders: list[str], files: set[str]) -> list[str]:
         """A folder that loses some of its files gives way to the others, named one by one."""
@@ -209,6 +223,12 @@ def _version_file(table: str, number: int) -> str:
     return f"{table}/versions/{number:010d}.json"
 
 
+def _write_folder(entry: str) -> str:
+    """A folder or file of a version up to its write id, with the way there if it is linked."""
+    way, data, name = entry.rpartition("/data/")
+    return way + data + name.partition("/")[0]
+
+
 def _widened(table: str, stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type."""
     types = {field.name: field.dataType.simpleString() for field in stored}

@@ -78,6 +78,21 @@ def test_a_folder_keeps_the_files_that_lose_no_row(spark, store):
     assert store.unused_folders("numbers") == []
 
 
+@pytest.mark.parametrize("layouts", [{}, {"numbers": Layout("id DIV 10")}], ids=["whole", "split"])
+def test_a_linked_table_shares_its_files_but_not_its_changes(spark, tmp_path, layouts):
+    home, store = (Store(spark, f"file://{tmp_path}/{name}", layouts) for name in ("data", "a b"))
+    files = set(home.replace("numbers", spark.range(0, 30, numPartitions=3)).inputFiles())
+    assert set(store.link("numbers", home).inputFiles()) == files
+    assert spark.read.parquet(store.folder.path(store.only_folder("numbers"))).count() == 30
+
+    store.replace_rows(
+        "numbers", lambda rows: rows.selectExpr("*", "id < 5 AS outdated"), spark.range(30, 32)
+    )
+    assert ids(store.read("numbers")) == list(range(5, 32))
+    assert ids(home.read("numbers")) == list(range(30))
+    assert store.unused_folders("numbers") == home.unused_folders("numbers") == []
+
+
 def test_a_table_needs_none_of_its_old_versions(spark, store):
     for size in (1, 2, 3):
         store.replace("numbers", spark.range(size))
