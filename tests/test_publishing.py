@@ -11,7 +11,7 @@ from funnelworks.plans.model import LEAD_AND_SPEND_TABLES, TABLES
 from funnelworks.plans.releases import Releases, gated_release
 from funnelworks.settings import REPORTING_PERIOD
 from funnelworks.sources.schemas import LATER_OPPORTUNITIES
-from tests.builders import deliver, lead, write_source
+from tests.builders import deal, deliver, lead, write_source
 from tests.comparison import assert_same_rows
 from tests.plans import recorded_plans
 from tests.small_firm import SMALL_FIRM
@@ -107,6 +107,24 @@ def test_a_first_release_stages_the_leads_once_for_both_warehouses(new_session,
         assert all(live.root in file or f"{target}/shared/" in file for file in files)
 
 
+def test_figures_are_read_once_per_warehouse_and_read_back_after_each_try(
+    new_session, tmp_path, target, monkeypatch
+):
+    def recorded(model, warehouse, period):
+        readings.append(warehouse.root)
+        return figures(model, warehouse, period)
+
+    readings, figures = [], releases.figures
+    monkeypatch.setattr(releases, "figures", recorded)
+    later = [*SMALL_FIRM["opportunities"], deal(None, created="2024-03-01")]
+    source = write_source(tmp_path / "source", **SMALL_FIRM, opportunities_later=later)
+    findings = gated_release(new_session(), source, target).where("metric = 'opps'").collect()
+
+    assert findings == [(1, "opps", 7, 8, False, 7), (20, "opps", 7, 8, True, 8)]
+    first, candidate = dict.fromkeys(readings)
+    assert readings == [first, candidate, first, candidate]
+
+
 def test_leads_that_arrive_between_two_builds_are_in_the_second_only(spark, tmp_path, target):
     source, gate = write_source(tmp_path / "source", **SMALL_FIRM), Releases(spark, target)
     shared = gate.new_shared_store()
