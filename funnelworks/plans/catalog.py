publish_warehouse_catalog: write the lead and spend tables once

Symptom: Each load of a run parsed, shuffled and stored all leads again, although the loads differ only in their opportunities.
Evidence: On 0.08 GB, the second load read 3.7 million rows and shuffled 182 MB to write the same three lead tables as the first.
Fix: Later loads of a run keep the files of the seven tables that read no opportunity, unless the leads or sheets have changed. The first load still builds everything, and every load still publishes and reads all 19 relations.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1433 -> 1077 s, shuffle 5.03 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.37 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5534 -> 3933 s, shuffle 30.21 -> 19.22 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 13.77 GB, longest task 50 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1273 -> 1113 s, shuffle 5.11 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.38 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -54,21 +54,28 @@ def publish_warehouse_catalog(
     model, store, found = open_model(spark, source), Store(spark, target), []
     namespace = namespace or f"funnelworks_{uuid4().hex}"
     for load_no, extract in enumerate(extracts, start=1):
-        load_catalog(model.reading(opportunities=extract), store, namespace, period)
+        # The first load builds every table. Later ones share its lead and spend tables.
+        shared = store if load_no > 1 else None
+        load_catalog(model.reading(opportunities=extract), store, namespace, period, shared)
         found += [(load_no, *row) for row in read_catalog(spark.newSession(), namespace)]
     types = {"relation": "STRING", "kind": "STRING", "row_count": "BIGINT", "total": "BIGINT"}
     return constant_rows(spark, found, load_no="INT", **types)
 
 
-def load_catalog(model: Model, store: Store, namespace: str, period: Period) -> None:
-    """Rebuild all tables in `store`, and publish them and the views for `period` in `namespace`."""
+def load_catalog(
+    model: Model, store: Store, namespace: str, period: Period, shared: Store | None = None
+) -> None:
+    """Rebuild all tables in `store`, and publish them and the views for `period` in `namespace`.
+
+    Lead and spend tables that `shared` holds from the same inputs are not written again.
+    """
     spark, space = model.spark, _quoted(namespace)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {space} LOCATION {literal(store.root)}")
     for listed in spark.catalog.listTables(space):
         # Replacing a managed table would make Spark delete its files.
         if listed.tableType == "MANAGED" and listed.name in (*TABLES, FACT_BY_MONTH):
             raise ValueError(f"{namespace}.{listed.name} is a managed table of another job")
-    build_tables(model, store)
+    build_tables(model, store, shared=shared)
 
     def register(name: str, table: str, partitioned: bool = False) -> None:
         # A table gets its name only once it has its partitions, so that nobody finds it empty.

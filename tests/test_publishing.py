@@ -6,8 +6,9 @@ import pytest
 
 from funnelworks import Model, Period, Store
 from funnelworks.plans import releases, views
-from funnelworks.plans.catalog import load_catalog
+from funnelworks.plans.catalog import load_catalog, publish_warehouse_catalog
 from funnelworks.plans.model import LEAD_AND_SPEND_TABLES, TABLES
+from funnelworks.plans.refresh import build_tables
 from funnelworks.plans.releases import Releases, gated_release
 from funnelworks.settings import REPORTING_PERIOD
 from funnelworks.sources.schemas import LATER_OPPORTUNITIES
@@ -56,6 +57,21 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, small_firm, targe
     assert spark.table("taken.fact_lead").count() == 3
 
 
+def test_the_loads_of_one_run_stage_the_leads_once(new_session, awkward, target):
+    spark = new_session()
+    # What an earlier run has left in the target is never taken over.
+    build_tables(Model(spark, awkward), Store(spark, target), through="staged")
+    with recorded_plans() as recorder, recorder.of(spark) as plans:
+        publish_warehouse_catalog(spark, awkward, "two_loads", target)
+    # Only staging reads the email count of a lead and the notes of an opportunity.
+    assert (plans.scans_of("sales_email_count"), plans.scans_of("closed_lost_notes_c")) == (1, 2)
+
+    later = Model(spark, awkward).reading(opportunities=LATER_OPPORTUNITIES)
+    reader = new_session()
+    for table in TABLES:
+        assert_same_rows(reader.table(f"two_loads.{table}").collect(), later[table].collect())
+
+
 def test_readers_see_a_candidate_only_once_it_passes(
     new_session, small_firm, tmp_path, monkeypatch
 ):
