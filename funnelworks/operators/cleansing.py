publish_report_views: keep unused lead columns out of the shuffle

Symptom: Storing the tables behind the views shuffled 237 MB for 0.07 GB of input.
Evidence: 182 MB of that came from dropping duplicate leads, which moved all 19 columns although the lead fact keeps seven.
Fix: The other twelve columns still tell rows apart, but travel as one SHA-256 digest. The seven kept columns are compared as they are. Nothing more is broadcast, and other jobs keep their plans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 502 s, shuffle 2.39 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.77 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 1750 -> 1710 s, shuffle 14.39 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.39 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 508 -> 559 s, shuffle 2.44 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.77 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -4,7 +4,7 @@ Unreadable numbers become null and unreadable lists empty. Unreadable dates beco
 unless `strict` is set: then the first one fails the job.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +12,24 @@ from funnelworks.functions import lists, parsing
 from funnelworks.functions.sqltext import Scalar, identifier, literal
 from funnelworks.operators.frames import derive
 
+# Types whose values are equal exactly if their texts are. Doubles are not: 0.0 equals -0.0.
+_EQUAL_AS_TEXT = ("string", "bigint")
 
-def drop_duplicate_rows(rows: DataFrame) -> DataFrame:
+
+def drop_duplicate_rows(rows: DataFrame, unused: Collection[str] = ()) -> DataFrame:
     """Keep one of each set of rows that are equal in every column, null being equal to null.
 
     Each task drops its own copies before the shuffle, so a much repeated row is no hot spot.
+
+    Name as `unused` the columns that no later step selects. Their texts and whole numbers are
+    then compared by one SHA-256 digest, which lets Spark leave them out of the shuffle. The result
+    has all columns either way.
     """
-    return rows.distinct()
+    digested = [name for name, kind in rows.dtypes if name in unused and kind in _EQUAL_AS_TEXT]
+    if not digested:
+        return rows.distinct()
+    keys = [name for name in rows.columns if name not in digested] + ["_digest"]
+    return derive(rows, _digest=_digest(digested)).dropDuplicates(keys).drop("_digest")
 
 
 def repair_century(rows: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
@@ -72,6 +83,13 @@ def fill_defaults(rows: DataFrame, defaults: Mapping[str, Scalar]) -> DataFrame:
     return derive(rows, **filled)
 
 
+def _digest(columns: Sequence[str]) -> str:
+    # Each text follows its length, -1 for null, so that different rows never join up alike.
+    texts = (f"string({identifier(name)})" for name in columns)
+    fields = ", ".join(f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
+    return f"unhex(sha2(concat_ws(':', {fields}), 256))"
+
+
 def _clean(
     rows: DataFrame, columns: Sequence[str], rule: Callable[[str], str], strict: bool = False
 ) -> DataFrame:

@@ -4,6 +4,8 @@ Duplicates are dropped after parsing and before normalizing. Two spellings of on
 one row, while two spellings of one stage are two, and an id can still repeat.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from funnelworks.functions.lists import canonical_items, canonical_list
@@ -14,6 +16,20 @@ from funnelworks.sources.schemas import LIST_COLUMNS
 # What a lead is assumed to have where the CRM does not say.
 LEAD_DEFAULTS = {"predicted_sales": 0.0, "location_count": 1}
 
+# The columns of a staged lead that the lead fact leaves behind.
+LEAD_DETAILS = (
+    "sales_call_count",
+    "sales_text_count",
+    "sales_email_count",
+    "first_sales_call_date",
+    "first_text_sent_date",
+    "first_meeting_booked_date",
+    "last_sales_call_date",
+    "last_sales_activity_date",
+    "last_sales_email_date",
+    *LIST_COLUMNS,
+)
+
 TYPED_OPPORTUNITY_COLUMNS = (
     "opportunity_id",
     "stage_name",
@@ -39,14 +55,15 @@ def parse_opportunities(raw: DataFrame, strict: bool = False) -> DataFrame:
     return cleansing.repair_century(raw, ["demo_set_date", "close_date"], strict)
 
 
-def stg_leads(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stg_leads(raw: DataFrame, strict: bool = False, unused: Collection[str] = ()) -> DataFrame:
     """Each distinct row of `parse_leads` once.
 
     Lists are compared as canonical text and become arrays afterwards, so a reader that does not
-    select them never pays for the arrays.
+    select them never pays for the arrays. For `unused`, see `cleansing.drop_duplicate_rows`.
     """
     canonical = {column: canonical_list(column) for column in LIST_COLUMNS}
-    distinct = cleansing.drop_duplicate_rows(derive(_parse_lead_scalars(raw, strict), **canonical))
+    parsed = derive(_parse_lead_scalars(raw, strict), **canonical)
+    distinct = cleansing.drop_duplicate_rows(parsed, unused)
     return derive(distinct, **{column: canonical_items(column) for column in LIST_COLUMNS})
 
 

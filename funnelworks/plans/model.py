@@ -37,6 +37,7 @@ class Model:
     keep_repeats: bool = False
     stand_ins: Mapping[str, str] = field(default_factory=dict)
     given: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
+    unused_lead_columns: tuple[str, ...] = ()
     _raw: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -111,6 +112,13 @@ class Model:
         """
         return self._copy(keep_repeats=True)
 
+    def for_facts(self) -> "Model":
+        """A copy with the same tables, for jobs that need of the leads only their fact.
+
+        It drops duplicate leads without shuffling the details that the fact leaves behind.
+        """
+        return self._copy(unused_lead_columns=staging.LEAD_DETAILS)
+
     def sharing(self, table: str) -> "Model":
         """A copy in which `table` is computed just once, for jobs that read it many times."""
         return self if self._is_ready(table) else self.using(**{table: materialize(self[table])})
@@ -121,8 +129,9 @@ class Model:
         return model
 
     def _stage_leads(self) -> DataFrame:
-        stage = staging.parse_leads if self.keep_repeats else staging.stg_leads
-        return stage(self.raw("leads"), self.strict)
+        if self.keep_repeats:
+            return staging.parse_leads(self.raw("leads"), self.strict)
+        return staging.stg_leads(self.raw("leads"), self.strict, self.unused_lead_columns)
 
     def _stage_opportunities(self) -> DataFrame:
         stage = staging.parse_opportunities if self.keep_repeats else staging.stg_opportunities

@@ -77,7 +77,8 @@ def publish_report_views(
     of the view's main column. The first window stays selected.
     """
     model, store = open_model(spark, source), Store(spark, target)
-    inputs = {table: model[table] for table in _VIEW_INPUTS}
+    facts = model.for_facts()
+    inputs = {table: facts[table] for table in _VIEW_INPUTS}
     stored = run_together(spark, lambda table: store.replace(table, inputs[table]), inputs)
     publish_views(model.using(**stored), windows[0])
 

@@ -237,3 +237,21 @@ def test_defaults_replace_null_but_not_zero(spark):
 )
 def test_a_literal_means_its_value(spark, value):
     assert spark.sql(f"SELECT {literal(value)}").first()[0] == value
+
+
+def test_naming_unused_columns_does_not_change_which_rows_are_duplicates(spark):
+    # Made up for the test: texts that look alike once joined, and two that are not valid UTF-8.
+    texts = [None, b"", b":", b"-1", b"0:", b"a", b"a:", b":a", b"1:a", b"a:-1", b"\xfe", b"\xff"]
+    numbers = [(None, 0.0), (None, -0.0), (-1, 0.0), (0, None)]
+    values = [(left, right, *pair) for left in texts for right in texts for pair in numbers]
+    given = frame(spark, values * 2, "a BINARY, b BINARY, n BIGINT, x DOUBLE")
+    rows = given.selectExpr("string(a) AS a", "string(b) AS b", "n", "x")
+
+    def kept(*unused):
+        distinct = cleansing.drop_duplicate_rows(rows, unused)
+        return distinct.selectExpr("hex(a)", "hex(b)", "n", "x").collect()
+
+    expected = set(kept())
+    assert len(expected) == 3 * len(texts) ** 2
+    for found in (kept("a", "b"), kept(*rows.columns)):
+        assert len(found) == len(expected) and set(found) == expected

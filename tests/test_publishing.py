@@ -1,10 +1,11 @@
-"""What readers see of a warehouse in a catalog, and of one that is released through a gate."""
+"""What readers see of a warehouse in a catalog, behind a release gate and through its views."""
 
 from datetime import date
 
 import pytest
 
 from funnelworks import Model, Period, Store
+from funnelworks.operators.staging import LEAD_DETAILS
 from funnelworks.plans import releases, views
 from funnelworks.plans.catalog import load_catalog, publish_warehouse_catalog
 from funnelworks.plans.model import LEAD_AND_SPEND_TABLES, TABLES
@@ -148,3 +149,23 @@ def test_leads_that_arrive_between_two_builds_are_in_the_second_only(spark, tmp_
     deliver(source, "leads", [lead("L7", "2024-03-01")])
     second = gate.build(Model(spark, source), shared)
     assert [store.read("fact_lead").count() for store in (first, second)] == [6, 7]
+
+
+def test_lead_details_tell_rows_apart_without_being_shuffled(new_session, tmp_path, target):
+    versions = [
+        lead(lead_id, "2024-03-01", **{column: 1 if column.endswith("_count") else "['a']"})
+        for lead_id in ("L1", None)
+        for column in LEAD_DETAILS
+    ]
+    respelled = lead("L1", "0024-03-01", cuisine_types='[ "a" ]')
+    leads = [*versions, *versions, respelled, lead(None), lead(None)]
+    spark, source = new_session(), write_source(tmp_path / "source", leads=leads)
+    with recorded_plans() as recorder, recorder.of(spark) as plans:
+        views.publish_report_views(spark, source, target)
+
+    stored = Store(spark, target).read("fact_lead").collect()
+    assert len(stored) == len(versions) + 1
+    assert_same_rows(stored, Model(spark, source)["fact_lead"].collect())
+    grouping = "".join(line for line in plans.text.splitlines() if "Aggregate" in line)
+    assert "lead_id#" in grouping
+    assert [column for column in LEAD_DETAILS if f"{column}#" in grouping] == []
