publish_warehouse_catalog: count all tables in one stage

Symptom: Reading a load back started a stage and an exchange for each of the 14 tables, all at once.
Evidence: On 0.08 GB, each read-back ran 30 stages, and the Spark driver's heap peaked during it.
Fix: One aggregation counts the rows of all 14 tables, still by name and from a new session. An empty table still gives 0.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1433 -> 1077 s, shuffle 5.03 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.37 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5534 -> 3933 s, shuffle 30.21 -> 19.22 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 13.77 GB, longest task 50 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1273 -> 1113 s, shuffle 5.11 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.38 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -102,12 +102,17 @@ def read_catalog(reader: SparkSession, namespace: str) -> list[tuple[str, str, i
     space = _quoted(namespace)
     listed = (entry for entry in reader.catalog.listTables(space) if not entry.isTemporary)
     kinds = {entry.name: "view" if entry.tableType == "VIEW" else "table" for entry in listed}
-    totals = {view: f"coalesce(sum({column}), 0)" for view, column in HEADLINES.items()}
-    readings = " UNION ALL ".join(
-        f"SELECT {literal(name)}, count(*), {totals.get(name, 'NULL')} FROM {space}.{name}"
-        for name in (*TABLES, *VIEWS)
+    # One aggregation counts all tables in one stage. An empty table has no group in it.
+    rows = " UNION ALL ".join(
+        f"SELECT {literal(table)} AS relation FROM {space}.{table}" for table in TABLES
     )
-    return [(name, kinds[name], *figures) for name, *figures in reader.sql(readings).collect()]
+    readings = [f"SELECT relation, count(*), NULL FROM ({rows}) GROUP BY relation"]
+    readings += [
+        f"SELECT {literal(view)}, count(*), coalesce(sum({column}), 0) FROM {space}.{view}"
+        for view, column in HEADLINES.items()
+    ]
+    found = {name: figures for name, *figures in reader.sql(" UNION ALL ".join(readings)).collect()}
+    return [(name, kinds[name], *found.get(name, (0, None))) for name in (*TABLES, *VIEWS)]
 
 
 def _view_queries(model: Model, space: str, period: Period) -> dict[str, str]:

@@ -7,7 +7,7 @@ import pytest
 from funnelworks import Model, Period, Store
 from funnelworks.operators.staging import LEAD_DETAILS
 from funnelworks.plans import releases, views
-from funnelworks.plans.catalog import load_catalog, publish_warehouse_catalog
+from funnelworks.plans.catalog import load_catalog, publish_warehouse_catalog, read_catalog
 from funnelworks.plans.model import LEAD_AND_SPEND_TABLES, TABLES
 from funnelworks.plans.refresh import build_tables
 from funnelworks.plans.releases import Releases, gated_release
@@ -50,6 +50,18 @@ def test_a_period_view_reads_only_the_partitions_of_its_months(reader, capsys):
     assert ">= 2024-01-01" in pruning and "<= 2024-02-20" in pruning
 
 
+def test_one_aggregation_counts_all_tables(reader, monkeypatch):
+    queries, sql = [], reader.sql
+    monkeypatch.setattr(reader, "sql", lambda query: queries.append(query) or sql(query))
+    found = read_catalog(reader, "sales")
+
+    counts = [(table, "table", reader.table(f"sales.{table}").count(), None) for table in TABLES]
+    assert found[: len(TABLES)] == counts
+    (query,) = queries
+    plan = sql(query)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange SinglePartition") < len(TABLES)
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, small_firm, target):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.fact_lead")
